@@ -1,5 +1,5 @@
 -- The rows offered to the fact; `fits` says whether they meet its rules.
-SELECT if(moment IS NULL, NULL, epoch_ms(ts // 1000 * 1000)) AS start_time, userid AS user_id,
+SELECT start_time, userid AS user_id,
        level, song_id, artist_id, sessionid AS session_id, location, useragent AS user_agent,
        p.artist, p.song, p AS event, c.artist IS NOT NULL AS matched,
        greatest(0, strlen(level), strlen(song_id), strlen(artist_id), strlen(location),

@@ -1,5 +1,5 @@
 -- Without the generated id.
-SELECT if(moment IS NULL, NULL, epoch_ms(ts // 1000 * 1000)) AS start_time, userid AS user_id, level,
+SELECT start_time, userid AS user_id, level,
        song_id, artist_id, sessionid AS session_id, location, useragent AS user_agent,
        count(DISTINCT song_id) OVER (PARTITION BY play_no) AS candidates
 FROM (SELECT row_number() OVER () AS play_no, * FROM play_events)

@@ -38,6 +38,10 @@ def song_archive(folder: str) -> str:
     return f"{folder}/song_files.parquet"
 
 
+def mapping_archive(folder: str) -> str:
+    return f"{folder}/log_jsonpaths.parquet"
+
+
 def log_records(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.read_lines(spark, log_archive(folder))
 
@@ -47,4 +51,4 @@ def song_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mapping_files(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.read_documents(spark, f"{folder}/log_jsonpaths.parquet")
+    return feeds.read_documents(spark, mapping_archive(folder))
