@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.sources.storage import materialize
 
 
@@ -30,12 +30,12 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
         raise ValueError("pairs that share one group are all the pairs within every group")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     items = materialize(
-        lookup(members, sizes, ["group"])
+        salted_lookup(members, sizes, ["group"])
         .groupBy("item")
         .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest"))
         .where(F.col("groups") >= min_shared)
     )
-    described = lookup(members, items, ["item"])
+    described = salted_lookup(members, items, ["item"])
     seekers = described.where("group <> largest.group").withColumnRenamed("groups", "item_groups")
     partners = described.selectExpr(
         "group", "item AS partner", "groups AS partner_groups", "largest AS partner_largest"
@@ -66,7 +66,7 @@ def frequent_sets(members: DataFrame, min_shared: int, max_size: int) -> DataFra
     levels = [found]
     paired = found.select(F.explode("items").alias("item")).distinct()
     baskets = materialize(
-        lookup(members, paired, ["item"], "semi")
+        salted_lookup(members, paired, ["item"], "semi")
         .groupBy("group")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where("size(rest) > 2")

@@ -29,8 +29,12 @@ def heavy_hitters(rows: DataFrame, share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
-        .where("total > 0")
+        # Grouping by a constant gives no row for no input, where combining nothing would fail.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("total").alias("total"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {wanted}))", "total")
         .where(F.col("count") / F.col("total") >= share)
         .select(F.from_json("item", rows.schema).alias("row"), "count", "total")

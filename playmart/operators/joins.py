@@ -1,43 +1,60 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Both give exactly ``rows.join(table, keys, how)``, and are that plain join while either side is
+within ``spark.sql.autoBroadcastJoinThreshold``: then Spark broadcasts the table, or the rows are
+too few for skew to matter. The keys must have the same types on both sides.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import estimated_bytes, task_slots
+from playmart.operators.frames import estimated_bytes, fits_broadcast, literal_rows, task_slots
+
+# Key frequencies are estimated from about this much data, and at most this many keys are salted.
+_PROBE_BYTES = 32 * 2**20
+_MAX_HOT_KEYS = 20_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(table, keys, how)`` for ``rows`` that may be skewed on the keys.
+    """A join whose skewed partitions adaptive execution is always free to split.
 
-    Skew does no harm if either side is within ``spark.sql.autoBroadcastJoinThreshold``: Spark
-    broadcasts the table, or the rows are few. Beyond that size the hot keys are salted. Adaptive
-    execution alone would not do: it leaves a skewed partition whole when the other side comes
-    straight from an aggregation.
+    Spark leaves them whole if a side comes straight from an aggregation on the keys, or if the
+    next operator relies on the join's partitioning. An extra, derived key rules out both. Use this
+    for rows that are already reduced, or that are costly to compute twice.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= threshold or estimated_bytes(rows) <= threshold:
+    if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, list(keys), how)
-    return salted_join(rows, table, keys, how)
+    left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, "_key"], how).drop("_key")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Split each hot key of ``rows`` in proportion to its share, and copy its ``table`` rows.
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A join that splits each hot key of ``rows`` by its share, and copies its ``table`` rows.
 
-    The salt comes from the input partition: unlike a hash of the row it also splits exact copies,
-    and unlike a random number it is the same when a lost task runs again.
+    Use this for log-sized rows: beyond 2,000 shuffle partitions Spark by default records only
+    average block sizes, which can hide even a huge key from adaptive execution. Hot keys are found
+    by a first pass over the key columns of ``rows``, or of a cheaper frame ``like`` it.
+
+    The salt is the input partition: unlike a hash of the row it also splits exact copies, and
+    unlike a random number it is the same when a lost task runs again.
     """
-    # Shares add up to 1, so fewer than `parts` keys get more than one way: a bounded broadcast.
-    parts = 4 * task_slots(rows.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    counts = rows.groupBy(key_hash.alias("_key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = F.broadcast(counts.select("_key", F.ceil(share * parts).alias("_ways")).where("_ways > 1"))
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join cannot be salted")
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return rows.join(table, list(keys), how)
+    key_hash = F.xxhash64(*keys)
+    hot = F.broadcast(_hot_keys(rows if like is None else like, key_hash))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         with_ways = side.withColumn("_key", key_hash).join(hot, "_key", "left")
@@ -53,12 +70,27 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def unseen(rows: DataFrame, history: DataFrame) -> DataFrame:
     """The rows, repeats included, that a much larger ``history`` lacks; nulls equal each other.
 
-    The history is first cut down to the rows whose hash occurs in ``rows``, which needs no shuffle
-    of it while those hashes fit a broadcast.
+    While the hashes of ``rows`` fit a broadcast, they first cut the history down to the rows that
+    could match, so that it is scanned but not shuffled.
     """
     whole_row = F.struct(*rows.columns).alias("row")
     fingerprint = F.xxhash64(*rows.columns).alias("fingerprint")
-    wanted = rows.select(fingerprint).distinct()
-    suspects = lookup(history.select(whole_row, fingerprint), wanted, ["fingerprint"], "semi")
-    known = suspects.select("row").distinct()
+    wanted = rows.select(fingerprint)
+    if fits_broadcast(wanted):
+        history = history.select("*", fingerprint).join(F.broadcast(wanted), "fingerprint", "semi")
+    known = history.select(*rows.columns).distinct().select(whole_row)
     return lookup(rows.select(whole_row), known, ["row"], "anti").select("row.*")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The hashes of the keys with over a quarter of a task's rows, and how many ways to split them.
+
+    The estimate only steers rows to tasks; the join itself always sees every row.
+    """
+    parts = min(4 * task_slots(rows.sparkSession), _MAX_HOT_KEYS)
+    hashes = rows.select(key_hash.alias("_key"))
+    probe = hashes.sample(min(1.0, max(_PROBE_BYTES / (estimated_bytes(rows) + 1), 1e-4)), seed=0)
+    counts = dict(probe.rollup("_key").count().orderBy(F.desc("count"), "_key").take(parts))
+    seen = counts.pop(None, 1)
+    ways = ({"_key": key, "_ways": math.ceil(n * parts / seen)} for key, n in counts.items())
+    return literal_rows(rows.sparkSession, (w for w in ways if w["_ways"] > 1), "_key long, _ways int")

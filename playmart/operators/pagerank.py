@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import total
 from playmart.operators.frames import cached, task_slots, union_all
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.sources.storage import Scratch, materialize
 
 _STEPS_PER_CHECK = 5
@@ -72,7 +72,8 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     sources = nodes.selectExpr("node AS source", "id", "lanes", "out_weight")
     targets = nodes.selectExpr("node AS target", "id AS to")
-    between = lookup(lookup(edges, sources, ["source"]), targets, ["target"]).selectExpr(
+    between = salted_lookup(edges, sources, ["source"])
+    between = salted_lookup(between, targets, ["target"], like=edges).selectExpr(
         "id", "pmod(xxhash64(to), lanes) AS lane", "to", "weight / out_weight AS share"
     )
     to_self = nodes.selectExpr("id", "0L AS lane", "id AS to", "0D AS share", "lanes AS own_lanes")

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -169,7 +170,12 @@ def checked(
     seen = Observation()
     watched = rows.observe(seen, F.count_if(constraints.breaks_rules(table)).alias("broken"))
     yield constraints.conforming(watched, table, *keep)
-    if seen.get.get("broken") != 0:
+    try:
+        clean = seen.get["broken"] == 0
+    except (KeyError, Py4JJavaError):
+        # Spark reports no count when it finds a part of the plan empty and optimizes it away.
+        clean = False
+    if not clean:
         quarantine(warehouse, table, rows, load)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import cached
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.operators.records import (
     BLANK,
     LOADED,
@@ -139,7 +139,8 @@ def stage_clean_folders(
             )
         )
         clean = report.where("status = 'loaded'").select("folder")
-        warehouse.append(feed.table, lookup(accepted(converted), clean, ["folder"], "semi"), load)
+        rows = salted_lookup(accepted(converted), clean, ["folder"], "semi")
+        warehouse.append(feed.table, rows, load)
         return report
 
 

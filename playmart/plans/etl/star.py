@@ -16,7 +16,7 @@ from playmart.functions.clock import calendar_parts, start_time
 from playmart.functions.listening import TRACK, is_play, track
 from playmart.functions.values import present
 from playmart.operators.constraints import conforming
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIMES, USERS, Table
 
 # Gives the rows of a star table: ``Warehouse.read`` for a stored star, or a ``DerivedStar``'s.
@@ -52,7 +52,7 @@ def songplay_rows(events: DataFrame, catalog: DataFrame, repeats: bool = True) -
     """
     records = catalog_tracks(catalog, "song_id", "artist_id")
     records = (records if repeats else records.distinct()).withColumn("matched", F.lit(True))
-    return lookup(play_rows(events), records, TRACK, "left")
+    return salted_lookup(play_rows(events), records, TRACK, "left")
 
 
 def user_rows(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import HOUR_MS, day_of, is_dated, month_of, period_no, weekday
 from playmart.functions.listening import TRACK, is_paid, is_play, seconds_listened, track
 from playmart.functions.values import present, total
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.ordered import top_per_group
 from playmart.plans.etl.star import catalog_tracks
 from playmart.sources.storage import materialize
@@ -38,7 +38,7 @@ def user_listening_totals(events: DataFrame, catalog: DataFrame) -> DataFrame:
     once = kind.isNull() | (kind == "track")
     favourite = F.min(F.when(kind == "artist", F.struct(-F.col("plays"), "id")))["id"]
     return (
-        lookup(plays, links, TRACK, "left")
+        salted_lookup(plays, links, TRACK, "left")
         .unionByName(visitors, allowMissingColumns=True)
         .groupBy("user_id", "kind", "id")
         .agg(F.count("plays").alias("plays"), F.sum("length").alias("length"))
@@ -65,7 +65,7 @@ def artist_monthly_share(events: DataFrame, catalog: DataFrame) -> DataFrame:
         month_of("ts").alias("month_start"), *track(), "userid", is_paid().alias("paid")
     )
     monthly = (
-        lookup(plays, credits, TRACK)
+        salted_lookup(plays, credits, TRACK)
         .groupBy("month_start", "artist_id")
         .agg(
             F.count("*").alias("plays"),

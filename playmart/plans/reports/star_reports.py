@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import calendar_parts
 from playmart.functions.values import present, total
 from playmart.operators.frames import literal_rows, union_all
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.ordered import top_per_group
 from playmart.plans.etl.star import StarReader
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, USERS, Table, fields
@@ -109,7 +109,7 @@ def catalog_use_by_decade(star: StarReader) -> DataFrame:
         .agg(F.max("year").alias("year"))
         .selectExpr("song_id", "if(year > 0, year - year % 10, NULL) AS decade")
     )
-    facts = star(SONGPLAYS).where(present("song_id")).select("song_id", "user_id")
+    facts = star(SONGPLAYS).where(present("song_id")).groupBy("song_id", "user_id").count()
     listed = songs.selectExpr("decade", "true AS listed")
     return (
         union_all([lookup(facts, songs, ["song_id"]), listed])
@@ -117,7 +117,7 @@ def catalog_use_by_decade(star: StarReader) -> DataFrame:
         .agg(
             F.count("listed").alias("song_count"),
             F.count_distinct("song_id").alias("played_songs"),
-            F.count("song_id").alias("facts"),
+            total("count").alias("facts"),
             F.count_distinct("user_id").alias("listeners"),
         )
         .withColumn("played_share", F.col("played_songs") / F.col("song_count"))
@@ -132,10 +132,14 @@ def wide_plays(star: StarReader) -> DataFrame:
     """
     users = _least_row(star(USERS), "user_id", "first_name", "last_name")
     songs = _least_row(star(SONGS), "song_id", "title", "year")
-    plays = star(SONGPLAYS).withColumn("user_key", F.col("user_id").cast("string"))
-    plays = lookup(plays, users.withColumnRenamed("user_id", "user_key"), ["user_key"], "left")
-    plays = lookup(plays, songs.withColumnRenamed("year", "release_year"), ["song_id"], "left")
-    plays = lookup(plays, _artist_names(star), ["artist_id"], "left")
+    dimensions = {
+        "user_id": users.withColumn("user_id", F.col("user_id").try_cast("bigint")),
+        "song_id": songs.withColumnRenamed("year", "release_year"),
+        "artist_id": _artist_names(star),
+    }
+    plays = facts = star(SONGPLAYS)
+    for key, dimension in dimensions.items():
+        plays = salted_lookup(plays, dimension, [key], "left", like=facts)
     parts = calendar_parts("start_time")
     calendar = {
         "play_year": parts["year"],

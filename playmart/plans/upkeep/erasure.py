@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.listening import CLOSE_PAGE
 from playmart.functions.values import present
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.schema import (
     REJECTED_RECORDS,
     REJECTED_ROWS,
@@ -49,7 +49,7 @@ def erase_closed_accounts(warehouse: Warehouse) -> None:
         for table, owner in _OWNERS:
             if warehouse.exists(table):
                 rows = warehouse.read(table).withColumn("owner", F.expr(owner).try_cast("bigint"))
-                warehouse.rewrite(table, lookup(rows, closed, ["owner"], "anti"))
+                warehouse.rewrite(table, salted_lookup(rows, closed, ["owner"], "anti"))
 
 
 def facts_with_erasures(warehouse: Warehouse) -> DataFrame:
@@ -61,7 +61,7 @@ def facts_with_erasures(warehouse: Warehouse) -> DataFrame:
 
 def _blank_facts(warehouse: Warehouse, closed: DataFrame) -> None:
     marks = closed.selectExpr("owner AS user_id", "true AS is_closed")
-    facts = lookup(warehouse.read(SONGPLAYS), marks, ["user_id"], "left")
+    facts = salted_lookup(warehouse.read(SONGPLAYS), marks, ["user_id"], "left")
     warehouse.append(ERASED_FACTS, facts.where("is_closed"), new_load_name())
 
     def unless_closed(name: str) -> Column:

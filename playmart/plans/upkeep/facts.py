@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.listening import TRACK
 from playmart.operators import constraints
-from playmart.operators.joins import lookup, unseen
+from playmart.operators.joins import lookup, salted_lookup, unseen
 from playmart.operators.records import accepted
 from playmart.plans.etl import job
 from playmart.plans.etl.staging import EVENT_FEED, SONG_FEED, receive
@@ -102,14 +102,14 @@ def repair_unmatched(warehouse: Warehouse, song_records: DataFrame, load: str) -
     ):
         warehouse.append(STAGING_SONGS, accepted(converted), load)
         records = catalog_tracks(accepted(converted), "song_id", "artist_id", "file_path")
-        heirs = records.groupBy(*TRACK).agg(F.min("file_path").alias("heir"))
-        records = lookup(records, heirs, TRACK)
         waiting = stored.where("match_state = 'unmatched'").drop("song_id", "artist_id")
-        matches = scratch.keep(lookup(waiting, records, TRACK))
+        matches = scratch.keep(salted_lookup(waiting, records, TRACK))
         if matches.isEmpty():
             return
         new_id = constraints.generated_ids(constraints.next_id(stored, table.key))
-        repaired = matches.where(~constraints.breaks_rules(table)).withColumns(
+        usable = matches.where(~constraints.breaks_rules(table))
+        heirs = usable.groupBy(*TRACK).agg(F.min("file_path").alias("heir"))
+        repaired = lookup(usable, heirs, TRACK).withColumns(
             {
                 table.key: F.when(F.expr("file_path = heir"), F.col(table.key)).otherwise(new_id),
                 "artist": F.lit(None),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR_MS, period_no
 from playmart.functions.values import present
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.ordered import with_next, with_previous, with_running_total
 from playmart.operators.records import accepted
 from playmart.plans.etl.staging import EVENT_FEED, receive
@@ -42,7 +42,7 @@ def merge_events(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     warehouse.append(LEVEL_SIGHTINGS, sightings.withColumnRenamed("userid", "user_id"), load)
     warehouse.create(LEVEL_HISTORY)
     users = warehouse.read_load(LEVEL_SIGHTINGS, load).select("user_id").distinct()
-    theirs = lookup(warehouse.read(LEVEL_SIGHTINGS), users, ["user_id"], "semi")
+    theirs = salted_lookup(warehouse.read(LEVEL_SIGHTINGS), users, ["user_id"], "semi")
     untouched = lookup(warehouse.read(LEVEL_HISTORY), users, ["user_id"], "anti")
     with Scratch(warehouse.spark) as scratch:
         periods = _periods(scratch.keep(_changes(theirs)))

@@ -18,6 +18,7 @@ from playmart.operators.frames import estimated_bytes, literal_rows
 
 RECORD_SCHEMA = "file_path string, line_no bigint, delivered_at timestamp_ntz, content string"
 
+_MIN_TASK_BYTES = 2 * 2**20
 _ARCHIVE = re.compile(r"(.*\.parquet)(?:/?|!/(.*))", re.DOTALL)
 _FILE_COLUMNS = (
     "_metadata.file_path AS file_path",
@@ -102,7 +103,9 @@ def _read_files(spark: SparkSession, pattern: str, source: str, *columns: str) -
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return literal_rows(spark, [], RECORD_SCHEMA)
-    return files.selectExpr(*_FILE_COLUMNS, *columns)
+    # Spark gives a task at most some thirty files, however small, and each task writes a file.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _MIN_TASK_BYTES)
+    return files.selectExpr(*_FILE_COLUMNS, *columns).coalesce(tasks)
 
 
 def _read_archive(spark: SparkSession, path: str, prefix: str | None) -> DataFrame:
@@ -111,6 +114,6 @@ def _read_archive(spark: SparkSession, path: str, prefix: str | None) -> DataFra
         records = records.where(F.col("file_path").startswith(prefix))
     # Packed JSON is costly to parse for its size: share out an archive too small to be split.
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(records) < cores * 2**21:
+    if estimated_bytes(records) < cores * _MIN_TASK_BYTES:
         return records.repartition(cores, "file_path", "line_no")
     return records

@@ -15,6 +15,10 @@ _SOURCE = re.compile(r"\b(FROM|JOIN) (\w+)")
 _BINDING = re.compile(r"^-- with (\w+) = (\w+)$", re.MULTILINE)
 
 
+def names() -> list[str]:
+    return sorted(_files())
+
+
 def statement(name: str) -> str:
     """The file of this name as one statement."""
     return expand(_files()[name].read_text(encoding="utf-8"))

@@ -4,6 +4,8 @@ import pytest
 
 from playmart.session import build_session
 from playmart.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_dataset
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +15,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -27,8 +32,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def datasets(tmp_path_factory):
+    """Dataset folders by name."""
+    root = os.environ["TEST_DATA_DIR"]
+    return {
+        "sample": f"{root}/sf0.001",
+        "medium": f"{root}/sf0.01",
+        "large": f"{root}/sf0.1",
+        "awkward": write_awkward_dataset(tmp_path_factory.mktemp("awkward")),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture
@@ -36,9 +49,10 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
-@pytest.fixture
-def no_broadcast(spark):
-    """Plan joins as for tables too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.fixture(scope="session")
+def cluster_spark(spark):
+    """A session that plans as for large tables: it broadcasts nothing and merges no partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session

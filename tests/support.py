@@ -1,9 +1,13 @@
 """Builders for small inputs, and comparisons of results."""
 
+import inspect
 import json
 import math
+import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -35,6 +39,8 @@ DATASET_COLUMNS = {
     "log_jsonpaths": "file_path string, content string",
 }
 
+USUAL_MAPPING = json.dumps({"jsonpaths": [f"$['{key}']" for key in EVENT_KEYS]})
+
 # 2018-11-05 00:00 UTC, a Monday.
 MONDAY = 1_541_376_000_000
 
@@ -106,12 +112,47 @@ def song_records(spark, files, delivered_at=datetime(2019, 1, 7)):
 
 
 def write_dataset(folder, **tables):
-    """A dataset folder; the tables that are not given are empty."""
+    """A dataset folder with the usual mapping; the other tables are empty unless given."""
+    tables.setdefault("log_jsonpaths", [("mappings/current.json", USUAL_MAPPING)])
     for name, columns in DATASET_COLUMNS.items():
         pq.write_table(arrow_table(tables.get(name, []), columns), Path(folder) / f"{name}.parquet")
     return str(folder)
 
 
+def write_files(folder, texts):
+    for name, text in texts.items():
+        path = Path(folder) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+
+
+def local_path(uri):
+    return Path(urlparse(uri).path)
+
+
+def data_files(uri):
+    """The Parquet files under a folder, each with the time it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in local_path(uri).rglob("*.parquet")}
+
+
+def side_by_side(request, run):
+    """Yield a stand-in for ``run`` that has started on all the selected cases at once.
+
+    For use in a fixture; ``run`` takes parameters of the tests that use the fixture. Small Spark
+    jobs mostly wait for planning and commits, so several at a time take little longer than one.
+    """
+    names = list(inspect.signature(run).parameters)
+    cases = [
+        tuple(item.callspec.params[name] for name in names)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(min(8, os.cpu_count()))
+    outcomes = {case: pool.submit(run, *case) for case in cases}
+    yield lambda *case: outcomes[case].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql, folder):
     """The names, types and rows that DuckDB gives for a statement over a dataset folder."""
     with duckdb.connect() as database:
