@@ -25,7 +25,7 @@ from playmart.session import build_session
 from playmart.sources import feeds
 from playmart.sources.mappings import MappingError
 from playmart.sources.warehouse import Warehouse, new_load_name
-from playmart.streaming.loads import EventLoad
+from playmart.streaming.loads import STREAMED_EVENTS, EventLoad
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _erase(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Remove the personal data of closed accounts."""
-    erasure.erase_closed_accounts(warehouse)
+    erasure.erase_closed_accounts(warehouse, also=[STREAMED_EVENTS])
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -5,10 +5,12 @@ leaving the JVM:
 
 * It ignores whatever follows the first value. The record is therefore parsed inside an envelope
   whose closing entry only arrives in place if the record is exactly one value.
-* It rewrites numbers read as text, so that ``1.50`` becomes ``1.5``. Numbers with a fraction or
-  an exponent are therefore quoted first.
-* It hands over the array ``[1]`` and the string ``"[1]"`` as the same text. Strings that begin
-  like an array or object therefore get a leading ``=``, as do those that begin with ``=``.
+* It rewrites numbers read as text, so that ``1.50`` becomes ``1.5``. ``marked`` therefore quotes
+  numbers with a fraction or an exponent.
+* It hands over the array ``[1]`` and the string ``"[1]"`` as the same text. ``marked`` therefore
+  puts ``=`` before strings that begin like an array or object, or with ``=``.
+
+Marking costs more than parsing, and few records need it: ``is_doubtful`` tells which.
 
 The functions that work per column return SQL text, because a load applies them to dozens of
 columns and one ``selectExpr`` is much cheaper to build than hundreds of ``Column`` calls.
@@ -44,24 +46,34 @@ def is_blank(content: str) -> str:
     return rf"{content} RLIKE r'\A[ \t\r\n]*+\z'"
 
 
-def object_values(content: str, keys: Sequence[str]) -> Column:
-    """The marked values of top-level ``keys`` as a struct of ``v0``, ``v1``, ...
+def object_values(text: Column, keys: Sequence[str]) -> Column:
+    """The values of top-level ``keys``, as text, in a struct of ``v0``, ``v1``, ...
 
     Keys match case-sensitively. The struct is null unless the text is exactly one JSON object.
-    Read its fields with ``is_nested``, ``member`` and ``scalar_text``.
     """
-    marked = F.regexp_replace(
-        F.regexp_replace(content, _REWRITTEN_NUMBER, '"$1"$2"'), _AMBIGUOUS_STRING, '"='
-    )
     by_key = ", ".join(f"`{key}`: string" for key in keys)
     by_position = ", ".join(f"v{position}: string" for position in range(len(keys)))
-    values = _single_object(marked, f"struct<{by_key}, {_SEAL}: string>")
-    return F.when(F.is_valid_utf8(content), values.cast(f"struct<{by_position}, seal: string>"))
+    values = _single_object(text, f"struct<{by_key}, {_SEAL}: string>")
+    return values.cast(f"struct<{by_position}, seal: string>")
+
+
+def marked(text: Column) -> Column:
+    """The same JSON, rewritten so that ``is_nested`` and ``scalar_text`` can trust its values."""
+    quoted = F.regexp_replace(text, _REWRITTEN_NUMBER, '"$1"$2"')
+    return F.regexp_replace(quoted, _AMBIGUOUS_STRING, '"=')
+
+
+def is_doubtful(value: str, spelling_matters: bool) -> str:
+    """SQL: whether a value of unmarked JSON might read differently in the marked JSON."""
+    if not spelling_matters:
+        return _starts_with_any(value, "[{=")
+    # A number too large for a double comes back as "Infinity", with the quotes.
+    return _starts_with_any(value, "[{=-0123456789") + f""" OR endswith({value}, 'Infinity"')"""
 
 
 def is_nested(value: str) -> str:
     """SQL: whether a marked value is an array or an object."""
-    return f"(startswith({value}, '{{') OR startswith({value}, '['))"
+    return _starts_with_any(value, "[{")
 
 
 def member(value: str, key: str) -> str:
@@ -95,6 +107,10 @@ def key_types(content: str) -> Column:
     )
 
 
+def _starts_with_any(value: str, characters: str) -> str:
+    return f"ascii({value}) IN ({', '.join(str(ord(character)) for character in characters)})"
+
+
 def _single_object(text: Column, object_type: str) -> Column:
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"end"}}]}}'))
 

@@ -15,6 +15,19 @@ def present(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def in_periods(column: str, width: int, periods: Iterable[int | None]) -> Column:
+    """A filter that keeps at least the rows in these periods of ``width``; null is a period.
+
+    It is a few plain ranges, so that Parquet statistics can skip the files outside them.
+    """
+    periods = set(periods)
+    spans = runs(periods - {None})
+    if len(spans) > _MAX_RANGES:
+        return in_periods(column, 2 * width, {None if p is None else p // 2 for p in periods})
+    ranges = [f"`{column}` >= {a * width} AND `{column}` < {(b + 1) * width}" for a, b in spans]
+    return F.expr(" OR ".join(ranges + [f"`{column}` IS NULL" if None in periods else "false"]))
+
+
 def one_of(column: str, values: Iterable[int | str | None]) -> Column:
     """Whether the column has one of the values, which may include null.
 

@@ -47,7 +47,8 @@ def communities(
             # A lone seed says too little about its community to be merged or moved.
             merged = _merge(between, whole) if pass_no else np.arange(seeds + 1)
             volumes = between.sum(axis=1)[:seeds]
-            before, quality = quality, (between.diagonal()[:seeds] - volumes**2 / whole).sum() / whole
+            surplus = between.diagonal()[:seeds] - volumes**2 / whole
+            before, quality = quality, surplus.sum() / whole
             spreading, placed = volumes.sum() > placed + 0.5, volumes.sum()
             pulls = _relabel(pulls, merged)
             if quality - before < min_gain and not spreading:

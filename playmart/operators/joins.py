@@ -2,7 +2,7 @@
 
 Both give exactly ``rows.join(table, keys, how)``, and are that plain join while either side is
 within ``spark.sql.autoBroadcastJoinThreshold``: then Spark broadcasts the table, or the rows are
-too few for skew to matter. The keys must have the same types on both sides.
+too few for skew to matter.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, list(keys), how)
-    left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, table))
+    key_hash = _key_hash(rows, table, keys)
+    left, right = (side.withColumn("_key", key_hash) for side in (rows, table))
     return left.join(right, [*keys, "_key"], how).drop("_key")
 
 
@@ -53,8 +54,9 @@ def salted_lookup(
         raise ValueError(f"a {how} join cannot be salted")
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, list(keys), how)
-    key_hash = F.xxhash64(*keys)
-    hot = F.broadcast(_hot_keys(rows if like is None else like, key_hash))
+    key_hash = _key_hash(rows, table, keys)
+    matches = table if how in ("inner", "left") else None
+    hot = F.broadcast(_hot_keys(rows if like is None else like, matches, key_hash))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         with_ways = side.withColumn("_key", key_hash).join(hot, "_key", "left")
@@ -82,15 +84,34 @@ def unseen(rows: DataFrame, history: DataFrame) -> DataFrame:
     return lookup(rows.select(whole_row), known, ["row"], "anti").select("row.*")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The hashes of the keys with over a quarter of a task's rows, and how many ways to split them.
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that equal keys share, even if one side has them in a narrower type."""
+    widest = rows.select(*keys).union(table.select(*keys)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in widest))
 
-    The estimate only steers rows to tasks; the join itself always sees every row.
+
+def _hot_keys(rows: DataFrame, matches: DataFrame | None, key_hash: Column) -> DataFrame:
+    """The hashes of the keys with over a quarter of a task's work, and the ways to split each.
+
+    A key's work is its rows times its ``matches``. The estimate only steers rows to tasks; the
+    join itself always sees every row.
     """
     parts = min(4 * task_slots(rows.sparkSession), _MAX_HOT_KEYS)
-    hashes = rows.select(key_hash.alias("_key"))
-    probe = hashes.sample(min(1.0, max(_PROBE_BYTES / (estimated_bytes(rows) + 1), 1e-4)), seed=0)
-    counts = dict(probe.rollup("_key").count().orderBy(F.desc("count"), "_key").take(parts))
-    seen = counts.pop(None, 1)
-    ways = ({"_key": key, "_ways": math.ceil(n * parts / seen)} for key, n in counts.items())
-    return literal_rows(rows.sparkSession, (w for w in ways if w["_ways"] > 1), "_key long, _ways int")
+    fraction = min(1.0, max(_PROBE_BYTES / (estimated_bytes(rows) + 1), 1e-4))
+    key = key_hash.alias("_key")
+    probe = rows.select(key, F.lit(True).alias("is_row")).sample(fraction, seed=0)
+    if matches is not None:
+        probe = probe.union(matches.select(key, F.lit(False)))
+    work = F.count_if("is_row") * F.greatest(F.count_if(~F.col("is_row")), F.lit(1))
+    heaviest = dict(
+        probe.groupBy("_key")
+        .agg(work.alias("work"))
+        .where("work > 0")
+        .rollup("_key")
+        .agg(F.sum("work").alias("work"))
+        .orderBy(F.desc("work"), "_key")
+        .take(parts)
+    )
+    share = parts / heaviest.pop(None, 1)
+    hot = ({"_key": k, "_ways": math.ceil(n * share)} for k, n in heaviest.items() if n * share > 1)
+    return literal_rows(rows.sparkSession, hot, "_key bigint, _ways int")

@@ -51,7 +51,9 @@ def pagerank(
 def _describe_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Number the nodes, and give a hub enough ``lanes`` that none has over a task's edges."""
     lane_size = edges.count() // (4 * task_slots(edges.sparkSession)) + 1
-    ends = edges.selectExpr("stack(2, source, weight, NULL, target, NULL, weight) AS (node, out, in)")
+    ends = edges.selectExpr(
+        "stack(2, source, weight, NULL, target, NULL, weight) AS (node, out, in)"
+    )
     return (
         union_all([ends, nodes.toDF("node")])
         .groupBy("node")

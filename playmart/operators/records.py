@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +19,33 @@ _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def extract(records: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
-    """Parse ``content`` once, adding ``is_object`` and a marked ``value_<n>`` per path."""
+def extract(
+    records: DataFrame, paths: Sequence[JsonPath], text_paths: Collection[JsonPath] = ()
+) -> DataFrame:
+    """Parse ``content``, adding ``is_object`` and a marked ``value_<n>`` per path.
+
+    Bare numbers keep their spelling at ``text_paths``, and their value elsewhere. Only the rare
+    record with a doubtful value is parsed twice.
+    """
     keys = list(dict.fromkeys(path[0] for path in paths))
     values = []
     for position, path in enumerate(paths):
-        value = f"parsed.v{keys.index(path[0])}"
+        value = f"v{keys.index(path[0])}"
         for key in path[1:]:
             value = json_text.member(value, key)
         values.append(f"{value} AS value_{position}")
-    # A generator keeps later filters from being rewritten into further parses of the text.
-    parsed = F.explode(F.array(json_text.object_values("content", keys))).alias("parsed")
-    return records.select("*", parsed).selectExpr(
-        *records.columns, "parsed IS NOT NULL AS is_object", *values
+    doubts = (json_text.is_doubtful(f"plain.v{n}", (k,) in text_paths) for n, k in enumerate(keys))
+    content = F.col("content")
+    plain = F.when(F.is_valid_utf8(content), json_text.object_values(content, keys))
+    careful = json_text.object_values(json_text.marked(content), keys)
+    parsed = F.when(F.col("doubtful"), careful).otherwise(F.col("plain"))
+    # Generators keep later filters from being rewritten into further parses of the text.
+    return (
+        records.withColumn("plain", F.explode(F.array(plain)))
+        .withColumn("doubtful", F.expr(f"explode(array({' OR '.join(doubts)}))"))
+        .withColumn("is_object", F.col("plain").isNotNull())
+        .select(*records.columns, "is_object", F.inline(F.array(parsed)))
+        .selectExpr(*records.columns, "is_object", *values)
     )
 
 
@@ -45,13 +59,14 @@ def convert(records: DataFrame, table: Table, paths: Sequence[JsonPath]) -> Data
     if len(paths) != len(table.fields):
         raise ValueError(f"{table.name} needs {len(table.fields)} paths, not {len(paths)}")
     pairs = [(field, f"value_{position}") for position, field in enumerate(table.fields)]
+    texts = {path for path, field in zip(paths, table.fields) if field.type == "string"}
     fault = f"""CASE
         WHEN NOT is_object THEN if({json_text.is_blank("content")}, NULL, array('not_one_object'))
         {" ".join(_fault_cases(field, value) for field, value in pairs)}
     END"""
     verdict = f"if(fault IS NOT NULL, '{REJECTED}', if(is_object, '{LOADED}', '{BLANK}'))"
     return (
-        extract(records, paths)
+        extract(records, paths, texts)
         .selectExpr("*", *(f"{_typed(field, value)} AS `{field.name}`" for field, value in pairs))
         .selectExpr("*", f"{fault} AS fault")
         .selectExpr(

@@ -37,7 +37,8 @@ def similar_sets(
     )
     content = ["size", "print_1", "print_2"]
     sets = owners.groupBy(*content).agg(F.min("owner").alias("set"))
-    elements = lookup(members.withColumnRenamed("owner", "set"), sets.select("set", "size"), ["set"])
+    sizes = sets.select("set", "size")
+    elements = lookup(members.withColumnRenamed("owner", "set"), sizes, ["set"])
     candidates = _candidates(elements, owners.count(), min_similarity, miss_rate)
 
     smaller = elements.selectExpr("set AS small", "element")

@@ -90,7 +90,8 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     ts = F.col("ts")
     # One row for all of a user's plays, and one for each moment on the two upgrade pages.
     marks = materialize(
-        events.where(present("userid", "ts") & F.col("page").isin(PLAY_PAGE, OFFER_PAGE, UPGRADE_PAGE))
+        events.where(present("userid", "ts"))
+        .where(F.col("page").isin(PLAY_PAGE, OFFER_PAGE, UPGRADE_PAGE))
         .groupBy("userid", "page", F.when(~is_play(), ts).alias("at"))
         .agg(
             F.min(F.when(F.col("level") == FREE_LEVEL, ts)).alias("started"),
@@ -98,7 +99,8 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
         )
     )
     paths = marks.where(is_play() & present("started")).select("userid", "started", "last_paid")
-    for page, after, step in ((OFFER_PAGE, "started", "offered"), (UPGRADE_PAGE, "offered", "paid")):
+    steps = ((OFFER_PAGE, "started", "offered"), (UPGRADE_PAGE, "offered", "paid"))
+    for page, after, step in steps:
         visits = marks.where(F.col("page") == page).select("userid", "at")
         reached = (
             lookup(visits, paths.select("userid", after), ["userid"])

@@ -19,9 +19,10 @@ def table_measures(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES)
     names = [table.name for table in tables]
     parts = [_table_names(warehouse, tables).withColumn("rejected", F.lit(0))]
     parts += [_row_measures(warehouse.read(table), table) for table in tables]
-    for quarantine, owner in ((REJECTED_RECORDS, "'staging_' || feed"), (REJECTED_ROWS, "table_name")):
+    owners = {REJECTED_RECORDS: "'staging_' || feed AS table_name", REJECTED_ROWS: "table_name"}
+    for quarantine, owner in owners.items():
         if warehouse.exists(quarantine):
-            rejects = warehouse.read(quarantine).selectExpr(f"{owner} AS table_name", "1 AS rejected")
+            rejects = warehouse.read(quarantine).selectExpr(owner, "1 AS rejected")
             parts.append(rejects.where(F.col("table_name").isin(names)))
     return (
         union_all(parts)

@@ -33,7 +33,7 @@ def recommend_songs(
         .selectExpr("user_id AS row", "song_id AS column", "1F AS strength")
         .distinct()
     )
-    users, songs = factorize(played, tastes, iterations=6, alpha=3.0, regParam=0.1, nonnegative=True)
+    users, songs = factorize(played, tastes, iterations=6, alpha=3.0, nonnegative=True)
     depths = played.groupBy("row").agg((F.count("*") + places).alias("depth"))
     strongest = "sort_array(transform(vector, (weight, taste) -> struct(weight, taste)), false)"
     wanted = (

@@ -70,7 +70,9 @@ def broken_sessions(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("ts").alias("ts"))
         .withColumn("slice", F.expr(f"iteminsession div {_ITEMS_PER_SLICE}"))
     )
-    items = with_previous(items, "ts_before", F.col("ts"), ["sessionid"], ["iteminsession"], "slice")
+    items = with_previous(
+        items, "ts_before", F.col("ts"), ["sessionid"], ["iteminsession"], "slice"
+    )
     users = numbered.where(present("userid")).select("sessionid", "userid").distinct()
     distinct_items = F.count("iteminsession")
     return (

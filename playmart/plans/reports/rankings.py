@@ -28,7 +28,7 @@ def songs_per_month(star: StarReader) -> DataFrame:
         F.month("start_time").alias("month"), F.year("start_time").alias("year"), "song_id"
     )
     counts = _distinct_songs(dated, "month", "year")
-    counts = counts.withColumns({name: F.col(name).cast(WHOLE_NUMBER) for name in ("month", "year")})
+    counts = counts.withColumns({c: F.col(c).cast(WHOLE_NUMBER) for c in ("month", "year")})
     return _with_counts(star(TIMES).select("month", "year"), counts)
 
 

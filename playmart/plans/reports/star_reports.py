@@ -91,7 +91,10 @@ def top_artists_by_location(star: StarReader, places: int = 3) -> DataFrame:
     )
     areas = audiences.where("artist_id IS NULL").selectExpr("location", "listeners AS residents")
     leaders = top_per_group(
-        audiences.where(present("artist_id")), ["location"], [F.desc("listeners"), "artist_id"], places
+        audiences.where(present("artist_id")),
+        ["location"],
+        [F.desc("listeners"), "artist_id"],
+        places,
     )
     return (
         leaders.join(areas, "location")

@@ -10,7 +10,8 @@ CONVERTED_NUMBERS = """
     FROM judged_records LEFT JOIN delivered_songs USING (file_path) WHERE feed = 'songs'"""
 
 CATALOG_BY_SQL = "SELECT * FROM staged_songs"
-TABLES_AFTER_DROP = "SELECT 'staging_events' AS table_name, count(*) AS row_count FROM staged_events"
+TABLES_AFTER_DROP = """
+    SELECT 'staging_events' AS table_name, count(*) AS row_count FROM staged_events"""
 TABLES_AFTER_CREATE = f"""
     {TABLES_AFTER_DROP}
     UNION ALL SELECT 'staging_songs', count(*) FROM staged_songs

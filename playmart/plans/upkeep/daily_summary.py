@@ -56,7 +56,9 @@ def add_events(warehouse: Warehouse, events: DataFrame, load: str) -> None:
             F.lit(load).alias("refreshed_by"),
         )
     )
-    warehouse.overwrite_partitions(DAILY_SUMMARY, summary)
+    # A day has only a row per level, so the cost is in opening files: share the days out.
+    writers = warehouse.spark.sparkContext.defaultParallelism
+    warehouse.overwrite_partitions(DAILY_SUMMARY, summary.repartition(writers, "play_date"))
 
 
 def add_delivery(warehouse: Warehouse, log_records: DataFrame, load: str) -> None:

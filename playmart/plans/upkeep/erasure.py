@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +37,21 @@ _OWNERS = (
 )
 
 
-def erase_closed_accounts(warehouse: Warehouse) -> None:
+def erase_closed_accounts(warehouse: Warehouse, also: Sequence[Table] = ()) -> None:
     """Blank the facts, and delete the events, user rows and rejects, of everyone who closed.
 
     Each table is rewritten and its old files dropped. A second run finds nobody and does nothing.
+    ``also`` names further tables, with a ``userid`` or ``user_id`` column, to delete rows from.
     """
-    closures = warehouse.read(STAGING_EVENTS).where((F.col("page") == CLOSE_PAGE) & present("userid"))
+    events = warehouse.read(STAGING_EVENTS)
+    closures = events.where((F.col("page") == CLOSE_PAGE) & present("userid"))
     with Scratch(warehouse.spark) as scratch:
         closed = scratch.keep(closures.select(F.col("userid").alias("owner")).distinct())
         if closed.isEmpty():
             return
         _blank_facts(warehouse, closed)
-        for table, owner in _OWNERS:
+        others = [(table, "userid" if "userid" in table.columns else "user_id") for table in also]
+        for table, owner in (*others, *_OWNERS):
             if warehouse.exists(table):
                 rows = warehouse.read(table).withColumn("owner", F.expr(owner).try_cast("bigint"))
                 warehouse.rewrite(table, salted_lookup(rows, closed, ["owner"], "anti"))

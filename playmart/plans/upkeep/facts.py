@@ -7,7 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import DAY_MS, period_no
 from playmart.functions.listening import TRACK
+from playmart.functions.values import in_periods
 from playmart.operators import constraints
 from playmart.operators.joins import lookup, salted_lookup, unseen
 from playmart.operators.records import accepted
@@ -17,7 +19,7 @@ from playmart.plans.etl.star import catalog_tracks, songplay_rows, time_rows
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIMES, fields
 from playmart.sources.journal import Journal
 from playmart.sources.storage import Scratch
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Warehouse, partition_values
 
 # A fact that can be repaired. An unmatched play keeps its track, and lies in a partition of its
 # own, so that a repair never reads or rewrites the plays that matched from the start.
@@ -64,7 +66,8 @@ def append_delivery(
     """Stage the records of a delivery that were not loaded before, and append their facts.
 
     A record is old if it equals, in every column, a row of ``staging_events`` or of
-    ``earlier_events``, a history kept outside the warehouse. Repeats within the delivery stay.
+    ``earlier_events``, a history kept outside the warehouse. Only the delivery's own days are
+    searched. Repeats within the delivery stay.
     """
 
     def stage_new_records() -> None:
@@ -73,13 +76,17 @@ def append_delivery(
             known = known.unionByName(earlier_events)
         with receive(warehouse, EVENT_FEED, log_records, load) as converted:
             delivered = accepted(converted).select(*STAGING_EVENTS.columns)
+            days = partition_values(delivered, period_no("ts", DAY_MS))
+            known = known.where(in_periods("ts", DAY_MS, days))
             warehouse.append(STAGING_EVENTS, unseen(delivered, known), load)
 
     Journal(warehouse, load).once(STAGING_EVENTS, stage_new_records)
     add_plays(warehouse, warehouse.read_load(STAGING_EVENTS, load), catalog, load)
 
 
-def build_repairable(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load: str) -> None:
+def build_repairable(
+    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load: str
+) -> None:
     """Store the fact with each row's ``match_state``: 'original' or 'unmatched'."""
     waiting = {name: F.when(F.col("matched").isNull(), F.col(name)) for name in TRACK}
     state = F.when(F.col("matched"), "original").otherwise("unmatched")

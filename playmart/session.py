@@ -7,8 +7,12 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Keeps skewed shuffle blocks visible to adaptive execution beyond 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # A run or a stream batch compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from playmart.schema import STAGING_EVENTS, Table
 from playmart.sources import storage
-from playmart.sources.warehouse import JOURNAL_FOLDER, Warehouse, checked_name
+from playmart.sources.warehouse import Warehouse, checked_name
 
 
 class Journal:
@@ -45,7 +45,7 @@ class Journal:
         return max(self._attempts(STAGING_EVENTS, "started"), default=0)
 
     def _folder(self, table: Table) -> str:
-        return f"{self._warehouse.folder(table)}/{JOURNAL_FOLDER}/{self._load}"
+        return f"{self._warehouse.journal_folder(table)}/{self._load}"
 
     def _record(self, table: Table, state: str, attempt: int) -> None:
         storage.make_folder(self._warehouse.spark, f"{self._folder(table)}/{state}-{attempt}")

@@ -11,16 +11,13 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.values import one_of, sql_literal
 from playmart.schema import Table
 from playmart.sources import storage
 
-# A folder inside each table's own. It marks the table as this library's and holds its journal.
-JOURNAL_FOLDER = "_journal"
-
 
 def new_load_name() -> str:
     return f"load-{uuid.uuid4().hex}"
@@ -55,11 +52,15 @@ class Warehouse:
     def folder(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 
+    def journal_folder(self, table: Table) -> str:
+        """Holds the table's journal, and marks its folder as this library's."""
+        return f"{self.folder(table)}/_journal"
+
     def exists(self, table: Table) -> bool:
         """Whether the table exists. One that only an earlier session's catalog knew is attached."""
         if self.spark.catalog.tableExists(self.name(table)):
             return True
-        if storage.exists(self.spark, f"{self.folder(table)}/{JOURNAL_FOLDER}"):
+        if storage.exists(self.spark, self.journal_folder(table)):
             self._attach(table)
             return True
         return False
@@ -75,7 +76,7 @@ class Warehouse:
                 self.drop(_retired(table))
             else:
                 self._declare(table)
-                storage.make_folder(self.spark, f"{self.folder(table)}/{JOURNAL_FOLDER}")
+                storage.make_folder(self.spark, self.journal_folder(table))
 
     def drop(self, *tables: Table) -> None:
         """Drop the tables that exist. They are managed, so the catalog drops their data too."""
@@ -118,13 +119,18 @@ class Warehouse:
         finally:
             self.spark.catalog.refreshTable(self.name(table))
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into; the files of the others stay."""
+    def overwrite_partitions(self, table: Table, rows: DataFrame, rebalance: bool = False) -> None:
+        """Replace the partitions that the rows fall into; the files of the others stay.
+
+        Each task writes a file into each partition that it has rows for. ``rebalance`` spends a
+        shuffle to give a small partition one file, while still splitting a large one.
+        """
         if not table.partition_by:
             raise ValueError(f"{table.name} is not partitioned; append to it or rewrite it")
         self.create(table)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows = _in_shape(rows, table).hint("rebalance", *table.partition_by)
+        rows = _in_shape(rows, table)
+        if rebalance:
+            rows = rows.hint("rebalance", *table.partition_by)
         rows.write.insertInto(self.name(table), overwrite=True)
         self.spark.catalog.refreshTable(self.name(table))
 
@@ -150,7 +156,7 @@ class Warehouse:
             kept = touched.join(stale, list(keys), "anti")
             if emptied:
                 emptied -= partition_values(kept.where(one_of(partition, emptied)), partition)
-            self.overwrite_partitions(table, kept.unionByName(rows))
+            self.overwrite_partitions(table, kept.unionByName(rows), rebalance=True)
         for value in emptied:
             self.spark.sql(
                 f"ALTER TABLE {self.name(table)} "
@@ -170,7 +176,7 @@ class Warehouse:
             self.overwrite_partitions(draft, rows)
         else:
             self.append(draft, rows, new_load_name())
-        storage.copy_folder(self.spark, f"{self.folder(table)}/{JOURNAL_FOLDER}", self.folder(draft))
+        storage.copy_folder(self.spark, self.journal_folder(table), self.folder(draft))
         self._rename(table, retired)
         self._rename(draft, table)
         self.drop(retired)
@@ -197,7 +203,8 @@ class Warehouse:
             self._declare(table)
         finally:
             self.spark.sql(relocate + sql_literal(self.location))
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {sql_literal(self.folder(table))}")
+        folder = sql_literal(self.folder(table))
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {folder}")
         if table.partition_by:
             self.spark.catalog.recoverPartitions(self.name(table))
 
@@ -205,8 +212,8 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(to)}")
 
 
-def partition_values(rows: DataFrame, column: str) -> set:
-    """The values of a partition column: one per folder, which the catalog lists anyway."""
+def partition_values(rows: DataFrame, column: Column | str) -> set:
+    """The distinct values of a column that the calendar or a table's partitions bound."""
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 

@@ -27,7 +27,9 @@ USER_STATES = Table(
     partition_by=("bucket",),
 )
 
-_VISIT = fields(userid="bigint", start_ts="bigint", end_ts="bigint", events="bigint", plays="bigint")
+_VISIT = fields(
+    userid="bigint", start_ts="bigint", end_ts="bigint", events="bigint", plays="bigint"
+)
 
 # Partitioned by the week in which a visit ends.
 VISITS = Table("visits", _VISIT + fields(week_no="bigint"), partition_by=("week_no",))
@@ -140,9 +142,10 @@ class Visits(StreamJob):
 
     def _visits_near(self, batch: DataFrame) -> DataFrame:
         """The stored visits within a pause of the batch's weeks, found by file statistics."""
-        weeks = partition_values(batch.select(week_no("ts")), "week_no")
+        weeks = partition_values(batch, week_no("ts"))
         overlaps = ["false"]
         for first, last in runs(weeks):
             low, high = first * WEEK_MS - self._pause_ms, (last + 1) * WEEK_MS + self._pause_ms
-            overlaps.append(f"week_no >= {low // WEEK_MS} AND end_ts >= {low} AND start_ts < {high}")
+            ends_after = f"week_no >= {low // WEEK_MS} AND end_ts >= {low}"
+            overlaps.append(f"{ends_after} AND start_ts < {high}")
         return self.warehouse.read(VISITS).where(" OR ".join(overlaps)).drop("week_no")

@@ -86,7 +86,7 @@ class DistinctEvents(StreamJob):
     tables = (DISTINCT_EVENTS,)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        weeks = partition_values(batch.select(week_no("ts")), "week_no")
+        weeks = partition_values(batch, week_no("ts"))
         stored = self.warehouse.read(DISTINCT_EVENTS)
         earlier = stored.where(one_of("week_no", weeks) & (F.col("batch_no") < batch_no))
         first_copies = distinct_unchanged(unseen(batch, earlier))

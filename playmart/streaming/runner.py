@@ -13,6 +13,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playmart.functions.clock import WEEK_MS, period_no
 from playmart.schema import Table
@@ -63,7 +64,9 @@ def week_no(ms: str) -> Column:
     return period_no(ms, WEEK_MS).alias("week_no")
 
 
-def arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+def arrivals(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+) -> DataFrame:
     """A stream of the Parquet files that arrive anywhere under a folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder, recursiveFileLookup=True)

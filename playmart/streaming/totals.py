@@ -69,7 +69,7 @@ class SlotJob(StreamJob):
         )
         unaffected = self._weeks_of(results_table, stale).where(~one_of("slot", stale))
         results = unaffected.unionByName(self._with_week(self.combine(bearing)))
-        self.warehouse.overwrite_partitions(results_table, results)
+        self.warehouse.overwrite_partitions(results_table, results, rebalance=True)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(self.tables[1]).drop("slot", "week_no")

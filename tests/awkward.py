@@ -13,7 +13,8 @@ from tests.support import MONDAY, USUAL_MAPPING, log_line, play, song, write_dat
 
 NAN, INF = float("nan"), float("inf")
 WIDE = "é" * 129
-ARTISTS = ["Alder", "Alder ", " Alder", "alder", "Bjørn", "BJØRN", "Ce  dar", "Ce dar", "樫", "😀", ""]
+ARTISTS = ["Alder", "Alder ", " Alder", "alder", "Bjørn", "BJØRN", "Ce  dar", "Ce dar"]
+ARTISTS += ["樫", "😀", ""]
 TITLES = ["Rain", "Rain  ", "Rain\t", "rain", "Rian", "Rainy", "Echo", "Ëcho", "😀", "ｚ", "7", ""]
 PAGES = ["NextSong"] * 12 + ["nextsong", "Home", "Advert", "Advert", "Upgrade", "Submit Upgrade"]
 AGENTS = ['"App/1 (Sys; 2)"', "App/2 ( Sys )", "Solo", "/x (", "a b(;)", "x)(open", "", WIDE]

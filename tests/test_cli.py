@@ -47,10 +47,11 @@ def test_a_report_is_shown_by_default(filled, capsys):
 def test_deliver_stream_and_erase(warehouse, tmp_path):
     write_files(tmp_path, {"a.json": f"{log_line(play())}\n{log_line(play(page='Close Account'))}"})
     run(warehouse, "deliver", "--log", f"{tmp_path}/", "--load", "monday")
-    run(warehouse, "erase")
     run(warehouse, "stream", "--log", tmp_path)
-    assert [fact.user_id for fact in warehouse.read(SONGPLAYS).collect()] == [None]
     assert warehouse.read(STREAMED_EVENTS).count() == 2
+    run(warehouse, "erase")
+    assert [fact.user_id for fact in warehouse.read(SONGPLAYS).collect()] == [None]
+    assert warehouse.read(STREAMED_EVENTS).count() == 0
 
 
 def test_a_strict_failure_names_its_record(warehouse, tmp_path):

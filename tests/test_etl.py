@@ -120,7 +120,8 @@ def test_rankings_count_distinct_songs_and_break_ties_as_text(filled):
         ("10", "Di", "Fern", 0),
         ("9", "Cy", "Moss", 0),
     ]
-    assert rankings.top_months(filled.read).collect() == [(1, 2019, 3), (12, 2018, 2), (11, 2018, 0)]
+    months = rankings.top_months(filled.read).collect()
+    assert months == [(1, 2019, 3), (12, 2018, 2), (11, 2018, 0)]
     assert rankings.top_artists(filled.read).collect() == [
         ("AR1", "Alder", 2),
         ("AR2", "Bjørn", 2),
@@ -189,7 +190,8 @@ def test_a_strict_load_fails_on_a_bad_record_and_writes_nothing(
 ):
     with pytest.raises(BadRecord) as failure:
         job.load_staging(warehouse, write_sources(tmp_path, [line]), None, job.Options(strict=True))
-    assert (failure.value.line_no, failure.value.reason, failure.value.column) == (9, reason, column)
+    record = failure.value
+    assert (record.line_no, record.reason, record.column) == (9, reason, column)
     assert not data_files(warehouse.location) and not warehouse.exists(STAGING_SONGS)
 
 

@@ -27,7 +27,7 @@ def test_frequent_sets_equal_brute_force(spark):
     draw = random.Random(5)
     groups = [draw.choices(range(14), k=draw.randrange(1, 9)) for _ in range(120)]
     groups += [range(20), range(20), range(3, 23)]
-    counts = Counter(s for g in groups for size in (2, 3, 4) for s in combinations(sorted(set(g)), size))
+    counts = Counter(s for g in groups for n in (2, 3, 4) for s in combinations(sorted(set(g)), n))
     found = frequent_sets(memberships(spark, groups), min_shared=3, max_size=4).collect()
     assert sorted((tuple(items), shared) for items, shared in found) == sorted(
         (items, shared) for items, shared in counts.items() if shared >= 3
@@ -44,7 +44,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(6).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((2000, n) for n in range(1000, 1300)), (5000, 5000)]
     found = dict(connected_components(frame(spark, edges, "a int, b int")).collect())
-    assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1300), 2000], 1000)
+    star = dict.fromkeys([*range(1001, 1300), 2000], 1000)
+    assert found == dict.fromkeys(range(1, 300), 0) | star
 
 
 def exact_pagerank(nodes, edges):
@@ -63,7 +64,8 @@ def test_pagerank_handles_hubs_dead_ends_closed_loops_and_loners(spark):
     edges += [(5, 70, 2), (70, 71, 1), (71, 70, 1)]
     nodes = [*range(60), 70, 71, 99]
     ranked = pagerank(
-        frame(spark, [(99,)], "node int"), frame(spark, edges, "source int, target int, weight bigint")
+        frame(spark, [(99,)], "node int"),
+        frame(spark, edges, "source int, target int, weight bigint"),
     )
     scores = {row.node: row.score for row in ranked.collect()}
     assert scores == pytest.approx(exact_pagerank(nodes, edges), rel=1e-6)
@@ -80,7 +82,7 @@ def test_flow_rank_is_the_pagerank_of_artist_steps(spark, datasets, dataset):
     for source, target, weight in edges:
         leaving[source] += weight
         entering[target] += weight
-    assert all((r.in_weight, r.out_weight) == (entering[r.artist], leaving[r.artist]) for r in ranked)
+    assert all(row[1:3] == (entering[row.artist], leaving[row.artist]) for row in ranked)
 
 
 def test_planted_communities_are_recovered_despite_a_universal_hit(spark):
@@ -114,7 +116,7 @@ def test_artist_communities_keep_to_themselves(spark, datasets):
 def test_similar_sets_are_exact_and_include_all_equal_ones(cluster_spark):
     draw = random.Random(8)
     sets = [set(range(12))] * 20 + [{1, 2}] * 2
-    sets += [{0, *draw.sample(range(base, base + 20), 15)} for base in (0, 50, 100) for _ in range(15)]
+    sets += [{0, *draw.sample(range(base, base + 20), 15)} for base in [0, 50, 100] * 15]
     expected = {
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
@@ -143,11 +145,12 @@ def test_nearest_neighbours_are_mostly_the_true_ones(spark):
     checked = [row for row in found if row.id < 500]
     assert len(found) == 5 * 6000 and all(row.id != row.neighbour for row in found)
     assert all(abs(row.similarity - similarity[row.id, row.neighbour]) < 1e-5 for row in checked)
-    assert np.mean([similarity[row.id, row.neighbour] >= fifth_best[row.id] for row in checked]) > 0.95
+    assert np.mean([similarity[r.id, r.neighbour] >= fifth_best[r.id] for r in checked]) > 0.95
 
 
 @pytest.mark.parametrize(
-    "query", [queries.artist_flow_rank, queries.artist_communities, queries.approx_similar_listeners]
+    "query",
+    [queries.artist_flow_rank, queries.artist_communities, queries.approx_similar_listeners],
 )
 def test_an_empty_log_gives_no_rows(spark, datasets, query):
     assert query(spark, datasets["empty"]).collect() == []

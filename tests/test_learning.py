@@ -11,7 +11,7 @@ import pytest
 from playmart.functions.clock import DAY_MS, epoch_ms
 from playmart.plans.learning import queries
 from playmart.sql_specs import expand
-from tests.support import MONDAY, play, side_by_side, song, sql_rows, write_dataset
+from tests.support import play, side_by_side, song, sql_rows, write_dataset
 
 CUT_MS = epoch_ms(queries.DEFAULT_CUT)
 CUT = datetime.combine(queries.DEFAULT_CUT, datetime.min.time())
@@ -59,7 +59,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, folders, da
             len(after[user].intersection([s for s in popular if s not in played][:10]))
             for user, played in before.items()
         )
-        assert sum(row.song_id in after[user] for user in lists for row in lists[user]) > 2 * baseline
+        hits = sum(row.song_id in after[user] for user in lists for row in lists[user])
+        assert hits > 2 * baseline
 
 
 def test_churn_is_ranked_well_and_calibrated(spark, folders):
@@ -93,7 +94,8 @@ def test_the_forecast_beats_the_weekday_mean(spark, folders):
 
 def test_segments_are_tight_and_settled(spark, folders):
     users = np.array(queries.segment_listeners(spark, folders["large"]).collect())
-    points, segment = np.column_stack([np.log(users[:, 1:3]), users[:, 3:5]]), users[:, 5].astype(int)
+    points = np.column_stack([np.log(users[:, 1:3]), users[:, 3:5]])
+    segment = users[:, 5].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == set(range(5))
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
@@ -108,7 +110,8 @@ def test_habits_are_counted_exactly(spark, folders):
                count(DISTINCT artist) / plays, count(*) FILTER (level = 'paid') / plays
         FROM play_events WHERE userid IS NOT NULL AND ts IS NOT NULL GROUP BY userid"""
     users = queries.segment_listeners(spark, folders["awkward"]).collect()
-    assert sorted(user[:5] for user in users) == sorted(sql_rows(expand(habits), folders["awkward"]))
+    expected = sql_rows(expand(habits), folders["awkward"])
+    assert sorted(user[:5] for user in users) == sorted(expected)
 
 
 def test_near_tracks_share_later_sessions_far_more_than_others(spark, folders):
@@ -116,7 +119,8 @@ def test_near_tracks_share_later_sessions_far_more_than_others(spark, folders):
         SELECT artist, song, list(DISTINCT sessionid) FROM play_events
         WHERE ts >= {CUT_MS} AND sessionid IS NOT NULL GROUP BY ALL"""
     sessions = {row[:2]: set(row[2]) for row in sql_rows(expand(later), folders["medium"])}
-    pairs = sorted((r[:2], r[3:5]) for r in queries.track_embeddings(spark, folders["past"]).collect())
+    nearest = queries.track_embeddings(spark, folders["past"]).collect()
+    pairs = sorted((row[:2], row[3:5]) for row in nearest)
     tracks, neighbours = zip(*pairs)
     shuffled = [neighbours[n] for n in np.random.default_rng(0).permutation(len(pairs))]
 
@@ -153,7 +157,10 @@ def test_nothing_from_the_cut_on_shapes_a_prediction(with_and_without_future, qu
 
 @pytest.fixture(scope="module")
 def result(request, spark, folders):
-    yield from side_by_side(request, lambda query, dataset: query(spark, folders[dataset]).collect())
+    def run(query, dataset):
+        return query(spark, folders[dataset]).collect()
+
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("dataset", ["empty", "single", "awkward"])

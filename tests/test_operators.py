@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.values import one_of
 from playmart.operators.edit_distance import near_matches
 from playmart.operators.frames import distinct_unchanged
-from playmart.operators.joins import lookup, unseen
+from playmart.operators.joins import lookup, salted_lookup, unseen
 from playmart.operators.ordered import exact_median, with_next, with_previous, with_running_total
 from tests.support import frame, in_order, rows_of
 
@@ -27,16 +27,38 @@ def skewed(cluster_spark):
     return rows, frame(cluster_spark, list(enumerate(keys)), "label int, key int")
 
 
+def assert_spread(joined, key):
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in rows if row.key == key)
+    assert len(tasks) >= 4 and max(tasks.values()) < tasks.total() / 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_lookup_equals_the_plain_join(skewed, how):
+@pytest.mark.parametrize("join", [lookup, salted_lookup])
+def test_a_lookup_equals_the_plain_join(skewed, join, how):
     rows, table = skewed
-    assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
+    assert rows_of(join(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
 def test_a_salted_lookup_spreads_the_copies_of_a_hot_key(skewed):
-    joined = lookup(*skewed, ["key"], "left").select("key", F.spark_partition_id()).collect()
-    tasks = Counter(task for key, task in joined if key == 1)
-    assert len(tasks) >= 4 and max(tasks.values()) < tasks.total() / 2
+    assert_spread(salted_lookup(*skewed, ["key"], "left"), key=1)
+
+
+def test_a_salted_lookup_spreads_a_rare_key_with_many_matches(cluster_spark):
+    rows = cluster_spark.range(0, 6000, 1, 48).selectExpr("if(id % 125 = 0, 1, id) AS key")
+    table = cluster_spark.range(3000).selectExpr("if(id % 3 = 0, 1, id) AS key")
+    assert_spread(salted_lookup(rows, table, ["key"]), key=1)
+
+
+def test_a_lookup_in_an_aggregate_can_be_split_by_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(0, 90_000, 1, 16).selectExpr("if(id % 2 = 0, 1, id) AS key", "hash(id)")
+    table = session.range(50_000).groupBy(F.expr("id div 2").alias("key")).count()
+    assert_spread(lookup(rows, table, ["key"], "left"), key=1)
 
 
 def test_unseen_rows_keep_their_repeats_and_match_nulls(cluster_spark):
@@ -102,7 +124,7 @@ def edit_distance(a, b):
 def test_near_matches_find_every_close_pair(spark, max_edits):
     draw = random.Random(max_edits)
     probes, entries = (
-        {(draw.randrange(2), "".join(draw.choices("abéè😀", k=draw.randrange(9)))) for _ in range(250)}
+        {(n % 2, "".join(draw.choices("abéè😀", k=draw.randrange(9)))) for n in range(250)}
         for _ in range(2)
     )
     expected = {

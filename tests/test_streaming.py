@@ -47,8 +47,8 @@ class CrashingWarehouse(Warehouse):
         super().append(table, rows, load)
         self._crash(table)
 
-    def overwrite_partitions(self, table, rows):
-        super().overwrite_partitions(table, rows)
+    def overwrite_partitions(self, table, rows, rebalance=False):
+        super().overwrite_partitions(table, rows, rebalance)
         self._crash(table)
 
     def _crash(self, table):
@@ -74,7 +74,8 @@ def drill(request, spark, datasets, tmp_path_factory):
             while True:
                 job = JOBS[name](warehouse, *extras)
                 try:
-                    job.start(arrivals(spark, str(inbox), DATASET_COLUMNS[source])).awaitTermination()
+                    stream = arrivals(spark, str(inbox), DATASET_COLUMNS[source])
+                    job.start(stream).awaitTermination()
                     break
                 except StreamingQueryException as error:
                     assert "injected crash" in str(error)

@@ -50,7 +50,8 @@ def test_a_repair_keeps_ids_and_leaves_matched_facts_alone(spark, warehouse):
     facts.build_repairable(warehouse, events, catalog_frame(spark, [song()]), "first")
     ids = set(rows_of(warehouse.read(table), "user_id", "songplay_id"))
     matched_files = data_files(f"{warehouse.folder(table)}/match_state=original")
-    late = [song(song_id="SO9"), *(song(title="Snow", song_id=i) for i in ("x" * 300, "SO2", "SO3"))]
+    late = [song(title="Snow", song_id=song_id) for song_id in ("x" * 300, "SO2", "SO3")]
+    late.append(song(song_id="SO9"))
 
     results = []
     for _ in range(2):
@@ -92,7 +93,8 @@ def test_a_late_record_splits_a_period(spark, warehouse):
     events = events_frame(spark, [play(ts=10), play(ts=30), play(ts=40), play(userid=2, ts=5)])
     level_history.merge_events(warehouse, events, "first")
     for _ in range(2):
-        level_history.merge_delivery(warehouse, log_records(spark, [play(ts=20, level="paid")]), "late")
+        late = log_records(spark, [play(ts=20, level="paid")])
+        level_history.merge_delivery(warehouse, late, "late")
         assert sorted(warehouse.read(level_history.LEVEL_HISTORY).collect()) == [
             (1, 1, "free", 10, 20, False),
             (1, 2, "paid", 20, 30, False),
