@@ -137,6 +137,12 @@ def _erase(warehouse: Warehouse, _: argparse.Namespace) -> None:
     erasure.erase_closed_accounts(warehouse, also=[STREAMED_EVENTS])
 
 
+def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Merge the files that many deliveries left in the staging and star tables."""
+    for table in CORE_TABLES:
+        warehouse.compact(table)
+
+
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show a report, or write all of it as Parquet."""
     report = REPORTS[args.name](ReportInputs(warehouse, args.cut))
@@ -177,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     command("erase", _erase)
+    command("compact", _compact)
 
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))

@@ -1,7 +1,13 @@
-"""Which items share groups, counted exactly.
+"""Which items share groups, counted exactly without listing the pairs of large groups.
 
-The input is a stored table of distinct (``group``, ``item``) memberships. A group may be of any
-size.
+The input is a stored table of distinct (``group``, ``item``) memberships. Pairs come from a
+prefix-filtered join (Chaudhuri, Ganti and Kaushik, ICDE 2006): a pair that shares n groups is still
+found if n - 1 of them are skipped, so items look for partners only in their smaller groups. The
+skipped ones are counted in other ways:
+
+* Each item skips its largest group. Of two items, the one whose largest group is the larger does
+  the looking, so that group holds the partner only if it is the partner's largest too.
+* All items skip a few giant groups, and carry a bit for each giant that they are in.
 """
 
 from __future__ import annotations
@@ -11,43 +17,51 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup, salted_lookup
+from playmart.operators.ordered import top_per_group
 from playmart.sources.storage import materialize
 
+# A group with more items than this can be a giant.
+GIANT_SIZE = 1000
+
+_MAX_GIANTS = 62
+_MAX_RANKED_GIANTS = 8
 
-def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+
+def frequent_pairs(members: DataFrame, min_shared: int, giant_size: int = GIANT_SIZE) -> DataFrame:
     """Each pair of items with at least ``min_shared`` (2 or more) groups in common, once.
 
     Gives ``item``, ``partner``, ``shared``, and in how many groups each is: ``item_groups`` and
     ``partner_groups``.
+    """
+    giants = min(min_shared - 1, _MAX_GIANTS)
+    return _pairs(members, *_describe(members, min_shared, giants, giant_size), min_shared)
 
-    This is a prefix-filtered join (Chaudhuri, Ganti and Kaushik, ICDE 2006). Items in too few
-    groups are left out, and the others look for partners in all their groups but the largest,
-    which a wanted pair can do without. The largest groups, whose pairs would outnumber all others,
-    so produce none. They are still counted: the item whose largest group is the larger does the
-    looking, and that group holds the partner only if it is the partner's largest too.
+
+def closest_partners(
+    members: DataFrame, places: int, min_shared: int, giant_size: int = GIANT_SIZE
+) -> DataFrame:
+    """Each item's first partners by Jaccard ``similarity``, of those with ``min_shared`` groups.
+
+    Two giants can make all pairs of their common items qualify. Among items in the same giants,
+    though, the one in the fewest groups is everyone's best such partner, so the first few of each
+    kind stand for all the rest and the result is still exact.
     """
-    if min_shared < 2:
-        raise ValueError("pairs that share one group are all the pairs within every group")
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    items = materialize(
-        salted_lookup(members, sizes, ["group"])
-        .groupBy("item")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest"))
-        .where(F.col("groups") >= min_shared)
-    )
-    described = salted_lookup(members, items, ["item"])
-    seekers = described.where("group <> largest.group").withColumnRenamed("groups", "item_groups")
-    partners = described.selectExpr(
-        "group", "item AS partner", "groups AS partner_groups", "largest AS partner_largest"
+    items, giants = _describe(members, min_shared, _MAX_RANKED_GIANTS, giant_size)
+    pairs = _pairs(members, items, giants, min_shared).selectExpr(
+        "stack(2, item, partner, partner, item) AS (item, partner)",
+        "item_groups + partner_groups AS both_groups",
+        "shared",
     )
-    return (
-        lookup(partners, seekers, ["group"])
-        .where("largest > partner_largest OR (largest = partner_largest AND item < partner)")
-        .withColumn("skipped", F.expr("int(largest = partner_largest)"))
-        .groupBy("item", "partner", "item_groups", "partner_groups")
-        .agg((F.count("*") + F.max("skipped")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    if giants.count() >= min_shared:
+        pairs = (
+            pairs.union(_partners_through_giants(items, places, min_shared))
+            .groupBy("item", "partner", "both_groups")
+            .agg(F.max("shared").alias("shared"))
+        )
+    scored = pairs.selectExpr(
+        "item", "partner", "shared", "shared / (both_groups - shared) AS similarity"
     )
+    return top_per_group(scored, ["item"], [F.desc("similarity"), "partner"], places)
 
 
 def frequent_sets(members: DataFrame, min_shared: int, max_size: int) -> DataFrame:
@@ -56,19 +70,21 @@ def frequent_sets(members: DataFrame, min_shared: int, max_size: int) -> DataFra
     Sets grow one item at a time, and only by items that already made a frequent set with the same
     prefix. Unlike FP-growth this stops at ``max_size``, so a much shared list of n items does not
     cost its 2^n subsets. The arrays hold only frequent items, of which there are at most
-    memberships / ``min_shared``.
+    memberships / ``min_shared``. They are ordered rarest first, which keeps the branching small.
     """
-    found = materialize(
+    pairs = materialize(
         frequent_pairs(members, min_shared).selectExpr(
-            "array_sort(array(item, partner)) AS items", "shared"
+            """array_sort(array(struct(item_groups AS frequency, item),
+                                struct(partner_groups AS frequency, partner AS item))) AS pair""",
+            "shared",
         )
     )
+    found = pairs.selectExpr("pair.item AS items", "shared")
     levels = [found]
-    paired = found.select(F.explode("items").alias("item")).distinct()
     baskets = materialize(
-        salted_lookup(members, paired, ["item"], "semi")
+        salted_lookup(members, pairs.select(F.inline("pair")).distinct(), ["item"])
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"].alias("rest"))
         .where("size(rest) > 2")
         .groupBy("rest")
         .agg(F.count("*").alias("groups"))
@@ -87,7 +103,75 @@ def frequent_sets(members: DataFrame, min_shared: int, max_size: int) -> DataFra
             .where(F.col("shared") >= min_shared)
         )
         levels.append(found)
-    return union_all(levels)
+    return union_all(levels).withColumn("items", F.sort_array("items"))
+
+
+def _describe(
+    members: DataFrame, min_shared: int, max_giants: int, giant_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The items that are in enough groups, and the at most ``max_giants`` giants.
+
+    An item has its number of ``groups``, its ``largest`` one, and its giants as ``bits``.
+    """
+    if min_shared < 2:
+        raise ValueError("pairs that share one group are all the pairs within every group")
+    sizes = materialize(members.groupBy("group").agg(F.count("*").alias("size")))
+    giants = (
+        sizes.where(F.col("size") > giant_size)
+        .orderBy(F.desc("size"), F.desc("group"))
+        .limit(max_giants)
+        .agg(F.sort_array(F.collect_list("group")).alias("groups"))
+        .select(F.posexplode("groups").alias("bit", "group"))
+    )
+    items = materialize(
+        salted_lookup(members, sizes, ["group"])
+        .join(F.broadcast(giants), "group", "left")
+        .groupBy("item")
+        .agg(
+            F.count("*").alias("groups"),
+            F.max(F.struct("size", "group")).alias("largest"),
+            F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS bits"),
+        )
+        .where(F.col("groups") >= min_shared)
+    )
+    return items, giants
+
+
+def _pairs(members: DataFrame, items: DataFrame, giants: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs with enough shared groups, of which one at least is no giant."""
+    ordinary = members.join(F.broadcast(giants), "group", "anti")
+    described = salted_lookup(ordinary, items, ["item"], like=members)
+    seekers = described.where("group <> largest.group").withColumnRenamed("groups", "item_groups")
+    partners = described.selectExpr(
+        "group", "item AS partner", *(f"{c} AS partner_{c}" for c in ("groups", "largest", "bits"))
+    )
+    skipped = "if(bits = 0, int(largest = partner_largest), bit_count(bits & partner_bits))"
+    return (
+        lookup(partners, seekers, ["group"])
+        .where("largest > partner_largest OR (largest = partner_largest AND item < partner)")
+        .groupBy("item", "partner", "item_groups", "partner_groups")
+        .agg(F.expr(f"count(*) + max({skipped}) AS shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+
+
+def _partners_through_giants(items: DataFrame, places: int, min_shared: int) -> DataFrame:
+    """For each item, the partners that could be among its first on shared giants alone."""
+    items = items.where(F.bit_count("bits") >= min_shared).select("item", "groups", "bits")
+    # One more than the places, because an item can be among the leaders offered to it.
+    leaders = top_per_group(items, ["bits"], ["groups", "item"], places + 1)
+    offers = (
+        leaders.toDF("partner", "partner_groups", "partner_bits", "rank")
+        .withColumn("bits", F.expr(f"explode(sequence(0L, {2**_MAX_RANKED_GIANTS - 1}))"))
+        .withColumn("shared", F.expr("bit_count(bits & partner_bits)"))
+        .where(F.col("shared") >= min_shared)
+    )
+    offers = top_per_group(offers, ["bits", "shared"], ["partner_groups", "partner"], places + 1)
+    return (
+        lookup(items, offers, ["bits"])
+        .where("item <> partner")
+        .selectExpr("item", "partner", "groups + partner_groups AS both_groups", "shared")
+    )
 
 
 def _take_one(baskets: DataFrame) -> DataFrame:

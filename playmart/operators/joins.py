@@ -27,8 +27,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     next operator relies on the join's partitioning. An extra, derived key rules out both. Use this
     for rows that are already reduced, or that are costly to compute twice.
     """
-    if fits_broadcast(table) or fits_broadcast(rows):
-        return rows.join(table, list(keys), how)
+    if (joined := _join_if_small(rows, table, keys, how)) is not None:
+        return joined
     key_hash = _key_hash(rows, table, keys)
     left, right = (side.withColumn("_key", key_hash) for side in (rows, table))
     return left.join(right, [*keys, "_key"], how).drop("_key")
@@ -52,8 +52,8 @@ def salted_lookup(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if fits_broadcast(table) or fits_broadcast(rows):
-        return rows.join(table, list(keys), how)
+    if (joined := _join_if_small(rows, table, keys, how)) is not None:
+        return joined
     key_hash = _key_hash(rows, table, keys)
     matches = table if how in ("inner", "left") else None
     hot = F.broadcast(_hot_keys(rows if like is None else like, matches, key_hash))
@@ -84,6 +84,14 @@ def unseen(rows: DataFrame, history: DataFrame) -> DataFrame:
     return lookup(rows.select(whole_row), known, ["row"], "anti").select("row.*")
 
 
+def _join_if_small(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame | None:
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return rows.join(table, list(keys), how) if fits_broadcast(rows) else None
+
+
 def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
     """A hash that equal keys share, even if one side has them in a narrower type."""
     widest = rows.select(*keys).union(table.select(*keys)).schema

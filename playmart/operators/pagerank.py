@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import total
-from playmart.operators.frames import cached, task_slots, union_all
+from playmart.operators.frames import cached, fits_broadcast, task_slots, union_all
 from playmart.operators.joins import salted_lookup
 from playmart.sources.storage import Scratch, materialize
 
-_STEPS_PER_CHECK = 5
+_STEPS_PER_CHECK = 6
 _MAX_CHECKS = 100
 
 
@@ -27,8 +30,7 @@ def pagerank(
         edges = scratch.keep(edges)
         nodes = scratch.keep(_describe_nodes(nodes, edges))
         scores = nodes.selectExpr("id", "lanes", "in_weight + 1D AS score", "0D AS before")
-        links = _links(nodes, edges).repartition("id", "lane").sortWithinPartitions("id", "lane")
-        with cached(links):
+        with _placed(scratch.keep(_links(nodes, edges))) as links:
             for _ in range(_MAX_CHECKS):
                 count, mass, stranded, change = scores.selectExpr(
                     "count(*)",
@@ -82,6 +84,16 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return union_all([between, to_self])
 
 
+@contextmanager
+def _placed(links: DataFrame) -> Iterator[DataFrame]:
+    """The links, ready to be joined many times: broadcast if small, else partitioned and cached."""
+    if fits_broadcast(links):
+        yield F.broadcast(links)
+    else:
+        with cached(links.repartition("id", "lane").sortWithinPartitions("id", "lane")) as placed:
+            yield placed
+
+
 def _step(scores: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
     """Move the scores along the links once. The links stay where they are; only scores shuffle."""
     lanes = "explode(sequence(0, greatest(lanes - 1, 0))) AS lane"

@@ -12,9 +12,8 @@ from playmart.functions.listening import SESSION, is_play
 from playmart.functions.values import folded, present
 from playmart.operators.communities import communities
 from playmart.operators.components import connected_components
-from playmart.operators.cooccurrence import frequent_pairs, frequent_sets
+from playmart.operators.cooccurrence import closest_partners, frequent_sets
 from playmart.operators.joins import lookup
-from playmart.operators.ordered import top_per_group
 from playmart.operators.pagerank import pagerank
 from playmart.plans.behaviour.sessions import sequenced_plays, transitions
 from playmart.sources.storage import materialize
@@ -54,14 +53,12 @@ def flow_rank(events: DataFrame) -> DataFrame:
 
 def related_artists(songplays: DataFrame, places: int = 10, min_shared: int = 2) -> DataFrame:
     """Each artist's closest others, by the Jaccard similarity of the sessions that play them."""
-    both_ways = frequent_pairs(_session_artists(songplays), min_shared).selectExpr(
-        "stack(2, item, partner, partner, item) AS (artist_id, related_artist_id)",
+    return closest_partners(_session_artists(songplays), places, min_shared).selectExpr(
+        "item AS artist_id",
+        "place",
+        "partner AS related_artist_id",
         "shared AS shared_sessions",
-        "shared / (item_groups + partner_groups - shared) AS similarity",
-    )
-    order = [F.desc("similarity"), "related_artist_id"]
-    return top_per_group(both_ways, ["artist_id"], order, places).select(
-        "artist_id", "place", "related_artist_id", "shared_sessions", "similarity"
+        "similarity",
     )
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import calendar_parts
 from playmart.functions.values import present
 from playmart.operators.frames import union_all
 from playmart.plans.etl.star import StarReader
-from playmart.schema import ARTISTS, SONGPLAYS, TIMES, USERS, WHOLE_NUMBER
+from playmart.schema import ARTISTS, SONGPLAYS, USERS, WHOLE_NUMBER
 
 
 def songs_per_user(star: StarReader) -> DataFrame:
@@ -23,13 +24,17 @@ def songs_per_user(star: StarReader) -> DataFrame:
 
 
 def songs_per_month(star: StarReader) -> DataFrame:
-    """Every month of the time dimension with the distinct songs played in it."""
-    dated = star(SONGPLAYS).select(
-        F.month("start_time").alias("month"), F.year("start_time").alias("year"), "song_id"
+    """Every month with plays and the distinct songs played in it.
+
+    The time dimension holds exactly the fact's seconds, so joining it would add only a shuffle.
+    """
+    parts = calendar_parts("start_time")
+    return (
+        star(SONGPLAYS)
+        .where(present("start_time"))
+        .groupBy(*(parts[name].cast(WHOLE_NUMBER).alias(name) for name in ("month", "year")))
+        .agg(F.count_distinct("song_id").alias("num_songplays"))
     )
-    counts = _distinct_songs(dated, "month", "year")
-    counts = counts.withColumns({c: F.col(c).cast(WHOLE_NUMBER) for c in ("month", "year")})
-    return _with_counts(star(TIMES).select("month", "year"), counts)
 
 
 def songs_per_artist(star: StarReader) -> DataFrame:
@@ -68,15 +73,15 @@ def all_rankings(star: StarReader) -> DataFrame:
     )
 
 
-def _distinct_songs(facts: DataFrame, *keys: str) -> DataFrame:
-    matched = facts.where(present(*keys, "song_id"))
-    return matched.groupBy(*keys).agg(F.count_distinct("song_id").alias("num_songplays"))
+def _distinct_songs(facts: DataFrame, key: str) -> DataFrame:
+    matched = facts.where(present(key, "song_id"))
+    return matched.groupBy(key).agg(F.count_distinct("song_id").alias("num_songplays"))
 
 
 def _with_counts(groups: DataFrame, counts: DataFrame) -> DataFrame:
     return (
         groups.distinct()
-        .join(counts, counts.columns[:-1], "left")
+        .join(counts, counts.columns[0], "left")
         .select(*groups.columns, F.coalesce("num_songplays", F.lit(0)).alias("num_songplays"))
     )
 

@@ -55,7 +55,9 @@ PLAYS_BY_YEAR = _PLAYS_BY.format("year", "year")
 PLAYS_BY_WEEKDAY = _PLAYS_BY.format("dayofweek", "weekday")
 
 SONGS_PER_USER = "SELECT * FROM songs_per_user"
-SONGS_PER_MONTH = "SELECT * FROM songs_per_month"
+SONGS_PER_SECOND = """
+    SELECT t.*, count(DISTINCT song_id) AS songs
+    FROM star_times t LEFT JOIN star_songplays USING (start_time) GROUP BY ALL"""
 SONGS_PER_ARTIST = "SELECT * FROM songs_per_artist"
 FACTS_BY_LOCATION_AND_LEVEL = """
     SELECT location, level, count(*) AS facts, count(DISTINCT song_id) AS songs

@@ -21,6 +21,7 @@ from playmart.schema import (
     STAGING_EVENTS,
     STAGING_SONGS,
     STAR_TABLES,
+    TIMES,
     USERS,
 )
 from playmart.sources import dataset, feeds
@@ -231,9 +232,11 @@ def songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.songs_per_user(_star(spark, folder, repeats=False).read)
 
 
-def songs_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole list that the month ranking is cut from."""
-    return rankings.songs_per_month(_star(spark, folder, repeats=False).read)
+def songs_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row of the time dimension with the distinct songs that began in its second."""
+    read = _star(spark, folder, repeats=False).read
+    counts = read(SONGPLAYS).groupBy("start_time").agg(F.count_distinct("song_id").alias("songs"))
+    return read(TIMES).join(counts, "start_time", "left")
 
 
 def songs_per_artist(spark: SparkSession, folder: str) -> DataFrame:

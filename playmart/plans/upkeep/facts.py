@@ -37,23 +37,21 @@ def add_plays(
     catalog: DataFrame,
     load: str,
     first_id: int | None = None,
-) -> int | None:
+) -> None:
     """Append the facts of some events, and to ``times`` the seconds that it lacks.
 
-    Returns an id above those of this load, if it has facts. Passing it on as the next load's
-    ``first_id`` saves that load a scan of the stored ids.
+    A caller that knows an id above all stored ones saves a scan by passing it as ``first_id``.
     """
     journal = Journal(warehouse, load)
     rows = songplay_rows(events, catalog)
     journal.once(SONGPLAYS, lambda: job.insert(warehouse, SONGPLAYS, rows, load, first_id=first_id))
-    added = warehouse.read_load(SONGPLAYS, load)
 
     def add_times() -> None:
+        added = warehouse.read_load(SONGPLAYS, load)
         known = warehouse.read_other_loads(TIMES, load).select("start_time")
         job.insert(warehouse, TIMES, time_rows(added).join(known, "start_time", "anti"), load)
 
     journal.once(TIMES, add_times)
-    return constraints.next_id(added, SONGPLAYS.key) or None
 
 
 def append_delivery(

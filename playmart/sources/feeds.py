@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import estimated_bytes, literal_rows
+from playmart.operators.frames import cached, estimated_bytes, literal_rows
 
 RECORD_SCHEMA = "file_path string, line_no bigint, delivered_at timestamp_ntz, content string"
 
@@ -91,6 +91,20 @@ def with_line_numbers(some: DataFrame, records: DataFrame) -> DataFrame:
     return some.join(shifts, split).withColumn("line_no", F.expr("row_id + shift")).drop("shift")
 
 
+def pack(records: DataFrame, archive: str) -> None:
+    """Write records as a new archive, sorted by path so that reading a prefix skips the rest.
+
+    Opening a file costs more than parsing a small one, so a feed that is loaded or audited more
+    than once is worth packing.
+    """
+    if not archive.endswith(".parquet"):
+        raise ValueError("the name of an archive must end in .parquet")
+    with cached(records):
+        numbered = with_line_numbers(records, records)
+        ordered = numbered.orderBy("file_path", "line_no")
+        ordered.select("file_path", "line_no", "delivered_at", "content").write.parquet(archive)
+
+
 def _literal(path: str) -> str:
     """The glob pattern that matches only this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.values import one_of, sql_literal
+from playmart.operators.frames import literal_rows
 from playmart.schema import Table
 from playmart.sources import storage
 
@@ -88,8 +89,11 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def read_load(self, table: Table, load: str) -> DataFrame:
-        """The rows that one load appended."""
-        return self.spark.read.schema(table.ddl).parquet(self._load_folder(table, load))
+        """The rows that one load appended; none once a rewrite has mixed them with the others."""
+        folder = self._load_folder(table, load)
+        if not storage.exists(self.spark, folder):
+            return literal_rows(self.spark, [], table.ddl)
+        return self.spark.read.schema(table.ddl).parquet(folder)
 
     def read_other_loads(self, table: Table, load: str) -> DataFrame:
         """The table without one load, so that a retry does not see what it left half written."""
@@ -181,6 +185,11 @@ class Warehouse:
         self._rename(draft, table)
         self.drop(retired)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the many small files of finished loads as few, in the table's sort order."""
+        rows = self.read(table)
+        self.rewrite(table, rows if table.sort_by else rows.hint("rebalance", *table.partition_by))
+
     def _load_folder(self, table: Table, load: str) -> str:
         return f"{self.folder(table)}/{checked_name(load)}"
 

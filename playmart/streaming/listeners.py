@@ -46,6 +46,7 @@ class CurrentUsers(StreamJob):
     """
 
     name = "current_users"
+    reads = ("page", "ts", "userid", "iteminsession", "level")
     tables = (USER_STATES,)
 
     def __init__(self, warehouse: Warehouse, buckets: int = 8):
@@ -82,6 +83,7 @@ class Visits(StreamJob):
     """
 
     name = "visits"
+    reads = ("page", "ts", "userid")
     tables = (VISITS, VISIT_CHANGES)
 
     def __init__(self, warehouse: Warehouse, pause_ms: int = 30 * MINUTE_MS):
@@ -89,7 +91,7 @@ class Visits(StreamJob):
         self._pause_ms = pause_ms
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(present("userid", "ts")).select("userid", "ts", "page")
+        return stream.where(present("userid", "ts")).select(*self.reads)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
         Journal(self.warehouse, self.load_name(batch_no)).once(

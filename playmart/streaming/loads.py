@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.clock import HOUR_MS, day_of, is_dated
+from playmart.functions.listening import SESSION, TRACK, is_play
 from playmart.functions.values import one_of
+from playmart.operators.constraints import next_id
 from playmart.operators.frames import distinct_unchanged, union_all
 from playmart.operators.joins import unseen
 from playmart.operators.records import accepted
@@ -101,17 +104,27 @@ class Songplays(StreamJob):
     """Turn events into facts against a fixed catalog, and keep the time dimension in step."""
 
     name = "songplays"
+    reads = ("page", "ts", *TRACK, "length", *SESSION, "level", "location", "useragent")
     tables = (SONGPLAYS, TIMES)
 
     def __init__(self, warehouse: Warehouse, catalog: DataFrame):
         super().__init__(warehouse)
         self._catalog = catalog
-        self._next_id: int | None = None
+        self._next_id = 0
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # The whole fact is scanned for its ids once per start, not once per batch.
+        self._next_id = next_id(self.warehouse.read(SONGPLAYS), SONGPLAYS.key)
+        return super().start(stream, every)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_play()).select(*self.reads)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
         load = self.load_name(batch_no)
-        after = add_plays(self.warehouse, batch, self._catalog, load, self._next_id)
-        self._next_id = after or self._next_id
+        add_plays(self.warehouse, batch, self._catalog, load, self._next_id)
+        added = self.warehouse.read_load(SONGPLAYS, load)
+        self._next_id = max(self._next_id, next_id(added, SONGPLAYS.key))
 
     def result(self) -> DataFrame:
         return self.warehouse.read(SONGPLAYS)

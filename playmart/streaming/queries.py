@@ -58,7 +58,8 @@ def stream_advert_upgrades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _from_events(job: StreamJob, folder: str) -> DataFrame:
-    backfill(job, dataset.events(job.warehouse.spark, folder), F.col("ts"))
+    """Replay the events as they stand in their files: in order of arrival, late ones included."""
+    backfill(job, dataset.events(job.warehouse.spark, folder), F.col("_metadata.row_index"))
     return job.result()
 
 

@@ -22,9 +22,10 @@ from playmart.sources.warehouse import Warehouse
 
 
 class StreamJob(ABC):
-    """A streaming query that keeps ``tables`` of a warehouse current."""
+    """A stream that keeps ``tables`` of a warehouse current from the columns it ``reads``."""
 
     name: str
+    reads: tuple[str, ...] = ("*",)
     tables: tuple[Table, ...]
 
     def __init__(self, warehouse: Warehouse):
@@ -75,8 +76,9 @@ def arrivals(
 def backfill(job: StreamJob, rows: DataFrame, position: Column, deliveries: int = 3) -> None:
     """Send a stored table through a job as a stream, in deliveries of about equal size.
 
-    Deliveries are cut along the numeric ``position``, usually time, so that each touches few
-    partitions. The query stops after each one and restarts from its checkpoint for the next.
+    Deliveries are cut along the numeric ``position``. Any gives the same result; one that roughly
+    follows time lets each delivery touch few partitions. The query stops after each delivery and
+    restarts from its checkpoint for the next.
     """
     spark = rows.sparkSession
     shares = [number / deliveries for number in range(1, deliveries)]
@@ -85,5 +87,5 @@ def backfill(job: StreamJob, rows: DataFrame, position: Column, deliveries: int
         for low, high in zip([None, *cuts], [*cuts, None]):
             due = F.lit(True) if high is None else position < int(high)
             due = due | position.isNull() if low is None else due & (position >= int(low))
-            inbox.keep(rows.where(due))
-            job.start(arrivals(spark, inbox.folder, rows.schema)).awaitTermination()
+            delivery = inbox.keep(rows.where(due).select(*job.reads))
+            job.start(arrivals(spark, inbox.folder, delivery.schema)).awaitTermination()

@@ -86,6 +86,7 @@ class HourlyPlays(SlotJob):
     """Plays, exact listeners and seconds per hour and level."""
 
     name = "hourly_plays"
+    reads = ("page", "ts", "level", "userid", "length")
     slot_ms = HOUR_MS
     tables = _slot_tables(
         name,
@@ -120,6 +121,7 @@ class TrendingTracks(SlotJob):
     """The five most played tracks of 24-hour windows that begin every six hours."""
 
     name = "trending_tracks"
+    reads = ("page", "ts", *TRACK)
     slot_ms = 6 * HOUR_MS
     reach = (-3, -2, -1, 0)
     places = 5
@@ -156,6 +158,7 @@ class AdvertUpgrades(SlotJob):
     """
 
     name = "advert_upgrades"
+    reads = ("page", "ts", "userid")
     slot_ms = 30 * MINUTE_MS
     reach = (0, 1)
     tables = _slot_tables(
@@ -179,7 +182,10 @@ class AdvertUpgrades(SlotJob):
         own = F.expr("if(is_advert AND offset = 0, ts, NULL)")
         earlier = F.expr("if(is_advert AND offset = 1, ts, NULL)")
         return (
-            parts.withColumns(
+            # The same event may have come in several batches.
+            parts.select("userid", "ts", "is_advert", "slot", "offset")
+            .distinct()
+            .withColumns(
                 {
                     "adverts": F.count(own).over(up_to) + F.count(earlier).over(from_on),
                     "last_advert_ts": F.coalesce(

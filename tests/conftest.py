@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
             # The tests run thousands of tiny jobs, for which the optimizing compiler never pays.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone far from UTC, with summer time, exposes any result that depends on it.
@@ -55,3 +58,29 @@ def cluster_spark(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark, tmp_path_factory):
+    """Start all selected tests of a module at once; each then reports its own outcome in turn.
+
+    Small Spark jobs mostly wait for planning and commits, so several at a time take little longer
+    than one. Tests that capture output or patch objects still run on their own turn.
+    """
+    own = {
+        "warehouse": lambda: Warehouse.scratch(spark),
+        "tmp_path": lambda: tmp_path_factory.mktemp("case"),
+    }
+
+    def argument(test, name):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return own[name]() if name in own else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(min(8, os.cpu_count()))
+    for test in request.session.items:
+        names = inspect.signature(test.obj).parameters.keys()
+        if test.module is request.module and not names & {"capsys", "monkeypatch"}:
+            test.runtest = pool.submit(test.obj, **{n: argument(test, n) for n in names}).result
+    yield
+    pool.shutdown(cancel_futures=True)

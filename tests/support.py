@@ -1,10 +1,7 @@
 """Builders for small inputs, and comparisons of results."""
 
-import inspect
 import json
 import math
-import os
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -135,24 +132,6 @@ def data_files(uri):
     return {(path, path.stat().st_mtime_ns) for path in local_path(uri).rglob("*.parquet")}
 
 
-def side_by_side(request, run):
-    """Yield a stand-in for ``run`` that has started on all the selected cases at once.
-
-    For use in a fixture; ``run`` takes parameters of the tests that use the fixture. Small Spark
-    jobs mostly wait for planning and commits, so several at a time take little longer than one.
-    """
-    names = list(inspect.signature(run).parameters)
-    cases = [
-        tuple(item.callspec.params[name] for name in names)
-        for item in request.session.items
-        if item.module is request.module and request.fixturename in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(min(8, os.cpu_count()))
-    outcomes = {case: pool.submit(run, *case) for case in cases}
-    yield lambda *case: outcomes[case].result()
-    pool.shutdown(cancel_futures=True)
-
-
 def run_sql(sql, folder):
     """The names, types and rows that DuckDB gives for a statement over a dataset folder."""
     with duckdb.connect() as database:

@@ -7,7 +7,9 @@ from playmart.schema import SONGPLAYS
 from playmart.sources import dataset
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.loads import STREAMED_EVENTS
-from tests.support import log_line, play, side_by_side, write_files
+from tests.support import log_line, play, write_files
+
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
 
 def run(warehouse, *arguments):
@@ -23,20 +25,10 @@ def filled(spark, datasets):
     return warehouse
 
 
-@pytest.fixture(scope="module")
-def written_rows(request, spark, filled, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("reports")
-
-    def write(name):
-        run(filled, "report", name, "--output", folder / name, "--cut", "2019-01-28")
-        return spark.read.parquet(str(folder / name)).count()
-
-    yield from side_by_side(request, write)
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_on_a_stored_warehouse(written_rows, name):
-    assert written_rows(name) > 0 or name == "similar-listeners"
+@pytest.mark.parametrize("name", list(reversed(REPORTS)))
+def test_every_report_runs_on_a_stored_warehouse(spark, filled, tmp_path, name):
+    run(filled, "report", name, "--output", tmp_path / name, "--cut", "2019-01-28")
+    assert spark.read.parquet(str(tmp_path / name)).count() > 0 or name == "similar-listeners"
 
 
 def test_a_report_is_shown_by_default(filled, capsys):
@@ -44,12 +36,14 @@ def test_a_report_is_shown_by_default(filled, capsys):
     assert "num_songplays" in capsys.readouterr().out
 
 
-def test_deliver_stream_and_erase(warehouse, tmp_path):
+def test_a_repeated_delivery_does_not_bring_back_an_erased_user(warehouse, tmp_path):
     write_files(tmp_path, {"a.json": f"{log_line(play())}\n{log_line(play(page='Close Account'))}"})
     run(warehouse, "deliver", "--log", f"{tmp_path}/", "--load", "monday")
     run(warehouse, "stream", "--log", tmp_path)
     assert warehouse.read(STREAMED_EVENTS).count() == 2
     run(warehouse, "erase")
+    run(warehouse, "compact")
+    run(warehouse, "deliver", "--log", f"{tmp_path}/", "--load", "monday")
     assert [fact.user_id for fact in warehouse.read(SONGPLAYS).collect()] == [None]
     assert warehouse.read(STREAMED_EVENTS).count() == 0
 

@@ -8,7 +8,10 @@ from playmart import sql_specs
 from playmart.plans.sketches import queries
 from tests.support import sql_rows
 
-pytestmark = pytest.mark.parametrize("dataset", ["large", "awkward", "empty"])
+pytestmark = [
+    pytest.mark.usefixtures("side_by_side"),
+    pytest.mark.parametrize("dataset", ["large", "awkward", "empty"]),
+]
 
 
 def test_reach_is_within_five_percent(spark, datasets, dataset):

@@ -38,6 +38,8 @@ from tests.support import (
     write_files,
 )
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 ADA = dict(userid="7", firstname="Ada", lastname="Vale", level="paid")
 BO = dict(userid=8, firstname="Bo", lastname="Reed", gender="M", level="paid")
 CY = dict(userid="9", firstname="Cy", lastname="Moss", gender=None)

@@ -11,6 +11,8 @@ from playmart.sources import dataset, feeds
 from playmart.sources.mappings import EVENT_KEYS, EVENT_PATHS, MappingError, read_mapping
 from tests.support import rows_of, write_files
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_a_prefix_is_plain_text_and_reaches_any_depth(spark, tmp_path):
     names = ["2018/11/deep/a", "2018-extra", "2019/01/b", "201[8]/c"]
@@ -53,6 +55,13 @@ def test_many_small_files_share_few_tasks(spark, tmp_path):
     assert feeds.read_documents(spark, f"{tmp_path}/").rdd.getNumPartitions() <= cores
 
 
+def test_a_packed_feed_reads_like_its_files(spark, tmp_path):
+    write_files(tmp_path, {"log/2018/a": "one\n\nthree", "log/2019/b": "four"})
+    feeds.pack(feeds.read_lines(spark, f"{tmp_path}/log"), f"{tmp_path}/packed.parquet")
+    packed = feeds.read_lines(spark, f"{tmp_path}/packed.parquet!/file:{tmp_path}/log/2018")
+    assert rows_of(packed, "line_no", "content") == [(1, "one"), (2, ""), (3, "three")]
+
+
 def test_a_mapping_is_read_from_exactly_its_file(spark, tmp_path, datasets):
     mapping = json.dumps({"jsonpaths": [f"$.{key}" for key in EVENT_KEYS]})
     write_files(tmp_path, {"paths.json": mapping, "paths.json.bak": "{}"})

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -10,13 +10,15 @@ import pytest
 from playmart import sql_specs
 from playmart.operators.communities import communities
 from playmart.operators.components import connected_components
-from playmart.operators.cooccurrence import frequent_pairs, frequent_sets
+from playmart.operators.cooccurrence import closest_partners, frequent_pairs, frequent_sets
 from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.pagerank import pagerank
 from playmart.operators.similar_sets import similar_sets
 from playmart.plans.affinity import queries
 from tests.support import frame, sql_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def memberships(spark, groups):
     pairs = [(number, item) for number, group in enumerate(groups) for item in set(group)]
@@ -40,6 +42,39 @@ def test_a_huge_group_is_counted_without_listing_its_pairs(cluster_spark):
     assert {(r.item, r.partner, r.shared) for r in found} == {(1, 2, 2), (1, 3, 2), (2, 3, 3)}
 
 
+def test_two_huge_groups_are_ranked_without_listing_their_pairs(spark):
+    groups = [range(60_000), range(60_000), [7, 9]]
+    found = closest_partners(memberships(spark, groups), places=2, min_shared=2)
+    assert sorted(found.where("item IN (0, 7)").select("item", "place", "partner").collect()) == [
+        (0, 1, 1),
+        (0, 2, 2),
+        (7, 1, 9),
+        (7, 2, 0),
+    ]
+
+
+def test_giants_change_no_count_or_ranking(spark):
+    draw = random.Random(11)
+    groups = [set(draw.sample(range(150), draw.randrange(60, 120))) for _ in range(10)]
+    groups += [set(draw.sample(range(170), draw.randrange(1, 7))) for _ in range(150)]
+    counts = Counter(item for group in groups for item in group)
+    shared = Counter(pair for group in groups for pair in permutations(group, 2))
+    ranked = defaultdict(list)
+    for (item, partner), n in shared.items():
+        if n >= 2:
+            ranked[item].append((-n / (counts[item] + counts[partner] - n), partner, n))
+    members = memberships(spark, groups)
+    assert sorted(closest_partners(members, 3, 2, giant_size=50).collect()) == sorted(
+        (item, partner, n, -distance, place)
+        for item, partners in ranked.items()
+        for place, (distance, partner, n) in enumerate(sorted(partners)[:3], start=1)
+    )
+    pairs = frequent_pairs(members, 5, giant_size=50).collect()
+    assert sorted((*sorted(row[:2]), row.shared) for row in pairs) == sorted(
+        (a, b, n) for (a, b), n in shared.items() if a < b and n >= 5
+    )
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(6).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((2000, n) for n in range(1000, 1300)), (5000, 5000)]

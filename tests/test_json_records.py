@@ -18,6 +18,8 @@ from playmart.plans.quality.feed_audits import schema_drift
 from playmart.schema import Field, Table, text
 from tests.support import log_records
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 TABLE = Table(
     "sample",
     (text("t", max_bytes=8), Field("i", "int"), Field("d", "double"), Field("f", "float")),

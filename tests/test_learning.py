@@ -11,7 +11,9 @@ import pytest
 from playmart.functions.clock import DAY_MS, epoch_ms
 from playmart.plans.learning import queries
 from playmart.sql_specs import expand
-from tests.support import play, side_by_side, song, sql_rows, write_dataset
+from tests.support import play, song, sql_rows, write_dataset
+
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
 CUT_MS = epoch_ms(queries.DEFAULT_CUT)
 CUT = datetime.combine(queries.DEFAULT_CUT, datetime.min.time())
@@ -135,34 +137,18 @@ def test_near_tracks_share_later_sessions_far_more_than_others(spark, folders):
     assert meetings(neighbours) > 3 * meetings(shuffled)
 
 
-@pytest.fixture(scope="module")
-def with_and_without_future(request, spark, folders):
-    def run(query):
-        return [
-            sorted(query(spark, folders[name]).drop("churned", "actual_plays").collect())
-            for name in ("medium", "past")
-        ]
-
-    yield from side_by_side(request, run)
-
-
 @pytest.mark.parametrize(
     "query", [queries.recommend_songs, queries.predict_churn, queries.forecast_location_plays]
 )
-def test_nothing_from_the_cut_on_shapes_a_prediction(with_and_without_future, query):
-    whole, past = with_and_without_future(query)
+def test_nothing_from_the_cut_on_shapes_a_prediction(spark, folders, query):
+    whole, past = (
+        sorted(query(spark, folders[name]).drop("churned", "actual_plays").collect())
+        for name in ("medium", "past")
+    )
     assert [row[:-1] for row in whole] == [row[:-1] for row in past]
     assert [row[-1] for row in whole] == pytest.approx([row[-1] for row in past], rel=1e-6)
 
 
-@pytest.fixture(scope="module")
-def result(request, spark, folders):
-    def run(query, dataset):
-        return query(spark, folders[dataset]).collect()
-
-    yield from side_by_side(request, run)
-
-
 @pytest.mark.parametrize("dataset", ["empty", "single", "awkward"])
 @pytest.mark.parametrize(
     "query",
@@ -174,7 +160,7 @@ def result(request, spark, folders):
         queries.track_embeddings,
     ],
 )
-def test_models_cope_with_little_or_odd_data(result, query, dataset):
-    values = [value for row in result(query, dataset) for value in row]
+def test_models_cope_with_little_or_odd_data(spark, folders, query, dataset):
+    values = [value for row in query(spark, folders[dataset]).collect() for value in row]
     assert None not in values and np.isfinite([v for v in values if isinstance(v, float)]).all()
     assert dataset == "single" or bool(values) == (dataset == "awkward")

@@ -16,6 +16,8 @@ from playmart.operators.joins import lookup, salted_lookup, unseen
 from playmart.operators.ordered import exact_median, with_next, with_previous, with_running_total
 from tests.support import frame, in_order, rows_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.fixture(scope="module")
 def skewed(cluster_spark):

@@ -12,7 +12,9 @@ from playmart.plans.steps import expected as step_sql
 from playmart.plans.steps import queries as steps
 from playmart.plans.upkeep import queries as upkeep
 from playmart.streaming import queries as streaming
-from tests.support import assert_matches_sql, side_by_side
+from tests.support import assert_matches_sql
+
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
 # Queries whose statement is named for the table that they return.
 RELATIONS = {
@@ -37,18 +39,10 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def compare(request, spark, cluster_spark, datasets):
-    def run(name, dataset):
-        # The awkward rows have hot keys, so they take the joins meant for large tables.
-        session = cluster_spark if dataset == "awkward" else spark
-        query, sql = CASES[name]
-        assert_matches_sql(query(session, datasets[dataset]), sql, datasets[dataset])
-
-    yield from side_by_side(request, run)
-
-
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("dataset", ["awkward", "sample", "empty"])
-def test_query_matches_its_statement(compare, name, dataset):
-    compare(name, dataset)
+def test_query_matches_its_statement(spark, cluster_spark, datasets, name, dataset):
+    # The awkward rows have hot keys, so they take the joins meant for large tables.
+    session = cluster_spark if dataset == "awkward" else spark
+    query, sql = CASES[name]
+    assert_matches_sql(query(session, datasets[dataset]), sql, datasets[dataset])

@@ -38,7 +38,9 @@ def test_a_prefix_reaches_the_archive_scan_and_a_record_is_parsed_once(spark, da
     records = feeds.read_lines(spark, f"{dataset.log_archive(datasets['sample'])}!/log-data/2018")
     text = plan(EVENT_FEED.convert(records).where("verdict = 'loaded' AND page = 'Home'"))
     assert "StringStartsWith(file_path,log-data/2018)" in text
-    assert text.count("from_json") == 1
+    always, if_doubtful = (line for line in text.splitlines() if "from_json" in line)
+    assert always.count("from_json") == if_doubtful.count("from_json") == 1
+    assert "CASE WHEN doubtful" in if_doubtful
 
 
 def test_per_group_limits_apply_before_the_shuffle(spark, datasets, plan):

@@ -19,10 +19,11 @@ from tests.support import (
     log_line,
     play,
     rows_of,
-    side_by_side,
     write_files,
 )
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 JOBS = {
     "stream_load_events": loads.EventLoad,
     "stream_late_records": loads.LateRecordRouting,
@@ -34,6 +35,7 @@ JOBS = {
     "stream_trending_tracks": totals.TrendingTracks,
     "stream_advert_upgrades": totals.AdvertUpgrades,
 }
+RAW_LOG_JOBS = (loads.EventLoad, loads.LateRecordRouting)
 
 
 class CrashingWarehouse(Warehouse):
@@ -57,44 +59,32 @@ class CrashingWarehouse(Warehouse):
             raise RuntimeError("injected crash")
 
 
-@pytest.fixture(scope="module")
-def drill(request, spark, datasets, tmp_path_factory):
-    folder, inboxes = datasets["awkward"], tmp_path_factory.mktemp("inboxes")
-
-    def run(name):
-        source = "log_lines" if name in list(JOBS)[:2] else "staged_events"
-        rows = pq.read_table(f"{folder}/{source}.parquet")
-        order = random.Random(1).sample(range(len(rows)), len(rows))
-        warehouse, inbox = CrashingWarehouse.scratch(spark), inboxes / name
-        extras = [dataset.catalog(spark, folder)] if JOBS[name] is loads.Songplays else []
-        inbox.mkdir()
-        for delivery in range(3):
-            pq.write_table(rows.take(order[delivery::3]), inbox / f"{delivery}.parquet")
-            warehouse.armed = delivery == 1
-            while True:
-                job = JOBS[name](warehouse, *extras)
-                try:
-                    stream = arrivals(spark, str(inbox), DATASET_COLUMNS[source])
-                    job.start(stream).awaitTermination()
-                    break
-                except StreamingQueryException as error:
-                    assert "injected crash" in str(error)
-        assert set(job.tables) <= warehouse.crashed
-        assert_matches_sql(job.result(), sql_specs.statement(name), folder)
-        return warehouse
-
-    yield from side_by_side(request, run)
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_arrivals_and_crashes_change_nothing(drill, datasets, name):
-    warehouse = drill(name)
-    if name == "star_songplays":
-        times = sql_specs.statement("star_times")
-        assert_matches_sql(warehouse.read(TIMES), times, datasets["awkward"])
-    if warehouse.exists(REJECTED_RECORDS):
+def test_shuffled_arrivals_and_crashes_change_nothing(spark, datasets, tmp_path, name):
+    folder, warehouse = datasets["awkward"], CrashingWarehouse.scratch(spark)
+    source = "log_lines" if JOBS[name] in RAW_LOG_JOBS else "staged_events"
+    extras = [dataset.catalog(spark, folder)] if JOBS[name] is loads.Songplays else []
+    rows = pq.read_table(f"{folder}/{source}.parquet")
+    order = random.Random(1).sample(range(len(rows)), len(rows))
+    for delivery in range(3):
+        pq.write_table(rows.take(order[delivery::3]), tmp_path / f"{delivery}.parquet")
+        warehouse.armed = delivery == 1
+        while True:
+            job = JOBS[name](warehouse, *extras)
+            stream = arrivals(spark, str(tmp_path), DATASET_COLUMNS[source])
+            try:
+                job.start(stream).awaitTermination()
+                break
+            except StreamingQueryException as error:
+                assert "injected crash" in str(error)
+
+    assert set(job.tables) <= warehouse.crashed
+    assert_matches_sql(job.result(), sql_specs.statement(name), folder)
+    if TIMES in job.tables:
+        assert_matches_sql(warehouse.read(TIMES), sql_specs.statement("star_times"), folder)
+    if JOBS[name] in RAW_LOG_JOBS:
         rejects = sql_specs.expand("SELECT * FROM load_rejects WHERE feed = 'events'")
-        assert_matches_sql(warehouse.read(REJECTED_RECORDS), rejects, datasets["awkward"])
+        assert_matches_sql(warehouse.read(REJECTED_RECORDS), rejects, folder)
 
 
 def test_only_new_json_files_are_loaded_on_a_later_start(spark, warehouse, tmp_path):

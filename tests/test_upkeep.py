@@ -6,6 +6,7 @@ The people and the corrupted lines in these tests are made up.
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from playmart.functions.clock import DAY_MS, SECOND_MS
 from playmart.plans.etl import job
@@ -25,6 +26,8 @@ from tests.support import (
     song_records,
 )
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_a_delivery_adds_only_new_facts_and_seconds(spark, warehouse):
     events, catalog = events_frame(spark, [play()]), catalog_frame(spark, [song()])

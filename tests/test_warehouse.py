@@ -1,5 +1,6 @@
 """Writes that can be repeated, and tables that outlive failures and sessions."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from playmart.schema import Table, fields
 from playmart.sources import storage
+from playmart.sources.journal import Journal
 from playmart.sources.warehouse import Warehouse
 from tests.support import data_files, frame, local_path, rows_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 PLAIN = Table("plain", fields(id="bigint", part="string"))
 SPLIT = Table("split", PLAIN.fields, partition_by=("part",))
 
@@ -44,6 +48,17 @@ def test_a_merge_rewrites_only_its_partitions_and_drops_emptied_ones(spark, ware
     assert data_files(f"{warehouse.folder(SPLIT)}/part=c") == untouched
 
 
+def test_compaction_keeps_the_rows_and_the_journal(spark, warehouse):
+    for number in range(3):
+        load = f"load-{number}"
+        write = partial(warehouse.append, PLAIN, rows(spark, (number, "a")), load)
+        Journal(warehouse, load).once(PLAIN, write)
+    warehouse.compact(PLAIN)
+    Journal(warehouse, load).once(PLAIN, write)
+    assert rows_of(warehouse.read(PLAIN), "id") == [(0,), (1,), (2,)]
+    assert len(data_files(warehouse.location)) == 1
+
+
 def test_a_failed_rewrite_keeps_the_old_rows(spark, warehouse):
     warehouse.append(PLAIN, rows(spark, (1, "a")), "one")
     with pytest.raises(PySparkException):
