@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import cached, estimated_bytes, literal_rows
+from playmart.sources import storage
 
 RECORD_SCHEMA = "file_path string, line_no bigint, delivered_at timestamp_ntz, content string"
 
@@ -111,12 +111,12 @@ def _literal(path: str) -> str:
 
 
 def _read_files(spark: SparkSession, pattern: str, source: str, *columns: str) -> DataFrame:
-    try:
-        files = spark.read.load(pattern, format=source, recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    matches = storage.first_matches(spark, pattern, 2)
+    if not matches:
         return literal_rows(spark, [], RECORD_SCHEMA)
+    # Spark logs a stack trace for every pattern that it is given, so name a sole match plainly.
+    path = _literal(matches[0]) if len(matches) == 1 else pattern
+    files = spark.read.load(path, format=source, recursiveFileLookup=True)
     # Spark gives a task at most some thirty files, however small, and each task writes a file.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _MIN_TASK_BYTES)
     return files.selectExpr(*_FILE_COLUMNS, *columns).coalesce(tasks)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
+def first_matches(spark: SparkSession, pattern: str, limit: int) -> list[str]:
+    """Up to ``limit`` of the paths that a glob pattern matches."""
+    file_system, target = _resolve(spark, pattern)
+    statuses = islice(file_system.globStatus(target) or [], limit)
+    return [status.getPath().toString() for status in statuses]
+
+
 def copy_folder(spark: SparkSession, source: str, into: str) -> None:
     """Copy a small folder into another one of the same file system."""
     file_system, origin = _resolve(spark, source)

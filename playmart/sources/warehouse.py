@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class Warehouse:
         self.spark, self.database = spark, database
         place = f"LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
-        self.location = spark.catalog.getDatabase(database).locationUri
+        self.location = unquote(spark.catalog.getDatabase(database).locationUri)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -93,6 +93,13 @@ def test_tables_are_found_again_by_a_catalog_that_never_knew_them(spark, warehou
     assert rows_of(later.read(PLAIN)) == [(1, "c")]
 
 
+def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
+    warehouse = Warehouse(spark, "oddly_placed", str(tmp_path / "Ada's 100% house"))
+    warehouse.append(PLAIN, rows(spark, (1, "a")), "one")
+    assert rows_of(warehouse.read(PLAIN)) == [(1, "a")]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_foreign_folder_is_never_taken_over(spark, warehouse):
     foreign = local_path(warehouse.folder(PLAIN)) / "notes.txt"
     foreign.parent.mkdir()
