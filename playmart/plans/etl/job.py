@@ -27,11 +27,13 @@ from playmart.schema import (
     STAGING_SONGS,
     STAR_TABLES,
     TIMES,
+    USERS,
     Table,
 )
 from playmart.sources import feeds
 from playmart.sources.journal import Journal
 from playmart.sources.mappings import read_mapping
+from playmart.sources.storage import Scratch
 from playmart.sources.warehouse import Warehouse, new_load_name
 
 
@@ -128,7 +130,12 @@ def build_star(
 
     def write(table: Table) -> None:
         rows = time_rows(warehouse.read(SONGPLAYS)) if table == TIMES else star.offered(table)
-        insert(warehouse, table, rows, load, strict)
+        if table == USERS:
+            # These few rows take a scan of the whole log, which their checks should not repeat.
+            with Scratch(warehouse.spark) as scratch:
+                insert(warehouse, table, scratch.keep(rows), load, strict)
+        else:
+            insert(warehouse, table, rows, load, strict)
 
     for table in tables:
         journal.once(table, partial(write, table))

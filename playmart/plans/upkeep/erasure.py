@@ -43,6 +43,7 @@ def erase_closed_accounts(warehouse: Warehouse, also: Sequence[Table] = ()) -> N
     Each table is rewritten and its old files dropped. A second run finds nobody and does nothing.
     ``also`` names further tables, with a ``userid`` or ``user_id`` column, to delete rows from.
     """
+    warehouse.tidy(STAGING_EVENTS)
     events = warehouse.read(STAGING_EVENTS)
     closures = events.where((F.col("page") == CLOSE_PAGE) & present("userid"))
     with Scratch(warehouse.spark) as scratch:

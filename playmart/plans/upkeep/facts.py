@@ -22,7 +22,7 @@ from playmart.sources.storage import Scratch
 from playmart.sources.warehouse import Warehouse, partition_values
 
 # A fact that can be repaired. An unmatched play keeps its track, and lies in a partition of its
-# own, so that a repair never reads or rewrites the plays that matched from the start.
+# own, so that a repair never rewrites the plays that matched from the start.
 REPAIRABLE_SONGPLAYS = replace(
     SONGPLAYS,
     name="repairable_songplays",
@@ -42,15 +42,17 @@ def add_plays(
 
     A caller that knows an id above all stored ones saves a scan by passing it as ``first_id``.
     """
-    journal = Journal(warehouse, load)
-    rows = songplay_rows(events, catalog)
-    journal.once(SONGPLAYS, lambda: job.insert(warehouse, SONGPLAYS, rows, load, first_id=first_id))
+
+    def add_facts() -> None:
+        job.insert(warehouse, SONGPLAYS, songplay_rows(events, catalog), load, first_id=first_id)
 
     def add_times() -> None:
         added = warehouse.read_load(SONGPLAYS, load)
         known = warehouse.read_other_loads(TIMES, load).select("start_time")
         job.insert(warehouse, TIMES, time_rows(added).join(known, "start_time", "anti"), load)
 
+    journal = Journal(warehouse, load)
+    journal.once(SONGPLAYS, add_facts)
     journal.once(TIMES, add_times)
 
 

@@ -26,13 +26,15 @@ def new_load_name() -> str:
 
 
 def checked_name(name: str) -> str:
-    """The name of a load or a stream, if it is safe as the name of a folder."""
+    """The name of a load, if it is safe as the name of a folder."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
         raise ValueError(f"{name!r} may hold only letters, digits and, after the first, _ . -")
     return name
 
 
 class Warehouse:
+    """One database. Unpartitioned tables grow by named loads, partitioned ones by partition."""
+
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         """Open the database; if it is missing, create it at ``location`` or Spark's default."""
         if not re.fullmatch(r"\w+", database, re.ASCII):
@@ -71,8 +73,9 @@ class Warehouse:
         """Create the tables that are missing, empty."""
         for table in tables:
             if self.exists(table):
-                continue
-            if self.exists(_retired(table)) and self.exists(_draft(table)):
+                if not storage.exists(self.spark, self.journal_folder(table)):
+                    raise ValueError(f"{self.name(table)} exists but is not a warehouse table")
+            elif self.exists(_retired(table)) and self.exists(_draft(table)):
                 # A rewrite stopped between its two renames: finish it.
                 self._rename(_draft(table), table)
                 self.drop(_retired(table))
@@ -172,11 +175,11 @@ class Warehouse:
         """Replace a table's content by rows that may be computed from it.
 
         The rows go to a draft table that then takes the table's name, so a failure leaves the old
-        content whole, and success leaves none of its files.
+        content whole, and success leaves none of its files. Loads can no longer be told apart
+        afterwards, so a stopped one must be finished first.
         """
         draft, retired = _draft(table), _retired(table)
-        self.create(table)
-        self.drop(retired, draft)
+        self.tidy(table)
         if table.partition_by:
             self.overwrite_partitions(draft, rows)
         else:
@@ -186,6 +189,11 @@ class Warehouse:
         self._rename(draft, table)
         self.drop(retired)
 
+    def tidy(self, table: Table) -> None:
+        """Finish or discard what a stopped rewrite left of the table."""
+        self.create(table)
+        self.drop(_retired(table), _draft(table))
+
     def compact(self, table: Table) -> None:
         """Rewrite the many small files of finished loads as few, in the table's sort order."""
         rows = self.read(table)

@@ -92,7 +92,7 @@ class DistinctEvents(StreamJob):
         weeks = partition_values(batch, week_no("ts"))
         stored = self.warehouse.read(DISTINCT_EVENTS)
         earlier = stored.where(one_of("week_no", weeks) & (F.col("batch_no") < batch_no))
-        first_copies = distinct_unchanged(unseen(batch, earlier))
+        first_copies = unseen(distinct_unchanged(batch), earlier)
         placed = first_copies.select("*", week_no("ts"), F.lit(batch_no).alias("batch_no"))
         self.warehouse.overwrite_partitions(DISTINCT_EVENTS, placed)
 

@@ -110,6 +110,12 @@ def test_a_foreign_folder_is_never_taken_over(spark, warehouse):
     assert foreign.exists()
 
 
+def test_a_foreign_table_is_never_written_to(spark, warehouse):
+    spark.sql(f"CREATE TABLE {warehouse.name(PLAIN)} ({PLAIN.ddl}) USING parquet")
+    with pytest.raises(ValueError, match="not a warehouse table"):
+        warehouse.append(PLAIN, rows(spark, (1, "a")), "one")
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = storage.materialize(rows(spark, (1, "a")))
