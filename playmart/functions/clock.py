@@ -51,11 +51,6 @@ def start_time(ms: str) -> Column:
     return F.when(is_dated(ms), _after_epoch(whole_seconds(ms)))
 
 
-def period_start(ms: str, width: int) -> Column:
-    """The zone-free timestamp at which the value's period of ``width`` milliseconds begins."""
-    return F.when(is_dated(ms), _after_epoch(period_no(ms, width) * (width // SECOND_MS)))
-
-
 def day_of(ms: str) -> Column:
     return F.when(is_dated(ms), F.date_from_unix_date(period_no(ms, DAY_MS).cast("int")))
 

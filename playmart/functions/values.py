@@ -1,8 +1,8 @@
-"""Small expressions on nulls and free text."""
+"""Small expressions on nulls, sets of values and free text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +21,19 @@ def in_periods(column: str, width: int, periods: Iterable[int | None]) -> Column
     It is a few plain ranges, so that Parquet statistics can skip the files outside them.
     """
     periods = set(periods)
-    spans = runs(periods - {None})
+    ranges = [
+        f"`{column}` >= {low} AND `{column}` < {high}"
+        for low, high in covering_ranges(width, periods - {None})
+    ]
+    return F.expr(" OR ".join([*ranges, f"`{column}` IS NULL" if None in periods else "false"]))
+
+
+def covering_ranges(width: int, periods: Collection[int]) -> list[tuple[int, int]]:
+    """A few half-open ranges that cover the periods, and as little else as that number allows."""
+    spans = _runs(periods)
     if len(spans) > _MAX_RANGES:
-        return in_periods(column, 2 * width, {None if p is None else p // 2 for p in periods})
-    ranges = [f"`{column}` >= {a * width} AND `{column}` < {(b + 1) * width}" for a, b in spans]
-    return F.expr(" OR ".join(ranges + [f"`{column}` IS NULL" if None in periods else "false"]))
+        return covering_ranges(2 * width, {period // 2 for period in periods})
+    return [(first * width, (last + 1) * width) for first, last in spans]
 
 
 def one_of(column: str, values: Iterable[int | str | None]) -> Column:
@@ -36,14 +44,14 @@ def one_of(column: str, values: Iterable[int | str | None]) -> Column:
     values = set(values)
     conditions = [f"`{column}` IS NULL"] if None in values else []
     listed = sorted(values - {None})
-    if listed and isinstance(listed[0], int) and len(spans := runs(listed)) <= _MAX_RANGES:
+    if listed and isinstance(listed[0], int) and len(spans := _runs(listed)) <= _MAX_RANGES:
         conditions += [f"`{column}` >= {first} AND `{column}` <= {last}" for first, last in spans]
     elif listed:
         conditions.append(f"`{column}` IN ({', '.join(map(sql_literal, listed))})")
     return F.expr(" OR ".join(conditions) or "false")
 
 
-def runs(numbers: Iterable[int]) -> list[tuple[int, int]]:
+def _runs(numbers: Iterable[int]) -> list[tuple[int, int]]:
     """The first and last number of each run of consecutive ones."""
     numbers = set(numbers)
     firsts = sorted(number for number in numbers if number - 1 not in numbers)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import present
 from playmart.operators.factors import factorize
-from playmart.operators.joins import lookup
+from playmart.operators.joins import salted_lookup
 from playmart.operators.ordered import top_per_group, with_running_total
 from playmart.sources.storage import materialize
 
@@ -44,7 +44,9 @@ def recommend_songs(
         )
     )
     score = " + ".join(f"double(liking[{n}]) * vector[{n}]" for n in range(tastes))
-    offers = lookup(wanted, _taste_rankings(songs), ["taste", "page"]).selectExpr(
+    # Stored, because Spark would take the rankings to be no larger than the songs.
+    rankings = materialize(_taste_rankings(songs))
+    offers = salted_lookup(wanted, rankings, ["taste", "page"]).selectExpr(
         "row", "column", f"{score} AS score"
     )
     unplayed = (

@@ -46,7 +46,7 @@ def unmatched_tracks(events: DataFrame, catalog: DataFrame) -> DataFrame:
         events.where(is_play() & present(*TRACK))
         .groupBy(*track())
         .agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
-        .join(catalog_tracks(catalog).distinct(), TRACK, "anti")
+        .transform(_not_among, catalog_tracks(catalog).distinct())
         .withColumns(loose_track)
     )
     return lookup(missing, loose_songs, list(loose_track), "left").drop(*loose_track)
@@ -66,7 +66,7 @@ def fuzzy_matches(events: DataFrame, catalog: DataFrame, max_edits: int = 2) ->
         events.where(is_play() & named)
         .groupBy(*clean_track)
         .agg(F.count("*").alias("plays"))
-        .join(songs, TRACK, "anti")
+        .transform(_not_among, songs)
     )
     titles = songs.withColumnRenamed("song", "title")
     return (
@@ -75,3 +75,13 @@ def fuzzy_matches(events: DataFrame, catalog: DataFrame, max_edits: int = 2) ->
         .agg(F.min(F.struct("edits", "song_id")).alias("best"))
         .select(*TRACK, "best.song_id", "best.edits", "plays")
     )
+
+
+def _not_among(played: DataFrame, known: DataFrame) -> DataFrame:
+    """The totals of the tracks that ``known`` lacks.
+
+    This is no anti join, because Spark may move one below the aggregation that it follows, and
+    would then shuffle every play of a hit to one task.
+    """
+    marks = known.select(*TRACK, F.lit(True).alias("is_known"))
+    return played.join(marks, TRACK, "left").where("is_known IS NULL").drop("is_known")

@@ -49,7 +49,7 @@ def add_plays(
     def add_times() -> None:
         added = warehouse.read_load(SONGPLAYS, load)
         known = warehouse.read_other_loads(TIMES, load).select("start_time")
-        job.insert(warehouse, TIMES, time_rows(added).join(known, "start_time", "anti"), load)
+        job.insert(warehouse, TIMES, lookup(time_rows(added), known, ["start_time"], "anti"), load)
 
     journal = Journal(warehouse, load)
     journal.once(SONGPLAYS, add_facts)

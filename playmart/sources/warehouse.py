@@ -164,7 +164,8 @@ class Warehouse:
             kept = touched.join(stale, list(keys), "anti")
             if emptied:
                 emptied -= partition_values(kept.where(one_of(partition, emptied)), partition)
-            self.overwrite_partitions(table, kept.unionByName(rows), rebalance=True)
+            # With one or two partitions, the tasks' files are large enough as they come.
+            self.overwrite_partitions(table, kept.unionByName(rows), rebalance=len(filled) > 2)
         for value in emptied:
             self.spark.sql(
                 f"ALTER TABLE {self.name(table)} "

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import MINUTE_MS, WEEK_MS, elapsed_ms, period_no
 from playmart.functions.listening import is_play
-from playmart.functions.values import present, runs
+from playmart.functions.values import covering_ranges, present
 from playmart.schema import Table, fields
 from playmart.sources.journal import Journal
 from playmart.sources.warehouse import Warehouse, partition_values
@@ -146,8 +146,8 @@ class Visits(StreamJob):
         """The stored visits within a pause of the batch's weeks, found by file statistics."""
         weeks = partition_values(batch, week_no("ts"))
         overlaps = ["false"]
-        for first, last in runs(weeks):
-            low, high = first * WEEK_MS - self._pause_ms, (last + 1) * WEEK_MS + self._pause_ms
+        for start, end in covering_ranges(WEEK_MS, weeks):
+            low, high = start - self._pause_ms, end + self._pause_ms
             ends_after = f"week_no >= {low // WEEK_MS} AND end_ts >= {low}"
             overlaps.append(f"{ends_after} AND start_ts < {high}")
         return self.warehouse.read(VISITS).where(" OR ".join(overlaps)).drop("week_no")

@@ -10,8 +10,9 @@ import pytest
 
 from playmart.functions.clock import DAY_MS, epoch_ms
 from playmart.plans.learning import queries
+from playmart.plans.learning.forecast import forecast_plays
 from playmart.sql_specs import expand
-from tests.support import play, song, sql_rows, write_dataset
+from tests.support import events_frame, play, song, sql_rows, write_dataset
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -94,6 +95,13 @@ def test_the_forecast_beats_the_weekday_mean(spark, folders):
     assert predicted.min() >= 0 and predicted.sum() == pytest.approx(actual.sum(), rel=0.1)
 
 
+def test_one_burst_of_repeats_does_not_lift_the_forecast(spark):
+    steady = [play(ts=CUT_MS - day * DAY_MS) for day in range(1, 183)] * 50
+    events = events_frame(spark, steady + [play(ts=CUT_MS - 100 * DAY_MS)] * 20_000)
+    days = forecast_plays(events, queries.DEFAULT_CUT).collect()
+    assert np.mean([day.predicted_plays for day in days]) == pytest.approx(50, rel=0.05)
+
+
 def test_segments_are_tight_and_settled(spark, folders):
     users = np.array(queries.segment_listeners(spark, folders["large"]).collect())
     points = np.column_stack([np.log(users[:, 1:3]), users[:, 3:5]])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playmart.functions.values import one_of
+from playmart.functions.values import in_periods, one_of
 from playmart.operators.edit_distance import near_matches
 from playmart.operators.frames import distinct_unchanged
 from playmart.operators.joins import lookup, salted_lookup, unseen
@@ -81,6 +81,14 @@ def test_one_of_selects_exactly_its_values(spark, wanted):
     assert rows_of(numbers.where(one_of("n", wanted))) == in_order((n,) for n in wanted)
 
 
+def test_scattered_periods_are_all_kept_by_a_short_filter(spark):
+    periods = {None, *range(-300, 300, 3)}
+    numbers = frame(spark, [(n,) for n in [None, *range(-5000, 5000)]], "n int")
+    kept = {row.n for row in numbers.where(in_periods("n", 10, periods)).collect()}
+    assert {None} | {n for n in range(-5000, 5000) if n // 10 in periods} <= kept
+    assert len(kept) < 6200
+
+
 def test_sliced_windows_equal_plain_ones(spark):
     draw = random.Random(3)
     values = [
