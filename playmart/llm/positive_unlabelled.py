@@ -10,6 +10,8 @@ _STEPS = 600
 _LEARNING_RATE = 0.3
 # The squared length of the weights costs this much, divided by the number of positives.
 _PENALTY = 0.05
+# Small, or a thin tail that is low by chance wins and the prior comes out too low.
+_BOUND_FAILURE_RATE = 1e-6
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -36,7 +38,8 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     """
     tails = [np.cumsum(counts[::-1]) / counts.sum() for counts in (unlabelled, positives)]
     of_unlabelled, of_positives = (tail[tails[1] > 0] for tail in tails)
-    slack = sum(np.sqrt(np.log(4 / 0.1) / (2 * counts.sum())) for counts in (positives, unlabelled))
+    sizes = np.array([positives.sum(), unlabelled.sum()])
+    slack = np.sqrt(np.log(4 / _BOUND_FAILURE_RATE) / (2 * sizes)).sum()
     best = np.argmin((of_unlabelled + slack) / of_positives)
     return float(min(of_unlabelled[best] / of_positives[best], 1.0))
 
