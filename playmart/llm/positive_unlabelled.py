@@ -54,7 +54,7 @@ def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float
     def gradient(weights: np.ndarray) -> np.ndarray:
         on_unlabelled, on_positives = (_loss(rows, weights, -1) for rows in (unlabelled, positives))
         risk, slope = (whole - prior * part for whole, part in zip(on_unlabelled, on_positives))
-        return prior * _loss(positives, weights, 1)[1] + (slope if risk >= 0 else -slope)
+        return prior * _loss(positives, weights, 1)[1] + slope if risk >= 0 else -slope
 
     return _descend(gradient, positives)
 

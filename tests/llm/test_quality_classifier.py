@@ -40,14 +40,14 @@ def test_the_prior_and_the_classes_are_recovered_without_negatives(prior):
     def drawn(labels):
         return np.c_[np.ones(len(labels)), rng.normal(3.0 * labels[:, None], size=(len(labels), 2))]
 
-    labels = rng.random(6000) < prior
-    positives, unlabelled = drawn(np.ones(2000)), drawn(labels)
+    labels = rng.random(60_000) < prior
+    positives, unlabelled = drawn(np.ones(20_000)), drawn(labels)
     ranker = learning.fit_ranker(positives, unlabelled)
     scores = (learning.sigmoid(rows @ ranker) for rows in (positives, unlabelled))
     estimate = learning.estimate_prior(*(np.histogram(s, 1000, (0, 1))[0] for s in scores))
     weights = learning.fit_non_negative(positives, unlabelled, estimate)
-    assert estimate == pytest.approx(prior, abs=0.04)
-    assert np.mean((unlabelled @ weights > 0) == labels) > 0.96
+    assert estimate == pytest.approx(prior, abs=0.02)
+    assert np.mean((unlabelled @ weights > 0) == labels) > 0.97
 
 
 def test_the_risk_of_negatives_stays_near_zero_where_the_model_could_memorize():

@@ -95,7 +95,7 @@ def test_a_crowd_of_near_copies_is_not_listed_in_pairs(spark):
 
 
 def test_correlated_bits_share_a_partition_whose_radius_is_then_the_least(spark):
-    rng, tied = random.Random(0), range(0, 63, 3)
+    rng, tied = random.Random(0), [1, *range(0, 63, 3)]
     mask = sum(1 << bit for bit in tied)
     values = [rng.getrandbits(63) & ~mask | mask * (n % 2) for n in range(100_000)]
     plan = hamming.plan_search(points(spark, values), 4, 3)
