@@ -1,138 +1,136 @@
-"""Communities of items that share groups, by modularity optimisation.
+"""Communities of items that share groups, by the Louvain method (Blondel et al., 2008).
 
 Two items are tied with weight 1 / (n - 1) by each group of n that holds both, so that every
-membership weighs the same. The ties are never listed: an item's weight toward a community follows
+membership weighs the same. The ties are never listed: a node's weight toward a community follows
 from how many members of that community each of its groups has.
 
-As in the Louvain method (Blondel et al., 2008), items move to the community that gains most, and
-communities merge while that raises modularity. Starting from a fixed number of seed items keeps
-the table of ties between communities small enough for the merges to be worked out in memory.
+Every item starts in a community of its own. Nodes move while that raises modularity, and then each
+community becomes one node that moves in the same way. All of it is joins and aggregations.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
+from playmart.operators.ordered import top_per_group
 from playmart.sources.storage import Scratch, materialize
 
+# In each pass, a group proposes to its members its most present communities, and among equals a new
+# choice. That keeps a huge group's work linear. A gain is then never overrated, only found later.
+_PROPOSALS = 16
+
+
+class NotConverged(RuntimeError):
+    """Modularity was still rising when the passes ran out."""
+
 
-def communities(
-    members: DataFrame, seeds: int = 128, min_gain: float = 0.005, max_passes: int = 30
-) -> DataFrame:
-    """Each ``item`` with its ``community`` number and ``affinity``, its share of ties within it.
+def communities(members: DataFrame, min_gain: float = 0.002, max_passes: int = 200) -> DataFrame:
+    """Each ``item`` with its ``community`` and ``affinity``, its share of ties within it.
 
-    ``members`` is a stored table of distinct (``group``, ``item``). There are at most ``seeds``
-    communities. An item that no chain of shared groups ties to a seed has none and gets no row.
+    ``members`` is a stored table of distinct (``group``, ``item``). Every item that shares a group
+    gets a row, and a community is named after an item. Moving ends when it gains less than
+    ``min_gain`` of modularity.
     """
     with Scratch(members.sparkSession) as scratch:
         sizes = members.groupBy("group").count().where("count > 1")
-        ties = scratch.keep(
-            lookup(members, sizes, ["group"]).selectExpr("group", "item", "1 / (count - 1) AS tie")
+        ties = lookup(members, sizes, ["group"]).selectExpr(
+            "xxhash64(group) AS group", "item AS node", "1L AS mass", "1 / (count - 1) AS tie"
         )
-        labels = scratch.keep(
-            ties.groupBy("item")
-            .count()
-            .orderBy(F.desc("count"), "item")
-            .limit(seeds)
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
-            .select(F.posexplode("items").alias("community", "item"))
-        )
-        quality, placed = -1.0, 0.0
-        for pass_no in range(max_passes):
-            pulls = scratch.keep(_pulls(ties, labels))
-            between, whole = _ties_between(pulls, seeds)
-            # A lone seed says too little about its community to be merged or moved.
-            merged = _merge(between, whole) if pass_no else np.arange(seeds + 1)
-            volumes = between.sum(axis=1)[:seeds]
-            surplus = between.diagonal()[:seeds] - volumes**2 / whole
-            before, quality = quality, surplus.sum() / whole
-            spreading, placed = volumes.sum() > placed + 0.5, volumes.sum()
-            pulls = _relabel(pulls, merged)
-            if quality - before < min_gain and not spreading:
-                break
-            labels = scratch.keep(_move(pulls, volumes, whole, seeds, pin=pass_no == 0))
-        inside = F.sum(F.when(F.expr("toward = community"), F.col("pull")).otherwise(0))
+        search = _Search(scratch, min_gain, max_passes)
+        items = scratch.keep(ties.withColumn("community", F.col("node")))
+        items, gain = search.settle(items)
+        while gain >= min_gain:
+            nodes = items.groupBy("group", "tie", "community").agg(F.sum("mass").alias("mass"))
+            nodes, gain = search.settle(scratch.keep(nodes.withColumn("node", F.col("community"))))
+            merged = nodes.selectExpr("node AS part", "community").distinct()
+            items = lookup(items.withColumnRenamed("community", "part"), merged, ["part"])
+            items = scratch.keep(items.drop("part"))
+            if gain >= min_gain:
+                items, _ = search.settle(items)
         return materialize(
-            pulls.where(F.col("community") < seeds)
-            .groupBy("item", "community")
-            .agg((inside / F.sum("pull")).alias("affinity"))
+            lookup(items, _presence(items), ["group", "community"])
+            .groupBy(F.col("node").alias("item"), "community")
+            .agg(F.expr("avg(tie * (present - 1)) AS affinity"))
         )
 
 
-def _pulls(ties: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each item's weight toward each community; null stands for the items without one."""
-    labelled = lookup(ties, labels, ["item"], "left")
-    present = labelled.groupBy("group", F.col("community").alias("toward")).count()
-    return (
-        lookup(labelled, present, ["group"])
-        .withColumn("others", F.expr("count - int(toward <=> community)"))
-        .where("others > 0")
-        .groupBy("item", "community", "toward")
-        .agg(F.sum(F.col("others") * F.col("tie")).alias("pull"))
-    )
+class _Search:
+    """Moves nodes between communities. A state has a row per ``node`` and ``group``."""
+
+    def __init__(self, scratch: Scratch, min_gain: float, max_passes: int):
+        self._scratch, self._min_gain, self._max_passes = scratch, min_gain, max_passes
+        self._passes = count(1)
+
+    def settle(self, state: DataFrame) -> tuple[DataFrame, float]:
+        """The state once moves toward larger and smaller communities both stall, and the gain.
+
+        Allowing one direction per pass keeps two nodes from swapping places. A pass whose moves
+        together do harm is discarded.
+        """
+        options, quality = self._options(state)
+        first_quality, upward, stalls = quality, True, 0
+        while stalls < 2:
+            moves, gain = self._scratch.keep(_best_moves(options, upward)), 0.0
+            if not moves.isEmpty():
+                moved = lookup(state, moves, ["node"], "left")
+                moved = moved.withColumn("community", F.coalesce("toward", "community"))
+                moved = self._scratch.keep(moved.drop("toward"))
+                later_options, later_quality = self._options(moved)
+                if (gain := later_quality - quality) > 0:
+                    state, options, quality = moved, later_options, later_quality
+            if gain >= self._min_gain:
+                stalls = 0
+            else:
+                upward, stalls = not upward, stalls + 1
+        return state, quality - first_quality
+
+    def _options(self, state: DataFrame) -> tuple[DataFrame, float]:
+        """Each node's ``pull`` toward its own and the proposed communities, and the modularity."""
+        if (pass_no := next(self._passes)) > self._max_passes:
+            raise NotConverged(f"communities still changed after {self._max_passes} passes")
+        present = _presence(state)
+        order = [F.desc("present"), F.xxhash64("community", F.lit(pass_no))]
+        proposed = top_per_group(present, ["group"], order, _PROPOSALS).drop("place")
+        others = lookup(state, proposed.withColumnRenamed("community", "toward"), ["group"])
+        own = lookup(state, present, ["group", "community"]).withColumns(
+            {"toward": F.col("community"), "present": F.expr("present - mass")}
+        )
+        pulls = self._scratch.keep(
+            own.unionByName(others.where("toward <> community"))
+            .groupBy("node", "community", "toward")
+            .agg(F.expr("sum(tie * mass * present) AS pull"), F.sum("mass").alias("degree"))
+        )
+        totals = (
+            pulls.where("toward = community")
+            .groupBy("toward")
+            .agg(F.sum("degree").alias("volume"), F.sum("pull").alias("inside"))
+        )
+        sums = totals.selectExpr("sum(volume)", "sum(inside)", "sum(pow(volume, 2))").first()
+        whole, inside, squares = sums if sums[0] else (1, 0, 0)
+        shares = totals.select("toward", (F.col("volume") / whole).alias("share"))
+        options = lookup(pulls, shares, ["toward"]).withColumn("degree_share", F.col("degree") / whole)
+        return options, round(inside / whole - squares / whole**2, 12)
 
 
-def _ties_between(pulls: DataFrame, seeds: int) -> tuple[np.ndarray, float]:
-    """The weights between communities, with the unplaced items last, and the weight of all ties."""
-    between = np.zeros((seeds + 1, seeds + 1))
-    rows = (
-        pulls.fillna(seeds, ["community", "toward"])
-        .groupBy("community", "toward")
-        .agg(F.sum("pull").alias("pull"))
-        .groupBy("community")
-        .agg(F.map_from_entries(F.collect_list(F.struct("toward", "pull"))))
-    )
-    for community, weights in rows.collect():
-        between[community, list(weights)] = list(weights.values())
-    return between.round(9), max(float(between.sum()), 1.0)
-
-
-def _merge(between: np.ndarray, whole: float) -> np.ndarray:
-    """Merge communities in place while modularity rises; returns what each has become."""
-    merged = np.arange(len(between))
-    while True:
-        volumes = between.sum(axis=1)[:-1]
-        expected = np.outer(volumes, volumes)
-        # Scaling the gain by size keeps large communities from swallowing the others first.
-        gain = np.triu(between[:-1, :-1] - expected / whole, 1) / np.sqrt(expected + 1)
-        keep, drop = np.unravel_index(gain.argmax(), gain.shape)
-        if gain[keep, drop] <= 1e-12:
-            return merged
-        for side in (between, between.T):
-            side[keep] += side[drop]
-            side[drop] = 0
-        merged[merged == drop] = keep
-
-
-def _relabel(pulls: DataFrame, merged: np.ndarray) -> DataFrame:
-    """The pulls between merged communities, with the last number standing for none."""
-    sides = ["community", "toward"]
-    return (
-        pulls.fillna(len(merged) - 1, sides)
-        .groupBy("item", *(_entry(merged, F.col(side)).alias(side) for side in sides))
-        .agg(F.sum("pull").alias("pull"))
-    )
+def _presence(state: DataFrame) -> DataFrame:
+    return state.groupBy("group", "community").agg(F.sum("mass").alias("present"))
 
 
-def _move(pulls: DataFrame, volumes: np.ndarray, whole: float, seeds: int, pin: bool) -> DataFrame:
-    """Put each item where it adds most modularity. With ``pin``, placed items stay."""
-    toward, own, degree = F.col("toward"), F.col("community"), F.col("degree")
-    others = _entry(volumes, toward) - F.when(toward == own, degree).otherwise(0)
-    gain = F.round(F.col("pull") - degree * others / whole, 6)
-    best = F.max(F.when(toward < seeds, F.struct(gain, toward)))["toward"]
-    stay = F.when(own < seeds, own)
-    # An item has at most one row per community, which bounds this window.
+def _best_moves(options: DataFrame, upward: bool) -> DataFrame:
+    """For each node that can gain, the community ``toward`` which it gains most."""
+    staying = options.where("toward = community").selectExpr(
+        "node", "degree", "pull AS own_pull", "share AS own_share", "degree_share"
+    )
+    gain = "round(pull - own_pull - degree * (share - own_share + degree_share), 9)"
     return (
-        pulls.withColumn("degree", F.sum("pull").over(Window.partitionBy("item")))
-        .groupBy("item", "community")
-        .agg((F.coalesce(stay, best) if pin else F.coalesce(best, stay)).alias("moved"))
-        .selectExpr("item", "moved AS community")
+        lookup(options.drop("degree", "degree_share"), staying, ["node"])
+        .where(f"(share, toward) {'>' if upward else '<'} (own_share AS share, community AS toward)")
+        .withColumn("gain", F.expr(gain))
+        .where("gain > 0")
+        .groupBy("node")
+        .agg(F.max(F.struct("gain", "toward"))["toward"].alias("toward"))
     )
-
-
-def _entry(values: np.ndarray, position: Column) -> Column:
-    kind = "double" if values.dtype.kind == "f" else "int"
-    return F.get(F.from_json(F.lit(str(values.tolist())), f"array<{kind}>"), position)

@@ -8,6 +8,8 @@ skipped ones are counted in other ways:
 * Each item skips its largest group. Of two items, the one whose largest group is the larger does
   the looking, so that group holds the partner only if it is the partner's largest too.
 * All items skip a few giant groups, and carry a bit for each giant that they are in.
+
+The pairs of the remaining long groups are shared out over tasks in proportion to their number.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import union_all
+from playmart.operators.frames import task_slots, union_all
 from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.ordered import top_per_group
 from playmart.sources.storage import materialize
@@ -25,6 +27,7 @@ GIANT_SIZE = 1000
 
 _MAX_GIANTS = 62
 _MAX_RANKED_GIANTS = 8
+_PAIRS_PER_PIECE = 250_000
 
 
 def frequent_pairs(members: DataFrame, min_shared: int, giant_size: int = GIANT_SIZE) -> DataFrame:
@@ -46,8 +49,8 @@ def closest_partners(
     though, the one in the fewest groups is everyone's best such partner, so the first few of each
     kind stand for all the rest and the result is still exact.
     """
-    items, giants = _describe(members, min_shared, _MAX_RANKED_GIANTS, giant_size)
-    pairs = _pairs(members, items, giants, min_shared).selectExpr(
+    items, giants, sizes = _describe(members, min_shared, _MAX_RANKED_GIANTS, giant_size)
+    pairs = _pairs(members, items, giants, sizes, min_shared).selectExpr(
         "stack(2, item, partner, partner, item) AS (item, partner)",
         "item_groups + partner_groups AS both_groups",
         "shared",
@@ -106,10 +109,30 @@ def frequent_sets(members: DataFrame, min_shared: int, max_size: int) -> DataFra
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
+def pair_up(seekers: DataFrame, partners: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Join on ``group``, with a long group's seekers dealt by ``item`` into pieces of equal work.
+
+    The number of tasks is stated, because adaptive execution sees only the few bytes that go in.
+    """
+    long_groups = sizes.selectExpr("group", f"ceil(size * size / {_PAIRS_PER_PIECE}) AS pieces")
+    long_groups = materialize(long_groups.where("pieces > 1"))
+
+    def dealt(side: DataFrame, piece: str) -> DataFrame:
+        return (
+            lookup(side, long_groups, ["group"], "left")
+            .fillna({"pieces": 1})
+            .select(*side.columns, F.expr(piece).alias("piece"))
+            .repartition(task_slots(side.sparkSession), "group", "piece")
+        )
+
+    everywhere = dealt(partners, "explode(sequence(0, pieces - 1))").hint("shuffle_hash")
+    return dealt(seekers, "pmod(xxhash64(item), pieces)").join(everywhere, ["group", "piece"])
+
+
 def _describe(
     members: DataFrame, min_shared: int, max_giants: int, giant_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The items that are in enough groups, and the at most ``max_giants`` giants.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items that are in enough groups, the at most ``max_giants`` giants, and group sizes.
 
     An item has its number of ``groups``, its ``largest`` one, and its giants as ``bits``.
     """
@@ -134,10 +157,12 @@ def _describe(
         )
         .where(F.col("groups") >= min_shared)
     )
-    return items, giants
+    return items, giants, sizes
 
 
-def _pairs(members: DataFrame, items: DataFrame, giants: DataFrame, min_shared: int) -> DataFrame:
+def _pairs(
+    members: DataFrame, items: DataFrame, giants: DataFrame, sizes: DataFrame, min_shared: int
+) -> DataFrame:
     """The pairs with enough shared groups, of which one at least is no giant."""
     ordinary = members.join(F.broadcast(giants), "group", "anti")
     described = salted_lookup(ordinary, items, ["item"], like=members)
@@ -147,7 +172,7 @@ def _pairs(members: DataFrame, items: DataFrame, giants: DataFrame, min_shared:
     )
     skipped = "if(bits = 0, int(largest = partner_largest), bit_count(bits & partner_bits))"
     return (
-        lookup(partners, seekers, ["group"])
+        pair_up(seekers, partners, sizes)
         .where("largest > partner_largest OR (largest = partner_largest AND item < partner)")
         .groupBy("item", "partner", "item_groups", "partner_groups")
         .agg(F.expr(f"count(*) + max({skipped}) AS shared"))

@@ -14,7 +14,6 @@ from playmart.functions.values import present, total
 from playmart.sources.storage import materialize
 
 _BACKTESTS = 3
-_BURST_FACTOR, _BURST_MARGIN = 4, 200
 
 
 def forecast_plays(
@@ -52,15 +51,16 @@ def forecast_plays(
 def _signals(daily: DataFrame, horizon: int, history: int) -> DataFrame:
     """Per cut, area and ``phase`` of the week: a ``base`` forecast and two corrections to it."""
     age = F.col("age")
-    # A day that dwarfs the area's third busiest is a burst of repeats, not a level to expect.
-    by_size = Window.partitionBy("cut", "location").orderBy(F.desc("plays"))
-    all_days = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    credible = _BURST_FACTOR * F.nth_value("plays", 3).over(all_days) + _BURST_MARGIN
+    # A day with more plays than weeks of others together is a burst of repeats, not a level to
+    # expect, and counts as an average day. The rule knows no unit: twice the plays, twice the result.
+    area = Window.partitionBy("cut", "location")
+    other_plays, other_days = F.sum("plays").over(area) - F.col("plays"), F.count("*").over(area) - 1
+    is_burst = (other_days >= horizon) & (F.col("plays") > other_plays)
     seen = (
         daily.withColumn("cut", F.explode(F.lit([-n * horizon for n in range(_BACKTESTS + 1)])))
         .selectExpr("*", "cut - day AS age", "pmod(day, 7) AS phase")
         .where(age > 0)
-        .withColumn("plays", F.least("plays", credible))
+        .withColumn("plays", F.when(is_burst, other_plays / other_days).otherwise(F.col("plays")))
     )
     usable = age <= history
     by_phase = F.array(*(total("plays", usable & (F.col("phase") == n)) for n in range(7)))

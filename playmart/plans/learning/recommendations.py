@@ -5,27 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.functions.values import present
 from playmart.operators.factors import factorize
-from playmart.operators.joins import salted_lookup
-from playmart.operators.ordered import top_per_group, with_running_total
+from playmart.operators.top_products import top_products
 from playmart.sources.storage import materialize
 
-_TASTES_PER_USER = 2
-_PAGE = 32
-
 
 def recommend_songs(
     songplays: DataFrame, before: date, places: int = 10, tastes: int = 16
 ) -> DataFrame:
     """Each user's best unplayed songs, learned only from the plays before a day.
 
-    Non-negative ALS describes users and songs as mixtures of tastes. Scoring every song for every
-    user would be a cross join, so each taste ranks all songs once, and a user is offered the heads
-    of their strongest tastes' rankings. Those heads are longer than the user's own history by at
-    least ``places``, so the list is full whenever enough songs are left.
+    Non-negative ALS describes users and songs as mixtures of tastes. That lets the model's exact
+    top songs be found from the heads of the tastes' rankings, without scoring every song.
     """
     played = materialize(
         songplays.where(present("user_id", "song_id"))
@@ -34,40 +27,5 @@ def recommend_songs(
         .distinct()
     )
     users, songs = factorize(played, tastes, iterations=6, alpha=3.0, nonnegative=True)
-    depths = played.groupBy("row").agg((F.count("*") + places).alias("depth"))
-    strongest = "sort_array(transform(vector, (weight, taste) -> struct(weight, taste)), false)"
-    wanted = (
-        users.join(depths, "row")
-        .selectExpr("*", f"explode(slice({strongest}.taste, 1, {_TASTES_PER_USER})) AS taste")
-        .selectExpr(
-            "row", "vector AS liking", "taste", f"explode(sequence(0, depth div {_PAGE})) AS page"
-        )
-    )
-    score = " + ".join(f"double(liking[{n}]) * vector[{n}]" for n in range(tastes))
-    # Stored, because Spark would take the rankings to be no larger than the songs.
-    rankings = materialize(_taste_rankings(songs))
-    offers = salted_lookup(wanted, rankings, ["taste", "page"]).selectExpr(
-        "row", "column", f"{score} AS score"
-    )
-    unplayed = (
-        offers.unionByName(played, allowMissingColumns=True)
-        .groupBy(F.col("row").alias("user_id"), F.col("column").alias("song_id"))
-        .agg(F.max("score").alias("score"), F.count("strength").alias("played"))
-        .where("played = 0")
-    )
-    best = top_per_group(unplayed, ["user_id"], [F.desc("score"), "song_id"], places)
-    return best.select("user_id", "place", "song_id", "score")
-
-
-def _taste_rankings(songs: DataFrame) -> DataFrame:
-    """All songs for each taste, in pages from the most to the least typical.
-
-    Weights within two percent count as equal and are ordered by hash, which spreads the long tail
-    of a ranking over many tasks.
-    """
-    weighted = songs.selectExpr("column", "vector", "posexplode(vector) AS (taste, weight)")
-    weighted = weighted.withColumn(
-        "slice", F.expr("floor(-50 * ln(weight + 1e-9)) * 256 + pmod(hash(column), 256)")
-    )
-    ranked = with_running_total(weighted, "rank", F.lit(1), ["taste"], ["column"], "slice")
-    return ranked.selectExpr("taste", f"(rank - 1) div {_PAGE} AS page", "column", "vector")
+    best = top_products(users, songs, played, tastes, places)
+    return best.selectExpr("row AS user_id", "place", "column AS song_id", "score")

@@ -6,16 +6,23 @@ from itertools import combinations, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playmart import sql_specs
-from playmart.operators.communities import communities
+from playmart.operators.communities import NotConverged, communities
 from playmart.operators.components import connected_components
-from playmart.operators.cooccurrence import closest_partners, frequent_pairs, frequent_sets
+from playmart.operators.cooccurrence import (
+    closest_partners,
+    frequent_pairs,
+    frequent_sets,
+    pair_up,
+)
 from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.pagerank import pagerank
 from playmart.operators.similar_sets import similar_sets
+from playmart.operators.top_products import top_products
 from playmart.plans.affinity import queries
-from tests.support import frame, sql_rows
+from tests.support import frame, rows_of, sql_rows
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -75,6 +82,20 @@ def test_giants_change_no_count_or_ranking(spark):
     )
 
 
+def test_the_pairs_of_long_sessions_are_spread_over_tasks_and_counted_exactly(spark):
+    # Neighbouring sessions share ten artists.
+    members = memberships(spark, [range(1990 * n, 1990 * n + 2000) for n in range(20)])
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    pairs = pair_up(members, members.toDF("group", "partner"), sizes)
+    shares = pairs.groupBy("group", F.spark_partition_id()).count().collect()
+    assert sum(share["count"] for share in shares) == 20 * 2000**2
+    assert max(share["count"] for share in shares) < 2000**2 / 2
+    overlaps = [range(1990 * n, 1990 * n + 10) for n in range(1, 20)]
+    assert rows_of(closest_partners(members, 9, 2), "item", "partner", "shared") == [
+        (*pair, 2) for overlap in overlaps for pair in permutations(overlap, 2)
+    ]
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(6).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((2000, n) for n in range(1000, 1300)), (5000, 5000)]
@@ -133,6 +154,19 @@ def test_planted_communities_are_recovered_despite_a_universal_hit(spark):
     assert 1000 not in found
 
 
+def test_every_one_of_many_separate_cliques_is_a_community(spark):
+    cliques = [range(100 * n, 100 * n + 2 + n % 40) for n in range(500)]
+    found = {row.item: row for row in communities(memberships(spark, cliques)).collect()}
+    homes = [{found[item].community for item in clique} for clique in cliques]
+    assert all(len(home) == 1 for home in homes) and len(set.union(*homes)) == 500
+    assert all(row.affinity == pytest.approx(1) for row in found.values())
+
+
+def test_a_search_that_runs_out_of_passes_says_so(spark):
+    with pytest.raises(NotConverged):
+        communities(memberships(spark, [[n, n + 1] for n in range(200)]), max_passes=2)
+
+
 def test_artist_communities_keep_to_themselves(spark, datasets):
     artists = queries.artist_communities(spark, datasets["medium"]).collect()
     members = defaultdict(list)
@@ -183,6 +217,39 @@ def test_nearest_neighbours_are_mostly_the_true_ones(spark):
     assert np.mean([similarity[r.id, r.neighbour] >= fifth_best[r.id] for r in checked]) > 0.95
 
 
+def test_nearest_neighbours_do_not_depend_on_partitions_or_batches(spark):
+    points = np.random.default_rng(1).normal(size=(1500, 8)).round().tolist() + [[1.0] * 8] * 300
+    results = []
+    for partitions, batch_rows in ((2, 10_000), (13, 37)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        vectors = session.createDataFrame(enumerate(points), "id bigint, vector array<float>")
+        results.append(rows_of(nearest_neighbours(vectors.repartition(partitions), 3, 2, 64)))
+    assert results[0] == results[1]
+
+
+def test_top_products_equal_brute_force(spark):
+    draw = np.random.default_rng(2)
+    users, songs = (draw.random((n, 6)) * (draw.random((n, 6)) < 0.7) for n in (60, 1500))
+    users, songs = users.astype(np.float32), songs.astype(np.float32)
+    users[0] = 0
+    scores = users.astype(float) @ songs.astype(float).T
+    played = [(u, s) for u in range(60) for s in np.argsort(-scores[u])[: 1497 if u == 1 else u * 5]]
+    found = top_products(
+        spark.createDataFrame(enumerate(users.tolist()), "row int, vector array<float>"),
+        spark.createDataFrame(enumerate(songs.tolist()), "column int, vector array<float>"),
+        frame(spark, played, "row int, column int"),
+        dimensions=6,
+        places=10,
+    ).collect()
+    scores[tuple(zip(*played))] = -1
+    for user, row in enumerate(scores):
+        ranked = sorted((r.place, r.column) for r in found if r.row == user)
+        assert [row[song] for _, song in ranked] == sorted(row[row >= 0], reverse=True)[:10]
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.artist_flow_rank, queries.artist_communities, queries.approx_similar_listeners],

@@ -102,6 +102,16 @@ def test_one_burst_of_repeats_does_not_lift_the_forecast(spark):
     assert np.mean([day.predicted_plays for day in days]) == pytest.approx(50, rel=0.05)
 
 
+def test_ten_times_the_plays_give_ten_times_the_forecast(spark):
+    days = [*range(1, 120), *[30] * 60, *[3] * 25]
+    plays = [play(ts=CUT_MS - day * DAY_MS) for day in days]
+    small, large = (
+        [day[-1] for day in sorted(forecast_plays(events, queries.DEFAULT_CUT).collect())]
+        for events in (events_frame(spark, plays * 3), events_frame(spark, plays * 30))
+    )
+    assert large == pytest.approx([10 * plays for plays in small], rel=0.02)
+
+
 def test_segments_are_tight_and_settled(spark, folders):
     users = np.array(queries.segment_listeners(spark, folders["large"]).collect())
     points = np.column_stack([np.log(users[:, 1:3]), users[:, 3:5]])
@@ -130,7 +140,9 @@ def test_near_tracks_share_later_sessions_far_more_than_others(spark, folders):
         WHERE ts >= {CUT_MS} AND sessionid IS NOT NULL GROUP BY ALL"""
     sessions = {row[:2]: set(row[2]) for row in sql_rows(expand(later), folders["medium"])}
     nearest = queries.track_embeddings(spark, folders["past"]).collect()
-    pairs = sorted((row[:2], row[3:5]) for row in nearest)
+    played = sql_rows(expand("SELECT DISTINCT artist, song FROM play_events"), folders["past"])
+    assert {row[:2] for row in nearest} == {track for track in played if None not in track}
+    pairs = sorted((row[:2], row[3:5]) for row in nearest if row.place)
     tracks, neighbours = zip(*pairs)
     shuffled = [neighbours[n] for n in np.random.default_rng(0).permutation(len(pairs))]
 
@@ -169,6 +181,9 @@ def test_nothing_from_the_cut_on_shapes_a_prediction(spark, folders, query):
     ],
 )
 def test_models_cope_with_little_or_odd_data(spark, folders, query, dataset):
-    values = [value for row in query(spark, folders[dataset]).collect() for value in row]
+    rows = query(spark, folders[dataset]).collect()
+    if query is queries.track_embeddings and dataset == "single":
+        assert rows.pop() == ("Alder", "Rain", None, None, None, None)
+    values = [value for row in rows for value in row]
     assert None not in values and np.isfinite([v for v in values if isinstance(v, float)]).all()
     assert dataset == "single" or bool(values) == (dataset == "awkward")
