@@ -13,19 +13,19 @@ from playmart.operators.constraints import ConstraintViolation
 from playmart.plans.affinity import artists, listeners
 from playmart.plans.behaviour import audience, service, sessions
 from playmart.plans.etl import job, measures
-from playmart.plans.etl.staging import BadRecord
+from playmart.plans.etl.staging import BadRecord, event_feed
 from playmart.plans.etl.star import DerivedStar
 from playmart.plans.learning import churn, forecast, recommendations, segments
 from playmart.plans.quality import match_audits, staging_audits, star_audits
 from playmart.plans.reports import play_reports, rankings, star_reports
 from playmart.plans.sketches import estimates
-from playmart.plans.upkeep import erasure, facts
+from playmart.plans.upkeep import deliveries, erasure, replay
 from playmart.schema import ARTISTS, CORE_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.session import build_session
-from playmart.sources import feeds
+from playmart.sources import feeds, storage
 from playmart.sources.mappings import MappingError
 from playmart.sources.warehouse import Warehouse, new_load_name
-from playmart.streaming.loads import STREAMED_EVENTS, EventLoad
+from playmart.streaming.star import StarUpkeep, both_feeds
 
 
 @dataclass(frozen=True)
@@ -99,10 +99,10 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     warehouse = Warehouse(build_session(), args.database, args.location)
-    warehouse.create(*CORE_TABLES)
     try:
-        args.run(warehouse, args)
-    except (BadRecord, ConstraintViolation, MappingError) as error:
+        with storage.run_scope():
+            args.run(warehouse, args)
+    except (BadRecord, ConstraintViolation, MappingError, deliveries.CannotRetract) as error:
         raise SystemExit(f"playmart: {error}") from error
 
 
@@ -121,20 +121,37 @@ def _etl(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _deliver(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Stage the new records of a log delivery, and add their facts and times."""
-    records = feeds.read_lines(warehouse.spark, args.log)
-    facts.append_delivery(warehouse, records, warehouse.read(STAGING_SONGS), args.load)
+    """Stage the new records of a log delivery, and add their facts, times and users."""
+    warehouse.create(*CORE_TABLES)
+    records, catalog = feeds.read_lines(warehouse.spark, args.log), warehouse.read(STAGING_SONGS)
+    staging = dict(mapping=args.mapping, keep_repeats=args.keep_repeats, erase=args.erase)
+    deliveries.deliver(warehouse, records, catalog, args.load, **staging)
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load the log files that are new in a folder into streamed_events."""
-    lines = feeds.stream_lines(warehouse.spark, args.log)
-    EventLoad(warehouse).start(lines, args.every).awaitTermination()
+    """Bring the log and catalog files that are new in their folders into all seven tables."""
+    log = feeds.stream_lines(warehouse.spark, args.log)
+    catalog = feeds.stream_documents(warehouse.spark, args.catalog) if args.catalog else None
+    upkeep = StarUpkeep(warehouse, args.mapping)
+    upkeep.start(both_feeds(log, catalog), args.every).awaitTermination()
+
+
+def _replay(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load the quarantined log records that fit a corrected mapping or width."""
+    warehouse.create(*CORE_TABLES)
+    replay.replay_rejects(warehouse, event_feed(warehouse, args.mapping), args.load, args.text_bytes)
+    deliveries.add_to_star(warehouse, warehouse.read(STAGING_SONGS), args.load)
+
+
+def _retract(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take a delivery back out of staging and the star."""
+    deliveries.retract(warehouse, args.load)
 
 
 def _erase(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Remove the personal data of closed accounts."""
-    erasure.erase_closed_accounts(warehouse, also=[STREAMED_EVENTS])
+    """Remove the personal data of closed accounts, and keep it out from now on."""
+    warehouse.create(*CORE_TABLES)
+    erasure.erase_closed_accounts(warehouse)
 
 
 def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -145,6 +162,8 @@ def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show a report, or write all of it as Parquet."""
+    if not all(map(warehouse.exists, CORE_TABLES)):
+        raise SystemExit(f"playmart: {args.database} holds no warehouse yet")
     report = REPORTS[args.name](ReportInputs(warehouse, args.cut))
     if args.output:
         report.write.parquet(args.output)
@@ -168,7 +187,6 @@ def _parser() -> argparse.ArgumentParser:
     etl = command("etl", _etl)
     etl.add_argument("--log", required=True, help="path prefix or archive of the activity log")
     etl.add_argument("--catalog", required=True, help="path prefix or archive of the song files")
-    etl.add_argument("--mapping", help="a file with one JSON path per event column")
     etl.add_argument("--load", help="the run's name; a stopped run of that name is resumed")
     etl.add_argument("--strict", action="store_true", help="fail on bad data, not quarantine it")
     etl.add_argument("--unsorted", action="store_true", help="do not sort events by session")
@@ -177,11 +195,22 @@ def _parser() -> argparse.ArgumentParser:
     deliver = command("deliver", _deliver)
     deliver.add_argument("--log", required=True, help="path prefix or archive of the delivery")
     deliver.add_argument("--load", required=True, help="the delivery's name")
+    deliver.add_argument("--keep-repeats", action="store_true", help="also load known records")
+    deliver.add_argument("--erase", action="store_true", help="erase the accounts that it closes")
 
     stream = command("stream", _stream)
     stream.add_argument("--log", required=True, help="the folder in which log files arrive")
+    stream.add_argument("--catalog", help="the folder in which song files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    again = command("replay", _replay)
+    again.add_argument("--load", required=True, help="the replay's name")
+    again.add_argument("--text-bytes", type=int, help="a greater width for all text columns")
+
+    for loader in (etl, deliver, stream, again):
+        loader.add_argument("--mapping", help="a file with one JSON path per event column")
+
+    command("retract", _retract).add_argument("--load", required=True, help="the delivery's name")
     command("erase", _erase)
     command("compact", _compact)
 

@@ -25,6 +25,9 @@ def epoch_ms(day: date) -> int:
 FIRST_MS = epoch_ms(date.min)
 LAST_MS = epoch_ms(date.max) + DAY_MS - 1
 
+# The partition of all moments before 1970 or from about 2100 on, which only broken clocks report.
+OVERFLOW_WEEK = epoch_ms(date(2100, 1, 1)) // WEEK_MS
+
 
 def is_dated(ms: str) -> Column:
     """Whether the value names a moment of the calendar; pushed down to Parquet as a range."""
@@ -36,6 +39,17 @@ def period_no(value: str, width: int) -> Column:
     return F.expr(f"({value}) div {width} - if(({value}) % {width} < 0, 1, 0)")
 
 
+def week_partition(value: str, per_week: int = WEEK_MS) -> Column:
+    """The week since the epoch, with null and all junk in one overflow partition."""
+    is_plausible = f"({value}) >= 0 AND ({value}) < {OVERFLOW_WEEK * per_week}"
+    return F.expr(f"if({is_plausible}, ({value}) div {per_week}, {OVERFLOW_WEEK}) AS week_no")
+
+
+def epoch_ms_of(moment: str) -> Column:
+    """The inverse of ``start_time``."""
+    return F.expr(f"timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {moment})")
+
+
 def elapsed_ms(start: str, end: str) -> Column:
     """``end`` minus ``start`` as a double, which cannot overflow and is exact for real times."""
     return F.expr(f"double({end}) - double({start})")

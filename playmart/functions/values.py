@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,27 +15,6 @@ def present(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
-def in_periods(column: str, width: int, periods: Iterable[int | None]) -> Column:
-    """A filter that keeps at least the rows in these periods of ``width``; null is a period.
-
-    It is a few plain ranges, so that Parquet statistics can skip the files outside them.
-    """
-    periods = set(periods)
-    ranges = [
-        f"`{column}` >= {low} AND `{column}` < {high}"
-        for low, high in covering_ranges(width, periods - {None})
-    ]
-    return F.expr(" OR ".join([*ranges, f"`{column}` IS NULL" if None in periods else "false"]))
-
-
-def covering_ranges(width: int, periods: Collection[int]) -> list[tuple[int, int]]:
-    """A few half-open ranges that cover the periods, and as little else as that number allows."""
-    spans = _runs(periods)
-    if len(spans) > _MAX_RANGES:
-        return covering_ranges(2 * width, {period // 2 for period in periods})
-    return [(first * width, (last + 1) * width) for first, last in spans]
-
-
 def one_of(column: str, values: Iterable[int | str | None]) -> Column:
     """Whether the column has one of the values, which may include null.
 
@@ -62,7 +41,7 @@ def _runs(numbers: Iterable[int]) -> list[tuple[int, int]]:
 def sql_literal(value: int | str) -> str:
     if isinstance(value, int):
         return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def total(amount: Column | str, where: Column | None = None) -> Column:

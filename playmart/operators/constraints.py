@@ -27,7 +27,8 @@ class ConstraintViolation(Exception):
         self.table, self.column, self.rule = table, column, rule
 
 
-def checks(table: Table) -> list[Check]:
+def checks(table: Table, rule: str | None = None) -> list[Check]:
+    """All checks of a table, or those of one rule."""
     found = []
     for field in table.supplied_fields:
         name = field.name
@@ -38,12 +39,13 @@ def checks(table: Table) -> list[Check]:
         if field.rounded:
             # Spark orders NaN above every number, so this catches it too.
             found.append(Check(name, "out_of_range", f"abs(double(`{name}`)) >= 1e18"))
-    return found
+    return [check for check in found if rule in (None, check.rule)]
 
 
-def breaks_rules(table: Table) -> Column:
-    """Whether a row breaks any rule; never null."""
-    return F.expr(" OR ".join(["false", *(f"(({c.broken}) <=> true)" for c in checks(table))]))
+def breaks_rules(table: Table, rule: str | None = None) -> Column:
+    """Whether a row breaks any rule, or this one; never null."""
+    broken = (f"(({check.broken}) <=> true)" for check in checks(table, rule))
+    return F.expr(" OR ".join(["false", *broken]))
 
 
 def conforming(rows: DataFrame, table: Table, *keep: str) -> DataFrame:
@@ -74,16 +76,16 @@ def enforce(rows: DataFrame, table: Table) -> None:
         raise ConstraintViolation(table.name, *found)
 
 
-def violation_counts(rows: DataFrame, table: Table) -> DataFrame:
+def violation_counts(rows: DataFrame, table: Table, rule: str | None = None) -> DataFrame:
     """Per column and rule: how many rows break it, and the longest over-wide value in bytes."""
     findings = ", ".join(
         f"""named_struct(
             'column_name', '{c.column}', 'rule', '{c.rule}', 'broken', {c.broken},
             'bytes', {f"octet_length(`{c.column}`)" if c.rule == "too_long" else "int(NULL)"})"""
-        for c in checks(table)
+        for c in checks(table, rule)
     )
     return (
-        rows.where(breaks_rules(table))
+        rows.where(breaks_rules(table, rule))
         .selectExpr(f"'{table.name}' AS table_name", f"inline(array({findings}))")
         .where("broken")
         .groupBy("table_name", "column_name", "rule")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.affinity import artists, listeners
-from playmart.plans.etl.star import DerivedStar
+from playmart.plans.etl.star import distinct_star
 from playmart.schema import ARTISTS, SONGPLAYS
 from playmart.sources import dataset
 
@@ -22,8 +22,8 @@ def artist_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_artists(spark: SparkSession, folder: str) -> DataFrame:
     """The ten artists most often heard in the same sessions as each artist."""
-    star = DerivedStar(*dataset.staged(spark, folder), repeats=False)
-    return artists.related_artists(star.read(SONGPLAYS))
+    star = distinct_star(*dataset.staged(spark, folder), "user_id", "session_id")
+    return artists.related_artists(star(SONGPLAYS))
 
 
 def frequent_artist_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +33,8 @@ def frequent_artist_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Genre-like communities of artists, for a catalog that has no genres."""
-    star = DerivedStar(*dataset.staged(spark, folder), repeats=False)
-    return artists.artist_communities(star.read(SONGPLAYS), star.read(ARTISTS))
+    star = distinct_star(*dataset.staged(spark, folder), "user_id", "session_id")
+    return artists.artist_communities(star(SONGPLAYS), star(ARTISTS))
 
 
 def approx_similar_listeners(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,5 @@
 -- The log records that load, with their place.
-SELECT file_path, line_no, delivered_at,
+SELECT rules, file_path, line_no, delivered_at,
        v[1] AS artist, v[2] AS auth, v[3] AS firstname, v[4] AS gender,
        try_cast(v[5] AS INTEGER) AS iteminsession, v[6] AS lastname,
        try_cast(v[7] AS DOUBLE) AS length, v[8] AS level, v[9] AS location, v[10] AS method,

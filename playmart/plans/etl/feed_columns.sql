@@ -1,5 +1,5 @@
--- The key, type and width of each staging column.
-SELECT *
+-- The key, type and width of each staging column. Other `rules` can stand beside these.
+SELECT *, 1 AS rules, '$.' || json_key AS read_at
 FROM (VALUES
     ('events', 1, 'artist', 'text', 256), ('events', 2, 'auth', 'text', 256),
     ('events', 3, 'firstName', 'text', 256), ('events', 4, 'gender', 'text', 1),

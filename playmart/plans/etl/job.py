@@ -7,7 +7,7 @@ run is a named load; giving a stopped run's name again resumes it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.operators import constraints
-from playmart.plans.etl.staging import EVENT_FEED, SONG_FEED, stage
+from playmart.operators.joins import unseen
+from playmart.plans.etl.staging import SONG_FEED, event_feed, stage, staged_events
 from playmart.plans.etl.star import DerivedStar, time_rows
 from playmart.schema import (
     CORE_TABLES,
+    REJECTED_RECORDS,
     REJECTED_ROWS,
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAGING_TABLES,
     STAR_TABLES,
     TIMES,
     USERS,
@@ -32,7 +35,6 @@ from playmart.schema import (
 )
 from playmart.sources import feeds
 from playmart.sources.journal import Journal
-from playmart.sources.mappings import read_mapping
 from playmart.sources.storage import Scratch
 from playmart.sources.warehouse import Warehouse, new_load_name
 
@@ -74,7 +76,7 @@ def run_etl(
     warehouse.create(*CORE_TABLES)
     Journal(warehouse, load).begin_attempt()
     load_staging(warehouse, sources, load, options)
-    events, catalog = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+    events, catalog = staged_events(warehouse), warehouse.read(STAGING_SONGS)
     build_star(warehouse, events, catalog, load, options.strict)
 
 
@@ -88,17 +90,19 @@ def load_staging(
 
 
 def load_log(
-    warehouse: Warehouse, log: str, mapping: str | None, load: str, options: Options = Options()
+    warehouse: Warehouse,
+    log: str | DataFrame,
+    mapping: str | None,
+    load: str,
+    options: Options = Options(),
 ) -> None:
-    """Append JSON-lines files to ``staging_events``, taking its columns from a mapping file."""
-    feed = EVENT_FEED
-    if mapping is not None:
-        feed = replace(feed, paths=read_mapping(warehouse.spark, mapping))
+    """Append JSON-lines files, or their records, to ``staging_events`` through a mapping file."""
+    feed = event_feed(warehouse, mapping)
     if not options.sort_events:
         feed = replace(feed, table=STAGING_EVENTS.unsorted())
 
     def write() -> None:
-        records = feeds.read_lines(warehouse.spark, log)
+        records = feeds.read_lines(warehouse.spark, log) if isinstance(log, str) else log
         stage(warehouse, feed, records, load, options.strict, options.account_files)
 
     Journal(warehouse, load).once(STAGING_EVENTS, write)
@@ -142,12 +146,7 @@ def build_star(
 
 
 def insert(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    load: str,
-    strict: bool = False,
-    first_id: int | None = None,
+    warehouse: Warehouse, table: Table, rows: DataFrame, load: str, strict: bool = False
 ) -> None:
     """Append rows under the table's rules, generating its key above the stored ones.
 
@@ -158,13 +157,21 @@ def insert(
     if strict:
         constraints.enforce(rows, table)
     with checked(warehouse, table, rows, load) as good:
-        if table.generated_key:
-            if first_id is None:
-                first_id = constraints.next_id(warehouse.read(table), table.key)
-            good = good.withColumn(table.key, constraints.generated_ids(first_id))
         warehouse.append(table, good, load)
 
 
+def insert_new(
+    warehouse: Warehouse, table: Table, rows: DataFrame, known: DataFrame, load: str
+) -> None:
+    """Append the distinct rows that ``known`` lacks. One that breaks a rule is set aside once."""
+    with Scratch(warehouse.spark) as scratch:
+        new = scratch.keep(unseen(rows, known))
+        warehouse.append(table, constraints.conforming(new, table), load)
+        if not (bad := constraints.violating(new, table)).isEmpty():
+            earlier = set_aside(warehouse, table, set(warehouse.history(table)) - {load})
+            warehouse.append(REJECTED_ROWS, unseen(bad, earlier), f"{load}.{table.name}")
+
+
 @contextmanager
 def checked(
     warehouse: Warehouse, table: Table, rows: DataFrame, load: str, keep: Sequence[str] = ()
@@ -182,10 +189,19 @@ def checked(
     except (KeyError, Py4JJavaError):
         # Spark reports no count when it finds a part of the plan empty and optimizes it away.
         clean = False
-    if not clean:
+    if clean:
+        warehouse.clear_load(REJECTED_ROWS, f"{load}.{table.name}")
+    else:
         quarantine(warehouse, table, rows, load)
 
 
 def quarantine(warehouse: Warehouse, table: Table, rows: DataFrame, load: str) -> None:
     """Store those of the rows that break a rule of the table in ``rejected_rows``."""
     warehouse.append(REJECTED_ROWS, constraints.violating(rows, table), f"{load}.{table.name}")
+
+
+def set_aside(warehouse: Warehouse, table: Table, loads: Collection[str]) -> DataFrame:
+    """The quarantined records or rows that these loads had meant for a table."""
+    suffix = table.name.removeprefix("staging_")
+    rejects = REJECTED_RECORDS if table in STAGING_TABLES else REJECTED_ROWS
+    return warehouse.read_loads(rejects, [f"{load}.{suffix}" for load in loads])

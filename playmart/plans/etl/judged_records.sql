@@ -1,8 +1,8 @@
 -- Each record with its values in column order, and its first fault if it has one.
 WITH cells AS (
     SELECT *,
-           json_type(object, '$.' || json_key) AS kind,
-           json_extract_string(object, '$.' || json_key) AS value
+           json_type(object, read_at) AS kind,
+           json_extract_string(object, read_at) AS value
     FROM raw_records JOIN feed_columns USING (feed)
 ), faults AS (
     SELECT *, CASE
@@ -19,12 +19,12 @@ WITH cells AS (
     END AS fault
     FROM cells
 ), records AS (
-    SELECT feed, file_path, line_no, delivered_at, content, is_blank,
+    SELECT rules, feed, file_path, line_no, delivered_at, content, is_blank,
            if(object IS NULL, 'not_one_object', arg_min(fault, ordinal)) AS reason,
            arg_min(lower(json_key), ordinal) FILTER (fault IS NOT NULL) AS column_name,
            list(value ORDER BY ordinal) AS v
     FROM faults
-    GROUP BY feed, file_path, line_no, delivered_at, content, is_blank, object
+    GROUP BY rules, feed, file_path, line_no, delivered_at, content, is_blank, object
 )
 SELECT *, CASE WHEN is_blank THEN 'blank' WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END AS verdict
 FROM records

@@ -1 +1 @@
-SELECT * EXCLUDE (file_path, line_no, delivered_at) FROM delivered_events
+SELECT * EXCLUDE (rules, file_path, line_no, delivered_at) FROM delivered_events

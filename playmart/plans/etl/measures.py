@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from playmart.functions.values import total
 from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.joins import lookup
-from playmart.schema import CORE_TABLES, REJECTED_RECORDS, REJECTED_ROWS, Table
+from playmart.plans.etl.job import set_aside
+from playmart.schema import CORE_TABLES, Table
+from playmart.sources.storage import materialize
 from playmart.sources.warehouse import Warehouse
 
 
 def table_measures(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
-    """Per table: its rows, distinct keys, null cells, bytes of text and rows set aside."""
-    names = [table.name for table in tables]
+    """Per table: its rows, distinct keys, null cells, bytes of text and rows set aside.
+
+    The quarantine outlives a reset, so only what the table's present loads set aside is counted.
+    """
     parts = [_table_names(warehouse, tables).withColumn("rejected", F.lit(0))]
-    parts += [_row_measures(warehouse.read(table), table) for table in tables]
-    owners = {REJECTED_RECORDS: "'staging_' || feed AS table_name", REJECTED_ROWS: "table_name"}
-    for quarantine, owner in owners.items():
-        if warehouse.exists(quarantine):
-            rejects = warehouse.read(quarantine).selectExpr(owner, "1 AS rejected")
-            parts.append(rejects.where(F.col("table_name").isin(names)))
+    for table in tables:
+        rejects = set_aside(warehouse, table, warehouse.history(table))
+        parts.append(rejects.selectExpr(f"'{table.name}' AS table_name", "1 AS rejected"))
+        parts.append(_row_measures(warehouse.read(table), table))
     return (
         union_all(parts)
         .groupBy("table_name")
@@ -37,6 +39,24 @@ def table_measures(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES)
     )
 
 
+def snapshot(warehouse: Warehouse, tables: Sequence[Table], moment: str) -> DataFrame:
+    """The tables' measures as they are now, under the name of a ``moment``."""
+    counts = ("row_count", "distinct_keys", "null_cells", "text_bytes")
+    named = ("table_name", F.lit(moment).alias("moment"))
+    return materialize(table_measures(warehouse, tables).select(*named, *counts))
+
+
+def load_measures(warehouse: Warehouse, table: Table, loads: Collection[str]) -> DataFrame:
+    """One row on what some loads stored in a table and set aside."""
+    rejects = set_aside(warehouse, table, loads).selectExpr("1 AS rejected")
+    return union_all([_row_measures(warehouse.read_loads(table, loads), table), rejects]).agg(
+        F.count("nulls").alias("loaded"),
+        F.count("rejected").alias("rejected"),
+        total("nulls").alias("null_cells"),
+        total("bytes").alias("text_bytes"),
+    )
+
+
 def row_counts(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
     """Per table, its ``row_count``."""
     rows = (warehouse.read(t).selectExpr(f"'{t.name}' AS table_name", "1 AS one") for t in tables)

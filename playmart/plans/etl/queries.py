@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.operators.constraints import ConstraintViolation
 from playmart.operators.frames import literal_rows, union_all
+from playmart.operators.records import accepted
 from playmart.plans.etl import job, measures, staging
+from playmart.plans.etl.star import DerivedStar
 from playmart.plans.reports import rankings
 from playmart.schema import (
     ARTISTS,
@@ -39,6 +41,11 @@ def restored_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+def stored_star(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse with the star of the dataset's snapshot."""
+    return _build(spark, folder, *STAR_TABLES)
+
+
 def reset_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Reset a half-built warehouse and then the complete one; list the columns that it has."""
     warehouse = restored_warehouse(spark, folder)
@@ -49,7 +56,7 @@ def reset_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the star from the staged tables, and measure what was stored."""
-    return measures.table_measures(_build(spark, folder, *STAR_TABLES), STAR_TABLES)
+    return measures.table_measures(stored_star(spark, folder), STAR_TABLES)
 
 
 def build_songplays(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +128,33 @@ def rerun_etl_appends(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(snapshots)
 
 
+def hide_uncommitted_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """What another session reads while a load is abandoned and then made under a new name."""
+    warehouse, moments = Warehouse.scratch(spark), []
+    events, catalog = dataset.staged(spark, folder)
+    warehouse.append(STAGING_EVENTS, events, "snapshot")
+    job.build_star(warehouse, events, catalog, "snapshot", tables=[SONGPLAYS])
+
+    def measure(table: Table, moment: str) -> None:
+        reader = Warehouse(spark.newSession(), warehouse.database)
+        moments.extend(row.asDict() for row in measures.snapshot(reader, [table], moment).collect())
+
+    records = dataset.log_records(spark, folder)
+    with staging.receive(warehouse, staging.EVENT_FEED, records, "again") as converted:
+        delivered = accepted(converted)
+        facts = DerivedStar(delivered, catalog).read(SONGPLAYS)
+        for table, rows in ((STAGING_EVENTS, delivered), (SONGPLAYS, facts)):
+            measure(table, "before")
+            warehouse.prepare(table, rows, "abandoned")
+            measure(table, "stopped")
+            pending = warehouse.prepare(table, rows, "again")
+            measure(table, "pending")
+            warehouse.publish(pending)
+            measure(table, "committed")
+    counts = "row_count bigint, distinct_keys bigint, null_cells bigint, text_bytes bigint"
+    return literal_rows(spark, moments, f"table_name string, moment string, {counts}")
+
+
 def strict_load_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Load each log folder all or nothing, and name the record that failed the others."""
     records = dataset.log_records(spark, folder)

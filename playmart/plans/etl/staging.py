@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import cached
-from playmart.operators.joins import salted_lookup
+from playmart.functions.listening import is_play
+from playmart.operators.frames import union_all
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.records import (
     BLANK,
     LOADED,
@@ -20,11 +21,18 @@ from playmart.operators.records import (
     convert,
     rejected,
 )
-from playmart.schema import REJECTED_RECORDS, STAGING_EVENTS, STAGING_SONGS, Table, fields
+from playmart.schema import (
+    CLOSED_ACCOUNTS,
+    REJECTED_RECORDS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    Table,
+    fields,
+)
 from playmart.sources.feeds import with_line_numbers
-from playmart.sources.mappings import EVENT_PATHS, SONG_PATHS
-from playmart.sources.storage import materialize
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.mappings import EVENT_PATHS, SONG_PATHS, read_mapping
+from playmart.sources.storage import Scratch, materialize
+from playmart.sources.warehouse import Warehouse, with_owner
 
 # What became of the records of each file.
 LOADED_FILES = Table(
@@ -32,6 +40,12 @@ LOADED_FILES = Table(
     fields(feed="string", file_path="string", loaded="bigint", rejected="bigint", blank="bigint"),
 )
 
+# The plays of closed accounts, which may not be staged but still count in the fact.
+ANONYMOUS_PLAYS = Table(
+    "anonymous_plays",
+    fields(artist="string", song="string", length="double", level="string", page="string", ts="bigint"),
+)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,6 +63,13 @@ EVENT_FEED = Feed("events", STAGING_EVENTS, EVENT_PATHS)
 SONG_FEED = Feed("songs", STAGING_SONGS, SONG_PATHS)
 
 
+def event_feed(warehouse: Warehouse, mapping: str | None) -> Feed:
+    """The log as a mapping file describes it. An unusable one raises ``MappingError``."""
+    if mapping is None:
+        return EVENT_FEED
+    return replace(EVENT_FEED, paths=read_mapping(warehouse.spark, mapping))
+
+
 class BadRecord(Exception):
     """A strict load met a record that cannot be loaded."""
 
@@ -64,9 +85,11 @@ def receive(
 ) -> Iterator[DataFrame]:
     """Parse a delivery once, quarantine its bad records, and lend out the converted ones.
 
-    With ``strict``, the first bad record raises ``BadRecord`` before anything is written.
+    They are held as Parquet in the shared folder, so a lost executor parses nothing again. With
+    ``strict``, the first bad record raises ``BadRecord`` before any table is written.
     """
-    with cached(feed.convert(records)) as converted:
+    with Scratch(records.sparkSession) as scratch:
+        converted = scratch.keep(feed.convert(records))
         rejects = with_line_numbers(rejected(converted), converted)
         if strict:
             place = F.struct("file_path", "line_no", "reason", "column_name")
@@ -88,7 +111,7 @@ def stage(
 ) -> None:
     """Append a delivery to the feed's staging table, and if asked its files to ``loaded_files``."""
     with receive(warehouse, feed, records.drop("delivered_at"), load, strict) as converted:
-        warehouse.append(feed.table, accepted(converted), load)
+        store(warehouse, feed.table, accepted(converted), load)
         if account_files:
             accounts = converted.groupBy(F.lit(feed.name).alias("feed"), "file_path").agg(
                 *(_count(verdict) for verdict in (LOADED, REJECTED, BLANK))
@@ -96,12 +119,31 @@ def stage(
             warehouse.append(LOADED_FILES, accounts, f"{load}.{feed.name}")
 
 
+def store(warehouse: Warehouse, table: Table, rows: DataFrame, load: str) -> None:
+    """Append stored rows to a staging table. Of a closed account, only nameless plays are kept."""
+    if table.name == STAGING_EVENTS.name and warehouse.exists(CLOSED_ACCOUNTS):
+        plays, closed = with_owner(rows.where(is_play()), table), warehouse.read(CLOSED_ACCOUNTS)
+        warehouse.append(ANONYMOUS_PLAYS, lookup(plays, closed, ["closed_id"], "semi"), load)
+    warehouse.append(table, rows, load)
+
+
+def staged_events(warehouse: Warehouse, loads: Collection[str] | None = None) -> DataFrame:
+    """What the star is built from: the events of all or some loads, and their nameless plays."""
+    if loads is None:
+        events, loads = warehouse.read(STAGING_EVENTS), warehouse.history(STAGING_EVENTS)
+    else:
+        events = warehouse.read_loads(STAGING_EVENTS, loads)
+    if not warehouse.loads(ANONYMOUS_PLAYS):
+        return events
+    return union_all([events, warehouse.read_loads(ANONYMOUS_PLAYS, loads)])
+
+
 def stage_with_folder_report(
     warehouse: Warehouse, feed: Feed, records: DataFrame, load: str
 ) -> DataFrame:
     """Stage a delivery, and count the files, loaded records and distinct keys of each folder."""
     with receive(warehouse, feed, records.drop("delivered_at"), load) as converted:
-        warehouse.append(feed.table, accepted(converted), load)
+        store(warehouse, feed.table, accepted(converted), load)
         key = F.when(F.col("verdict") == LOADED, F.col(feed.table.key))
         return materialize(
             converted.groupBy(F.lit(feed.name).alias("feed"), _folder()).agg(
@@ -120,7 +162,8 @@ def stage_clean_folders(
     All folders are judged in one pass and the clean ones appended in one write, so the cost does
     not depend on how many there are.
     """
-    with cached(feed.convert(records.drop("delivered_at")).select("*", _folder())) as converted:
+    with Scratch(warehouse.spark) as scratch:
+        converted = scratch.keep(feed.convert(records.drop("delivered_at")).select("*", _folder()))
         first_bad = (
             with_line_numbers(rejected(converted), converted)
             .groupBy("folder")
@@ -140,7 +183,7 @@ def stage_clean_folders(
         )
         clean = report.where("status = 'loaded'").select("folder")
         rows = salted_lookup(accepted(converted), clean, ["folder"], "semi")
-        warehouse.append(feed.table, rows, load)
+        store(warehouse, feed.table, rows, load)
         return report
 
 

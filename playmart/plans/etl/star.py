@@ -9,19 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import calendar_parts, start_time
 from playmart.functions.listening import TRACK, is_play, track
 from playmart.functions.values import present
-from playmart.operators.constraints import conforming
-from playmart.operators.joins import salted_lookup
+from playmart.operators.constraints import breaks_rules, conforming
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIMES, USERS, Table
 
 # Gives the rows of a star table: ``Warehouse.read`` for a stored star, or a ``DerivedStar``'s.
 StarReader = Callable[[Table], DataFrame]
 
+# The fact's columns that come from the catalog; the play supplies the others.
+RECORD_COLUMNS = ("song_id", "artist_id")
+
 
 def play_rows(events: DataFrame) -> DataFrame:
     """Each play with its track, its length and the fact columns that the event supplies."""
@@ -44,15 +47,13 @@ def catalog_tracks(catalog: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def songplay_rows(events: DataFrame, catalog: DataFrame, repeats: bool = True) -> DataFrame:
-    """One row per play and matching catalog record, or one with a null ``matched`` if none does.
+def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per play and matching catalog record, or one with a null ``matched`` if none does."""
+    return matched(play_rows(events), catalog_tracks(catalog, *RECORD_COLUMNS))
 
-    Without ``repeats``, records with the same ids match once. That changes no distinct count,
-    and spares it the product of a much played track and a much repeated record.
-    """
-    records = catalog_tracks(catalog, "song_id", "artist_id")
-    records = (records if repeats else records.distinct()).withColumn("matched", F.lit(True))
-    return salted_lookup(play_rows(events), records, TRACK, "left")
+
+def matched(plays: DataFrame, records: DataFrame, join: Callable = salted_lookup) -> DataFrame:
+    return join(plays, records.withColumn("matched", F.lit(True)), TRACK, "left")
 
 
 def user_rows(events: DataFrame) -> DataFrame:
@@ -84,9 +85,9 @@ class DerivedStar:
     Its fact has no ``songplay_id``, which is only generated at a write.
     """
 
-    def __init__(self, events: DataFrame, catalog: DataFrame, repeats: bool = True):
+    def __init__(self, events: DataFrame, catalog: DataFrame):
         self._offers = {
-            SONGPLAYS: lambda: songplay_rows(events, catalog, repeats),
+            SONGPLAYS: lambda: songplay_rows(events, catalog),
             USERS: lambda: user_rows(events),
             SONGS: lambda: song_rows(catalog),
             ARTISTS: lambda: artist_rows(catalog),
@@ -100,3 +101,18 @@ class DerivedStar:
     def read(self, table: Table) -> DataFrame:
         """The rows that the table would store."""
         return conforming(self.offered(table), table)
+
+
+def distinct_star(events: DataFrame, catalog: DataFrame, *grain: Column | str) -> StarReader:
+    """A star for distinct counts, whose fact has only the ``grain`` columns and the catalog's ids.
+
+    The log is reduced to its distinct tracks at that grain before it meets the catalog, so a hit
+    is joined once per group, not once per play.
+    """
+    plays = play_rows(events)
+    plays = plays.where(~breaks_rules(SONGPLAYS.part(*plays.columns))).select(*TRACK, *grain)
+    records = catalog_tracks(catalog, *RECORD_COLUMNS)
+    facts = matched(plays.distinct(), records.distinct(), lookup)
+    facts = conforming(facts, SONGPLAYS.part(*facts.columns))
+    dimensions = DerivedStar(events, catalog)
+    return lambda table: facts if table == SONGPLAYS else dimensions.read(table)

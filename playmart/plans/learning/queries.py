@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.plans.etl.star import DerivedStar
+from playmart.plans.etl.star import distinct_star
 from playmart.plans.learning import churn, embeddings, forecast, recommendations, segments
 from playmart.schema import SONGPLAYS
 from playmart.sources import dataset
@@ -17,8 +18,9 @@ DEFAULT_CUT = date(2018, 12, 3)
 
 def recommend_songs(spark: SparkSession, folder: str, cut: date = DEFAULT_CUT) -> DataFrame:
     """Ten catalog songs for each user that they have not played yet."""
-    star = DerivedStar(*dataset.staged(spark, folder), repeats=False)
-    return recommendations.recommend_songs(star.read(SONGPLAYS), cut)
+    day = F.col("start_time").cast("date").alias("start_time")
+    star = distinct_star(*dataset.staged(spark, folder), "user_id", day)
+    return recommendations.recommend_songs(star(SONGPLAYS), cut)
 
 
 def predict_churn(spark: SparkSession, folder: str, cut: date = DEFAULT_CUT) -> DataFrame:

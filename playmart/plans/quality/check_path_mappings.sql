@@ -1,17 +1,7 @@
-WITH listed AS (
-    SELECT file_path,
-           CASE WHEN json_valid(content) THEN json_extract_string(content, '$.jsonpaths[*]') END AS paths
-    FROM log_jsonpaths
-), steps AS (
-    SELECT file_path, generate_subscripts(paths, 1)::INTEGER AS ordinal, unnest(paths) AS json_path
-    FROM listed
-    WHERE len(paths) = 18
-      AND len([p FOR p IN paths IF regexp_full_match(p, '\$(\[''\w+''\]|\.\w+)+')]) = 18
-)
 SELECT file_path, ordinal, true AS usable, lower(json_key) AS column_name, json_path,
-       (SELECT count(json_extract_string(object, regexp_replace(json_path, '\[''(\w+)''\]', '.\1', 'g')))
+       (SELECT count(json_extract_string(object, m.read_at))
         FROM raw_records r WHERE r.feed = 'events') AS found
-FROM steps JOIN feed_columns USING (ordinal)
+FROM mapping_paths m JOIN feed_columns USING (ordinal)
 WHERE feed = 'events'
 UNION ALL
-SELECT file_path, 0, false, NULL, NULL, NULL FROM listed ANTI JOIN steps USING (file_path)
+SELECT file_path, 0, false, NULL, NULL, NULL FROM log_jsonpaths ANTI JOIN mapping_paths USING (file_path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
 from playmart.operators.records import rejected
+from playmart.plans.etl.queries import stored_star
 from playmart.plans.etl.staging import EVENT_FEED, SONG_FEED, Feed
 from playmart.plans.etl.star import DerivedStar
 from playmart.plans.quality import feed_audits, match_audits, staging_audits, star_audits
@@ -56,13 +57,13 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared keys that repeat in the star."""
-    return star_audits.repeated_keys(DerivedStar(*dataset.staged(spark, folder)).read)
+    """The declared keys that repeat in the stored star."""
+    return star_audits.repeated_keys(stored_star(spark, folder).read)
 
 
 def audit_star_references(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the fact and each dimension refer to each other."""
-    return star_audits.references(DerivedStar(*dataset.staged(spark, folder)).read)
+    """How well the stored fact and each dimension refer to each other."""
+    return star_audits.references(stored_star(spark, folder).read)
 
 
 def reconcile_plays_to_facts(spark: SparkSession, folder: str) -> DataFrame:

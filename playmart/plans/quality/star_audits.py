@@ -8,26 +8,34 @@ from pyspark.sql import functions as F
 from playmart.functions.values import total
 from playmart.operators import constraints
 from playmart.operators.frames import literal_rows, union_all
-from playmart.plans.etl.star import DerivedStar, StarReader
+from playmart.plans.etl.star import DerivedStar, StarReader, time_rows
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIMES, USERS
+from playmart.sources.storage import materialize
 
 _DIMENSIONS = (USERS, SONGS, ARTISTS, TIMES)
 
 
-def constraint_violations(star: DerivedStar) -> DataFrame:
-    """A dry run of the build: how many rows would break each rule of each table."""
-    return union_all(constraints.violation_counts(star.offered(t), t) for t in STAR_TABLES)
+def constraint_violations(star: DerivedStar, rule: str | None = None) -> DataFrame:
+    """A dry run of the build: how many rows would break each rule, or this one, of each table.
+
+    The fact is computed once. Only an undated one can give ``times`` a row that breaks a rule.
+    """
+    suspect = constraints.breaks_rules(SONGPLAYS, rule)
+    if constraints.checks(TIMES, rule):
+        suspect |= F.col("start_time").isNull()
+    facts = materialize(star.offered(SONGPLAYS).where(suspect))
+    offered = {SONGPLAYS: facts, TIMES: time_rows(constraints.conforming(facts, SONGPLAYS))}
+    offered |= {table: star.offered(table) for table in (USERS, SONGS, ARTISTS)}
+    return union_all(
+        constraints.violation_counts(rows, table, rule)
+        for table, rows in offered.items()
+        if constraints.checks(table, rule)
+    )
 
 
 def repeated_keys(star: StarReader) -> DataFrame:
-    """The declared keys of all five tables that stand in more than one row."""
-    audits = []
-    for table in STAR_TABLES:
-        rows = star(table)
-        if table.key not in rows.columns:
-            rows = rows.withColumn(table.key, constraints.generated_ids())
-        audits.append(constraints.repeated_keys(rows, table))
-    return union_all(audits)
+    """The declared keys that stand in more than one row of the five tables of a stored star."""
+    return union_all(constraints.repeated_keys(star(table), table) for table in STAR_TABLES)
 
 
 def references(star: StarReader) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.plans.etl.star import DerivedStar, StarReader
+from playmart.plans.etl.star import DerivedStar, StarReader, distinct_star
 from playmart.plans.reports import play_reports, rankings, star_reports
 from playmart.sources import dataset
 from playmart.sources.warehouse import Warehouse
@@ -12,17 +13,18 @@ from playmart.sources.warehouse import Warehouse
 
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
     """The ten users who played the most distinct catalog songs."""
-    return rankings.top_users(_star(spark, folder, repeats=False))
+    return rankings.top_users(distinct_star(*dataset.staged(spark, folder), "user_id"))
 
 
 def top_months(spark: SparkSession, folder: str) -> DataFrame:
     """The five months in which the most distinct catalog songs were played."""
-    return rankings.top_months(_star(spark, folder, repeats=False))
+    month = F.trunc(F.col("start_time").cast("date"), "month").alias("start_time")
+    return rankings.top_months(distinct_star(*dataset.staged(spark, folder), month))
 
 
 def top_artists(spark: SparkSession, folder: str) -> DataFrame:
     """The ten artists with the most distinct songs played."""
-    return rankings.top_artists(_star(spark, folder, repeats=False))
+    return rankings.top_artists(distinct_star(*dataset.staged(spark, folder)))
 
 
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +34,8 @@ def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_artists_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """The three artists with the most listeners in each area."""
-    return star_reports.top_artists_by_location(_star(spark, folder, repeats=False))
+    star = distinct_star(*dataset.staged(spark, folder), "location", "user_id")
+    return star_reports.top_artists_by_location(star)
 
 
 def catalog_use_by_decade(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +46,7 @@ def catalog_use_by_decade(spark: SparkSession, folder: str) -> DataFrame:
 def export_wide_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star as one flat table with a folder per month, and read it back."""
     warehouse, table = Warehouse.scratch(spark), star_reports.WIDE_PLAYS
-    warehouse.overwrite_partitions(table, star_reports.wide_plays(_star(spark, folder)))
+    warehouse.overwrite_partitions(table, star_reports.wide_plays_of(*dataset.staged(spark, folder)))
     calendar = ["play_year", "play_month", "hour", "weekday"]
     return warehouse.read(table).select(*(c for c in table.columns if c not in calendar), *calendar)
 
@@ -73,5 +76,5 @@ def plays_by_client(spark: SparkSession, folder: str) -> DataFrame:
     return play_reports.plays_by_client(dataset.events(spark, folder))
 
 
-def _star(spark: SparkSession, folder: str, repeats: bool = True) -> StarReader:
-    return DerivedStar(*dataset.staged(spark, folder), repeats).read
+def _star(spark: SparkSession, folder: str) -> StarReader:
+    return DerivedStar(*dataset.staged(spark, folder)).read

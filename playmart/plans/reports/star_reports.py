@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import calendar_parts
 from playmart.functions.values import present, total
+from playmart.operators.constraints import breaks_rules
 from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.ordered import top_per_group
-from playmart.plans.etl.star import StarReader
+from playmart.plans.etl.star import (
+    RECORD_COLUMNS,
+    DerivedStar,
+    StarReader,
+    catalog_tracks,
+    matched,
+    play_rows,
+)
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, USERS, Table, fields
 from playmart.sources.storage import materialize
 
@@ -34,6 +42,7 @@ WIDE_PLAYS = Table(
         play_month="int",
     ),
     partition_by=("play_year", "play_month"),
+    personal=("user_id", "session_id", "first_name", "last_name"),
 )
 
 
@@ -133,16 +142,31 @@ def wide_plays(star: StarReader) -> DataFrame:
     A dimension that repeats a key gives its least row. The calendar columns are a function of
     ``start_time``, so they are computed as the time dimension computes them, without a join.
     """
-    users = _least_row(star(USERS), "user_id", "first_name", "last_name")
+    facts = star(SONGPLAYS)
+    # Nulls equal each other inside a struct, so one join serves both catalog dimensions.
+    ids = F.struct(*RECORD_COLUMNS).alias("ids")
+    described = _with_catalog_attributes(facts.select(*RECORD_COLUMNS).distinct(), star)
+    described = materialize(described.select("*", ids).drop(*RECORD_COLUMNS))
+    return _with_listeners(salted_lookup(facts.select("*", ids), described, ["ids"]), star, facts)
+
+
+def wide_plays_of(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``wide_plays`` straight from staging: plays are joined once by track and once by user."""
+    star, plays = DerivedStar(events, catalog).read, play_rows(events)
+    records = materialize(_with_catalog_attributes(catalog_tracks(catalog, *RECORD_COLUMNS), star))
+    return _with_listeners(matched(plays, records).where(~breaks_rules(SONGPLAYS)), star, plays)
+
+
+def _with_catalog_attributes(rows: DataFrame, star: StarReader) -> DataFrame:
     songs = _least_row(star(SONGS), "song_id", "title", "year")
-    dimensions = {
-        "user_id": users.withColumn("user_id", F.col("user_id").try_cast("bigint")),
-        "song_id": songs.withColumnRenamed("year", "release_year"),
-        "artist_id": _artist_names(star),
-    }
-    plays = facts = star(SONGPLAYS)
-    for key, dimension in dimensions.items():
-        plays = salted_lookup(plays, dimension, [key], "left", like=facts)
+    rows = lookup(rows, songs.withColumnRenamed("year", "release_year"), ["song_id"], "left")
+    return lookup(rows, _artist_names(star), ["artist_id"], "left")
+
+
+def _with_listeners(facts: DataFrame, star: StarReader, like: DataFrame) -> DataFrame:
+    users = _least_row(star(USERS), "user_id", "first_name", "last_name")
+    users = materialize(users.withColumn("user_id", F.col("user_id").try_cast("bigint")))
+    plays = salted_lookup(facts, users, ["user_id"], "left", like=like)
     parts = calendar_parts("start_time")
     calendar = {
         "play_year": parts["year"],

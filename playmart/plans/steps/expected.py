@@ -1,8 +1,5 @@
 """What the single steps return, in DuckDB SQL over the relations of ``playmart.sql_specs``."""
 
-FILES_UNDER_PREFIX = """
-    SELECT file_path, count(*) AS records, sum(strlen(content))::BIGINT AS bytes
-    FROM log_lines GROUP BY file_path"""
 EVENTS_THROUGH_MAPPING = "SELECT * FROM loaded_events"
 SONGS_BY_KEY_NAMES = "SELECT * FROM loaded_songs"
 CONVERTED_NUMBERS = """

@@ -24,20 +24,13 @@ from playmart.schema import (
     TIMES,
     USERS,
 )
-from playmart.sources import dataset, feeds
+from playmart.sources import dataset
+from playmart.sources.storage import materialize
 from playmart.sources.warehouse import Warehouse
 
 # Reading the feeds
 
 
-def files_under_prefix(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """The log files that a prefix selects, by default all, with their records and bytes."""
-    records = feeds.read_lines(spark, f"{dataset.log_archive(folder)}!/{prefix}")
-    return records.groupBy("file_path").agg(
-        F.count("*").alias("records"), F.sum(F.octet_length("content")).alias("bytes")
-    )
-
-
 def events_through_mapping(
     spark: SparkSession, folder: str, mapping: str = "mappings/current.json"
 ) -> DataFrame:
@@ -126,13 +119,12 @@ def ids_after_two_inserts(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_required_values(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each required column of the star would refuse."""
-    violations = constraint_violations(_star(spark, folder))
-    return violations.where("rule = 'not_null'").drop("rule", "max_bytes")
+    return constraint_violations(_star(spark, folder), "not_null").drop("rule", "max_bytes")
 
 
 def over_wide_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each text column of the star would refuse, and the width they would need."""
-    return constraint_violations(_star(spark, folder)).where("rule = 'too_long'").drop("rule")
+    return constraint_violations(_star(spark, folder), "too_long").drop("rule")
 
 
 def repeated_user_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,19 +221,19 @@ def plays_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 def songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """The whole list that the user ranking is cut from, users without plays included."""
-    return rankings.songs_per_user(_star(spark, folder, repeats=False).read)
+    return rankings.songs_per_user(_distinct_star(spark, folder, "user_id"))
 
 
 def songs_per_second(spark: SparkSession, folder: str) -> DataFrame:
     """Each row of the time dimension with the distinct songs that began in its second."""
-    read = _star(spark, folder, repeats=False).read
-    counts = read(SONGPLAYS).groupBy("start_time").agg(F.count_distinct("song_id").alias("songs"))
-    return read(TIMES).join(counts, "start_time", "left")
+    seconds = _star(spark, folder).read(SONGPLAYS).groupBy("start_time")
+    counts = materialize(seconds.agg(F.count_distinct("song_id").alias("songs")))
+    return constraints.conforming(star.time_rows(counts), TIMES).join(counts, "start_time", "left")
 
 
 def songs_per_artist(spark: SparkSession, folder: str) -> DataFrame:
     """The whole list that the artist ranking is cut from, unplayed artists included."""
-    return rankings.songs_per_artist(_star(spark, folder, repeats=False).read)
+    return rankings.songs_per_artist(_distinct_star(spark, folder))
 
 
 def facts_by_location_and_level(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +245,7 @@ def facts_by_location_and_level(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """How many users, songs and artists the fact names."""
     counts = (F.count_distinct(f"{k}_id").alias(f"{k}s") for k in ("user", "song", "artist"))
-    return _star(spark, folder, repeats=False).read(SONGPLAYS).agg(*counts)
+    return _distinct_star(spark, folder, "user_id")(SONGPLAYS).agg(*counts)
 
 
 def most_played_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,8 +254,12 @@ def most_played_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.top(named.groupBy(*track()).agg(F.count("*").alias("plays")), 10)
 
 
-def _star(spark: SparkSession, folder: str, repeats: bool = True) -> star.DerivedStar:
-    return star.DerivedStar(*dataset.staged(spark, folder), repeats)
+def _star(spark: SparkSession, folder: str) -> star.DerivedStar:
+    return star.DerivedStar(*dataset.staged(spark, folder))
+
+
+def _distinct_star(spark: SparkSession, folder: str, *grain: str) -> star.StarReader:
+    return star.distinct_star(*dataset.staged(spark, folder), *grain)
 
 
 def _plays_by(part: str, spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,7 @@ DAILY_LISTENERS = Table(
     "daily_listeners",
     fields(day_no="int", level="string", userid="bigint", plays="bigint", seconds="double"),
     sort_by=("day_no", "userid"),
+    personal=("userid",),
 )
 
 

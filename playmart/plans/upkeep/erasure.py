@@ -1,61 +1,54 @@
-"""Remove the personal data of closed accounts from a warehouse, keeping their plays anonymous."""
+"""Remove the personal data of closed accounts from a warehouse, keeping their plays anonymous.
+
+The closed ids stay in ``closed_accounts``, against which the warehouse screens every later write.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.listening import CLOSE_PAGE
-from playmart.functions.values import present
-from playmart.operators.joins import salted_lookup
-from playmart.schema import (
-    REJECTED_RECORDS,
-    REJECTED_ROWS,
-    SONGPLAYS,
-    STAGING_EVENTS,
-    USERS,
-    Table,
-    fields,
-)
+from playmart.functions.values import present, total
+from playmart.operators.frames import union_all
+from playmart.operators.joins import lookup
+from playmart.schema import CLOSED_ACCOUNTS, CORE_TABLES, SONGPLAYS, STAGING_EVENTS, Table, fields
 from playmart.sources.storage import Scratch
-from playmart.sources.warehouse import Warehouse, new_load_name
+from playmart.sources.warehouse import Warehouse, new_load_name, with_owner
 
 # The facts that were made anonymous: proof of the erasure that names nobody.
 ERASED_FACTS = Table("erased_facts", fields(songplay_id="bigint"))
 
-_PERSONAL_FACT_COLUMNS = ("user_id", "session_id", "location", "user_agent")
-
-# The tables that lose a closed user's rows, with the SQL for the user whom a row is about. The
-# events come last: they say who is closed, so a run that stops early can simply be started again.
-_OWNERS = (
-    (USERS, "user_id"),
-    (REJECTED_ROWS, "get_json_object(content, '$.user_id')"),
-    (REJECTED_RECORDS, r"""regexp_extract(content, r'"userId"\s*:\s*"?\s*([+-]?\d+)')"""),
-    (STAGING_EVENTS.unsorted(), "userid"),
-)
-
 
-def erase_closed_accounts(warehouse: Warehouse, also: Sequence[Table] = ()) -> None:
-    """Blank the facts, and delete the events, user rows and rejects, of everyone who closed.
+def erase_closed_accounts(warehouse: Warehouse, events: DataFrame | None = None) -> None:
+    """Erase everyone whom the events, by default the staged ones, or an earlier run closed.
 
-    Each table is rewritten and its old files dropped. A second run finds nobody and does nothing.
-    ``also`` names further tables, with a ``userid`` or ``user_id`` column, to delete rows from.
+    Every table of the warehouse that is about users is covered, with its abandoned writes. Only
+    the loads and partitions that hold a closed user are written again, in their sort order, and
+    their old files go. A run that stops can be started again, and a second one changes nothing.
     """
-    warehouse.tidy(STAGING_EVENTS)
-    events = warehouse.read(STAGING_EVENTS)
+    tables = {table.name: table for table in warehouse.tables()}
+    tables |= {table.name: table for table in CORE_TABLES if warehouse.exists(table)}
+    personal = [table for table in tables.values() if table.owner]
+    for table in personal:
+        warehouse.tidy(table)
+    warehouse.create(CLOSED_ACCOUNTS)
+    events = warehouse.read(STAGING_EVENTS) if events is None else events
     closures = events.where((F.col("page") == CLOSE_PAGE) & present("userid"))
-    with Scratch(warehouse.spark) as scratch:
-        closed = scratch.keep(closures.select(F.col("userid").alias("owner")).distinct())
-        if closed.isEmpty():
-            return
-        _blank_facts(warehouse, closed)
-        others = [(table, "userid" if "userid" in table.columns else "user_id") for table in also]
-        for table, owner in (*others, *_OWNERS):
-            if warehouse.exists(table):
-                rows = warehouse.read(table).withColumn("owner", F.expr(owner).try_cast("bigint"))
-                warehouse.rewrite(table, salted_lookup(rows, closed, ["owner"], "anti"))
+    closures = closures.selectExpr("userid AS closed_id").subtract(warehouse.read(CLOSED_ACCOUNTS))
+    _append_if_any(warehouse, CLOSED_ACCOUNTS, closures)
+
+    def of_closed(rows: DataFrame, table: Table) -> DataFrame:
+        return lookup(with_owner(rows, table), warehouse.read(CLOSED_ACCOUNTS), ["closed_id"], "semi")
+
+    if SONGPLAYS in personal:
+        facts = of_closed(warehouse.read(SONGPLAYS), SONGPLAYS)
+        _append_if_any(warehouse, ERASED_FACTS, facts.select(SONGPLAYS.key))
+    for table in personal:
+        # Writing the rows again is enough, because every write is screened.
+        warehouse.revise(table, lambda rows: of_closed(rows, table), lambda rows: rows)
 
 
 def facts_with_erasures(warehouse: Warehouse) -> DataFrame:
@@ -65,13 +58,25 @@ def facts_with_erasures(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SONGPLAYS).join(erased, "songplay_id", "left").fillna({"erased": False})
 
 
-def _blank_facts(warehouse: Warehouse, closed: DataFrame) -> None:
-    marks = closed.selectExpr("owner AS user_id", "true AS is_closed")
-    facts = salted_lookup(warehouse.read(SONGPLAYS), marks, ["user_id"], "left")
-    warehouse.append(ERASED_FACTS, facts.where("is_closed"), new_load_name())
+def user_census(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """Per table: its rows, its users, and its rows without a user and with a closed one."""
+    closed = warehouse.read(CLOSED_ACCOUNTS).withColumn("is_closed", F.lit(True))
+
+    def census(table: Table) -> DataFrame:
+        rows = warehouse.read(table)
+        users = (with_owner(rows, table) if table.owner else rows).groupBy("closed_id").count()
+        return lookup(users, closed, ["closed_id"], "left").agg(
+            F.lit(table.name).alias("table_name"),
+            total("count").alias("row_count"),
+            F.count("closed_id").alias("user_count"),
+            total("count", F.col("closed_id").isNull()).alias("anonymous_rows"),
+            total("count", F.col("is_closed")).alias("closed_rows"),
+        )
 
-    def unless_closed(name: str) -> Column:
-        return F.when(F.col("is_closed").isNull(), F.col(name))
+    return union_all(map(census, tables))
 
-    blanks = {name: unless_closed(name) for name in _PERSONAL_FACT_COLUMNS}
-    warehouse.rewrite(SONGPLAYS, facts.withColumns(blanks))
+
+def _append_if_any(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    with Scratch(warehouse.spark) as scratch:
+        if not (rows := scratch.keep(rows)).isEmpty():
+            warehouse.append(table, rows, new_load_name())

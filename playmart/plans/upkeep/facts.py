@@ -1,4 +1,4 @@
-"""Keep a stored fact current: add new deliveries, and repair plays whose song came late."""
+"""A stored fact whose plays are repaired when their song comes late."""
 
 from __future__ import annotations
 
@@ -7,19 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import DAY_MS, period_no
 from playmart.functions.listening import TRACK
-from playmart.functions.values import in_periods
 from playmart.operators import constraints
-from playmart.operators.joins import lookup, salted_lookup, unseen
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.records import accepted
 from playmart.plans.etl import job
-from playmart.plans.etl.staging import EVENT_FEED, SONG_FEED, receive
-from playmart.plans.etl.star import catalog_tracks, songplay_rows, time_rows
-from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIMES, fields
-from playmart.sources.journal import Journal
+from playmart.plans.etl.staging import SONG_FEED, receive
+from playmart.plans.etl.star import catalog_tracks, songplay_rows
+from playmart.schema import SONGPLAYS, STAGING_SONGS, fields
 from playmart.sources.storage import Scratch
-from playmart.sources.warehouse import Warehouse, partition_values
+from playmart.sources.warehouse import Warehouse
 
 # A fact that can be repaired. An unmatched play keeps its track, and lies in a partition of its
 # own, so that a repair never rewrites the plays that matched from the start.
@@ -31,59 +28,6 @@ REPAIRABLE_SONGPLAYS = replace(
 )
 
 
-def add_plays(
-    warehouse: Warehouse,
-    events: DataFrame,
-    catalog: DataFrame,
-    load: str,
-    first_id: int | None = None,
-) -> None:
-    """Append the facts of some events, and to ``times`` the seconds that it lacks.
-
-    A caller that knows an id above all stored ones saves a scan by passing it as ``first_id``.
-    """
-
-    def add_facts() -> None:
-        job.insert(warehouse, SONGPLAYS, songplay_rows(events, catalog), load, first_id=first_id)
-
-    def add_times() -> None:
-        added = warehouse.read_load(SONGPLAYS, load)
-        known = warehouse.read_other_loads(TIMES, load).select("start_time")
-        job.insert(warehouse, TIMES, lookup(time_rows(added), known, ["start_time"], "anti"), load)
-
-    journal = Journal(warehouse, load)
-    journal.once(SONGPLAYS, add_facts)
-    journal.once(TIMES, add_times)
-
-
-def append_delivery(
-    warehouse: Warehouse,
-    log_records: DataFrame,
-    catalog: DataFrame,
-    load: str,
-    earlier_events: DataFrame | None = None,
-) -> None:
-    """Stage the records of a delivery that were not loaded before, and append their facts.
-
-    A record is old if it equals, in every column, a row of ``staging_events`` or of
-    ``earlier_events``, a history kept outside the warehouse. Only the delivery's own days are
-    searched. Repeats within the delivery stay.
-    """
-
-    def stage_new_records() -> None:
-        known = warehouse.read_other_loads(STAGING_EVENTS, load)
-        if earlier_events is not None:
-            known = known.unionByName(earlier_events)
-        with receive(warehouse, EVENT_FEED, log_records, load) as converted:
-            delivered = accepted(converted).select(*STAGING_EVENTS.columns)
-            days = partition_values(delivered, period_no("ts", DAY_MS))
-            known = known.where(in_periods("ts", DAY_MS, days))
-            warehouse.append(STAGING_EVENTS, unseen(delivered, known), load)
-
-    Journal(warehouse, load).once(STAGING_EVENTS, stage_new_records)
-    add_plays(warehouse, warehouse.read_load(STAGING_EVENTS, load), catalog, load)
-
-
 def build_repairable(
     warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load: str
 ) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, period_no
+from playmart.functions.clock import HOUR_MS, period_no, week_partition
 from playmart.functions.values import present
 from playmart.operators.joins import lookup, salted_lookup
 from playmart.operators.ordered import with_next, with_previous, with_running_total
@@ -15,6 +15,7 @@ from playmart.schema import Table, fields
 from playmart.sources.storage import Scratch
 from playmart.sources.warehouse import Warehouse
 
+# Partitioned by the week in which a period begins.
 LEVEL_HISTORY = Table(
     "level_history",
     fields(
@@ -24,29 +25,53 @@ LEVEL_HISTORY = Table(
         valid_from_ts="bigint",
         valid_to_ts="bigint",
         is_current="boolean",
+        week_no="bigint",
     ),
+    partition_by=("week_no",),
 )
 
 # Every sighting of a level. The periods alone would not do: when a late record splits one, only
-# the next sighting tells where the old level resumes.
+# the next sighting tells where the old level resumes. Files of earlier times are skipped by their
+# statistics.
 LEVEL_SIGHTINGS = Table(
-    "level_sightings", fields(user_id="bigint", ts="bigint", iteminsession="int", level="string")
+    "level_sightings",
+    fields(user_id="bigint", ts="bigint", iteminsession="int", level="string"),
+    sort_by=("ts",),
 )
 
 _BY_USER_AND_TIME = (["user_id"], ["ts"], "hour")
 
 
 def merge_events(warehouse: Warehouse, events: DataFrame, load: str) -> None:
-    """Add events of any age to the history. Only the periods of their users are computed again."""
+    """Add events of any age to the history, and write only the weeks in which a period changes.
+
+    A user's periods are worked out again from their earliest new event on. The periods that began
+    before it stand for the sightings that they came from.
+    """
     sightings = events.where(present("userid", "ts", "level"))
     warehouse.append(LEVEL_SIGHTINGS, sightings.withColumnRenamed("userid", "user_id"), load)
     warehouse.create(LEVEL_HISTORY)
-    users = warehouse.read_load(LEVEL_SIGHTINGS, load).select("user_id").distinct()
-    theirs = salted_lookup(warehouse.read(LEVEL_SIGHTINGS), users, ["user_id"], "semi")
-    untouched = lookup(warehouse.read(LEVEL_HISTORY), users, ["user_id"], "anti")
     with Scratch(warehouse.spark) as scratch:
-        periods = _periods(scratch.keep(_changes(theirs)))
-        warehouse.rewrite(LEVEL_HISTORY, untouched.unionByName(periods))
+        added = warehouse.read_load(LEVEL_SIGHTINGS, load)
+        users = scratch.keep(added.groupBy("user_id").agg(F.min("ts").alias("since")))
+        if (earliest := users.agg(F.min("since")).first()[0]) is None:
+            return
+        recent = warehouse.read(LEVEL_SIGHTINGS).where(F.col("ts") >= earliest)
+        recent = salted_lookup(recent, users, ["user_id"]).where("ts >= since")
+        stored = lookup(warehouse.read(LEVEL_HISTORY), users, ["user_id"])
+        settled = stored.where("valid_from_ts < since").selectExpr(
+            "user_id", "valid_from_ts AS ts", "0 AS iteminsession", "level", "since"
+        )
+        periods = _periods(scratch.keep(_changes(recent.unionByName(settled))))
+        differences = scratch.keep(
+            periods.select("*", week_partition("valid_from_ts"), F.lit(1).alias("side"))
+            .unionByName(stored.drop("since").withColumn("side", F.lit(-1)))
+            .groupBy(LEVEL_HISTORY.columns)
+            .agg(F.sum("side").alias("side"))
+            .where("side <> 0")
+        )
+        new, outdated = differences.where("side > 0"), differences.where("side < 0")
+        warehouse.merge(LEVEL_HISTORY, new, ["user_id", "valid_from_ts"], removed=outdated)
 
 
 def merge_delivery(warehouse: Warehouse, log_records: DataFrame, load: str) -> None:

@@ -6,15 +6,41 @@ take the waiting feed as the next delivery.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
-from playmart.plans.etl import job
-from playmart.plans.upkeep import cleaning, daily_summary, dimensions, erasure, facts, level_history
-from playmart.schema import SONGPLAYS, STAGING_EVENTS, USERS, Table
+from playmart.operators.records import accepted
+from playmart.plans.etl import job, measures
+from playmart.plans.etl.staging import EVENT_FEED, receive
+from playmart.plans.upkeep import (
+    cleaning,
+    daily_summary,
+    deliveries,
+    dimensions,
+    erasure,
+    facts,
+    level_history,
+    replay,
+)
+from playmart.schema import (
+    CLOSED_ACCOUNTS,
+    REJECTED_RECORDS,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    TIMES,
+    TRACED_EVENTS,
+    USERS,
+    WIDE_TEXT_BYTES,
+    Table,
+)
 from playmart.sources import dataset
+from playmart.sources.mappings import EVENT_PATHS, MappingError
 from playmart.sources.warehouse import Warehouse
+from playmart.streaming.loads import EventLoad
+from playmart.streaming.runner import backfill, delivery_day
 
 SNAPSHOT, DELIVERY = "snapshot", "delivery"
 
@@ -40,8 +66,10 @@ def append_new_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """Add the new records of the waiting log to the fact; ``batch_no`` tells the loads apart."""
     warehouse = Warehouse.scratch(spark)
     events, catalog = dataset.staged(spark, folder)
-    facts.add_plays(warehouse, events, catalog, SNAPSHOT)
-    facts.append_delivery(warehouse, dataset.log_records(spark, folder), catalog, DELIVERY, events)
+    deliveries.add_plays(warehouse, events, catalog, SNAPSHOT)
+    records = dataset.log_records(spark, folder)
+    deliveries.stage_delivery(warehouse, records, DELIVERY, earlier_events=events)
+    deliveries.add_plays(warehouse, warehouse.read(STAGING_EVENTS), catalog, DELIVERY)
     return union_all(
         warehouse.read_load(SONGPLAYS, load).withColumn("batch_no", F.lit(batch_no))
         for batch_no, load in enumerate((SNAPSHOT, DELIVERY), start=1)
@@ -77,7 +105,7 @@ def merge_level_history(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     level_history.merge_events(warehouse, dataset.events(spark, folder), SNAPSHOT)
     level_history.merge_delivery(warehouse, dataset.log_records(spark, folder), DELIVERY)
-    return warehouse.read(level_history.LEVEL_HISTORY)
+    return warehouse.read(level_history.LEVEL_HISTORY).drop("week_no")
 
 
 def refresh_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +128,101 @@ def erase_closed_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return erasure.facts_with_erasures(warehouse)
 
 
+def suppress_erased_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase closed accounts, deliver the waiting log, and count whom each user table names."""
+    warehouse = Warehouse.scratch(spark)
+    events, catalog = dataset.staged(spark, folder)
+
+    def derive_tables(load: str) -> None:
+        staged = warehouse.read_load(STAGING_EVENTS, load)
+        deliveries.add_to_star(warehouse, catalog, load)
+        dimensions.merge_users(warehouse, staged)
+        level_history.merge_events(warehouse, staged, load)
+
+    warehouse.append(STAGING_EVENTS, events, SNAPSHOT)
+    derive_tables(SNAPSHOT)
+    erasure.erase_closed_accounts(warehouse)
+    records = dataset.log_records(spark, folder)
+    deliveries.stage_delivery(warehouse, records, DELIVERY, keep_repeats=True, erase=True)
+    derive_tables(DELIVERY)
+    derived = (dimensions.CURRENT_USERS, level_history.LEVEL_HISTORY, CLOSED_ACCOUNTS)
+    return erasure.user_census(warehouse, (STAGING_EVENTS, SONGPLAYS, USERS, *derived))
+
+
+def retract_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit three loads and take the second back; measure the tables before and after."""
+    warehouse = Warehouse.scratch(spark)
+    events, catalog = dataset.staged(spark, folder)
+    warehouse.append(STAGING_EVENTS, events, SNAPSHOT)
+    deliveries.add_to_star(warehouse, catalog, SNAPSHOT)
+    for load, records in zip(("second", "third"), _log_cut_at(spark, folder, "2019-01-21")):
+        deliveries.deliver(warehouse, records, catalog, load, keep_repeats=True)
+    tables = (STAGING_EVENTS, SONGPLAYS, USERS, TIMES)
+    before = measures.snapshot(warehouse, tables, "before")
+    deliveries.retract(warehouse, "second")
+    return before.union(measures.snapshot(warehouse, tables, "after"))
+
+
+def replay_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the rejects with wider texts, then with a nested location; list every line's fate."""
+    warehouse, attempts = Warehouse.scratch(spark), ("first", "widened", "remapped")
+    with receive(warehouse, EVENT_FEED, dataset.log_records(spark, folder), attempts[0]) as converted:
+        warehouse.append(TRACED_EVENTS, accepted(converted), attempts[0])
+    nested = tuple((*path, "town") if path == ("location",) else path for path in EVENT_PATHS)
+    for load, feed in zip(attempts[1:], (EVENT_FEED, replace(EVENT_FEED, paths=nested))):
+        replay.replay_rejects(warehouse, feed, load, WIDE_TEXT_BYTES, into=TRACED_EVENTS)
+    loaded = (
+        warehouse.read_load(TRACED_EVENTS, load).withColumn("attempt_no", F.lit(attempt_no))
+        for attempt_no, load in enumerate(attempts, start=1)
+    )
+    return union_all([*loaded, warehouse.read(REJECTED_RECORDS)]).select(
+        "file_path", "line_no", "attempt_no", "reason", "column_name", *STAGING_EVENTS.columns
+    )
+
+
+def deliver_through_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the log through each mapping file: as a first load, a delivery and a stream."""
+    first, second, rest = _log_cut_at(spark, folder, "2019-01-17", "2019-01-27")
+    routes = {
+        "first_load": lambda warehouse, mapping: job.load_log(warehouse, first, mapping, "first"),
+        "delivery": lambda warehouse, mapping: deliveries.stage_delivery(
+            warehouse, second, DELIVERY, mapping, keep_repeats=True
+        ),
+        "stream": lambda warehouse, mapping: backfill(
+            EventLoad(warehouse, mapping, into=STAGING_EVENTS), rest, delivery_day()
+        ),
+    }
+
+    def report(warehouse: Warehouse, loads: set[str], path: str, route: str, usable: bool):
+        labels = {"file_path": path, "route": route, "usable": usable}
+        counts = measures.load_measures(warehouse, STAGING_EVENTS, loads)
+        return counts.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+    reports = [report(Warehouse.scratch(spark), set(), "", "", False).limit(0)]
+    # The mapping files are a handful of settings.
+    for (path,) in dataset.mapping_files(spark, folder).select("file_path").collect():
+        warehouse = Warehouse.scratch(spark)
+        for route, send in routes.items():
+            earlier, usable = set(warehouse.loads(STAGING_EVENTS)), True
+            try:
+                send(warehouse, f"{dataset.mapping_archive(folder)}!/{path}")
+            except MappingError:
+                usable = False
+            added = set(warehouse.loads(STAGING_EVENTS)) - earlier
+            reports.append(report(warehouse, added, path, route, usable))
+    return union_all(reports)
+
+
+def _log_cut_at(spark: SparkSession, folder: str, *days: str) -> list[DataFrame]:
+    """The waiting log as the deliveries that arrived before, between and after some days."""
+    rest, parts = dataset.log_records(spark, folder), []
+    for day in days:
+        is_earlier = F.expr(f"delivered_at < TIMESTAMP_NTZ '{day} 00:00:00'")
+        parts.append(rest.where(is_earlier))
+        rest = rest.where(~is_earlier)
+    return [*parts, rest]
+
+
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     warehouse.append(table, rows, SNAPSHOT)

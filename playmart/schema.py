@@ -6,7 +6,8 @@ Parquet enforces none of these rules, so they are declared here once and applied
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 
 # Text widths in UTF-8 bytes: the usual one, and the wide one of the staged catalog.
 TEXT_BYTES = 256
@@ -33,6 +34,9 @@ class Table:
     ``key`` is the column that identifies a row. It is audited, never enforced; with
     ``generated_key`` the warehouse fills it at the write. ``sort_by`` orders each load within and
     across its files. ``partition_by`` names trailing columns that become folders.
+
+    A row of a closed account is deleted, unless the table names ``personal`` columns to blank
+    instead. ``user_sql`` finds the user in a table that has no column for them.
     """
 
     name: str
@@ -41,6 +45,8 @@ class Table:
     generated_key: bool = False
     sort_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    personal: tuple[str, ...] = ()
+    user_sql: str | None = None
 
     def __post_init__(self) -> None:
         trailing = self.columns[len(self.fields) - len(self.partition_by) :]
@@ -60,6 +66,28 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    @property
+    def owner(self) -> str | None:
+        """The SQL for the user whom a row is about, if the table is about users."""
+        return next((c for c in self.columns if c in ("userid", "user_id")), self.user_sql)
+
+    def part(self, *columns: str) -> Table:
+        """Some of the columns with their rules, to check them before the others are joined."""
+        return Table(self.name, tuple(field for field in self.fields if field.name in columns))
+
+    def widened(self, max_bytes: int) -> Table:
+        """The same table with room for this many bytes in every text column."""
+        wide = (replace(f, max_bytes=f.max_bytes and max(f.max_bytes, max_bytes)) for f in self.fields)
+        return replace(self, fields=tuple(wide))
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, written: str) -> Table:
+        parts = {k: tuple(v) if isinstance(v, list) else v for k, v in json.loads(written).items()}
+        return cls(**parts | {"fields": tuple(Field(**field) for field in parts["fields"])})
+
     def unsorted(self) -> Table:
         """The same table, for a write that skips the shuffle of ``sort_by``."""
         return replace(self, sort_by=())
@@ -132,6 +160,7 @@ SONGPLAYS = Table(
     ),
     key="songplay_id",
     generated_key=True,
+    personal=("user_id", "session_id", "location", "user_agent"),
 )
 
 USERS = Table(
@@ -184,6 +213,11 @@ TIMES = Table(
     key="start_time",
 )
 
+# Staged events that still say where they came from.
+TRACED_EVENTS = Table(
+    "traced_events", fields(file_path="string", line_no="bigint") + STAGING_EVENTS.fields
+)
+
 # Raw records that could not be staged, with their original text.
 REJECTED_RECORDS = Table(
     "rejected_records",
@@ -195,14 +229,19 @@ REJECTED_RECORDS = Table(
         column_name="string",
         content="string",
     ),
+    user_sql=r"""regexp_extract(content, r'(?i)"user_?id"\s*:\s*"?\s*([+-]?\d+)')""",
 )
 
 # Rows that broke a rule of the table they were meant for, as JSON.
 REJECTED_ROWS = Table(
     "rejected_rows",
     fields(table_name="string", column_name="string", rule="string", content="string"),
+    user_sql="get_json_object(content, '$.user_id')",
 )
 
+# The ids of the erased users, and nothing else about them.
+CLOSED_ACCOUNTS = Table("closed_accounts", fields(closed_id="bigint"))
+
 # In the order in which a run commits them.
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIMES)

@@ -4,6 +4,10 @@ A feed is named by a path prefix, which is plain text and reaches any depth: ``l
 ``logs/2018/11/a.json`` and ``logs/2018-extra.json``. It can also be an archive, a Parquet table
 that holds many small files as rows: ``lines.parquet`` for all of it, or
 ``lines.parquet!/logs/2018`` for a prefix inside it.
+
+Every file under a prefix is read, but for markers such as ``_SUCCESS``; an empty one is a blank
+record. Setting ``playmart.feeds.findHiddenFiles`` to false leaves the listing to Spark alone, for
+a store that ``listing`` cannot reach.
 """
 
 from __future__ import annotations
@@ -13,8 +17,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import cached, estimated_bytes, literal_rows
+from playmart.operators.frames import estimated_bytes, literal_rows
 from playmart.sources import storage
+from playmart.sources.listing import overlooked_files
 
 RECORD_SCHEMA = "file_path string, line_no bigint, delivered_at timestamp_ntz, content string"
 
@@ -36,28 +41,36 @@ def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """
     if archive := _ARCHIVE.fullmatch(prefix):
         return _read_archive(spark, *archive.groups())
-    return _read_files(
+    lines = _read_files(
         spark,
-        _literal(prefix) + "*",
+        storage.literal(prefix) + "*",
         "text",
         "value AS content",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",
     )
+    if not _finds_hidden(spark, prefix):
+        return lines
+    others = _lines_of(overlooked_files(spark, prefix, unpack=True))
+    return lines.unionByName(others.selectExpr("* EXCEPT (line_no)", "0L split_start", "line_no row_id"))
 
 
 def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
     """One record per file, however many lines it has."""
     if archive := _ARCHIVE.fullmatch(prefix):
         return _read_archive(spark, *archive.groups()).withColumn("line_no", F.expr("1L"))
-    return _read_files(spark, _literal(prefix) + "*", "binaryFile", *_DOCUMENT_COLUMNS)
+    documents = _read_files(spark, storage.literal(prefix) + "*", "binaryFile", *_DOCUMENT_COLUMNS)
+    if not _finds_hidden(spark, prefix):
+        return documents
+    others = overlooked_files(spark, prefix, unpack=False)
+    return documents.unionByName(others.selectExpr("*", "1L AS line_no"))
 
 
 def read_document(spark: SparkSession, path: str) -> DataFrame:
     """The record of the file at exactly this path; none if it is missing."""
     if archive := _ARCHIVE.fullmatch(path):
         return read_documents(spark, path).where(F.col("file_path") == archive.group(2))
-    return _read_files(spark, _literal(path), "binaryFile", *_DOCUMENT_COLUMNS)
+    return _read_files(spark, storage.literal(path), "binaryFile", *_DOCUMENT_COLUMNS)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -65,17 +78,26 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 
     Each file is read whole, which suits collectors that close a file every few minutes.
     """
+    return _lines_of(stream_documents(spark, folder, files_per_batch))
+
+
+def stream_documents(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """A stream of whole files. One with a hidden name counts as still being written."""
     files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(
         folder, wholetext=True, recursiveFileLookup=True
     )
-    lines = r"posexplode(split(regexp_replace(value, r'\r?\n\z', ''), r'\r?\n')) AS (pos, content)"
-    return files.selectExpr(*_FILE_COLUMNS, lines).selectExpr(
-        "file_path", "pos + 1L AS line_no", "delivered_at", "content"
+    return files.selectExpr(*_FILE_COLUMNS, "value AS content", "1L AS line_no")
+
+
+def file_sizes(records: DataFrame) -> DataFrame:
+    """Each file's records, and their bytes without line ends."""
+    return records.groupBy("file_path").agg(
+        F.count("*").alias("records"), F.sum(F.octet_length("content")).alias("bytes")
     )
 
 
 def with_line_numbers(some: DataFrame, records: DataFrame) -> DataFrame:
-    """Give ``line_no`` to ``some`` of the cached ``records``, such as the rejected ones.
+    """Give ``line_no`` to ``some`` of the stored ``records``, such as the rejected ones.
 
     Only one row per file split is shuffled for it, never the feed itself.
     """
@@ -99,23 +121,33 @@ def pack(records: DataFrame, archive: str) -> None:
     """
     if not archive.endswith(".parquet"):
         raise ValueError("the name of an archive must end in .parquet")
-    with cached(records):
+    with storage.Scratch(records.sparkSession) as scratch:
+        records = scratch.keep(records)
         numbered = with_line_numbers(records, records)
         ordered = numbered.orderBy("file_path", "line_no")
         ordered.select("file_path", "line_no", "delivered_at", "content").write.parquet(archive)
 
 
-def _literal(path: str) -> str:
-    """The glob pattern that matches only this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def _lines_of(files: DataFrame) -> DataFrame:
+    """Whole files cut as Spark's text reader cuts them, which drops a byte order mark."""
+    text = r"regexp_replace(content, r'\A\x{FEFF}|(\r\n?|\n)\z', '')"
+    lines = rf"posexplode(split({text}, r'\r\n?|\n')) AS (pos, content)"
+    return files.selectExpr("file_path", "delivered_at", lines).selectExpr(
+        "file_path", "pos + 1L AS line_no", "delivered_at", "content"
+    )
+
+
+def _finds_hidden(spark: SparkSession, prefix: str) -> bool:
+    wanted = spark.conf.get("playmart.feeds.findHiddenFiles", "true").lower() == "true"
+    return wanted and bool(storage.matches(spark, storage.literal(prefix) + "*", 1))
 
 
 def _read_files(spark: SparkSession, pattern: str, source: str, *columns: str) -> DataFrame:
-    matches = storage.first_matches(spark, pattern, 2)
+    matches = storage.matches(spark, pattern, 2)
     if not matches:
         return literal_rows(spark, [], RECORD_SCHEMA)
     # Spark logs a stack trace for every pattern that it is given, so name a sole match plainly.
-    path = _literal(matches[0]) if len(matches) == 1 else pattern
+    path = storage.literal(matches[0]) if len(matches) == 1 else pattern
     files = spark.read.load(path, format=source, recursiveFileLookup=True)
     # Spark gives a task at most some thirty files, however small, and each task writes a file.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _MIN_TASK_BYTES)

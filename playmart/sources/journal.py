@@ -30,6 +30,10 @@ class Journal:
         """The attempt, from 1, that finished the table, if one has."""
         return min(self._attempts(table, "committed"), default=None)
 
+    def is_full_run(self) -> bool:
+        """Whether the load builds the star from the whole staging tables."""
+        return self._starts() > 0
+
     def once(self, table: Table, write: Callable[[], object]) -> None:
         """Run ``write`` unless the load has finished the table.
 

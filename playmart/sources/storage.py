@@ -5,10 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+_run: ContextVar[ExitStack | None] = ContextVar("run", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -34,13 +39,51 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
-def first_matches(spark: SparkSession, pattern: str, limit: int) -> list[str]:
-    """Up to ``limit`` of the paths that a glob pattern matches."""
+def literal(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matches(spark: SparkSession, pattern: str, limit: int | None = None) -> list[str]:
+    """The paths, or the first few, that a glob pattern matches."""
     file_system, target = _resolve(spark, pattern)
     statuses = islice(file_system.globStatus(target) or [], limit)
     return [status.getPath().toString() for status in statuses]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
+def move(spark: SparkSession, source: str, to: str) -> None:
+    """Give a file or folder a path that is still free, on the same file system."""
+    (file_system, origin), (_, target) = _resolve(spark, source), _resolve(spark, to)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(origin, target):
+        raise OSError(f"cannot move {source} to {to}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, source = _resolve(spark, path)
+    stream = file_system.open(source)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file, which appears whole or not at all."""
+    file_system, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft.toString(), path)
+
+
 def copy_folder(spark: SparkSession, source: str, into: str) -> None:
     """Copy a small folder into another one of the same file system."""
     file_system, origin = _resolve(spark, source)
@@ -61,8 +104,7 @@ def new_shared_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
         root = context.getCheckpointDir()
-    file_system, folder = _resolve(spark, f"{root}/playmart_{uuid.uuid4().hex}")
-    return file_system.makeQualified(folder).toString()
+    return qualified(spark, f"{root}/playmart_{uuid.uuid4().hex}")
 
 
 class Scratch:
@@ -72,9 +114,9 @@ class Scratch:
     optimizer its true size. As a context manager, the object removes its folder at the end.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, under: str | None = None):
         self._spark = spark
-        self.folder = new_shared_folder(spark)
+        self.folder = f"{under}/{uuid.uuid4().hex}" if under else new_shared_folder(spark)
         self._numbers = count()
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -82,14 +124,29 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def remove(self) -> None:
+        file_system, folder = _resolve(self._spark, self.folder)
+        file_system.delete(folder, True)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, folder = _resolve(self._spark, self.folder)
-        file_system.delete(folder, True)
+        self.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for a lazy result that reads them several times. The files stay."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute rows once, for a lazy result that reads them several times.
+
+    The files stay until the surrounding ``run_scope`` ends, or for good if there is none.
+    """
+    scratch, run = Scratch(rows.sparkSession), _run.get()
+    return (run.enter_context(scratch) if run else scratch).keep(rows)
+
+
+@contextmanager
+def run_scope() -> Iterator[None]:
+    """Remove at the end of a block what it materialized. Use its results inside the block."""
+    with ExitStack() as run:
+        run.callback(_run.reset, _run.set(run))
+        yield

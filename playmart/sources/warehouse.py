@@ -1,25 +1,36 @@
-"""A database of managed Parquet tables, with writes that are safe to repeat.
+"""A database of managed Parquet tables, with writes that commit whole and are safe to repeat.
 
-Every table is an ordinary table of the session's catalog, so ``spark.sql`` can query it. The
-warehouse assumes one writer at a time.
+Every table is an ordinary table of the session's catalog, so ``spark.sql`` can query it. Rows are
+written beside their table and moved in when they commit, so no reader sees an unfinished load. What
+they replace stays until they are whole, and a swap that is cut short is finished by the next writer.
+The warehouse assumes one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import replace
-from urllib.parse import unquote
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.values import one_of, sql_literal
+from playmart.operators import spans
+from playmart.operators.constraints import generated_ids
 from playmart.operators.frames import literal_rows
-from playmart.schema import Table
+from playmart.operators.joins import lookup
+from playmart.schema import CLOSED_ACCOUNTS, Table
 from playmart.sources import storage
 
+# The working column that names a row's load, and the subfolder of a load that was written again.
+_LOAD, _SUCCESSOR = "_load", "-rows"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 def new_load_name() -> str:
     return f"load-{uuid.uuid4().hex}"
@@ -32,8 +43,19 @@ def checked_name(name: str) -> str:
     return name
 
 
+@dataclass(frozen=True)
+class Pending:
+    """Rows that are written but not committed. If nobody publishes them, they never show."""
+
+    table: Table
+    files: storage.Scratch
+
+
 class Warehouse:
-    """One database. Unpartitioned tables grow by named loads, partitioned ones by partition."""
+    """One database. Unpartitioned tables grow by named loads, partitioned ones by partition.
+
+    Every write is screened against ``closed_accounts``, so no job can bring an erased user back.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         """Open the database; if it is missing, create it at ``location`` or Spark's default."""
@@ -50,6 +72,8 @@ class Warehouse:
         folder = storage.new_shared_folder(spark)
         return cls(spark, folder.rsplit("/", 1)[1], folder)
 
+    # Tables
+
     def name(self, table: Table) -> str:
         return f"`{self.database}`.`{table.name}`"
 
@@ -57,7 +81,7 @@ class Warehouse:
         return f"{self.location}/{table.name}"
 
     def journal_folder(self, table: Table) -> str:
-        """Holds the table's journal, and marks its folder as this library's."""
+        """Holds the table's journal and declaration, and marks its folder as this library's."""
         return f"{self.folder(table)}/_journal"
 
     def exists(self, table: Table) -> bool:
@@ -69,63 +93,109 @@ class Warehouse:
             return True
         return False
 
+    def tables(self) -> set[Table]:
+        """All tables that any job has created here, as it declared them."""
+        names = storage.names_in(self.spark, self.location)
+        files = (self._declaration(Table(name, ())) for name in names)
+        found = (file for file in files if storage.exists(self.spark, file))
+        return {Table.from_json(storage.read_text(self.spark, file)) for file in found}
+
     def create(self, *tables: Table) -> None:
-        """Create the tables that are missing, empty."""
+        """Open tables for writing: create the missing ones, and finish swaps that were cut short."""
         for table in tables:
             if self.exists(table):
                 if not storage.exists(self.spark, self.journal_folder(table)):
                     raise ValueError(f"{self.name(table)} exists but is not a warehouse table")
+                self._finish_commits(table)
             elif self.exists(_retired(table)) and self.exists(_draft(table)):
                 # A rewrite stopped between its two renames: finish it.
                 self._rename(_draft(table), table)
-                self.drop(_retired(table))
+                self._drop(_retired(table))
             else:
                 self._declare(table)
-                storage.make_folder(self.spark, self.journal_folder(table))
+            if not storage.exists(self.spark, self._declaration(table)):
+                storage.write_text(self.spark, self._declaration(table), table.to_json())
 
     def drop(self, *tables: Table) -> None:
-        """Drop the tables that exist. They are managed, so the catalog drops their data too."""
+        """Drop the tables that exist, with their data and what stopped writes left of them."""
         for table in tables:
-            if self.exists(table):
-                self.spark.sql(f"DROP TABLE {self.name(table)}")
+            self._drop(_retired(table), _draft(table), table)
+
+    def tidy(self, table: Table) -> None:
+        """Finish the table's committed writes, and discard the abandoned ones."""
+        self.create(table)
+        self._drop(_retired(table), _draft(table))
+
+    # Reading
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def loads(self, table: Table) -> list[str]:
+        """The loads that can be told apart. A rewrite mixes all earlier ones into one."""
+        return _visible(storage.names_in(self.spark, self.folder(table)))
+
+    def history(self, table: Table) -> list[str]:
+        """Every load that the table has taken since it was created."""
+        return _visible(storage.names_in(self.spark, self.journal_folder(table)))
+
     def read_load(self, table: Table, load: str) -> DataFrame:
         """The rows that one load appended; none once a rewrite has mixed them with the others."""
-        folder = self._load_folder(table, load)
-        if not storage.exists(self.spark, folder):
-            return literal_rows(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(folder)
-
-    def read_other_loads(self, table: Table, load: str) -> DataFrame:
-        """The table without one load, so that a retry does not see what it left half written."""
-        folder = F.expr("element_at(split(_metadata.file_path, '/'), -2)")
-        return self.read(table).where(folder != load).select(*table.columns)
+        return self.read_loads(table, [checked_name(load)])
+
+    def read_loads(self, table: Table, loads: Collection[str]) -> DataFrame:
+        folders = [f"{self.folder(table)}/{load}" for load in set(loads) & set(self.loads(table))]
+        if not folders:
+            return self._no_rows(table)
+        return self.spark.read.schema(table.ddl).parquet(*sorted(folders), recursiveFileLookup=True)
+
+    def read_other_loads(self, table: Table, *loads: str) -> DataFrame:
+        """The table without some loads, so that a retry does not see its own earlier rows."""
+        return self.read_loads(table, set(self.loads(table)) - set(loads))
+
+    def load_spans(self, table: Table, label: str, value: Column) -> dict[str, list[spans.Span]]:
+        """Where each load's values lie. A load is scanned once; a marker in it keeps the answer."""
+        prefix, known = f"_{label}@", {}
+        for path in storage.matches(self.spark, f"{storage.literal(self.folder(table))}/*/{prefix}*"):
+            *_, load, marker = path.split("/")
+            known[load] = spans.parse(marker.removeprefix(prefix))
+        if unknown := set(self.loads(table)) - set(known):
+            found = spans.spans_by(self.read_loads(table, unknown), _load_of_row(), value)
+            for load in unknown:
+                known[load] = found.get(load, [])
+                marker = prefix + spans.spell(known[load])
+                storage.make_folder(self.spark, f"{self.folder(table)}/{load}/{marker}")
+        return known
+
+    def next_id(self, table: Table) -> int:
+        """An id above all that an unpartitioned table holds, or 0 if it is empty."""
+        by_load = self.load_spans(table, "ids", F.col(table.key))
+        return max((high + 1 for ids in by_load.values() for _, high in ids), default=0)
+
+    # Writing
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add rows to an unpartitioned table, in a folder named after the load.
 
-        Writing a load again replaces what it wrote before, finished or not, so a retry never
-        doubles rows. Other loads are not touched.
+        A generated key that the rows lack is filled in. Writing a load again replaces what it wrote
+        before, so a retry never doubles rows. Other loads are not touched.
         """
+        self.publish(self.prepare(table, rows, load))
+
+    def prepare(self, table: Table, rows: DataFrame, load: str) -> Pending:
+        """The first half of ``append``: write the rows where no reader of the table looks."""
         if table.partition_by:
             raise ValueError(f"{table.name} is partitioned; overwrite or merge its partitions")
-        self.create(table)
-        rows = _in_shape(rows, table)
-        if table.sort_by:
-            # The input partition breaks ties, so that even equal rows can span several files.
-            rows = (
-                rows.withColumn("_origin", F.spark_partition_id())
-                .repartitionByRange(*table.sort_by, "_origin")
-                .drop("_origin")
-                .sortWithinPartitions(*table.sort_by)
-            )
-        try:
-            rows.write.mode("overwrite").parquet(self._load_folder(table, load))
-        finally:
-            self.spark.catalog.refreshTable(self.name(table))
+        pending = self._begin(table)
+        rows = _in_order(self._admitted(table, rows), table.sort_by)
+        rows.write.parquet(f"{pending.files.folder}/{_LOAD}={checked_name(load)}")
+        return pending
+
+    def publish(self, pending: Pending) -> None:
+        """Commit written rows, and move them into their table."""
+        storage.make_folder(self.spark, f"{pending.files.folder}/_committed")
+        self._install(pending.table, pending.files.folder)
+        pending.files.remove()
 
     def overwrite_partitions(self, table: Table, rows: DataFrame, rebalance: bool = False) -> None:
         """Replace the partitions that the rows fall into; the files of the others stay.
@@ -135,12 +205,7 @@ class Warehouse:
         """
         if not table.partition_by:
             raise ValueError(f"{table.name} is not partitioned; append to it or rewrite it")
-        self.create(table)
-        rows = _in_shape(rows, table)
-        if rebalance:
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.insertInto(self.name(table), overwrite=True)
-        self.spark.catalog.refreshTable(self.name(table))
+        self._replace(table, rows, (), rebalance)
 
     def merge(
         self, table: Table, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None
@@ -155,22 +220,53 @@ class Warehouse:
         (partition,) = table.partition_by
         with storage.Scratch(self.spark) as scratch:
             rows = scratch.keep(_in_shape(rows, table))
-            filled = partition_values(rows, partition)
-            stale, emptied = rows.select(*keys), set()
+            stale = rows.select(partition, *keys)
             if removed is not None:
-                stale = stale.unionByName(removed.select(*keys))
-                emptied = partition_values(removed, partition) - filled
-            touched = self.read(table).where(one_of(partition, filled | emptied))
-            kept = touched.join(stale, list(keys), "anti")
-            if emptied:
-                emptied -= partition_values(kept.where(one_of(partition, emptied)), partition)
+                stale = stale.unionByName(removed.select(partition, *keys))
+            touched = partition_values(stale, partition)
+            stored = self.read(table).where(one_of(partition, touched))
+            merged = stored.join(stale.select(*keys), list(keys), "anti").unionByName(rows)
             # With one or two partitions, the tasks' files are large enough as they come.
-            self.overwrite_partitions(table, kept.unionByName(rows), rebalance=len(filled) > 2)
-        for value in emptied:
-            self.spark.sql(
-                f"ALTER TABLE {self.name(table)} "
-                f"DROP IF EXISTS PARTITION (`{partition}` = {sql_literal(value)})"
-            )
+            self._replace(table, merged, [(value,) for value in touched], len(touched) > 2)
+
+    def revise(
+        self, table: Table, find: Step, change: Step, loads: Collection[str] | None = None
+    ) -> None:
+        """Apply ``change`` to only those loads or partitions in which ``find`` leaves a row.
+
+        Both must pass on the columns that they are given. ``loads`` narrows the search.
+        """
+        self.create(table)
+        if table.partition_by:
+            columns = list(table.partition_by)
+            parts = find(self.read(table)).select(columns).distinct().collect()
+            rows = self.read(table)
+            for column, values in zip(columns, zip(*parts)):
+                rows = rows.where(one_of(column, values))
+        else:
+            if not (loads := self.loads(table) if loads is None else loads):
+                return
+            parts = find(self._with_loads(table, loads)).select(_LOAD).distinct().collect()
+            rows = parts and self._with_loads(table, [load for (load,) in parts])
+        if parts:
+            self._replace(table, change(rows), parts)
+
+    def delete(
+        self, table: Table, unwanted: DataFrame, loads: Collection[str] | None = None
+    ) -> None:
+        """Remove the rows that equal a stored ``unwanted`` one in its columns, nulls included."""
+        key = F.struct(*unwanted.columns).alias("_row")
+
+        def joined(how: str) -> Step:
+            return lambda rows: lookup(rows.select("*", key), unwanted.select(key), ["_row"], how)
+
+        if not unwanted.isEmpty():
+            self.revise(table, joined("semi"), joined("anti"), loads)
+
+    def clear_load(self, table: Table, load: str) -> None:
+        """Replace a load's rows, if it has any, by none."""
+        if load in self.loads(table) and not self.read_load(table, load).isEmpty():
+            self.append(table, self._no_rows(table), load)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's content by rows that may be computed from it.
@@ -181,32 +277,110 @@ class Warehouse:
         """
         draft, retired = _draft(table), _retired(table)
         self.tidy(table)
+        self._declare(draft)
+        rows = _in_order(self._admitted(table, rows), table.sort_by)
         if table.partition_by:
-            self.overwrite_partitions(draft, rows)
+            rows.write.insertInto(self.name(draft))
         else:
-            self.append(draft, rows, new_load_name())
+            rows.write.parquet(f"{self.folder(draft)}/{new_load_name()}")
         storage.copy_folder(self.spark, self.journal_folder(table), self.folder(draft))
         self._rename(table, retired)
         self._rename(draft, table)
-        self.drop(retired)
-
-    def tidy(self, table: Table) -> None:
-        """Finish or discard what a stopped rewrite left of the table."""
-        self.create(table)
-        self.drop(_retired(table), _draft(table))
+        self._drop(retired)
 
     def compact(self, table: Table) -> None:
         """Rewrite the many small files of finished loads as few, in the table's sort order."""
+        self.create(table)
         rows = self.read(table)
         self.rewrite(table, rows if table.sort_by else rows.hint("rebalance", *table.partition_by))
 
-    def _load_folder(self, table: Table, load: str) -> str:
-        return f"{self.folder(table)}/{checked_name(load)}"
+    def _admitted(self, table: Table, rows: DataFrame, *carried: str) -> DataFrame:
+        """The rows as they may be stored: those of closed accounts are blanked or left out."""
+        if table.owner and self.loads(CLOSED_ACCOUNTS):
+            closed = self.read_other_loads(CLOSED_ACCOUNTS).selectExpr("*", "true AS is_closed")
+            rows = lookup(with_owner(rows, table), closed, ["closed_id"], "left")
+            is_open = F.col("is_closed").isNull()
+            blanks = {name: F.when(is_open, F.col(name)) for name in table.personal}
+            rows = rows.withColumns(blanks) if blanks else rows.where(is_open)
+        if table.generated_key and table.key not in rows.columns:
+            rows = rows.withColumn(table.key, generated_ids(self.next_id(table)))
+        return _in_shape(rows, table, *carried)
+
+    def _begin(self, table: Table) -> Pending:
+        """A hidden folder in the table's draft, with which an abandoned write is dropped."""
+        self.create(table)
+        storage.make_folder(self.spark, self.journal_folder(_draft(table)))
+        return Pending(table, storage.Scratch(self.spark, self._pending_folder(table)))
+
+    def _replace(
+        self, table: Table, rows: DataFrame, parts: Collection[tuple], rebalance: bool = False
+    ) -> None:
+        """Replace the rows' loads or partitions in one commit, and empty the other ``parts``."""
+        pending, columns = self._begin(table), table.partition_by or (_LOAD,)
+        rows = self._admitted(table, rows, *set(columns) - set(table.columns))
+        if rebalance:
+            rows = rows.hint("rebalance", *columns)
+        rows = _in_order(rows, table.sort_by and (*columns, *table.sort_by))
+        rows.write.partitionBy(*columns).parquet(pending.files.folder)
+        written = set(map(unquote, self._parts_in(pending.files.folder, len(columns))))
+        for values in parts:
+            texts = (_NULL_PARTITION if v is None else quote(str(v), safe="") for v in values)
+            if unquote(part := "/".join(map("{}={}".format, columns, texts))) not in written:
+                storage.make_folder(self.spark, f"{pending.files.folder}/{part}")
+        self.publish(pending)
+
+    def _install(self, table: Table, folder: str) -> None:
+        """Move in what a committed write still holds. It can be repeated from any point."""
+        parts = self._parts_in(folder, len(table.partition_by) or 1)
+        if table.partition_by:
+            filled = [part for part in parts if storage.names_in(self.spark, f"{folder}/{part}")]
+            self._alter(table, "DROP IF EXISTS", ", ".join(map(_partition_spec, parts)))
+            for part in filled:
+                storage.move(self.spark, f"{folder}/{part}", f"{self.folder(table)}/{part}")
+            self._alter(table, "ADD IF NOT EXISTS", " ".join(map(_partition_spec, filled)))
+        else:
+            for part in parts:
+                load = part.removeprefix(f"{_LOAD}=")
+                if storage.exists(self.spark, target := f"{self.folder(table)}/{load}"):
+                    self._no_rows(table).write.mode("overwrite").parquet(target)
+                    target = f"{target}/{_SUCCESSOR}"
+                storage.make_folder(self.spark, f"{self.journal_folder(table)}/{load}")
+                storage.move(self.spark, f"{folder}/{part}", target)
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _finish_commits(self, table: Table) -> None:
+        for name in storage.names_in(self.spark, self._pending_folder(table)):
+            folder = f"{self._pending_folder(table)}/{name}"
+            marks = storage.names_in(self.spark, folder)
+            if "_committed" in marks and "_installed" not in marks:
+                self._install(table, folder)
+                if table.partition_by:
+                    self.spark.catalog.recoverPartitions(self.name(table))
+                storage.make_folder(self.spark, f"{folder}/_installed")
+
+    def _parts_in(self, folder: str, depth: int) -> list[str]:
+        found = storage.matches(self.spark, storage.literal(folder) + "/*=*" * depth)
+        return ["/".join(path.split("/")[-depth:]) for path in found]
+
+    def _with_loads(self, table: Table, loads: Collection[str]) -> DataFrame:
+        return self.read_loads(table, loads).withColumn(_LOAD, _load_of_row())
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        return literal_rows(self.spark, [], table.ddl).limit(0)
+
+    def _pending_folder(self, table: Table) -> str:
+        return f"{self.folder(_draft(table))}/_pending"
+
+    def _declaration(self, table: Table) -> str:
+        return f"{self.journal_folder(table)}/_table.json"
 
     def _declare(self, table: Table) -> None:
+        self._register(table)
+        storage.make_folder(self.spark, self.journal_folder(table))
+
+    def _register(self, table: Table) -> None:
         if table.partition_by:
-            columns = ", ".join(table.partition_by)
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})"
+            layout = f"PARTITIONED BY ({', '.join(table.partition_by)})"
         else:
             layout = "OPTIONS (recursiveFileLookup 'true')"
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({table.ddl}) USING parquet {layout}")
@@ -219,16 +393,28 @@ class Warehouse:
         relocate = f"ALTER DATABASE `{self.database}` SET LOCATION "
         self.spark.sql(relocate + sql_literal(f"{self.location}/_attaching"))
         try:
-            self._declare(table)
+            self._register(table)
         finally:
             self.spark.sql(relocate + sql_literal(self.location))
-        folder = sql_literal(self.folder(table))
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {folder}")
+        self._alter(table, "SET LOCATION", sql_literal(self.folder(table)))
         if table.partition_by:
             self.spark.catalog.recoverPartitions(self.name(table))
 
+    def _drop(self, *tables: Table) -> None:
+        for table in filter(self.exists, tables):
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
+
     def _rename(self, table: Table, to: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(to)}")
+        self._alter(table, "RENAME TO", self.name(to))
+
+    def _alter(self, table: Table, action: str, what: str) -> None:
+        if what:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {action} {what}")
+
+
+def with_owner(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows with the user whom each is about, under the name that closed accounts have."""
+    return rows.withColumn("closed_id", F.expr(table.owner).try_cast("bigint"))
 
 
 def partition_values(rows: DataFrame, column: Column | str) -> set:
@@ -244,5 +430,35 @@ def _retired(table: Table) -> Table:
     return replace(table, name=f"{table.name}__retired")
 
 
-def _in_shape(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in table.fields))
+def _visible(names: list[str]) -> list[str]:
+    return sorted(name for name in names if name[0] not in "_.")
+
+
+def _load_of_row() -> Column:
+    return F.regexp_extract("_metadata.file_path", f"/([^/-][^/]*)(/{_SUCCESSOR})?/[^/]+$", 1)
+
+
+def _partition_spec(part: str) -> str:
+    pairs = (level.split("=", 1) for level in part.split("/"))
+    values = (
+        f"`{column}` = {'NULL' if text == _NULL_PARTITION else sql_literal(unquote(text))}"
+        for column, text in pairs
+    )
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _in_shape(rows: DataFrame, table: Table, *carried: str) -> DataFrame:
+    casts = (f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in table.fields)
+    return rows.selectExpr(*casts, *carried)
+
+
+def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    if not order:
+        return rows
+    # The input partition breaks ties, so that even equal rows can span several files.
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+    )

@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import MINUTE_MS, WEEK_MS, elapsed_ms, period_no
+from playmart.functions.clock import (
+    MINUTE_MS,
+    OVERFLOW_WEEK,
+    WEEK_MS,
+    elapsed_ms,
+    period_no,
+    week_partition,
+)
 from playmart.functions.listening import is_play
-from playmart.functions.values import covering_ranges, present
+from playmart.functions.values import present
+from playmart.operators.spans import spans_of
 from playmart.schema import Table, fields
 from playmart.sources.journal import Journal
-from playmart.sources.warehouse import Warehouse, partition_values
-from playmart.streaming.runner import StreamJob, week_no
+from playmart.sources.warehouse import Warehouse
+from playmart.streaming.runner import StreamJob
 
 USER_STATES = Table(
     "user_states",
@@ -22,9 +30,7 @@ USER_STATES = Table(
         plays="bigint",
         first_ts="bigint",
         last_ts="bigint",
-        bucket="int",
     ),
-    partition_by=("bucket",),
 )
 
 _VISIT = fields(
@@ -41,17 +47,18 @@ VISIT_CHANGES = Table("visit_changes", _VISIT + fields(is_stored="boolean", visi
 class CurrentUsers(StreamJob):
     """Each user's latest level and running totals.
 
-    The state is one small row per user, so it lives in Spark's state store. Each batch upserts the
-    full totals of its users, rewriting only their buckets; keep ``buckets`` fixed for a table.
+    The state is one small row per user, in Spark's state store. A batch appends the new totals of
+    its own users and touches no other file. ``settle`` then drops the outdated versions, as the job
+    does after every ``settle_every`` batches.
     """
 
     name = "current_users"
     reads = ("page", "ts", "userid", "iteminsession", "level")
     tables = (USER_STATES,)
 
-    def __init__(self, warehouse: Warehouse, buckets: int = 8):
+    def __init__(self, warehouse: Warehouse, settle_every: int = 100):
         super().__init__(warehouse)
-        self._buckets = buckets
+        self._settle_every = settle_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         sighting = F.when(present("level"), F.struct("ts", "iteminsession", "level"))
@@ -68,11 +75,17 @@ class CurrentUsers(StreamJob):
         )
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        bucket = F.pmod(F.xxhash64("userid"), F.lit(self._buckets))
-        self.warehouse.merge(USER_STATES, batch.withColumn("bucket", bucket), ["userid"])
+        self.warehouse.append(USER_STATES, batch, self.load_name(batch_no))
+        if (batch_no + 1) % self._settle_every == 0:
+            self.settle()
+
+    def settle(self) -> None:
+        self.warehouse.rewrite(USER_STATES, self.result())
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(USER_STATES).drop("bucket")
+        """A user's events only ever grow, so the version with the most is the latest."""
+        latest = F.max_by(F.struct(*USER_STATES.columns), "events").alias("latest")
+        return self.warehouse.read(USER_STATES).groupBy("userid").agg(latest).select("latest.*")
 
 
 class Visits(StreamJob):
@@ -107,9 +120,9 @@ class Visits(StreamJob):
         )
         self.warehouse.merge(
             VISITS,
-            visits.select("*", week_no("end_ts")),
+            visits.select("*", week_partition("end_ts")),
             ["userid", "start_ts"],
-            removed=pieces.where("is_stored").select("*", week_no("end_ts")),
+            removed=pieces.where("is_stored").select("*", week_partition("end_ts")),
         )
 
     def result(self) -> DataFrame:
@@ -143,11 +156,10 @@ class Visits(StreamJob):
         )
 
     def _visits_near(self, batch: DataFrame) -> DataFrame:
-        """The stored visits within a pause of the batch's weeks, found by file statistics."""
-        weeks = partition_values(batch, week_no("ts"))
+        """The stored visits within a pause of the batch's times, found by file statistics."""
         overlaps = ["false"]
-        for start, end in covering_ranges(WEEK_MS, weeks):
+        for start, end in spans_of(batch, F.col("ts")):
             low, high = start - self._pause_ms, end + self._pause_ms
-            ends_after = f"week_no >= {low // WEEK_MS} AND end_ts >= {low}"
-            overlaps.append(f"{ends_after} AND start_ts < {high}")
+            ends_after = f"week_no >= {min(low // WEEK_MS, OVERFLOW_WEEK)} AND end_ts >= {low}"
+            overlaps.append(f"{ends_after} AND start_ts <= {high}")
         return self.warehouse.read(VISITS).where(" OR ".join(overlaps)).drop("week_no")

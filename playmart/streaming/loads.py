@@ -4,24 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.clock import HOUR_MS, day_of, is_dated
+from playmart.functions.clock import HOUR_MS, day_of, is_dated, week_partition
 from playmart.functions.listening import SESSION, TRACK, is_play
 from playmart.functions.values import one_of
-from playmart.operators.constraints import next_id
 from playmart.operators.frames import distinct_unchanged, union_all
 from playmart.operators.joins import unseen
 from playmart.operators.records import accepted
-from playmart.plans.etl.staging import EVENT_FEED, receive
-from playmart.plans.upkeep.facts import add_plays
-from playmart.schema import SONGPLAYS, STAGING_EVENTS, TIMES, Table, fields
+from playmart.plans.etl.staging import event_feed, receive, store
+from playmart.plans.upkeep.deliveries import add_plays
+from playmart.schema import SONGPLAYS, STAGING_EVENTS, TIMES, TRACED_EVENTS, Table, fields
 from playmart.sources.warehouse import Warehouse, partition_values
-from playmart.streaming.runner import StreamJob, week_no
+from playmart.streaming.runner import StreamJob
 
-STREAMED_EVENTS = Table(
-    "streamed_events", fields(file_path="string", line_no="bigint") + STAGING_EVENTS.fields
-)
 ON_TIME_EVENTS = Table("on_time_events", STAGING_EVENTS.fields + fields(delay_hours="double"))
 BACKFILL_EVENTS = Table("backfill_events", ON_TIME_EVENTS.fields)
 DISTINCT_EVENTS = Table(
@@ -32,18 +27,21 @@ DISTINCT_EVENTS = Table(
 
 
 class EventLoad(StreamJob):
-    """Stage each raw log line once, with its file and line, and quarantine the bad ones."""
+    """Stage each raw log line once, by default with its file and line; quarantine the bad ones."""
 
     name = "event_load"
-    tables = (STREAMED_EVENTS,)
+
+    def __init__(self, warehouse: Warehouse, mapping: str | None = None, into: Table = TRACED_EVENTS):
+        self._feed, self.tables = event_feed(warehouse, mapping), (into,)
+        super().__init__(warehouse)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
         load = self.load_name(batch_no)
-        with receive(self.warehouse, EVENT_FEED, batch, load) as converted:
-            self.warehouse.append(STREAMED_EVENTS, accepted(converted), load)
+        with receive(self.warehouse, self._feed, batch, load) as converted:
+            store(self.warehouse, self.tables[0], accepted(converted), load)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(STREAMED_EVENTS)
+        return self.warehouse.read(self.tables[0])
 
 
 class LateRecordRouting(StreamJob):
@@ -52,7 +50,8 @@ class LateRecordRouting(StreamJob):
     name = "late_record_routing"
     tables = (ON_TIME_EVENTS, BACKFILL_EVENTS)
 
-    def __init__(self, warehouse: Warehouse, allowed_hours: float = 48):
+    def __init__(self, warehouse: Warehouse, allowed_hours: float = 48, mapping: str | None = None):
+        self._feed = event_feed(warehouse, mapping)
         super().__init__(warehouse)
         self._allowed_hours = allowed_hours
 
@@ -61,7 +60,7 @@ class LateRecordRouting(StreamJob):
         delivered = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', delivered_at)"
         delay = F.when(is_dated("ts"), F.expr(f"({delivered} - ts * 1000) / {HOUR_MS * 1000}"))
         late = (F.col("delay_hours") > self._allowed_hours).eqNullSafe(True)
-        with receive(self.warehouse, EVENT_FEED, batch, load) as converted:
+        with receive(self.warehouse, self._feed, batch, load) as converted:
             events = accepted(converted).withColumn("delay_hours", delay)
             self.warehouse.append(ON_TIME_EVENTS, events.where(~late), load)
             self.warehouse.append(BACKFILL_EVENTS, events.where(late), load)
@@ -89,11 +88,11 @@ class DistinctEvents(StreamJob):
     tables = (DISTINCT_EVENTS,)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        weeks = partition_values(batch, week_no("ts"))
+        weeks = partition_values(batch, week_partition("ts"))
         stored = self.warehouse.read(DISTINCT_EVENTS)
         earlier = stored.where(one_of("week_no", weeks) & (F.col("batch_no") < batch_no))
         first_copies = unseen(distinct_unchanged(batch), earlier)
-        placed = first_copies.select("*", week_no("ts"), F.lit(batch_no).alias("batch_no"))
+        placed = first_copies.select("*", week_partition("ts"), F.lit(batch_no).alias("batch_no"))
         self.warehouse.overwrite_partitions(DISTINCT_EVENTS, placed)
 
     def result(self) -> DataFrame:
@@ -110,21 +109,12 @@ class Songplays(StreamJob):
     def __init__(self, warehouse: Warehouse, catalog: DataFrame):
         super().__init__(warehouse)
         self._catalog = catalog
-        self._next_id = 0
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # The whole fact is scanned for its ids once per start, not once per batch.
-        self._next_id = next_id(self.warehouse.read(SONGPLAYS), SONGPLAYS.key)
-        return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_play()).select(*self.reads)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        load = self.load_name(batch_no)
-        add_plays(self.warehouse, batch, self._catalog, load, self._next_id)
-        added = self.warehouse.read_load(SONGPLAYS, load)
-        self._next_id = max(self._next_id, next_id(added, SONGPLAYS.key))
+        add_plays(self.warehouse, batch, self._catalog, self.load_name(batch_no))
 
     def result(self) -> DataFrame:
         return self.warehouse.read(SONGPLAYS)

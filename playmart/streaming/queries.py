@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.plans.etl import measures
 from playmart.sources import dataset
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming import listeners, loads, totals
-from playmart.streaming.runner import StreamJob, backfill
+from playmart.streaming import listeners, loads, star, totals
+from playmart.streaming.runner import StreamJob, backfill, delivery_day, in_deliveries
+
+
+def stream_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill all seven tables from the two streams of files, and measure what was stored."""
+    warehouse = Warehouse.scratch(spark)
+    feeds = dataset.log_records(spark, folder), dataset.song_records(spark, folder)
+    for streams in zip(*(in_deliveries(feed, delivery_day()) for feed in feeds), strict=True):
+        star.StarUpkeep(warehouse).start(star.both_feeds(*streams)).awaitTermination()
+    return measures.table_measures(warehouse)
 
 
 def stream_load_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +44,10 @@ def stream_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_current_users(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each user's latest level and running totals."""
-    return _from_events(listeners.CurrentUsers(Warehouse.scratch(spark)), folder)
+    job = listeners.CurrentUsers(Warehouse.scratch(spark))
+    _from_events(job, folder)
+    job.settle()
+    return job.warehouse.read(listeners.USER_STATES)
 
 
 def stream_listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +77,5 @@ def _from_events(job: StreamJob, folder: str) -> DataFrame:
 
 
 def _from_log(job: StreamJob, folder: str) -> DataFrame:
-    delivery_day = F.unix_date(F.to_date("delivered_at"))
-    backfill(job, dataset.log_records(job.warehouse.spark, folder), delivery_day)
+    backfill(job, dataset.log_records(job.warehouse.spark, folder), delivery_day())
     return job.result()

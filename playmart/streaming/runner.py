@@ -8,14 +8,15 @@ is written so that a replayed batch leaves the same tables.
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from playmart.functions.clock import WEEK_MS, period_no
 from playmart.schema import Table
 from playmart.sources import storage
 from playmart.sources.warehouse import Warehouse
@@ -50,7 +51,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.location}/_streams/{self.name}")
+            .option("checkpointLocation", self._checkpoint_folder())
             .foreachBatch(self.write)
             .trigger(**trigger)
             .start()
@@ -59,10 +60,12 @@ class StreamJob(ABC):
     def load_name(self, batch_no: int) -> str:
         return f"{self.name}-{batch_no}"
 
-
-def week_no(ms: str) -> Column:
-    """The partition of a moment: its week since the epoch."""
-    return period_no(ms, WEEK_MS).alias("week_no")
+    def _checkpoint_folder(self) -> str:
+        """A folder that the first table names, so that after a reset the stream starts afresh."""
+        spark, journal = self.warehouse.spark, self.warehouse.journal_folder(self.tables[0])
+        if not storage.exists(spark, pointer := f"{journal}/_stream.{self.name}"):
+            storage.write_text(spark, pointer, f"{self.name}-{uuid.uuid4().hex}")
+        return f"{self.warehouse.location}/_streams/{storage.read_text(spark, pointer)}"
 
 
 def arrivals(
@@ -73,19 +76,31 @@ def arrivals(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def backfill(job: StreamJob, rows: DataFrame, position: Column, deliveries: int = 3) -> None:
-    """Send a stored table through a job as a stream, in deliveries of about equal size.
+def in_deliveries(
+    rows: DataFrame, position: Column, columns: Sequence[str] = ("*",), count: int = 3
+) -> Iterator[DataFrame]:
+    """A stream of a stored table, once after each of some deliveries of about equal size.
 
     Deliveries are cut along the numeric ``position``. Any gives the same result; one that roughly
-    follows time lets each delivery touch few partitions. The query stops after each delivery and
-    restarts from its checkpoint for the next.
+    follows time lets each delivery touch few partitions.
     """
     spark = rows.sparkSession
-    shares = [number / deliveries for number in range(1, deliveries)]
+    shares = [number / count for number in range(1, count)]
     cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+    cuts = cuts or [0] * len(shares)
     with storage.Scratch(spark) as inbox:
         for low, high in zip([None, *cuts], [*cuts, None]):
             due = F.lit(True) if high is None else position < int(high)
             due = due | position.isNull() if low is None else due & (position >= int(low))
-            delivery = inbox.keep(rows.where(due).select(*job.reads))
-            job.start(arrivals(spark, inbox.folder, delivery.schema)).awaitTermination()
+            delivery = inbox.keep(rows.where(due).select(*columns))
+            yield arrivals(spark, inbox.folder, delivery.schema)
+
+
+def backfill(job: StreamJob, rows: DataFrame, position: Column, deliveries: int = 3) -> None:
+    """Send a stored table through a job, which stops and restarts between the deliveries."""
+    for stream in in_deliveries(rows, position, job.reads, deliveries):
+        job.start(stream).awaitTermination()
+
+
+def delivery_day() -> Column:
+    return F.unix_date(F.to_date("delivered_at"))

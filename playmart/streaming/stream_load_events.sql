@@ -1 +1 @@
-SELECT * EXCLUDE (delivered_at) FROM delivered_events
+SELECT * EXCLUDE (rules, delivered_at) FROM delivered_events

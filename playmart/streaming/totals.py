@@ -7,7 +7,15 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, MINUTE_MS, WEEK_MS, is_dated, period_no, start_time
+from playmart.functions.clock import (
+    HOUR_MS,
+    MINUTE_MS,
+    WEEK_MS,
+    is_dated,
+    period_no,
+    start_time,
+    week_partition,
+)
 from playmart.functions.listening import (
     ADVERT_PAGE,
     TRACK,
@@ -17,17 +25,21 @@ from playmart.functions.listening import (
     track,
 )
 from playmart.functions.values import one_of, present
+from playmart.operators.joins import lookup
 from playmart.operators.ordered import top_per_group
 from playmart.schema import Table, fields
+from playmart.sources.storage import Scratch
 from playmart.sources.warehouse import partition_values
 from playmart.streaming.runner import StreamJob
 
 
-def _slot_tables(name: str, part: dict[str, str], total: dict[str, str]) -> tuple[Table, Table]:
+def _slot_tables(
+    name: str, part: dict[str, str], total: dict[str, str], personal: tuple[str, ...] = ()
+) -> tuple[Table, Table]:
     place = fields(slot="bigint", week_no="bigint")
     parts = fields(**part) + place + fields(batch_no="bigint")
     return (
-        Table(f"{name}_parts", parts, partition_by=("week_no", "batch_no")),
+        Table(f"{name}_parts", parts, partition_by=("week_no", "batch_no"), personal=personal),
         Table(name, fields(**total) + place, partition_by=("week_no",)),
     )
 
@@ -58,27 +70,27 @@ class SlotJob(StreamJob):
         self.warehouse.overwrite_partitions(parts_table, parts)
 
         added = self.warehouse.read(parts_table).where(F.col("batch_no") == batch_no)
-        stale = {slot + step for slot in partition_values(added, "slot") for step in self.reach}
-        needed = {slot - step for slot in stale for step in self.reach}
-        bearing = (
-            self._weeks_of(parts_table, needed)
-            .where(one_of("slot", needed))
-            .withColumn("offset", F.explode(F.lit(list(self.reach))))
-            .withColumn("slot", F.col("slot") + F.col("offset"))
-            .where(one_of("slot", stale))
-        )
-        unaffected = self._weeks_of(results_table, stale).where(~one_of("slot", stale))
-        results = unaffected.unionByName(self._with_week(self.combine(bearing)))
-        self.warehouse.overwrite_partitions(results_table, results, rebalance=True)
+        with Scratch(self.warehouse.spark) as scratch:
+            stale = scratch.keep(self._reached(added.select("slot").distinct()).select("slot").distinct())
+            needed = self._weeks_of(parts_table, self._reached(stale, direction=-1))
+            bearing = lookup(self._reached(needed), stale, ["slot"], "semi")
+            unaffected = lookup(self._weeks_of(results_table, stale), stale, ["slot"], "anti")
+            results = unaffected.unionByName(self._with_week(self.combine(bearing)))
+            self.warehouse.overwrite_partitions(results_table, results, rebalance=True)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(self.tables[1]).drop("slot", "week_no")
 
+    def _reached(self, rows: DataFrame, direction: int = 1) -> DataFrame:
+        """A copy of each row in every slot that it bears on, or backwards that bears on it."""
+        copies = rows.withColumn("offset", F.explode(F.lit(list(self.reach))))
+        return copies.withColumn("slot", F.col("slot") + direction * F.col("offset"))
+
     def _with_week(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("week_no", period_no("slot", WEEK_MS // self.slot_ms))
+        return rows.withColumn("week_no", week_partition("slot", WEEK_MS // self.slot_ms))
 
-    def _weeks_of(self, table: Table, slots: set[int]) -> DataFrame:
-        weeks = {slot * self.slot_ms // WEEK_MS for slot in slots}
+    def _weeks_of(self, table: Table, slots: DataFrame) -> DataFrame:
+        weeks = partition_values(self._with_week(slots), "week_no")
         return self.warehouse.read(table).where(one_of("week_no", weeks))
 
 
@@ -98,6 +110,7 @@ class HourlyPlays(SlotJob):
             listeners="bigint",
             seconds="double",
         ),
+        personal=("userid",),
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Builders for small inputs, and comparisons of results."""
 
+import inspect
 import json
 import math
 from datetime import datetime
@@ -146,6 +147,15 @@ def sql_rows(sql, folder):
     return run_sql(sql, folder)[1]
 
 
+def public_functions(*modules):
+    return {
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def rows_of(frame, *columns):
     """The frame's rows as sorted tuples."""
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))

@@ -1,16 +1,54 @@
 """The command line, from reset to reports."""
 
+import json
+
 import pytest
 
 from playmart.cli import REPORTS, main
-from playmart.schema import SONGPLAYS
+from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources import dataset
+from playmart.sources.mappings import EVENT_KEYS
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.loads import STREAMED_EVENTS
-from tests.support import log_line, play, write_files
+from playmart.sql_specs import statement
+from tests.support import assert_same_rows, log_line, play, rows_of, run_sql, song, write_dataset, write_files
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
+# The statement that each report must equal. The others are estimates and models.
+STATEMENTS = {
+    "top-users": "top_users",
+    "top-months": "top_months",
+    "top-artists": "top_artists",
+    "calendar": "calendar_rollup",
+    "local-artists": "top_artists_by_location",
+    "catalog-use": "catalog_use_by_decade",
+    "wide-plays": "export_wide_plays",
+    "user-totals": "user_listening_totals",
+    "artist-shares": "artist_monthly_share",
+    "weekly-chart": "weekly_song_chart",
+    "listening-hours": "listening_hours_cube",
+    "clients": "plays_by_client",
+    "broken-sessions": "audit_session_sequence",
+    "violations": "constraint_violations",
+    "repeated-keys": "audit_primary_keys",
+    "references": "audit_star_references",
+    "match-rates": "reconcile_plays_to_facts",
+    "unmatched-tracks": "unmatched_tracks",
+    "mistyped-tracks": "fuzzy_match_tracks",
+    "sessions": "session_summary",
+    "skip-rates": "track_skip_rates",
+    "next-tracks": "next_track_transitions",
+    "active-users": "rolling_active_users",
+    "retention": "cohort_retention",
+    "upgrade-funnel": "upgrade_funnel",
+    "subscribers": "subscriber_movement",
+    "peak-load": "peak_concurrent_plays",
+    "error-spikes": "error_spike_days",
+    "artist-identities": "artist_identity_groups",
+    "related-artists": "related_artists",
+    "artist-sets": "frequent_artist_sets",
+}
+
 
 def run(warehouse, *arguments):
     main([*map(str, arguments), "--database", warehouse.database])
@@ -25,10 +63,20 @@ def filled(spark, datasets):
     return warehouse
 
 
+@pytest.fixture(scope="module")
+def staged(filled, tmp_path_factory):
+    events, songs = (filled.read(t).toArrow().to_pylist() for t in (STAGING_EVENTS, STAGING_SONGS))
+    return write_dataset(tmp_path_factory.mktemp("staged"), staged_events=events, staged_songs=songs)
+
+
 @pytest.mark.parametrize("name", list(reversed(REPORTS)))
-def test_every_report_runs_on_a_stored_warehouse(spark, filled, tmp_path, name):
+def test_every_report_is_right_on_a_stored_warehouse(spark, filled, staged, tmp_path, name):
     run(filled, "report", name, "--output", tmp_path / name, "--cut", "2019-01-28")
-    assert spark.read.parquet(str(tmp_path / name)).count() > 0 or name == "similar-listeners"
+    report = spark.read.parquet(str(tmp_path / name))
+    assert report.count() > 0 or name == "similar-listeners"
+    if name in STATEMENTS:
+        columns, expected = run_sql(statement(STATEMENTS[name]), staged)
+        assert_same_rows(report.select([column for column, _ in columns]).collect(), expected)
 
 
 def test_a_report_is_shown_by_default(filled, capsys):
@@ -36,16 +84,36 @@ def test_a_report_is_shown_by_default(filled, capsys):
     assert "num_songplays" in capsys.readouterr().out
 
 
-def test_a_repeated_delivery_does_not_bring_back_an_erased_user(warehouse, tmp_path):
+def test_no_delivery_or_stream_brings_back_an_erased_user(warehouse, tmp_path):
     write_files(tmp_path, {"a.json": f"{log_line(play())}\n{log_line(play(page='Close Account'))}"})
     run(warehouse, "deliver", "--log", f"{tmp_path}/", "--load", "monday")
-    run(warehouse, "stream", "--log", tmp_path)
-    assert warehouse.read(STREAMED_EVENTS).count() == 2
     run(warehouse, "erase")
     run(warehouse, "compact")
+    for load in ("monday", "tuesday"):
+        run(warehouse, "deliver", "--log", f"{tmp_path}/", "--load", load)
+    run(warehouse, "stream", "--log", tmp_path)
+    assert [fact.user_id for fact in warehouse.read(SONGPLAYS).collect()] == [None] * 3
+    assert warehouse.read(STAGING_EVENTS).count() == 0
+
+
+def test_streamed_files_reach_the_star_through_the_mapping_and_after_a_reset(warehouse, tmp_path):
+    mapping = {"jsonpaths": [f"$.event.{key}" for key in EVENT_KEYS]}
+    files = {"paths": json.dumps(mapping), "songs/a.json": json.dumps(song())}
+    write_files(tmp_path, files | {"log/a.json": f'{{"event": {log_line(play())}}}'})
+    feeds = ("--log", tmp_path / "log", "--catalog", tmp_path / "songs")
+    for _ in range(2):
+        run(warehouse, "reset")
+        run(warehouse, "stream", *feeds, "--mapping", tmp_path / "paths")
+        assert rows_of(warehouse.read(SONGPLAYS), "user_id", "song_id") == [(1, "SO1")]
+
+
+def test_replayed_rejects_reach_the_star_and_can_be_retracted(warehouse, tmp_path):
+    write_files(tmp_path, {"a.json": f"{log_line(play())}\n{log_line(play(userid=2, gender='XY'))}"})
     run(warehouse, "deliver", "--log", f"{tmp_path}/", "--load", "monday")
-    assert [fact.user_id for fact in warehouse.read(SONGPLAYS).collect()] == [None]
-    assert warehouse.read(STREAMED_EVENTS).count() == 0
+    run(warehouse, "replay", "--load", "wider", "--text-bytes", 2)
+    assert rows_of(warehouse.read(SONGPLAYS), "user_id") == [(1,), (2,)]
+    run(warehouse, "retract", "--load", "wider")
+    assert rows_of(warehouse.read(SONGPLAYS), "user_id") == [(1,)]
 
 
 def test_a_strict_failure_names_its_record(warehouse, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from playmart.operators.constraints import ConstraintViolation
 from playmart.plans.etl import job, measures, queries
 from playmart.plans.etl.staging import LOADED_FILES, BadRecord
+from playmart.plans.quality import star_audits
 from playmart.plans.reports import rankings
 from playmart.schema import (
     ARTISTS,
@@ -155,6 +156,27 @@ def test_a_rerun_appends_and_a_reset_empties_only_the_seven_tables(warehouse, tm
     assert warehouse.read(REJECTED_RECORDS).count() == 2
 
 
+def test_a_full_refresh_measures_like_the_first_run(warehouse, tmp_path):
+    sources = write_sources(tmp_path, ["[]", log_line(play(page="Home", firstname=None))])
+    results = []
+    for load in ("first", "second"):
+        job.run_etl(warehouse, sources, load)
+        results.append(rows_of(measures.table_measures(warehouse)))
+        job.reset(warehouse)
+        assert {row[1:] for row in measures.table_measures(warehouse).collect()} == {(0,) * 5}
+    assert results[0] == results[1] and sum(row[-1] for row in results[0]) == 2
+    job.run_etl(warehouse, write_sources(tmp_path), "first")
+    assert measures.table_measures(warehouse).where("rejected_rows > 0").isEmpty()
+
+
+def test_the_key_audit_finds_a_repeated_id_in_the_stored_fact(spark, warehouse):
+    job.build_star(warehouse, events_frame(spark, [play()]), catalog_frame(spark, [song()]))
+    fact = warehouse.read(SONGPLAYS)
+    expected = [("songplays", str(fact.first().songplay_id), 2, 2)]
+    warehouse.append(SONGPLAYS, fact.replace("free", "paid"), "planted")
+    assert star_audits.repeated_keys(warehouse.read).collect() == expected
+
+
 def test_a_stopped_run_resumes_without_writing_anything_twice(spark, warehouse, tmp_path):
     class DiesWritingUsers(Warehouse):
         def append(self, table, rows, load):

@@ -6,9 +6,11 @@ import json
 import pytest
 
 from playmart.operators.frames import cached
-from playmart.plans.etl.staging import SONG_FEED
+from playmart.plans.etl import job
+from playmart.plans.etl.staging import LOADED_FILES, SONG_FEED
 from playmart.sources import dataset, feeds
 from playmart.sources.mappings import EVENT_KEYS, EVENT_PATHS, MappingError, read_mapping
+from playmart.streaming.loads import EventLoad
 from tests.support import rows_of, write_files
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -52,7 +54,36 @@ def test_a_document_may_span_lines_but_must_be_utf8(spark, tmp_path):
 def test_many_small_files_share_few_tasks(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     write_files(tmp_path, {f"{n % 5}/{n}.json": "{}" for n in range(70 * cores)})
-    assert feeds.read_documents(spark, f"{tmp_path}/").rdd.getNumPartitions() <= cores
+    # One task per core reads, and one per core looks for the files that Spark passes over.
+    assert feeds.read_documents(spark, f"{tmp_path}/").rdd.getNumPartitions() <= 2 * cores
+
+
+@pytest.mark.parametrize("prefix", ["my feed/2018", "my feed/2018/", "my feed/", "my", ""])
+def test_hidden_and_empty_files_are_each_accounted_for_once(warehouse, tmp_path, prefix):
+    texts = dict.fromkeys(["a.json", "_x.json", ".x.json", "_dir/b.json", "1/2/_dir/3/.c.json"], "{}")
+    texts |= {"_day=1/d.json": "{}", "empty.json": "", "1/2/3/_empty.json": "", "1/_bad.json": "["}
+    markers = {"_SUCCESS": "", "1/.gone.json.crc": "x", "1/_temporary/e.json": "{}"}
+    write_files(tmp_path / "my feed/2018", texts | markers)
+    sources = job.Sources(f"{tmp_path}/{prefix}", f"{tmp_path}/{prefix}")
+    job.load_staging(warehouse, sources, options=job.Options(account_files=True))
+    assert rows_of(warehouse.read(LOADED_FILES)) == sorted(
+        (feed, f"file:{tmp_path}/my%20feed/2018/{name}", text == "{}", text == "[", text == "")
+        for feed in ("events", "songs")
+        for name, text in texts.items()
+    )
+
+
+def test_batch_stream_and_hidden_files_agree_on_marks_and_line_ends(spark, warehouse, tmp_path):
+    text = '\ufeff{"ts": 1}\r\n\n{"ts": 3}\r{"ts": 4}\n'
+    write_files(tmp_path, {"plain/a.json": text, "hidden/_a.json": text})
+    (tmp_path / "_packed.json.gz").write_bytes(gzip.compress(text.encode()))
+    for prefix in ("plain", "hidden", "_packed"):
+        records = feeds.read_lines(spark, f"{tmp_path}/{prefix}")
+        numbered = rows_of(feeds.with_line_numbers(records, records), "line_no", "content")
+        assert numbered == [(1, '{"ts": 1}'), (2, ""), (3, '{"ts": 3}'), (4, '{"ts": 4}')]
+    load = EventLoad(warehouse)
+    load.start(feeds.stream_lines(spark, f"{tmp_path}/plain")).awaitTermination()
+    assert rows_of(load.result(), "line_no", "ts") == [(1, 1), (3, 3), (4, 4)]
 
 
 def test_a_packed_feed_reads_like_its_files(spark, tmp_path):

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playmart.functions.values import in_periods, one_of
+from playmart.functions.clock import WEEK_MS
+from playmart.functions.values import one_of
+from playmart.operators import spans
 from playmart.operators.edit_distance import near_matches
 from playmart.operators.frames import distinct_unchanged
 from playmart.operators.joins import lookup, salted_lookup, unseen
@@ -81,12 +83,13 @@ def test_one_of_selects_exactly_its_values(spark, wanted):
     assert rows_of(numbers.where(one_of("n", wanted))) == in_order((n,) for n in wanted)
 
 
-def test_scattered_periods_are_all_kept_by_a_short_filter(spark):
-    periods = {None, *range(-300, 300, 3)}
-    numbers = frame(spark, [(n,) for n in [None, *range(-5000, 5000)]], "n int")
-    kept = {row.n for row in numbers.where(in_periods("n", 10, periods)).collect()}
-    assert {None} | {n for n in range(-5000, 5000) if n // 10 in periods} <= kept
-    assert len(kept) < 6200
+def test_scattered_values_are_all_kept_by_a_few_tight_spans(spark):
+    wanted = {-(2**63), 2**63 - 1, *range(2000 * WEEK_MS, 2600 * WEEK_MS, 3 * WEEK_MS)}
+    found = spans.spans_of(frame(spark, [(n,) for n in {None, *wanted}], "n bigint"), F.col("n"))
+    numbers = frame(spark, [(n,) for n in {*wanted, *range(0, 5000 * WEEK_MS, WEEK_MS)}], "n bigint")
+    kept = {row.n for row in numbers.where(spans.within(F.col("n"), found)).collect()}
+    assert wanted <= kept and len(kept) < 600
+    assert len(found) <= 6 and spans.parse(spans.spell(found)) == found
 
 
 def test_sliced_windows_equal_plain_ones(spark):

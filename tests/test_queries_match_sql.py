@@ -12,7 +12,7 @@ from playmart.plans.steps import expected as step_sql
 from playmart.plans.steps import queries as steps
 from playmart.plans.upkeep import queries as upkeep
 from playmart.streaming import queries as streaming
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, public_functions
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -25,17 +25,31 @@ RELATIONS = {
     "build_artists": "star_artists",
     "build_times": "star_times",
     "stream_songplays": "star_songplays",
+    "stream_etl": "warehouse_measures",
+}
+
+# Every other function of the query modules must have a statement, or this module does not load.
+WITHOUT_STATEMENT = {
+    # Helpers.
+    etl.archived_sources,
+    etl.restored_warehouse,
+    etl.stored_star,
+    # Results that are open in part; see test_etl and test_graphs.
+    etl.reset_schema,
+    etl.strict_build_star,
+    etl.write_events_by_session,
+    affinity.approx_similar_listeners,
+    affinity.artist_communities,
+    affinity.artist_flow_rank,
 }
 
 CASES = {
-    name: (query, sql_specs.statement(RELATIONS.get(name, name)))
+    query.__name__: (query, sql_specs.statement(RELATIONS.get(query.__name__, query.__name__)))
     for module in (streaming, etl, upkeep, affinity, quality, reports, behaviour)
-    for name, query in vars(module).items()
-    if RELATIONS.get(name, name) in sql_specs.names()
+    for query in sorted(public_functions(module) - WITHOUT_STATEMENT, key=repr)
 } | {
-    name: (query, sql_specs.expand(getattr(step_sql, name.upper())))
-    for name, query in vars(steps).items()
-    if callable(query) and not name.startswith("_") and hasattr(step_sql, name.upper())
+    query.__name__: (query, sql_specs.expand(getattr(step_sql, query.__name__.upper())))
+    for query in sorted(public_functions(steps), key=repr)
 }
 
 

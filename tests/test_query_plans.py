@@ -3,15 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playmart.plans.behaviour import queries as behaviour
 from playmart.plans.etl.staging import EVENT_FEED
 from playmart.plans.etl.star import DerivedStar
 from playmart.plans.quality import queries as quality
 from playmart.plans.reports import queries as reports
+from playmart.plans.reports import star_reports
+from playmart.plans.steps import queries as steps
 from playmart.schema import SONGPLAYS
 from playmart.sources import dataset, feeds
 
+TRACK_JOIN = re.compile(r"Join \w+, .*\(song#\d+ = song#")
+
+
+def logical_plan(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
 
 @pytest.fixture
 def plan(capsys):
@@ -34,6 +43,42 @@ def test_a_large_catalog_is_joined_with_salt_and_not_broadcast(cluster_spark, da
     assert "firstname" not in text
 
 
+@pytest.mark.parametrize("query", [reports.top_artists, reports.top_months, steps.songs_per_artist])
+def test_rankings_reduce_the_log_to_tracks_before_their_one_join(cluster_spark, datasets, query):
+    text = logical_plan(query(cluster_spark, datasets["sample"]))
+    (join,) = TRACK_JOIN.finditer(text)
+    assert "Aggregate [artist#" in text[join.end() : text.index("NextSong")]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.export_wide_plays,
+        quality.audit_primary_keys,
+        quality.audit_star_references,
+        quality.constraint_violations,
+        steps.missing_required_values,
+        steps.over_wide_texts,
+        steps.songs_per_second,
+    ],
+)
+def test_the_log_meets_the_catalog_once(cluster_spark, datasets, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(logical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    plans.append(logical_plan(query(cluster_spark, datasets["sample"])))
+    assert len(TRACK_JOIN.findall("\n".join(plans))) == 1
+
+
+def test_the_flat_export_shuffles_the_plays_twice(cluster_spark, datasets, plan):
+    text = plan(star_reports.wide_plays_of(*dataset.staged(cluster_spark, datasets["sample"])))
+    assert sorted(re.findall(r"hashpartitioning\((\w+)", text)) == ["artist"] * 2 + ["user_id"] * 2
+
+
 def test_a_prefix_reaches_the_archive_scan_and_a_record_is_parsed_once(spark, datasets, plan):
     records = feeds.read_lines(spark, f"{dataset.log_archive(datasets['sample'])}!/log-data/2018")
     text = plan(EVENT_FEED.convert(records).where("verdict = 'loaded' AND page = 'Home'"))

@@ -7,18 +7,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart import sql_specs
-from playmart.schema import REJECTED_RECORDS, TIMES
+from playmart.plans.etl import measures
+from playmart.schema import REJECTED_RECORDS, SONGPLAYS, TIMES
 from playmart.sources import dataset, feeds
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming import listeners, loads, totals
+from playmart.streaming import listeners, loads, star, totals
 from playmart.streaming.runner import arrivals
 from tests.support import (
     DATASET_COLUMNS,
+    RECORD_COLUMNS,
     assert_matches_sql,
     data_files,
+    events_frame,
+    local_path,
     log_line,
+    log_records,
     play,
     rows_of,
+    song,
+    song_records,
     write_files,
 )
 
@@ -45,13 +52,9 @@ class CrashingWarehouse(Warehouse):
         super().__init__(*args)
         self.armed, self.crashed = False, set()
 
-    def append(self, table, rows, load):
-        super().append(table, rows, load)
-        self._crash(table)
-
-    def overwrite_partitions(self, table, rows, rebalance=False):
-        super().overwrite_partitions(table, rows, rebalance)
-        self._crash(table)
+    def publish(self, pending):
+        super().publish(pending)
+        self._crash(pending.table)
 
     def _crash(self, table):
         if self.armed and table not in self.crashed:
@@ -100,3 +103,68 @@ def test_only_new_json_files_are_loaded_on_a_later_start(spark, warehouse, tmp_p
     files = data_files(warehouse.location)
     load()
     assert data_files(warehouse.location) == files
+
+
+def test_the_streamed_star_equals_one_run_whatever_the_order_and_the_crashes(
+    spark, datasets, tmp_path
+):
+    folder, warehouse = datasets["awkward"], CrashingWarehouse.scratch(spark)
+    sources = ("log_lines", "song_files")
+    for delivery in range(3):
+        for source in sources:
+            rows = pq.read_table(f"{folder}/{source}.parquet")
+            order = random.Random(2).sample(range(len(rows)), len(rows))
+            (tmp_path / source).mkdir(exist_ok=True)
+            pq.write_table(rows.take(order[delivery::3]), tmp_path / source / f"{delivery}.parquet")
+        warehouse.armed = delivery == 1
+        while True:
+            streams = (arrivals(spark, str(tmp_path / name), RECORD_COLUMNS) for name in sources)
+            try:
+                star.StarUpkeep(warehouse).start(star.both_feeds(*streams)).awaitTermination()
+                break
+            except StreamingQueryException as error:
+                assert "injected crash" in str(error)
+
+    assert set(star.StarUpkeep.tables) <= warehouse.crashed
+    stored = measures.table_measures(warehouse)
+    assert_matches_sql(stored, sql_specs.statement("warehouse_measures"), folder)
+
+
+def test_late_records_replace_the_unmatched_fact_and_add_to_the_matched(spark, warehouse):
+    upkeep = star.StarUpkeep(warehouse)
+    plays = [play(), play(song="Snow", ts=5000), play(song="Snow", ts=None), play(song="Hail")]
+    too_wide = song(title="Snow", song_id="x" * 300)
+    for batch_no, (lines, files, song_ids) in enumerate(
+        [
+            (plays, [], [None] * 4),
+            ([], [song(), too_wide], [None, "SO1"]),
+            ([], [song(song_id="SO2")], [None, "SO1", "SO2"]),
+        ]
+    ):
+        batch = star.both_feeds(log_records(spark, lines), song_records(spark, files))
+        for _ in range(2):
+            upkeep.write(batch, batch_no)
+            assert rows_of(upkeep.result(), "song_id") == [(song_id,) for song_id in song_ids]
+        warehouse.compact(SONGPLAYS)
+    stored = measures.table_measures(warehouse, [SONGPLAYS, TIMES])
+    assert rows_of(stored, "row_count", "distinct_keys", "rejected_rows") == [(1, 1, 0), (3, 3, 2)]
+
+
+def test_a_batch_of_users_leaves_the_files_of_the_others(spark, warehouse, tmp_path):
+    job, files = listeners.CurrentUsers(warehouse, settle_every=3), []
+    for delivery, users in enumerate([range(50), [7], [7]]):
+        events = events_frame(spark, [play(userid=user) for user in users])
+        events.write.parquet(str(tmp_path / str(delivery)))
+        job.start(arrivals(spark, str(tmp_path), events.schema)).awaitTermination()
+        files.append(data_files(warehouse.folder(listeners.USER_STATES)))
+        assert job.result().where("userid = 7").first().events == delivery + 1
+    assert files[0] < files[1] and warehouse.read(listeners.USER_STATES).count() == 50
+
+
+@pytest.mark.parametrize("kind", [loads.DistinctEvents, listeners.Visits, totals.AdvertUpgrades])
+def test_thousands_of_junk_times_make_one_partition(spark, warehouse, kind):
+    junk = [play(page="Submit Upgrade", ts=n * 10**14 + 10**13) for n in range(-5000, 5000)]
+    job = kind(warehouse)
+    job.write(job.prepare(events_frame(spark, junk)), 0)
+    assert job.result().count() == 10_000
+    assert len(list(local_path(warehouse.folder(job.tables[0])).glob("week_no=*"))) == 1

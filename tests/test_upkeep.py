@@ -11,8 +11,24 @@ import pytest
 from playmart.functions.clock import DAY_MS, SECOND_MS
 from playmart.plans.etl import job
 from playmart.plans.etl.staging import EVENT_FEED, stage
-from playmart.plans.upkeep import daily_summary, dimensions, erasure, facts, level_history
-from playmart.schema import REJECTED_RECORDS, REJECTED_ROWS, SONGPLAYS, STAGING_EVENTS, TIMES, USERS
+from playmart.plans.upkeep import (
+    daily_summary,
+    deliveries,
+    dimensions,
+    erasure,
+    facts,
+    level_history,
+)
+from playmart.plans.upkeep.cleaning import best_match_songplays
+from playmart.schema import (
+    CLOSED_ACCOUNTS,
+    REJECTED_RECORDS,
+    REJECTED_ROWS,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    TIMES,
+    USERS,
+)
 from tests.support import (
     MONDAY,
     catalog_frame,
@@ -33,16 +49,16 @@ def test_a_delivery_adds_only_new_facts_and_seconds(spark, warehouse):
     events, catalog = events_frame(spark, [play()]), catalog_frame(spark, [song()])
     later = play(ts=MONDAY + SECOND_MS)
     delivery = log_records(spark, [play(), play(userid=2), later, later, "{"])
-    facts.add_plays(warehouse, events, catalog, "first")
+    deliveries.add_plays(warehouse, events, catalog, "first")
     first_files = data_files(warehouse.folder(SONGPLAYS))
-    facts.append_delivery(warehouse, delivery, catalog, "second", events)
+    deliveries.deliver(warehouse, delivery, catalog, "second", earlier_events=events)
     stored = rows_of(warehouse.read(SONGPLAYS))
     assert len({fact[0] for fact in stored}) == len(stored) == 4
     assert first_files < data_files(warehouse.folder(SONGPLAYS))
 
     for load in ("second", "under-another-name"):
         assert warehouse.read(REJECTED_RECORDS).count() == 1
-        facts.append_delivery(warehouse, delivery, catalog, load, events)
+        deliveries.deliver(warehouse, delivery, catalog, load, earlier_events=events)
         assert rows_of(warehouse.read(SONGPLAYS)) == stored
         assert warehouse.read(TIMES).count() == 2
 
@@ -98,7 +114,7 @@ def test_a_late_record_splits_a_period(spark, warehouse):
     for _ in range(2):
         late = log_records(spark, [play(ts=20, level="paid")])
         level_history.merge_delivery(warehouse, late, "late")
-        assert sorted(warehouse.read(level_history.LEVEL_HISTORY).collect()) == [
+        assert sorted(warehouse.read(level_history.LEVEL_HISTORY).drop("week_no").collect()) == [
             (1, 1, "free", 10, 20, False),
             (1, 2, "paid", 20, 30, False),
             (1, 3, "free", 30, None, True),
@@ -106,6 +122,28 @@ def test_a_late_record_splits_a_period(spark, warehouse):
         ]
 
 
+def test_a_level_change_rewrites_only_the_weeks_of_its_periods(spark, warehouse):
+    def merge(load, *sightings):
+        plays = [play(userid=u, ts=MONDAY + day * DAY_MS, level=lv) for u, day, lv in sightings]
+        level_history.merge_events(warehouse, events_frame(spark, plays), load)
+        return data_files(warehouse.folder(level_history.LEVEL_HISTORY))
+
+    first = merge("first", (1, 0, "free"), (1, 10, "paid"), (2, 20, "free"))
+    assert merge("same", (1, 30, "paid"), (2, 30, "free")) == first
+    changed = merge("changed", (1, 40, "free"))
+    assert (len(first - changed), len(changed - first)) == (1, 2)
+
+
+@pytest.mark.parametrize(
+    "length, durations",
+    [(1e300, (100, 200)), (-1e300, (300, 200, 100)), (150, (100, 200)), (5, (1e-30, 2e-30))],
+)
+def test_songs_whose_distances_round_alike_tie_for_the_best_match(spark, length, durations):
+    songs = [song(song_id=f"SO{no}", duration=float(d)) for no, d in enumerate(durations)]
+    plays = events_frame(spark, [play(length=float(length))])
+    assert rows_of(best_match_songplays(plays, catalog_frame(spark, songs)), "song_id") == [("SO0",)]
+
+
 def test_a_refresh_leaves_the_files_of_other_days(spark, warehouse):
     table = daily_summary.DAILY_SUMMARY
     tuesday = play(ts=MONDAY + DAY_MS)
@@ -133,7 +171,9 @@ def test_erasure_leaves_no_trace_in_any_file(spark, warehouse):
 
     erasure.erase_closed_accounts(warehouse)
     files = data_files(warehouse.location)
-    everything = str([pq.read_table(path).to_pylist() for path, _ in files])
+    assert rows_of(warehouse.read(CLOSED_ACCOUNTS)) == [(424242,)]
+    others = files - data_files(warehouse.folder(CLOSED_ACCOUNTS))
+    everything = str([pq.read_table(path).to_pylist() for path, _ in others])
     assert "Ada" in everything and not any(str(value) in everything for value in leaver.values())
     assert rows_of(warehouse.read(SONGPLAYS), "songplay_id", "song_id") == ids
     marked = rows_of(erasure.facts_with_erasures(warehouse), "user_id", "erased")

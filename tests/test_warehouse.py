@@ -83,6 +83,68 @@ def test_a_rewrite_stopped_between_its_renames_is_finished(spark, warehouse, mon
     assert rows_of(reopened.read(PLAIN)) == [(2, "b")]
 
 
+def test_dropping_a_table_drops_what_a_stopped_rewrite_left(spark, warehouse):
+    class StopsBetweenRenames(Warehouse):
+        def _rename(self, table, to):
+            super()._rename(table, to)
+            raise KeyboardInterrupt
+
+    warehouse.append(PLAIN, rows(spark, (1, "a")), "one")
+    with pytest.raises(KeyboardInterrupt):
+        StopsBetweenRenames(spark, warehouse.database).compact(PLAIN)
+    warehouse.drop(PLAIN)
+    warehouse.create(PLAIN)
+    assert rows_of(warehouse.read(PLAIN)) == [] and not data_files(warehouse.location)
+
+
+def test_a_load_is_invisible_until_it_commits_and_an_abandoned_one_for_good(spark, warehouse):
+    def seen():
+        return rows_of(spark.newSession().sql(f"SELECT id FROM {warehouse.database}.plain"))
+
+    warehouse.append(PLAIN, rows(spark, (1, "a")), "one")
+    warehouse.prepare(PLAIN, rows(spark, (2, "a")), "abandoned")
+    pending = warehouse.prepare(PLAIN, rows(spark, (3, "a")), "one")
+    assert seen() == [(1,)]
+    warehouse.publish(pending)
+    warehouse.tidy(PLAIN)
+    assert seen() == [(3,)]
+    assert data_files(warehouse.location) == data_files(warehouse.folder(PLAIN))
+
+
+@pytest.mark.parametrize("table", [PLAIN, SPLIT], ids=["loads", "partitions"])
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_crash_inside_a_swap_loses_no_row(spark, warehouse, monkeypatch, table, moves):
+    for part in "abc":
+        stored = rows(spark, (1, part), *[(2, part)] * (part != "c"))
+        if table.partition_by:
+            warehouse.overwrite_partitions(table, stored)
+        else:
+            warehouse.append(table, stored, part)
+    move, done = storage.move, []
+
+    def move_some(spark, source, to):
+        is_ours = to.startswith(warehouse.location)
+        if not is_ours or len(done) < moves:
+            move(spark, source, to)
+            done.extend([to] * is_ours)
+        if is_ours and len(done) == moves:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "move", move_some)
+        warehouse.delete(table, rows(spark, (1, "any")).select("id"))
+    warehouse.create(table)
+    assert rows_of(warehouse.read(table)) == [(2, "a"), (2, "b")]
+
+
+def test_partitions_may_have_null_and_awkward_values(spark, warehouse):
+    parts = [None, "a b", "it's 100%", "x/y=z", "[*]"]
+    warehouse.overwrite_partitions(SPLIT, rows(spark, *((n, p) for p in parts for n in (1, 2))))
+    for unwanted, left in ((1, [2]), (2, [])):
+        warehouse.delete(SPLIT, rows(spark, (unwanted, "any")).select("id"))
+        assert set(rows_of(warehouse.read(SPLIT))) == {(n, p) for p in parts for n in left}
+
+
 def test_tables_are_found_again_by_a_catalog_that_never_knew_them(spark, warehouse):
     warehouse.append(PLAIN, rows(spark, (1, "a")), "one")
     warehouse.overwrite_partitions(SPLIT, rows(spark, (2, "b")))
@@ -126,6 +188,14 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert lasting.count() == 1
 
 
+def test_a_run_frees_what_it_materialized(spark):
+    earlier = storage.materialize(rows(spark, (1, "a")))
+    with storage.run_scope():
+        files = storage.materialize(earlier).inputFiles()
+    assert files and not any(local_path(file).exists() for file in files)
+    assert earlier.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
