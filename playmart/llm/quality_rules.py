@@ -31,6 +31,7 @@ _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_RIGHT_ON_GOOD = 0.98
 _PRIOR_RIGHT_ON_BAD = 0.4
 _PRIOR_TEXTS = 20
+_MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,12 @@ class Rule:
 
 
 def share_rule(name: str, part: str, whole: str, good_below: float, bad_above: float) -> Rule:
-    """A rule on a ratio that should be small. It abstains between the bounds and on 0 of 0."""
-    return Rule(name, f"{part} < {good_below}D * {whole}", f"{part} > {bad_above}D * {whole}")
+    """A rule on a ratio that should be small. It abstains between the bounds and on 0 of 0.
+
+    A count must pass its bound by a standard deviation, so that chance does not damn a short text.
+    """
+    bound = f"{bad_above}D * {whole}"
+    return Rule(name, f"{part} < {good_below}D * {whole}", f"{part} > {bound} + sqrt({bound})")
 
 
 # After the heuristics published with C4 (Raffel et al., 2020) and Gopher (Rae et al., 2021).
@@ -55,11 +60,11 @@ RULES = (
     share_rule("symbols", "n_symbols", "n_words", 0.02, 0.1),
     share_rule("non_letters", "n_non_letters", "word_chars", 0.07, 0.1),
     share_rule("letterless_words", "n_letterless_words", "n_words", 0.05, 0.2),
-    share_rule("marked_words", "n_marked_words", "n_words", 0.3, 0.45),
+    share_rule("marked_words", "n_marked_words", "n_words", 0.3, 0.4),
     share_rule("capitals", "n_capitals", "word_chars", 0.15, 0.4),
     share_rule("exclamations", "n_exclamations", "n_words", 0.05, 0.2),
     share_rule("digits", "n_digits", "word_chars", 0.05, 0.3),
-    share_rule("word_length", "word_chars", "n_words", 6.5, 7.5),
+    share_rule("word_length", "word_chars", "n_words", 6.5, 7.25),
     share_rule("repeated_lines", "n_dup_lines", "n_lines", 0.1, 0.35),
     share_rule("repeated_phrases", "n_repeat_words", "n_words", 0.1, 0.2),
     share_rule("doubled_words", "n_doubled_words", "n_words", 0.08, 0.25),
@@ -118,7 +123,7 @@ def fit_label_model(
     """The most probable model, given how many texts got each pattern of votes."""
     ordered = sorted(patterns.items())
     model = _maximized([], n_rules)
-    while True:
+    for _ in range(_MAX_ITERATIONS):
         evidence, expected = model.evidence(), []
         for votes, count in ordered:
             log_odds = model.prior_log_odds() + sum(map(dict.get, evidence, votes))
@@ -127,7 +132,8 @@ def fit_label_model(
         earlier, model = model, _maximized(expected, n_rules)
         before, after = ([m.good_share, *m.right_on_good, *m.right_on_bad] for m in (earlier, model))
         if math.dist(before, after) < tolerance:
-            return model
+            break
+    return model
 
 
 def _maximized(expected: list[tuple[tuple[int, ...], float, float]], n_rules: int) -> LabelModel:
@@ -143,7 +149,8 @@ def _maximized(expected: list[tuple[tuple[int, ...], float, float]], n_rules: in
             good[votes[rule]] += n_good
             bad[votes[rule]] += n_bad
         on_good.append(rate(good[1], good[-1], _PRIOR_RIGHT_ON_GOOD))
-        on_bad.append(rate(bad[-1], bad[1], _PRIOR_RIGHT_ON_BAD))
+        # A rule may turn out useless, but its vote against a text never speaks for it.
+        on_bad.append(max(rate(bad[-1], bad[1], _PRIOR_RIGHT_ON_BAD), 1 - on_good[-1]))
     n_good, n_bad = (sum(pattern[column] for pattern in expected) for column in (1, 2))
     return LabelModel(rate(n_good, n_bad, _PRIOR_GOOD_SHARE), tuple(on_good), tuple(on_bad))
 
@@ -153,11 +160,13 @@ def _judged(docs: DataFrame, rules: Sequence[Rule], threshold: float) -> DataFra
         raise ValueError(f"the label model takes 1 to {MAX_RULES} rules")
     signals = materialize(with_signals(docs.select(identity(), whole_text())))
     voted = signals.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
-    patterns = {tuple(votes): count for votes, count in voted.groupBy("votes").count().collect()}
-    p_good = fit_label_model(patterns, len(rules)).posterior(F.col("votes"))
     base_failed = F.expr(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     )
+    # The model learns from the texts that it decides on, and copies are no further evidence.
+    counts = voted.where(~base_failed).groupBy("votes").agg(F.count_distinct("doc.text_hash"))
+    patterns = {tuple(votes): count for votes, count in counts.collect()}
+    p_good = fit_label_model(patterns, len(rules)).posterior(F.col("votes"))
     return voted.select(
         *signals.columns,
         base_failed.alias("base_failed"),
