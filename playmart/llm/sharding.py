@@ -99,9 +99,10 @@ def _schedule(rows: DataFrame, shards: int, scratch: Scratch) -> DataFrame:
 
 def _first_loads(groups: DataFrame, shards: int) -> dict[int, np.ndarray]:
     """The loads that each lane starts from. N bytes have at most sqrt(2N) distinct group sizes."""
-    histogram = groups.groupBy("lane", "size").count().orderBy("lane", F.desc("size"))
+    histogram = groups.groupBy("lane", "size").count().toArrow()
+    histogram = histogram.sort_by([("lane", "ascending"), ("size", "descending")])
     loads, first_loads = np.zeros(shards, np.int64), {}
-    for lane, size, count in histogram.toLocalIterator(prefetchPartitions=True):
-        first_loads.setdefault(lane, loads)
+    for lane, size, count in zip(*(column.to_numpy() for column in histogram.columns)):
+        first_loads.setdefault(int(lane), loads)
         loads = loads_after(loads, size, count)
     return first_loads
