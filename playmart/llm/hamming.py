@@ -73,7 +73,8 @@ class SearchPlan:
         shares = np.tile(np.eye(1, steps), (len(keys), 1))
         for field, table in enumerate(self.nearby[number]):
             near = table[_field(keys, field)]
-            shares = np.stack([(shares[:, : d + 1] * near[:, d::-1]).sum(1) for d in range(steps)], 1)
+            ways = (shares[:, : d + 1] * near[:, d::-1] for d in range(steps))
+            shares = np.stack([way.sum(axis=1) for way in ways], axis=1)
         probes = np.array([comb(len(self.partitions[number]), d) for d in range(steps)])
         by_radius = np.cumsum(self.population * shares + _PROBE_COST * probes, axis=1)
         return np.pad(by_radius, ((0, 0), (1, 0)))

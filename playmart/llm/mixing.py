@@ -16,13 +16,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.corpus import identity, whole_text, words_of
 from playmart.llm.positions import with_offsets
 from playmart.operators.frames import literal_rows, task_slots
-from playmart.operators.joins import lookup
 from playmart.sources.storage import Scratch, materialize
 
 # Weights are settings, held in memory: a column with more values than this is not a source.
@@ -271,7 +270,7 @@ def _blocks(documents: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _slots(spark, schedule: Schedule) -> DataFrame:
+def _slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
     """Each task replays the cheap draws of counts up to its own shards, and fills only those."""
 
     def fill(batches):

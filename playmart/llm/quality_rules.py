@@ -130,8 +130,8 @@ def fit_label_model(
             p_good = (1 + math.tanh(log_odds / 2)) / 2
             expected.append((votes, count * p_good, count * (1 - p_good)))
         earlier, model = model, _maximized(expected, n_rules)
-        before, after = ([m.good_share, *m.right_on_good, *m.right_on_bad] for m in (earlier, model))
-        if math.dist(before, after) < tolerance:
+        rates = ([m.good_share, *m.right_on_good, *m.right_on_bad] for m in (earlier, model))
+        if math.dist(*rates) < tolerance:
             break
     return model
 

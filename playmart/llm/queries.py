@@ -42,15 +42,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of near-equal bytes, with equal texts together."""
     placed = sharding.assign_shards(read_table(spark, folder), shards=8)
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when long lines that five documents share stay in only one."""
     docs = read_table(spark, folder)
-    cleaned = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs, min_chars=40, min_docs=5))
+    bitmaps = line_dedup.keep_bitmaps(docs, min_chars=40, min_docs=5)
+    cleaned = line_dedup.apply_bitmaps(docs, bitmaps)
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 

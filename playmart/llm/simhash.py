@@ -63,7 +63,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(batches):
         for batch in text_slices(batches):
             signed = b"".join(fingerprint(text, shingle_words) for text in encoded_texts(batch))
-            yield pa.record_batch({"doc": batch["doc"], "fingerprint": np.frombuffer(signed, "<i8")})
+            fingerprints = np.frombuffer(signed, "<i8")
+            yield pa.record_batch({"doc": batch["doc"], "fingerprint": fingerprints})
 
     schema = "doc struct<doc_id: bigint, text_hash: bigint>, fingerprint bigint"
     return docs.select(identity(), whole_text()).mapInArrow(sign, schema)

@@ -95,7 +95,7 @@ class UnigramModel:
         return chosen[chosen >= 0], offsets_of(chosen >= 0)[offsets]
 
     def _lattice(self, data: np.ndarray) -> list[np.ndarray]:
-        """The start, end, id and score of every piece, after the bytes of characters without one."""
+        """Every edge's start, end, id and score: first the fallback bytes, then the pieces."""
         starts, ends, ids = self.trie.matches(data)
         begins_character = data & 0xC0 != 0x80
         character = np.cumsum(begins_character, dtype=np.int32)
@@ -121,7 +121,8 @@ def load_model(path: str) -> UnigramModel:
     surfaces = {n: b"" for n in ids if file.is_control(n) or file.is_unused(n)}
     surfaces |= {n: bytes([byte]) for byte, n in enumerate(byte_ids)}
     surfaces[file.unk_id()] = _UNKNOWN_TEXT.encode()
-    pieces = {file.id_to_piece(n).replace(_MARKER, " ").encode(): n for n in ids if n not in surfaces}
+    ordinary = (n for n in ids if n not in surfaces)
+    pieces = {file.id_to_piece(n).replace(_MARKER, " ").encode(): n for n in ordinary}
     surfaces |= {n: piece for piece, n in pieces.items()}
 
     probe = " Ａ  b\t"
@@ -158,7 +159,9 @@ def encode(docs: DataFrame, model: UnigramModel, verify: bool = False) -> DataFr
                 columns["round_trip"] = pc.equal(model.decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
-    schema = "doc_id bigint, token_ids array<int>, n_tokens bigint" + ", round_trip boolean" * verify
+    schema = "doc_id bigint, token_ids array<int>, n_tokens bigint"
+    if verify:
+        schema += ", round_trip boolean"
     return docs.select(doc_id(), whole_text()).mapInArrow(encoded, schema)
 
 

@@ -60,7 +60,8 @@ def test_optional_and_missing_fields(spark):
 
 def test_unknown_records_keep_their_rows_until_a_layout_is_declared(spark):
     values = [None, "", "{cut", "[1]", {"prompt": "Hi"}, {"q": {"in": "Hi"}, "a": "Yo"}]
-    values += [{"messages": [{"speaker": "user", "says": "Hi"}]}, {"messages": "Hi"}, {"messages": []}]
+    values += [{"messages": [{"speaker": "user", "says": "Hi"}]}]
+    values += [{"messages": "Hi"}, {"messages": []}]
     assert converted(spark, values) == [(None, None)] * len(values)
     own = Layout("own", ("q.in", "a"), (Turn("user", ("q.in",)), Turn("assistant", ("a",))))
     assert converted(spark, values, [*LAYOUTS, own])[5] == ("own", EXCHANGE)
@@ -70,14 +71,16 @@ def test_unknown_records_keep_their_rows_until_a_layout_is_declared(spark):
 
 def test_paths_are_nested_and_fingerprints_ignore_order_and_values(spark):
     value = F.parse_json(F.lit('{"a": [{"b": {"c": 1}}, {"d": []}], "e": null}'))
-    assert spark.range(1).select(field_paths(value, 5)).first()[0] == "a a[].b a[].b.c a[].d".split()
+    (paths,) = spark.range(1).select(field_paths(value, 5)).first()
+    assert paths == ["a", "a[].b", "a[].b.c", "a[].d"]
     values = [{"prompt": "a", "completion": "b"}, {"completion": 1, "prompt": 2}, {"prompt": "a"}]
-    one, same, other = (row.fingerprint for row in canonical_turns(records(spark, values)).collect())
+    one, same, other = canonical_turns(records(spark, values)).select("fingerprint").collect()
     assert one == same != other
 
 
 def test_the_template_marks_turns_and_masks_only_assistant_texts(spark):
-    formatted = format_chats(canonical_turns(records(spark, [{"prompt": "é&", "completion": "</s>"}])))
+    chats = canonical_turns(records(spark, [{"prompt": "é&", "completion": "</s>"}]))
+    formatted = format_chats(chats)
     row = formatted.first()
     assert row.formatted == "<|im_start|>user\né&;<|im_end|><|im_start|>assistant\n&3;<|im_end|>"
     assert [row.formatted.encode()[at : at + n] for at, n in row.loss_spans] == [b"&3;"]
@@ -87,19 +90,22 @@ def test_the_template_marks_turns_and_masks_only_assistant_texts(spark):
 @pytest.mark.parametrize("template", [Template(), Template("[INST]", "</s>", ("[/INST]",))])
 def test_hostile_texts_and_roles_come_back_exactly(spark, template):
     rng = random.Random(0)
-    parts = [template.turn_start, template.turn_end, *template.reserved, "&;", "&1;", "<|im_", "end|>"]
-    parts += [*"&;01<>/s\n 🙂"]
+    parts = [template.turn_start, template.turn_end, *template.reserved]
+    parts += ["&;", "&1;", "<|im_", "end|>", *"&;01<>/s\n 🙂"]
 
     def noise():
         return "".join(rng.choices(parts, k=rng.randint(0, 8)))
 
-    chats = [[(rng.choice(["assistant", "user", noise()]), noise()) for _ in range(5)] for _ in range(300)]
+    def turn():
+        return rng.choice(["assistant", "user", noise()]), noise()
+
+    chats = [[turn() for _ in range(5)] for _ in range(300)]
     chats.append([("assistant", "long</s>" * 100_000), *EXCHANGE * 1000])
     rows = [(no, at, *turn) for no, turns in enumerate(chats) for at, turn in enumerate(turns)]
     text, spans = F.col("formatted"), F.col("loss_spans")
     formatted = format_chats(turns_from_rows(frame(spark, rows, ROWS)), template)
-    read = formatted.select("conv_id", text, template.parse(text), template.learned_text(text, spans))
-    assert len(results := read.collect()) == len(chats)
+    read_back = template.parse(text), template.learned_text(text, spans)
+    assert len(results := formatted.select("conv_id", text, *read_back).collect()) == len(chats)
     for no, whole, turns, learned in results:
         assert [tuple(turn) for turn in turns] == chats[no]
         assert learned == "".join(said for role, said in chats[no] if role == "assistant")

@@ -35,7 +35,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 )
 def test_a_stage_takes_odd_rows_and_keeps_the_columns(spark, name, n_rows):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    docs = materialize(docs.selectExpr("*", "bigint(length(text)) AS n_chars", "map(1, 2) AS extra"))
+    docs = materialize(docs.selectExpr("*", "bigint(length(text)) AS n_chars", "map(1, 2) AS m"))
     result = materialize(STAGES[name](spark, docs, ""))
     assert n_rows in (None, result.count())
     if name == "sentencepiece_encoding":

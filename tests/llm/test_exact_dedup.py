@@ -54,7 +54,7 @@ def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
 
 
 def test_exactly_one_row_of_each_text_stays_with_its_columns(cluster_spark):
-    rows = [(1, "a b", "x"), (1, "a b", "y"), (1, "a  b", "x"), (None, "c", None), (None, "c", None)]
+    rows = [(1, "a b", "x"), (1, "a b", "y"), (1, "a  b", "x"), *[(None, "c", None)] * 2]
     rows += [(None, "d", "x"), (2, "d", "y"), (3, None, "x"), (4, "", "x"), (4, "e", "x")]
     docs = with_clashing_columns(documents(cluster_spark, rows))
     kept = DigestIndex.scratch(cluster_spark).new_documents(docs)

@@ -21,7 +21,8 @@ def test_held_out_documents_of_both_classes_are_predicted_well(spark, datasets):
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
     for label in (0, 1):
-        assert np.mean([r.predicted == label for r in rows if r.held_out and r.quality == label]) > 0.95
+        held_out = [row for row in rows if row.held_out and row.quality == label]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.95
 
 
 def test_scores_ignore_held_out_labels_negative_labels_and_metadata(spark, datasets, tmp_path):

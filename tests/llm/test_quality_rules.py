@@ -20,7 +20,7 @@ def brute_force(rows):
         lines = [line for line in (text or "").split("\n") if words(line)]
         windows = [tuple(said[at : at + 5]) for at in range(len(said) - 4)]
         seen = Counter(windows)
-        repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
+        repeated = {at + n for at, run in enumerate(windows) if seen[run] > 1 for n in range(5)}
         yield (
             *(doc_id, len(said), len("".join(said))),
             sum(character in "#*$%&|<>" for character in text or ""),

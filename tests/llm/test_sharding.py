@@ -67,7 +67,8 @@ def test_written_shards_follow_the_assignment_and_keep_a_source_together(spark,
     docs, path = documents(spark, odd_rows()), str(tmp_path / "shards")
     write_shards(docs, path, 3, together=F.col("source"))
     assigned = assign_shards(docs, 3, together=F.col("source"))
-    assert rows_of(spark.read.parquet(path), "doc_id", "shard") == rows_of(assigned, "doc_id", "shard")
+    written = spark.read.parquet(path)
+    assert rows_of(written, "doc_id", "shard") == rows_of(assigned, "doc_id", "shard")
     assert assigned.where("doc_id IN (1, 2, 4)").select("shard").distinct().count() == 1
 
 

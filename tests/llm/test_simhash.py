@@ -91,7 +91,8 @@ def test_links_connect_what_all_near_pairs_do_even_in_split_crowds(spark, distan
 def test_a_crowd_of_near_copies_is_not_listed_in_pairs(spark):
     values = {1 << a | 1 << b for a in range(64) for b in range(64)}
     with Scratch(spark) as scratch:
-        assert hamming.spanning_links(points(spark, values), 4, 3, scratch).count() < 50 * len(values)
+        links = hamming.spanning_links(points(spark, values), 4, 3, scratch)
+        assert links.count() < 50 * len(values)
 
 
 def test_correlated_bits_share_a_partition_whose_radius_is_then_the_least(spark):

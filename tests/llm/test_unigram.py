@@ -92,4 +92,5 @@ def test_any_ids_decode_to_a_defined_text(spark):
 
 def test_no_documents_and_only_empty_ones(spark):
     assert encode(documents(spark, []), load_model(PATH)).count() == 0
-    assert tuple(encode(documents(spark, [None]), load_model(PATH), True).first()) == (0, [], 0, True)
+    encoded = encode(documents(spark, [None]), load_model(PATH), verify=True)
+    assert tuple(encoded.first()) == (0, [], 0, True)
