@@ -139,7 +139,8 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _replay(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the quarantined log records that fit a corrected mapping or width."""
     warehouse.create(*CORE_TABLES)
-    replay.replay_rejects(warehouse, event_feed(warehouse, args.mapping), args.load, args.text_bytes)
+    feed = event_feed(warehouse, args.mapping)
+    replay.replay_rejects(warehouse, feed, args.load, args.text_bytes)
     deliveries.add_to_star(warehouse, warehouse.read(STAGING_SONGS), args.load)
 
 

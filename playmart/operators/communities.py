@@ -112,8 +112,8 @@ class _Search:
         sums = totals.selectExpr("sum(volume)", "sum(inside)", "sum(pow(volume, 2))").first()
         whole, inside, squares = sums if sums[0] else (1, 0, 0)
         shares = totals.select("toward", (F.col("volume") / whole).alias("share"))
-        options = lookup(pulls, shares, ["toward"]).withColumn("degree_share", F.col("degree") / whole)
-        return options, round(inside / whole - squares / whole**2, 12)
+        pulls = pulls.withColumn("degree_share", F.col("degree") / whole)
+        return lookup(pulls, shares, ["toward"]), round(inside / whole - squares / whole**2, 12)
 
 
 def _presence(state: DataFrame) -> DataFrame:
@@ -126,9 +126,10 @@ def _best_moves(options: DataFrame, upward: bool) -> DataFrame:
         "node", "degree", "pull AS own_pull", "share AS own_share", "degree_share"
     )
     gain = "round(pull - own_pull - degree * (share - own_share + degree_share), 9)"
+    there, here = F.struct("share", "toward"), F.struct("own_share", "community")
     return (
         lookup(options.drop("degree", "degree_share"), staying, ["node"])
-        .where(f"(share, toward) {'>' if upward else '<'} (own_share AS share, community AS toward)")
+        .where(there > here if upward else there < here)
         .withColumn("gain", F.expr(gain))
         .where("gain > 0")
         .groupBy("node")

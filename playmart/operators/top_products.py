@@ -7,7 +7,7 @@ column that it has not met could still beat its last place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
@@ -45,17 +45,18 @@ def top_products(
                 .agg(F.max("score").alias("score"), F.expr("every(score IS NOT NULL) AS allowed"))
                 .where("allowed")
             )
-            best = scratch.keep(top_per_group(allowed, ["row"], [F.desc("score"), "column"], places))
+            best = top_per_group(allowed, ["row"], [F.desc("score"), "column"], places)
+            best = scratch.keep(best.drop("allowed"))
             unread = rankings.where(F.col("page") >= pages).groupBy("dimension").max("weight")
             if not (ceilings := sorted(unread.collect())):
-                return materialize(union_all([*finished, best]).drop("allowed"))
+                return materialize(union_all([*finished, best]))
             bound = sum(F.col("liking")[n].cast("double") * weight for n, weight in ceilings)
             last = best.where(F.col("place") == places).select("row", "score")
             unsure = unsure.join(last, "row", "left").where(F.coalesce("score", F.lit(-1)) < bound)
             unsure = scratch.keep(unsure.drop("score"))
             finished.append(lookup(best, unsure.select("row"), ["row"], "anti"))
             if unsure.isEmpty():
-                return materialize(union_all(finished).drop("allowed"))
+                return materialize(union_all(finished))
             pages *= _DEPTH_GROWTH
 
 
@@ -70,4 +71,4 @@ def _rankings(columns: DataFrame) -> DataFrame:
         "slice", F.expr("floor(-50 * ln(weight + 1e-9)) * 256 + pmod(hash(column), 256)")
     )
     ranked = with_running_total(weighted, "rank", F.lit(1), ["dimension"], ["column"], "slice")
-    return ranked.selectExpr("dimension", f"(rank - 1) div {_PAGE} AS page", "weight", "column", "vector")
+    return ranked.withColumn("page", F.expr(f"(rank - 1) div {_PAGE}")).drop("rank", "slice")

@@ -7,7 +7,7 @@ run is a named load; giving a stopped run's name again resumes it.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playmart.operators import constraints
 from playmart.operators.joins import unseen
 from playmart.plans.etl.staging import SONG_FEED, event_feed, stage, staged_events
-from playmart.plans.etl.star import DerivedStar, time_rows
+from playmart.plans.etl.star import DerivedStar, suspect_songplay_rows, time_rows
 from playmart.schema import (
     CORE_TABLES,
     REJECTED_RECORDS,
@@ -139,24 +139,31 @@ def build_star(
             with Scratch(warehouse.spark) as scratch:
                 insert(warehouse, table, scratch.keep(rows), load, strict)
         else:
-            insert(warehouse, table, rows, load, strict)
+            suspects = partial(suspect_songplay_rows, events, catalog)
+            insert(warehouse, table, rows, load, strict, suspects if table == SONGPLAYS else None)
 
     for table in tables:
         journal.once(table, partial(write, table))
 
 
 def insert(
-    warehouse: Warehouse, table: Table, rows: DataFrame, load: str, strict: bool = False
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    load: str,
+    strict: bool = False,
+    suspects: Callable[[], DataFrame] | None = None,
 ) -> None:
     """Append rows under the table's rules, generating its key above the stored ones.
 
     Rows that break a rule go to ``rejected_rows``. With ``strict`` they raise
-    ``ConstraintViolation`` instead, and the table stays unchanged.
+    ``ConstraintViolation`` instead, and the table stays unchanged. ``suspects`` gives a cheaper
+    part of the rows in which to look for them.
     """
     warehouse.create(table)
     if strict:
-        constraints.enforce(rows, table)
-    with checked(warehouse, table, rows, load) as good:
+        constraints.enforce(suspects() if suspects else rows, table)
+    with checked(warehouse, table, rows, load, suspects=suspects) as good:
         warehouse.append(table, good, load)
 
 
@@ -174,7 +181,12 @@ def insert_new(
 
 @contextmanager
 def checked(
-    warehouse: Warehouse, table: Table, rows: DataFrame, load: str, keep: Sequence[str] = ()
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    load: str,
+    keep: Sequence[str] = (),
+    suspects: Callable[[], DataFrame] | None = None,
 ) -> Iterator[DataFrame]:
     """Lend the rows that meet the table's rules to a block that writes them; quarantine the rest.
 
@@ -192,7 +204,7 @@ def checked(
     if clean:
         warehouse.clear_load(REJECTED_ROWS, f"{load}.{table.name}")
     else:
-        quarantine(warehouse, table, rows, load)
+        quarantine(warehouse, table, suspects() if suspects else rows, load)
 
 
 def quarantine(warehouse: Warehouse, table: Table, rows: DataFrame, load: str) -> None:

@@ -12,7 +12,6 @@ from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.joins import lookup
 from playmart.plans.etl.job import set_aside
 from playmart.schema import CORE_TABLES, Table
-from playmart.sources.storage import materialize
 from playmart.sources.warehouse import Warehouse
 
 
@@ -42,8 +41,10 @@ def table_measures(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES)
 def snapshot(warehouse: Warehouse, tables: Sequence[Table], moment: str) -> DataFrame:
     """The tables' measures as they are now, under the name of a ``moment``."""
     counts = ("row_count", "distinct_keys", "null_cells", "text_bytes")
-    named = ("table_name", F.lit(moment).alias("moment"))
-    return materialize(table_measures(warehouse, tables).select(*named, *counts))
+    measured = table_measures(warehouse, tables).collect()
+    rows = (row.asDict() | {"moment": moment} for row in measured)
+    columns = ["table_name string", "moment string", *(f"{name} bigint" for name in counts)]
+    return literal_rows(warehouse.spark, rows, ", ".join(columns))
 
 
 def load_measures(warehouse: Warehouse, table: Table, loads: Collection[str]) -> DataFrame:

@@ -137,7 +137,7 @@ def hide_uncommitted_loads(spark: SparkSession, folder: str) -> DataFrame:
 
     def measure(table: Table, moment: str) -> None:
         reader = Warehouse(spark.newSession(), warehouse.database)
-        moments.extend(row.asDict() for row in measures.snapshot(reader, [table], moment).collect())
+        moments.append(measures.snapshot(reader, [table], moment))
 
     records = dataset.log_records(spark, folder)
     with staging.receive(warehouse, staging.EVENT_FEED, records, "again") as converted:
@@ -151,8 +151,7 @@ def hide_uncommitted_loads(spark: SparkSession, folder: str) -> DataFrame:
             measure(table, "pending")
             warehouse.publish(pending)
             measure(table, "committed")
-    counts = "row_count bigint, distinct_keys bigint, null_cells bigint, text_bytes bigint"
-    return literal_rows(spark, moments, f"table_name string, moment string, {counts}")
+    return spark.createDataFrame(union_all(moments).toArrow())
 
 
 def strict_load_folders(spark: SparkSession, folder: str) -> DataFrame:

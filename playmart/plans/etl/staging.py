@@ -42,8 +42,7 @@ LOADED_FILES = Table(
 
 # The plays of closed accounts, which may not be staged but still count in the fact.
 ANONYMOUS_PLAYS = Table(
-    "anonymous_plays",
-    fields(artist="string", song="string", length="double", level="string", page="string", ts="bigint"),
+    "anonymous_plays", STAGING_EVENTS.part("artist", "song", "length", "level", "page", "ts").fields
 )
 
 

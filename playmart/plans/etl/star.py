@@ -18,6 +18,7 @@ from playmart.functions.values import present
 from playmart.operators.constraints import breaks_rules, conforming
 from playmart.operators.joins import lookup, salted_lookup
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIMES, USERS, Table
+from playmart.sources.storage import materialize
 
 # Gives the rows of a star table: ``Warehouse.read`` for a stored star, or a ``DerivedStar``'s.
 StarReader = Callable[[Table], DataFrame]
@@ -52,6 +53,15 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched(play_rows(events), catalog_tracks(catalog, *RECORD_COLUMNS))
 
 
+def suspect_songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """At least the ``songplay_rows`` that break a rule, found without shuffling the log."""
+    plays, records = play_rows(events), catalog_tracks(catalog, *RECORD_COLUMNS)
+    bad_records = records.where(breaks_rules(SONGPLAYS.part(*RECORD_COLUMNS)))
+    marked = matched(plays, materialize(bad_records.select(TRACK).distinct()))
+    suspects = marked.where(F.col("matched") | breaks_rules(SONGPLAYS.part(*plays.columns)))
+    return matched(suspects.drop("matched"), records, lookup)
+
+
 def matched(plays: DataFrame, records: DataFrame, join: Callable = salted_lookup) -> DataFrame:
     return join(plays, records.withColumn("matched", F.lit(True)), TRACK, "left")
 

@@ -52,9 +52,10 @@ def _signals(daily: DataFrame, horizon: int, history: int) -> DataFrame:
     """Per cut, area and ``phase`` of the week: a ``base`` forecast and two corrections to it."""
     age = F.col("age")
     # A day with more plays than weeks of others together is a burst of repeats, not a level to
-    # expect, and counts as an average day. The rule knows no unit: twice the plays, twice the result.
+    # expect, and counts as an average day. The rule is the same for a log of any size.
     area = Window.partitionBy("cut", "location")
-    other_plays, other_days = F.sum("plays").over(area) - F.col("plays"), F.count("*").over(area) - 1
+    other_plays = F.sum("plays").over(area) - F.col("plays")
+    other_days = F.count("*").over(area) - 1
     is_burst = (other_days >= horizon) & (F.col("plays") > other_plays)
     seen = (
         daily.withColumn("cut", F.explode(F.lit([-n * horizon for n in range(_BACKTESTS + 1)])))

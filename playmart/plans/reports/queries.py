@@ -46,7 +46,8 @@ def catalog_use_by_decade(spark: SparkSession, folder: str) -> DataFrame:
 def export_wide_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star as one flat table with a folder per month, and read it back."""
     warehouse, table = Warehouse.scratch(spark), star_reports.WIDE_PLAYS
-    warehouse.overwrite_partitions(table, star_reports.wide_plays_of(*dataset.staged(spark, folder)))
+    plays = star_reports.wide_plays_of(*dataset.staged(spark, folder))
+    warehouse.overwrite_partitions(table, plays)
     calendar = ["play_year", "play_month", "hour", "weekday"]
     return warehouse.read(table).select(*(c for c in table.columns if c not in calendar), *calendar)
 

@@ -14,7 +14,7 @@ from playmart.operators.joins import unseen
 from playmart.operators.records import accepted
 from playmart.plans.etl import job
 from playmart.plans.etl.staging import ANONYMOUS_PLAYS, event_feed, receive, staged_events, store
-from playmart.plans.etl.star import songplay_rows, time_rows, user_rows
+from playmart.plans.etl.star import time_rows, user_rows
 from playmart.plans.upkeep import erasure
 from playmart.schema import (
     REJECTED_RECORDS,
@@ -65,7 +65,8 @@ def stage_delivery(
             if erase:
                 erasure.erase_closed_accounts(warehouse, events)
             if not keep_repeats:
-                events = unseen(events, _possible_originals(warehouse, events, load, earlier_events))
+                known = _possible_originals(warehouse, events, load, earlier_events)
+                events = unseen(events, known)
             store(warehouse, STAGING_EVENTS, events, load)
 
     Journal(warehouse, load).once(STAGING_EVENTS, write)
@@ -79,9 +80,7 @@ def add_to_star(warehouse: Warehouse, catalog: DataFrame, load: str) -> None:
 
 def add_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load: str) -> None:
     """Append the facts of some events, and to ``times`` the seconds that it lacks."""
-    Journal(warehouse, load).once(
-        SONGPLAYS, lambda: job.insert(warehouse, SONGPLAYS, songplay_rows(events, catalog), load)
-    )
+    job.build_star(warehouse, events, catalog, load, tables=[SONGPLAYS])
     add_times(warehouse, warehouse.read_load(SONGPLAYS, load), load)
 
 
@@ -113,7 +112,8 @@ def retract(warehouse: Warehouse, load: str) -> None:
     """
     warehouse.create(STAGING_EVENTS, SONGPLAYS)
     _require_separate(warehouse, load)
-    for table, source, derive in ((USERS, STAGING_EVENTS, user_rows), (TIMES, SONGPLAYS, time_rows)):
+    dimensions = ((USERS, STAGING_EVENTS, user_rows), (TIMES, SONGPLAYS, time_rows))
+    for table, source, derive in dimensions:
         own, others = warehouse.read_load(source, load), warehouse.read_other_loads(source, load)
         remove_unused(warehouse, table, derive(own), derive(others))
     warehouse.clear_load(REJECTED_ROWS, f"{load}.{SONGPLAYS.name}")
@@ -122,6 +122,11 @@ def retract(warehouse: Warehouse, load: str) -> None:
         warehouse.clear_load(table, load)
 
 
+def waiting_load(load: str) -> str:
+    """The load in which a stream keeps a batch's facts without a song."""
+    return f"{load}.waiting"
+
+
 def remove_unused(warehouse: Warehouse, table: Table, doubtful: DataFrame, used: DataFrame) -> None:
     """Delete the ``doubtful`` rows that are not ``used``, from a dimension and its quarantine."""
     with Scratch(warehouse.spark) as scratch:
@@ -148,7 +153,7 @@ def _require_separate(warehouse: Warehouse, load: str) -> None:
     ids = warehouse.load_spans(SONGPLAYS, "ids", F.col(SONGPLAYS.key))
     if load not in ids or load not in warehouse.loads(STAGING_EVENTS):
         raise CannotRetract(f"{load} is unknown, unfinished or compacted")
-    if any(other.startswith(f"{load}.") for other in ids):
+    if waiting_load(load) in ids:
         raise CannotRetract(f"{load} is a stream's batch, whose facts later batches add to")
     later = (other for other in ids if ids[load] and ids[other] > ids[load])
     for other in (load, *later):

@@ -41,7 +41,8 @@ def erase_closed_accounts(warehouse: Warehouse, events: DataFrame | None = None)
     _append_if_any(warehouse, CLOSED_ACCOUNTS, closures)
 
     def of_closed(rows: DataFrame, table: Table) -> DataFrame:
-        return lookup(with_owner(rows, table), warehouse.read(CLOSED_ACCOUNTS), ["closed_id"], "semi")
+        closed = warehouse.read(CLOSED_ACCOUNTS)
+        return lookup(with_owner(rows, table), closed, ["closed_id"], "semi")
 
     if SONGPLAYS in personal:
         facts = of_closed(warehouse.read(SONGPLAYS), SONGPLAYS)

@@ -166,7 +166,8 @@ def retract_load(spark: SparkSession, folder: str) -> DataFrame:
 def replay_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the rejects with wider texts, then with a nested location; list every line's fate."""
     warehouse, attempts = Warehouse.scratch(spark), ("first", "widened", "remapped")
-    with receive(warehouse, EVENT_FEED, dataset.log_records(spark, folder), attempts[0]) as converted:
+    records = dataset.log_records(spark, folder)
+    with receive(warehouse, EVENT_FEED, records, attempts[0]) as converted:
         warehouse.append(TRACED_EVENTS, accepted(converted), attempts[0])
     nested = tuple((*path, "town") if path == ("location",) else path for path in EVENT_PATHS)
     for load, feed in zip(attempts[1:], (EVENT_FEED, replace(EVENT_FEED, paths=nested))):

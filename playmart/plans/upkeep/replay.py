@@ -28,7 +28,7 @@ def replay_rejects(
     others stay, with their present reason. The feed's files are not read. A replay that stops must
     be resumed under its name; one that is repeated finds nothing more.
     """
-    table, journal = into or feed.table, Journal(warehouse, load)
+    table = into or feed.table
     rules = replace(feed, table=feed.table.widened(text_bytes or 0))
     warehouse.create(table, REJECTED_RECORDS)
     # What was set aside before the table's last reset belongs to loads that are gone.
@@ -52,5 +52,5 @@ def replay_rejects(
             quarantined,
         )
 
-    journal.once(table, recover)
-    journal.once(REJECTED_RECORDS, release)
+    Journal(warehouse, load).once(table, recover)
+    Journal(warehouse, f"{load}.released").once(table, release)

@@ -75,9 +75,9 @@ class Table:
         """Some of the columns with their rules, to check them before the others are joined."""
         return Table(self.name, tuple(field for field in self.fields if field.name in columns))
 
-    def widened(self, max_bytes: int) -> Table:
+    def widened(self, width: int) -> Table:
         """The same table with room for this many bytes in every text column."""
-        wide = (replace(f, max_bytes=f.max_bytes and max(f.max_bytes, max_bytes)) for f in self.fields)
+        wide = (replace(f, max_bytes=f.max_bytes and max(f.max_bytes, width)) for f in self.fields)
         return replace(self, fields=tuple(wide))
 
     def to_json(self) -> str:

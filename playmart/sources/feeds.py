@@ -52,7 +52,8 @@ def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
     if not _finds_hidden(spark, prefix):
         return lines
     others = _lines_of(overlooked_files(spark, prefix, unpack=True))
-    return lines.unionByName(others.selectExpr("* EXCEPT (line_no)", "0L split_start", "line_no row_id"))
+    others = others.withColumnRenamed("line_no", "row_id").withColumn("split_start", F.lit(0))
+    return lines.unionByName(others)
 
 
 def read_documents(spark: SparkSession, prefix: str) -> DataFrame:

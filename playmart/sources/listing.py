@@ -42,7 +42,8 @@ def overlooked_files(spark: SparkSession, prefix: str, unpack: bool) -> DataFram
             if _MARKER.fullmatch(name) or not (path or name.startswith(start)):
                 continue
             # Spark does enter a hidden folder that the prefix itself matches.
-            hides = (path and _HIDDEN_FOLDER.fullmatch(name)) if is_folder else _HIDDEN_FILE.fullmatch(name)
+            pattern = _HIDDEN_FOLDER if is_folder else _HIDDEN_FILE
+            hides = pattern.fullmatch(name) and (path or not is_folder)
             if (hidden := is_hidden or bool(hides)) or is_folder or entry.size == 0:
                 yield from walk(store, root, f"{path}/{name}", is_folder, hidden, levels - 1)
 
@@ -60,8 +61,8 @@ def overlooked_files(spark: SparkSession, prefix: str, unpack: bool) -> DataFram
         for store, root, (path, *_) in entries(batches, float("inf")):
             with store.open_input_stream(root + path, "detect" if unpack else None) as stream:
                 content = stream.read()
-            delivered = pa.array([store.get_file_info(root + path).mtime_ns // 1000], "timestamp[us]")
-            columns = [[quote(parent + path, _URI_SAFE)], delivered, [content]]
+            micros = pa.array([store.get_file_info(root + path).mtime_ns // 1000], "timestamp[us]")
+            columns = [[quote(parent + path, _URI_SAFE)], micros, [content]]
             yield pa.record_batch(columns, ["file_path", "delivered_at", "content"])
 
     top = literal_rows(spark, [{"path": "", "is_folder": True, "is_hidden": False}], _ENTRY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from itertools import count, islice
@@ -140,13 +140,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The files stay until the surrounding ``run_scope`` ends, or for good if there is none.
     """
-    scratch, run = Scratch(rows.sparkSession), _run.get()
-    return (run.enter_context(scratch) if run else scratch).keep(rows)
+    scratch = Scratch(rows.sparkSession)
+    at_end_of_run(scratch.remove)
+    return scratch.keep(rows)
+
+
+def at_end_of_run(release: Callable[[], object]) -> None:
+    if run := _run.get():
+        run.callback(release)
 
 
 @contextmanager
 def run_scope() -> Iterator[None]:
-    """Remove at the end of a block what it materialized. Use its results inside the block."""
+    """Remove a block's intermediate results at its end. Use its DataFrames inside the block."""
     with ExitStack() as run:
         run.callback(_run.reset, _run.set(run))
         yield

@@ -2,7 +2,7 @@
 
 Every table is an ordinary table of the session's catalog, so ``spark.sql`` can query it. Rows are
 written beside their table and moved in when they commit, so no reader sees an unfinished load. What
-they replace stays until they are whole, and a swap that is cut short is finished by the next writer.
+they replace stays until they are whole, and the next writer finishes a swap that is cut short.
 The warehouse assumes one writer at a time.
 """
 
@@ -68,9 +68,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
+        """A new, empty warehouse in the cluster's shared folder, for the length of the run."""
         folder = storage.new_shared_folder(spark)
-        return cls(spark, folder.rsplit("/", 1)[1], folder)
+        made = cls(spark, folder.rsplit("/", 1)[1], folder)
+        storage.at_end_of_run(lambda: spark.sql(f"DROP DATABASE `{made.database}` CASCADE"))
+        return made
 
     # Tables
 
@@ -101,7 +103,7 @@ class Warehouse:
         return {Table.from_json(storage.read_text(self.spark, file)) for file in found}
 
     def create(self, *tables: Table) -> None:
-        """Open tables for writing: create the missing ones, and finish swaps that were cut short."""
+        """Open tables for writing: create the missing ones, and finish interrupted swaps."""
         for table in tables:
             if self.exists(table):
                 if not storage.exists(self.spark, self.journal_folder(table)):
@@ -155,8 +157,8 @@ class Warehouse:
 
     def load_spans(self, table: Table, label: str, value: Column) -> dict[str, list[spans.Span]]:
         """Where each load's values lie. A load is scanned once; a marker in it keeps the answer."""
-        prefix, known = f"_{label}@", {}
-        for path in storage.matches(self.spark, f"{storage.literal(self.folder(table))}/*/{prefix}*"):
+        folder, prefix, known = storage.literal(self.folder(table)), f"_{label}@", {}
+        for path in storage.matches(self.spark, f"{folder}/*/{prefix}*"):
             *_, load, marker = path.split("/")
             known[load] = spans.parse(marker.removeprefix(prefix))
         if unknown := set(self.loads(table)) - set(known):

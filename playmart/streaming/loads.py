@@ -31,7 +31,9 @@ class EventLoad(StreamJob):
 
     name = "event_load"
 
-    def __init__(self, warehouse: Warehouse, mapping: str | None = None, into: Table = TRACED_EVENTS):
+    def __init__(
+        self, warehouse: Warehouse, mapping: str | None = None, into: Table = TRACED_EVENTS
+    ):
         self._feed, self.tables = event_feed(warehouse, mapping), (into,)
         super().__init__(warehouse)
 

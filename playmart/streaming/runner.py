@@ -37,6 +37,9 @@ class StreamJob(ABC):
         """The streaming part of the plan, which Spark pushes into the source."""
         return stream
 
+    def begin(self) -> None:
+        """Called before the first batch ever, and the first after a reset."""
+
     @abstractmethod
     def write(self, batch: DataFrame, batch_no: int) -> None:
         """Apply one batch of the prepared stream. Applying it again must change nothing."""
@@ -64,6 +67,7 @@ class StreamJob(ABC):
         """A folder that the first table names, so that after a reset the stream starts afresh."""
         spark, journal = self.warehouse.spark, self.warehouse.journal_folder(self.tables[0])
         if not storage.exists(spark, pointer := f"{journal}/_stream.{self.name}"):
+            self.begin()
             storage.write_text(spark, pointer, f"{self.name}-{uuid.uuid4().hex}")
         return f"{self.warehouse.location}/_streams/{storage.read_text(spark, pointer)}"
 

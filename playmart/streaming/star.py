@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ from playmart.streaming.runner import StreamJob
 
 # The streamed facts without a song, each with the track that it waits for.
 WAITING_PLAYS = replace(
-    SONGPLAYS, name="waiting_plays", fields=SONGPLAYS.fields + fields(artist="string", song="string")
+    SONGPLAYS,
+    name="waiting_plays",
+    fields=SONGPLAYS.fields + fields(artist="string", song="string"),
 )
 
 
@@ -56,20 +59,27 @@ class StarUpkeep(StreamJob):
         self._feeds = (event_feed(warehouse, mapping), SONG_FEED)
         super().__init__(warehouse)
 
+    def begin(self) -> None:
+        """Plays that waited before a reset are no longer in the fact."""
+        self.warehouse.drop(WAITING_PLAYS)
+        self.warehouse.create(WAITING_PLAYS)
+
     def write(self, batch: DataFrame, batch_no: int) -> None:
         warehouse, load = self.warehouse, self.load_name(batch_no)
         journal = Journal(warehouse, load)
         for feed in self._feeds:
             records = batch.where(F.col("feed") == feed.name).drop("feed")
-            journal.once(feed.table, lambda: stage(warehouse, feed, records, load))
+            journal.once(feed.table, partial(stage, warehouse, feed, records, load))
 
-        new, old = (read(STAGING_SONGS, load) for read in (warehouse.read_load, warehouse.read_other_loads))
+        new = warehouse.read_load(STAGING_SONGS, load)
+        old = warehouse.read_other_loads(STAGING_SONGS, load)
         for table, derive in ((SONGS, song_rows), (ARTISTS, artist_rows)):
-            journal.once(table, lambda: job.insert_new(warehouse, table, derive(new), derive(old), load))
+            add = partial(job.insert_new, warehouse, table, derive(new), derive(old), load)
+            journal.once(table, add)
         deliveries.add_users(warehouse, load)
 
         records = catalog_tracks(new, "song_id", "artist_id")
-        waiting = f"{load}.waiting"
+        waiting = deliveries.waiting_load(load)
         Journal(warehouse, waiting).once(SONGPLAYS, lambda: self._add_facts(records, old, load))
         deliveries.add_times(warehouse, warehouse.read_loads(SONGPLAYS, [load, waiting]), load)
         self._end_waiting(records)
@@ -95,7 +105,8 @@ class StarUpkeep(StreamJob):
             facts = scratch.keep(songplay_rows(events, warehouse.read(STAGING_SONGS)))
             journal.once(SONGPLAYS, add_matched)
             journal.once(WAITING_PLAYS, add_waiting)
-        warehouse.append(SONGPLAYS, warehouse.read_load(WAITING_PLAYS, load), f"{load}.waiting")
+        waiting = warehouse.read_load(WAITING_PLAYS, load)
+        warehouse.append(SONGPLAYS, waiting, deliveries.waiting_load(load))
 
     def _late_matches(
         self, records: DataFrame, old_catalog: DataFrame, load: str, scratch: Scratch

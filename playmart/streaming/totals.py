@@ -71,7 +71,7 @@ class SlotJob(StreamJob):
 
         added = self.warehouse.read(parts_table).where(F.col("batch_no") == batch_no)
         with Scratch(self.warehouse.spark) as scratch:
-            stale = scratch.keep(self._reached(added.select("slot").distinct()).select("slot").distinct())
+            stale = scratch.keep(self._reached(added).select("slot").distinct())
             needed = self._weeks_of(parts_table, self._reached(stale, direction=-1))
             bearing = lookup(self._reached(needed), stale, ["slot"], "semi")
             unaffected = lookup(self._weeks_of(results_table, stale), stale, ["slot"], "anti")

@@ -10,7 +10,16 @@ from playmart.sources import dataset
 from playmart.sources.mappings import EVENT_KEYS
 from playmart.sources.warehouse import Warehouse
 from playmart.sql_specs import statement
-from tests.support import assert_same_rows, log_line, play, rows_of, run_sql, song, write_dataset, write_files
+from tests.support import (
+    assert_same_rows,
+    log_line,
+    play,
+    rows_of,
+    run_sql,
+    song,
+    write_dataset,
+    write_files,
+)
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -66,7 +75,8 @@ def filled(spark, datasets):
 @pytest.fixture(scope="module")
 def staged(filled, tmp_path_factory):
     events, songs = (filled.read(t).toArrow().to_pylist() for t in (STAGING_EVENTS, STAGING_SONGS))
-    return write_dataset(tmp_path_factory.mktemp("staged"), staged_events=events, staged_songs=songs)
+    folder = tmp_path_factory.mktemp("staged")
+    return write_dataset(folder, staged_events=events, staged_songs=songs)
 
 
 @pytest.mark.parametrize("name", list(reversed(REPORTS)))
@@ -99,16 +109,16 @@ def test_no_delivery_or_stream_brings_back_an_erased_user(warehouse, tmp_path):
 def test_streamed_files_reach_the_star_through_the_mapping_and_after_a_reset(warehouse, tmp_path):
     mapping = {"jsonpaths": [f"$.event.{key}" for key in EVENT_KEYS]}
     files = {"paths": json.dumps(mapping), "songs/a.json": json.dumps(song())}
-    write_files(tmp_path, files | {"log/a.json": f'{{"event": {log_line(play())}}}'})
     feeds = ("--log", tmp_path / "log", "--catalog", tmp_path / "songs")
-    for _ in range(2):
+    for title, song_id in (("Unknown", None), ("Rain", "SO1")):
+        write_files(tmp_path, files | {"log/a.json": f'{{"event": {log_line(play(song=title))}}}'})
         run(warehouse, "reset")
         run(warehouse, "stream", *feeds, "--mapping", tmp_path / "paths")
-        assert rows_of(warehouse.read(SONGPLAYS), "user_id", "song_id") == [(1, "SO1")]
+        assert rows_of(warehouse.read(SONGPLAYS), "user_id", "song_id") == [(1, song_id)]
 
 
 def test_replayed_rejects_reach_the_star_and_can_be_retracted(warehouse, tmp_path):
-    write_files(tmp_path, {"a.json": f"{log_line(play())}\n{log_line(play(userid=2, gender='XY'))}"})
+    write_files(tmp_path, {"a": log_line(play()), "b": log_line(play(userid=2, gender="XY"))})
     run(warehouse, "deliver", "--log", f"{tmp_path}/", "--load", "monday")
     run(warehouse, "replay", "--load", "wider", "--text-bytes", 2)
     assert rows_of(warehouse.read(SONGPLAYS), "user_id") == [(1,), (2,)]

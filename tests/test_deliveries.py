@@ -59,12 +59,12 @@ def test_a_delivery_does_not_open_the_loads_of_other_days(warehouse):
 
     deliver(warehouse, "monday", day(0))
     deliver(warehouse, "tuesday", day(1))
-    for table in (STAGING_EVENTS, SONGPLAYS, TIMES):
+    tables = (STAGING_EVENTS, SONGPLAYS, TIMES)
+    for table in tables:
         for path, _ in data_files(f"{warehouse.folder(table)}/monday"):
             path.write_text("deliberately unreadable")
     deliver(warehouse, "wednesday", day(1) + day(2))
-    added = (warehouse.read_load(table, "wednesday") for table in (STAGING_EVENTS, SONGPLAYS, TIMES))
-    assert [rows.count() for rows in added] == [3, 3, 2]
+    assert [warehouse.read_load(table, "wednesday").count() for table in tables] == [3, 3, 2]
 
 
 def test_a_delivery_goes_through_its_mapping_or_writes_nothing(warehouse, tmp_path):

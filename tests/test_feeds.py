@@ -60,7 +60,8 @@ def test_many_small_files_share_few_tasks(spark, tmp_path):
 
 @pytest.mark.parametrize("prefix", ["my feed/2018", "my feed/2018/", "my feed/", "my", ""])
 def test_hidden_and_empty_files_are_each_accounted_for_once(warehouse, tmp_path, prefix):
-    texts = dict.fromkeys(["a.json", "_x.json", ".x.json", "_dir/b.json", "1/2/_dir/3/.c.json"], "{}")
+    names = ["a.json", "_x.json", ".x.json", "_dir/b.json", "1/2/_dir/3/.c.json"]
+    texts = dict.fromkeys(names, "{}")
     texts |= {"_day=1/d.json": "{}", "empty.json": "", "1/2/3/_empty.json": "", "1/_bad.json": "["}
     markers = {"_SUCCESS": "", "1/.gone.json.crc": "x", "1/_temporary/e.json": "{}"}
     write_files(tmp_path / "my feed/2018", texts | markers)

@@ -236,7 +236,8 @@ def test_top_products_equal_brute_force(spark):
     users, songs = users.astype(np.float32), songs.astype(np.float32)
     users[0] = 0
     scores = users.astype(float) @ songs.astype(float).T
-    played = [(u, s) for u in range(60) for s in np.argsort(-scores[u])[: 1497 if u == 1 else u * 5]]
+    heard = [0, 1497, *range(10, 300, 5)]
+    played = [(user, s) for user, n in enumerate(heard) for s in np.argsort(-scores[user])[:n]]
     found = top_products(
         spark.createDataFrame(enumerate(users.tolist()), "row int, vector array<float>"),
         spark.createDataFrame(enumerate(songs.tolist()), "column int, vector array<float>"),

@@ -86,7 +86,8 @@ def test_one_of_selects_exactly_its_values(spark, wanted):
 def test_scattered_values_are_all_kept_by_a_few_tight_spans(spark):
     wanted = {-(2**63), 2**63 - 1, *range(2000 * WEEK_MS, 2600 * WEEK_MS, 3 * WEEK_MS)}
     found = spans.spans_of(frame(spark, [(n,) for n in {None, *wanted}], "n bigint"), F.col("n"))
-    numbers = frame(spark, [(n,) for n in {*wanted, *range(0, 5000 * WEEK_MS, WEEK_MS)}], "n bigint")
+    weeks = range(0, 5000 * WEEK_MS, WEEK_MS)
+    numbers = frame(spark, [(n,) for n in {*wanted, *weeks}], "n bigint")
     kept = {row.n for row in numbers.where(spans.within(F.col("n"), found)).collect()}
     assert wanted <= kept and len(kept) < 600
     assert len(found) <= 6 and spans.parse(spans.spell(found)) == found

@@ -192,6 +192,9 @@ def test_a_run_frees_what_it_materialized(spark):
     earlier = storage.materialize(rows(spark, (1, "a")))
     with storage.run_scope():
         files = storage.materialize(earlier).inputFiles()
+        warehouse = Warehouse.scratch(spark)
+        warehouse.append(PLAIN, earlier, "one")
+        files += warehouse.read(PLAIN).inputFiles()
     assert files and not any(local_path(file).exists() for file in files)
     assert earlier.count() == 1
 
