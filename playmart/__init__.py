@@ -1,3 +1,3 @@
 """A music-listening warehouse on Spark: JSON feeds in, a star schema and its reports out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

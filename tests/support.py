@@ -3,6 +3,8 @@
 import inspect
 import json
 import math
+import threading
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -133,6 +135,27 @@ def data_files(uri):
     return {(path, path.stat().st_mtime_ns) for path in local_path(uri).rglob("*.parquet")}
 
 
+@contextmanager
+def losing_executors(spark):
+    """Make the one local executor forget all that it holds, every two seconds."""
+    context, done = spark.sparkContext._jsc, threading.Event()
+
+    def lose_everything():
+        while not done.wait(2):
+            context.env().mapOutputTracker().removeOutputsOnExecutor("driver")
+            for rdd_id in list(context.getPersistentRDDs()):
+                context.env().blockManager().master().removeRdd(rdd_id, False)
+
+    saboteur = threading.Thread(target=lose_everything)
+    saboteur.start()
+    try:
+        yield
+        assert saboteur.is_alive()
+    finally:
+        done.set()
+        saboteur.join()
+
+
 def run_sql(sql, folder):
     """The names, types and rows that DuckDB gives for a statement over a dataset folder."""
     with duckdb.connect() as database:
