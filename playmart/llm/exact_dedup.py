@@ -64,6 +64,13 @@ class DigestIndex:
         """Index a delivery and return the rows that stay: exactly one for each new text."""
         return one_per_group(docs, self._add(docs, commits).withColumnRenamed("digest", "group"))
 
+    def compacted(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """A copy at another path with one sorted file per bucket, however many deliveries came."""
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        with self.table() as source, copy.table() as target:
+            copy.unseen(self._spark.table(source), target).write.insertInto(target)
+        return copy
+
     @contextmanager
     def table(self) -> Iterator[str]:
         """The name of an external table over the index, which tells Spark of its buckets."""
@@ -78,17 +85,16 @@ class DigestIndex:
         finally:
             self._spark.sql(f"DROP TABLE {name}")
 
-    def unseen(self, digests: DataFrame, table: str) -> DataFrame:
+    def unseen(self, entries: DataFrame, table: str) -> DataFrame:
         """The entries that the index lacks, one partition per bucket."""
-        firsts = digests.groupBy("digest").agg(F.min("doc.doc_id").alias("keep_id"))
         known = self._spark.table(table).hint("merge")
-        return firsts.repartition(self.buckets, "digest").join(known, "digest", "anti")
+        return entries.repartition(self.buckets, "digest").join(known, "digest", "anti")
 
     def _add(self, docs: DataFrame, commits: int) -> DataFrame:
         digests = storage.materialize(text_digests(docs))
         with self.table() as table:
             for part in _id_ranges(digests, commits):
-                self.unseen(part, table).write.insertInto(table)
+                self.unseen(first_entries(part), table).write.insertInto(table)
                 # The rows may come from another session, as a stream's batches do.
                 self._spark.catalog.refreshTable(table)
             sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
@@ -103,6 +109,11 @@ def text_digests(docs: DataFrame) -> DataFrame:
     return docs.select(identity(), digest.alias("digest"))
 
 
+def first_entries(digests: DataFrame) -> DataFrame:
+    """Each digest with its smallest id. Copies are reduced before the shuffle."""
+    return digests.groupBy("digest").agg(F.min("doc.doc_id").alias("keep_id"))
+
+
 def _id_ranges(digests: DataFrame, count: int) -> Iterator[DataFrame]:
     """All rows in ``count`` ascending ranges of ids; the last has those without an id."""
     doc_id = F.col("doc.doc_id")

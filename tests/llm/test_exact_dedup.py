@@ -2,7 +2,7 @@ import pytest
 
 from playmart.llm import queries
 from playmart.llm.corpus import read_table
-from playmart.llm.exact_dedup import DigestIndex, text_digests
+from playmart.llm.exact_dedup import DigestIndex, first_entries, text_digests
 from playmart.sql_specs import statement
 from tests.llm.support import documents, odd_rows, plan_of, sql_over, with_clashing_columns
 from tests.support import assert_same_rows, data_files, rows_of
@@ -42,8 +42,9 @@ def test_a_reopened_index_knows_earlier_deliveries_and_only_appends(spark, tmp_p
 def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=4)
     index.add(documents(spark, [str(n) for n in range(99)]))
+    entries = first_entries(text_digests(documents(spark, ["1", "x"])))
     with index.table() as table:
-        plan = plan_of(index.unseen(text_digests(documents(spark, ["1", "x"])), table))
+        plan = plan_of(index.unseen(entries, table))
     index_side = plan[plan.rindex("+- Sort") :]
     assert "SortMergeJoin" in plan and "LeftAnti" in plan
     assert "Bucketed: true" in index_side and "Exchange" not in index_side
@@ -53,6 +54,15 @@ def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
         assert digests == sorted(digests)
 
 
+@pytest.mark.parametrize("buckets", [3, 4])
+def test_a_compacted_index_has_the_same_entries_in_one_file_per_bucket(spark, tmp_path, buckets):
+    index = DigestIndex(spark, f"{tmp_path}/old", buckets=4)
+    index.add(documents(spark, [str(n) for n in range(99)]), commits=3)
+    copy = index.compacted(f"{tmp_path}/new", buckets)
+    assert (len(data_files(index.folder)), len(data_files(copy.folder))) == (12, buckets)
+    assert rows_of(spark.read.parquet(copy.folder)) == rows_of(spark.read.parquet(index.folder))
+
+
 def test_exactly_one_row_of_each_text_stays_with_its_columns(cluster_spark):
     rows = [(1, "a b", "x"), (1, "a b", "y"), (1, "a  b", "x"), *[(None, "c", None)] * 2]
     rows += [(None, "d", "x"), (2, "d", "y"), (3, None, "x"), (4, "", "x"), (4, "e", "x")]
