@@ -14,8 +14,9 @@ from playmart.llm.corpus import let
 class Template:
     """A turn is ``turn_start``, its role, a line break, its text and ``turn_end``.
 
-    No text can fake a turn or a special token: ``&`` becomes ``&;``, and the n-th control string
-    becomes ``&n;``. Control strings are the two markers and those that are ``reserved``.
+    No text can fake a turn or a special token: ``&`` becomes ``&amp;``, and a control string is
+    broken by ``&;`` after its first character. Control strings are the two markers and those that
+    are ``reserved``.
     """
 
     turn_start: str = "<|im_start|>"
@@ -25,21 +26,23 @@ class Template:
 
     def __post_init__(self):
         for control in self._controls():
-            if not control or control.isdigit() or set(control) & set("&;\n"):
+            if len(control) < 2 or set(control) & set("&;\n") or control in "amp&nl":
                 raise ValueError(f"{control!r} cannot be told from an escape")
-        end = self.turn_end
-        if any(end.startswith(end[skip:]) for skip in range(1, len(end))) or end in self.turn_start:
-            raise ValueError(f"{end!r} could be found before the end of a turn")
+            if any(control.startswith(control[skip:]) for skip in range(1, len(control))):
+                raise ValueError(f"{control!r} can overlap itself")
+        tails = (self.turn_start[skip:] for skip in range(len(self.turn_start)))
+        if any(self.turn_end.startswith(tail[: len(self.turn_end)]) for tail in tails):
+            raise ValueError(f"{self.turn_end!r} could be found before the end of a turn")
 
-    def escape(self, text: Column, in_role: bool = False) -> Column:
-        for plain, escaped in self._escapes(in_role):
-            text = F.replace(text, F.lit(plain), F.lit(escaped))
-        return text
+    def escape(self, text: Column) -> Column:
+        broken = ((control, f"{control[0]}&;{control[1:]}") for control in self._controls())
+        return _replaced(text, ("&", "&amp;"), *broken)
+
+    def escape_role(self, role: Column) -> Column:
+        return _replaced(self.escape(role), ("\n", "&nl;"))
 
     def unescape(self, text: Column) -> Column:
-        for plain, escaped in reversed(self._escapes(in_role=True)):
-            text = F.replace(text, F.lit(escaped), F.lit(plain))
-        return text
+        return _replaced(text, ("&nl;", "\n"), ("&;", ""), ("&amp;", "&"))
 
     def parse(self, formatted: Column) -> Column:
         """The turns that a formatted text was made from."""
@@ -66,10 +69,6 @@ class Template:
     def _controls(self) -> tuple[str, ...]:
         return self.turn_start, self.turn_end, *self.reserved
 
-    def _escapes(self, in_role: bool) -> list[tuple[str, str]]:
-        controls = (*self._controls(), "\n") if in_role else self._controls()
-        return [("&", "&;"), *((control, f"&{n};") for n, control in enumerate(controls))]
-
 
 def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
     """Each row's ``conv_id``, its ``turns`` as one ``formatted`` text, and its ``loss_spans``.
@@ -81,7 +80,7 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
 
     def rendered(turn: Column) -> Column:
         role, text = (F.nvl(turn[name], F.lit("")) for name in ("role", "text"))
-        head = F.concat(F.lit(template.turn_start), template.escape(role, True), F.lit("\n"))
+        head = F.concat(F.lit(template.turn_start), template.escape_role(role), F.lit("\n"))
         is_learned = (role == template.learned_role).alias("is_learned")
         return F.struct(head.alias("head"), template.escape(text).alias("body"), is_learned)
 
@@ -100,3 +99,9 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
         F.array_join(texts, "").alias("formatted"),
         F.aggregate("pieces", at_start, advanced).spans.alias("loss_spans"),
     )
+
+
+def _replaced(text: Column, *pairs: tuple[str, str]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -82,8 +82,10 @@ def test_the_template_marks_turns_and_masks_only_assistant_texts(spark):
     chats = canonical_turns(records(spark, [{"prompt": "é&", "completion": "</s>"}]))
     formatted = format_chats(chats)
     row = formatted.first()
-    assert row.formatted == "<|im_start|>user\né&;<|im_end|><|im_start|>assistant\n&3;<|im_end|>"
-    assert [row.formatted.encode()[at : at + n] for at, n in row.loss_spans] == [b"&3;"]
+    assert row.formatted == (
+        "<|im_start|>user\né&amp;<|im_end|><|im_start|>assistant\n<&;/s><|im_end|>"
+    )
+    assert [row.formatted.encode()[at : at + n] for at, n in row.loss_spans] == [b"<&;/s>"]
     assert not any(word in plan_of(formatted) for word in ("Exchange", "Python", "MapInArrow"))
 
 
@@ -91,7 +93,7 @@ def test_the_template_marks_turns_and_masks_only_assistant_texts(spark):
 def test_hostile_texts_and_roles_come_back_exactly(spark, template):
     rng = random.Random(0)
     parts = [template.turn_start, template.turn_end, *template.reserved]
-    parts += ["&;", "&1;", "<|im_", "end|>", *"&;01<>/s\n 🙂"]
+    parts += ["&;", "&amp;", "&nl;", "<|im_", "end|>", *"&;01<>/s\n 🙂"]
 
     def noise():
         return "".join(rng.choices(parts, k=rng.randint(0, 8)))
@@ -128,7 +130,7 @@ def test_null_turns_no_turns_and_no_rows(spark):
     assert format_chats(canonical_turns(records(spark, []))).count() == 0
 
 
-@pytest.mark.parametrize("end", ["", "]]", "&end", "12"])
+@pytest.mark.parametrize("end", ["", "]]", "&end", "amp", "|>x"])
 def test_a_marker_that_could_not_be_read_back_is_refused(end):
     with pytest.raises(ValueError):
         Template(turn_end=end)
