@@ -84,23 +84,35 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
         is_learned = (role == template.learned_role).alias("is_learned")
         return F.struct(head.alias("head"), template.escape(text).alias("body"), is_learned)
 
-    def advanced(state: Column, piece: Column) -> Column:
-        start, length = state.offset + F.octet_length(piece.head), F.octet_length(piece.body)
-        span = F.array(F.struct(start.alias("start"), length.alias("length")))
-        spans = F.when(piece.is_learned, F.concat(state.spans, span)).otherwise(state.spans)
-        offset = start + length + len(template.turn_end.encode())
-        return F.struct(offset.alias("offset"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    at_start = F.struct(F.lit(0).alias("offset"), no_spans.alias("spans"))
+    def size(piece: Column) -> Column:
+        return F.octet_length(piece.head) + F.octet_length(piece.body) + end_bytes
+
+    def span(piece: Column, end: Column) -> Column:
+        length = F.octet_length(piece.body)
+        start = end - end_bytes - length
+        return F.when(piece.is_learned, F.struct(start.alias("start"), length.alias("length")))
+
+    end_bytes = len(template.turn_end.encode())
+    ends = _running_totals(F.transform("pieces", size))
     texts = F.transform("pieces", lambda p: F.concat(p.head, p.body, F.lit(template.turn_end)))
     return chats.select("conv_id", F.transform("turns", rendered).alias("pieces")).select(
         "conv_id",
         F.array_join(texts, "").alias("formatted"),
-        F.aggregate("pieces", at_start, advanced).spans.alias("loss_spans"),
+        F.array_compact(F.zip_with("pieces", ends, span)).alias("loss_spans"),
     )
 
 
+def _running_totals(numbers: Column) -> Column:
+    """By doubling (Hillis and Steele, 1986); appending totals one by one would be quadratic."""
+
+    def doubled(totals: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(totals, lambda own, at: own + F.nvl(F.get(totals, at - reach), F.lit(0)))
+
+    levels = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
+    return F.aggregate(levels, numbers, doubled)
+
+
 def _replaced(text: Column, *pairs: tuple[str, str]) -> Column:
     for old, new in pairs:
         text = F.replace(text, F.lit(old), F.lit(new))

@@ -55,7 +55,7 @@ def share_rule(name: str, part: str, whole: str, good_below: float, bad_above: f
     return Rule(name, f"{part} < {good_below}D * {whole}", f"{part} > {bound} + sqrt({bound})")
 
 
-# After the heuristics published with C4 (Raffel et al., 2020) and Gopher (Rae et al., 2021).
+# After the heuristics of Raffel et al. (2020) and Rae et al. (2021).
 RULES = (
     share_rule("symbols", "n_symbols", "n_words", 0.02, 0.1),
     share_rule("non_letters", "n_non_letters", "word_chars", 0.07, 0.1),
