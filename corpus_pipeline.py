@@ -6,6 +6,8 @@ texts are empty, other columns pass through whatever their names, and an empty t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from playmart.llm import mixing, quality_rules, simhash, unigram
 from playmart.llm.corpus import read_table, tokenizer_file
 from playmart.llm.exact_dedup import DigestIndex
 from playmart.llm.queries import PIECE_MODEL, cyclic_weights
-from playmart.sources.storage import Scratch, materialize
+from playmart.session import build_session
+from playmart.sources.storage import Scratch, materialize, run_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("dataset", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args(argv)
+    with run_scope():
+        run(build_session(), args.dataset).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -47,4 +47,5 @@ def test_a_stage_takes_odd_rows_and_keeps_the_columns(spark, name, n_rows):
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/tokens"])
+    assert spark.read.parquet(f"{tmp_path}/tokens").count() == 0
