@@ -24,7 +24,16 @@ from playmart.plans.etl.star import (
     time_rows,
 )
 from playmart.plans.upkeep import deliveries
-from playmart.schema import ARTISTS, CORE_TABLES, SONGPLAYS, SONGS, STAGING_SONGS, TIMES, fields
+from playmart.schema import (
+    ARTISTS,
+    CORE_TABLES,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIMES,
+    fields,
+)
 from playmart.sources.journal import Journal
 from playmart.sources.storage import Scratch
 from playmart.sources.warehouse import Warehouse
@@ -116,11 +125,16 @@ class StarUpkeep(StreamJob):
         plays = [waiting.drop(SONGPLAYS.key, *RECORD_COLUMNS)]
         known = scratch.keep(records.select(TRACK).intersect(catalog_tracks(old_catalog)))
         if not known.isEmpty():
-            earlier = set(self.warehouse.history(WAITING_PLAYS)) - {load}
-            streamed = play_rows(staged_events(self.warehouse, earlier))
+            streamed = play_rows(staged_events(self.warehouse, self._streamed_loads() - {load}))
             plays.append(salted_lookup(streamed, known, TRACK, "semi"))
         return lookup(union_all(plays), records, TRACK)
 
+    def _streamed_loads(self) -> set[str]:
+        """This stream's loads of the log, and those into which compaction has merged them."""
+        warehouse = self.warehouse
+        merged = set(warehouse.loads(STAGING_EVENTS)) - set(warehouse.history(STAGING_EVENTS))
+        return merged.union(warehouse.history(WAITING_PLAYS))
+
     def _end_waiting(self, records: DataFrame) -> None:
         """Delete the unmatched facts whose track has come. Their list goes last, for a replay."""
         warehouse, key = self.warehouse, F.col(SONGPLAYS.key)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from playmart import sql_specs
 from playmart.plans.etl import measures
-from playmart.schema import REJECTED_RECORDS, SONGPLAYS, TIMES
+from playmart.schema import REJECTED_RECORDS, SONGPLAYS, STAGING_EVENTS, TIMES
 from playmart.sources import dataset, feeds
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import listeners, loads, star, totals
@@ -145,6 +145,7 @@ def test_late_records_replace_the_unmatched_fact_and_add_to_the_matched(spark, w
         for _ in range(2):
             upkeep.write(batch, batch_no)
             assert rows_of(upkeep.result(), "song_id") == [(song_id,) for song_id in song_ids]
+        warehouse.compact(STAGING_EVENTS)
         warehouse.compact(SONGPLAYS)
     stored = measures.table_measures(warehouse, [SONGPLAYS, TIMES])
     assert rows_of(stored, "row_count", "distinct_keys", "rejected_rows") == [(1, 1, 0), (3, 3, 2)]
