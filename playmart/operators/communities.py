@@ -89,7 +89,10 @@ class _Search:
         return state, quality - first_quality
 
     def _options(self, state: DataFrame) -> tuple[DataFrame, float]:
-        """Each node's ``pull`` toward its own and the proposed communities, and the modularity."""
+        """Each node's ``pull`` toward its own and the proposed communities, and the modularity.
+
+        That leaves out the ties inside nodes, which no move can change.
+        """
         if (pass_no := next(self._passes)) > self._max_passes:
             raise NotConverged(f"communities still changed after {self._max_passes} passes")
         present = _presence(state)

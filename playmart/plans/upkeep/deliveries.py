@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import epoch_ms_of
+from playmart.functions.values import present
 from playmart.operators import constraints, spans
-from playmart.operators.joins import unseen
+from playmart.operators.joins import lookup, unseen
 from playmart.operators.records import accepted
 from playmart.plans.etl import job
 from playmart.plans.etl.staging import ANONYMOUS_PLAYS, event_feed, receive, staged_events, store
@@ -90,8 +91,12 @@ def add_times(warehouse: Warehouse, facts: DataFrame, load: str) -> None:
         stored = warehouse.load_spans(TIMES, "times", moment)
         wanted = spans.spans_of(facts, moment) if stored else []
         near = warehouse.read_loads(TIMES, spans.overlapping(stored, wanted) - {load})
-        known = time_rows(near.where(spans.within(moment, wanted)))
-        job.insert_new(warehouse, TIMES, time_rows(facts), known, load)
+        known = near.where(spans.within(moment, wanted)).select("start_time")
+        new = lookup(time_rows(facts), known, ["start_time"], "anti")
+        # The one row that can break a rule, that of undated facts, is set aside only once.
+        if not job.set_aside(warehouse, TIMES, set(warehouse.history(TIMES)) - {load}).isEmpty():
+            new = new.where(present("start_time"))
+        job.insert(warehouse, TIMES, new, load)
 
     Journal(warehouse, load).once(TIMES, write)
 
