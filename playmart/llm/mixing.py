@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from playmart.llm.corpus import identity, whole_text, words_of
 from playmart.llm.positions import with_offsets
 from playmart.operators.frames import literal_rows, task_slots
+from playmart.operators.ordered import top_per_group
 from playmart.sources.storage import Scratch, materialize
 
 # Weights are settings, held in memory: a column with more values than this is not a source.
@@ -288,24 +289,21 @@ def _slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
 def _with_excerpts(docs: DataFrame, spans: DataFrame, carried: list[str]) -> DataFrame:
     """Each span's ``excerpt``, ``doc_id`` and ``row``, whose own text is left out.
 
-    A text is shuffled and split once, however many spans it has. Repeated rows are interchangeable,
-    so they are numbered on both sides and paired off.
+    A text is shuffled once, however many spans it has. One of its repeated rows stands for all.
     """
-    copies = Window.partitionBy("origin")
     span = F.struct("start", "length", F.expr("length = size AS is_whole"), *carried)
-    wanted = (
-        spans.groupBy(F.struct("doc", "source").alias("origin"), "offset")
-        .agg(F.collect_list(span).alias("spans"))
-        .withColumn("copy", F.row_number().over(copies.orderBy("offset")))
+    # The key is text, because a struct would be cast for the join and so shuffled a second time.
+    wanted = spans.groupBy(F.to_json(F.struct("doc", "source")).alias("origin"), "offset").agg(
+        F.collect_list(span).alias("spans")
+    )
+    rows = docs.select(
+        F.to_json(F.struct(identity(), _source())).alias("origin"),
+        whole_text(),
+        F.struct("*").withField("text", F.lit("")).alias("row"),
     )
     return (
-        docs.select(
-            F.struct(identity(), _source()).alias("origin"),
-            whole_text(),
-            F.struct("*").withField("text", F.lit("")).alias("row"),
-        )
-        .withColumn("copy", F.row_number().over(copies.orderBy(F.to_json("row"))))
-        .join(wanted, ["origin", "copy"])
-        .select("origin.doc.doc_id", "row", F.inline(F.expr(_EXCERPTS)))
+        top_per_group(rows, ["origin"], [F.to_json("row")], 1)
+        .join(wanted.hint("merge"), "origin")
+        .select("row.doc_id", "row", F.inline(F.expr(_EXCERPTS)))
         .select("doc_id", "row", "excerpt", *(f"span.{name}" for name in carried))
     )

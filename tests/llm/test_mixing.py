@@ -5,7 +5,7 @@ import pytest
 
 from playmart.llm import mixing, queries
 from playmart.llm.corpus import read_table
-from tests.llm.support import documents, odd_rows, with_clashing_columns, words
+from tests.llm.support import documents, odd_rows, plan_of, with_clashing_columns, words
 from tests.support import in_order, rows_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -87,6 +87,12 @@ def test_documents_hold_the_same_words_as_blocks_in_unbroken_passages(spark):
     assert [row.text for row in passages if row.doc_id == 42] == [texts[42]] * 3
 
 
+def test_texts_are_shuffled_only_once(cluster_spark):
+    docs = numbered_corpus(cluster_spark)
+    plan = plan_of(mixing.mixed_documents(docs, small_mix(docs)))
+    assert plan[: plan.index("Scan")].count("Exchange") == 1
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_partitions(spark):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", 37)
