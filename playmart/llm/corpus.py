@@ -17,9 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import fits_broadcast
 from playmart.operators.joins import lookup
 from playmart.sources.storage import materialize
 
+# A Bloom filter has eight bits for each listed document, and at most 32 MB of them.
+_DOCS_PER_WORD, _MAX_WORDS = 8, 2**22
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -66,9 +70,21 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc`` is not listed."""
-    listed = materialize(unwanted.select("doc").distinct())
-    return lookup(packed(docs), listed, ["doc"], "anti").select("row.*")
+    """The rows of ``docs`` whose ``doc`` is not listed.
+
+    A list too long to broadcast may still fit a Bloom filter of bounded size. Then only the rows
+    that the filter suspects are shuffled to the exact join, and the others go straight through.
+    """
+    listed, rows = materialize(unwanted.select("doc").distinct()), packed(docs)
+    if fits_broadcast(listed) or (n_words := listed.count() // _DOCS_PER_WORD + 1) > _MAX_WORDS:
+        return lookup(rows, listed, ["doc"], "anti").select("row.*")
+    word = F.expr(f"pmod(shiftright(xxhash64(doc), 18), {n_words}) AS word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(doc) >> {n} & 63))" for n in (0, 6, 12)))
+    bloom = listed.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    rows = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
+    is_suspect = F.col("set_bits").bitwiseAND(bits).eqNullSafe(bits)
+    cleared = lookup(rows.where(is_suspect), listed, ["doc"], "anti")
+    return rows.where(~is_suspect).select("row.*").union(cleared.select("row.*"))
 
 
 def one_per_group(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
