@@ -88,16 +88,18 @@ class DigestIndex:
     def unseen(self, entries: DataFrame, table: str) -> DataFrame:
         """The entries that the index lacks, one partition per bucket."""
         known = self._spark.table(table).hint("merge")
-        return entries.repartition(self.buckets, "digest").join(known, "digest", "anti")
+        placed = entries.select(known.columns).repartition(self.buckets, "digest")
+        return placed.join(known, "digest", "anti")
 
     def _add(self, docs: DataFrame, commits: int) -> DataFrame:
         digests = storage.materialize(text_digests(docs))
-        with self.table() as table:
-            for part in _id_ranges(digests, commits):
-                self.unseen(first_entries(part), table).write.insertInto(table)
-                # The rows may come from another session, as a stream's batches do.
-                self._spark.catalog.refreshTable(table)
-            sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+        with self.table() as table, storage.Scratch(self._spark) as scratch:
+            # Stored, or Spark would join a small index first and send all copies to one task.
+            entries = scratch.keep(first_entries(digests, commits))
+            for commit in range(commits):
+                due = entries.where(F.col("commit") == commit)
+                self.unseen(due, table).write.insertInto(table)
+            sizes = entries.groupBy("digest").agg(F.sum("copies").alias("group_size"))
             known = self._spark.table(table).hint("merge")
             groups = storage.materialize(sizes.join(known, "digest"))
         judged = salted_lookup(digests, groups, ["digest"])
@@ -109,18 +111,15 @@ def text_digests(docs: DataFrame) -> DataFrame:
     return docs.select(identity(), digest.alias("digest"))
 
 
-def first_entries(digests: DataFrame) -> DataFrame:
-    """Each digest with its smallest id. Copies are reduced before the shuffle."""
-    return digests.groupBy("digest").agg(F.min("doc.doc_id").alias("keep_id"))
-
-
-def _id_ranges(digests: DataFrame, count: int) -> Iterator[DataFrame]:
-    """All rows in ``count`` ascending ranges of ids; the last has those without an id."""
-    doc_id = F.col("doc.doc_id")
-    if count > 1:
-        low, high = digests.select(F.min(doc_id), F.max(doc_id)).first()
-        for step in range(1, count if low is not None else 0):
-            is_older = F.coalesce(doc_id <= low + (high - low) * step // count, F.lit(False))
-            yield digests.where(is_older)
-            digests = digests.where(~is_older)
-    yield digests
+def first_entries(digests: DataFrame, commits: int = 1) -> DataFrame:
+    """Each digest's smallest id and ``copies`` per ``commit``. Null ids come last."""
+    doc_id, commit = F.col("doc.doc_id"), F.lit(0)
+    if commits > 1:
+        low, high = (bound or 0 for bound in digests.select(F.min(doc_id), F.max(doc_id)).first())
+        for step in range(1, commits):
+            commit += F.when(doc_id <= low + (high - low) * step // commits, 0).otherwise(1)
+    return (
+        digests.withColumn("commit", commit)
+        .groupBy("digest", "commit")
+        .agg(F.min(doc_id).alias("keep_id"), F.count("*").alias("copies"))
+    )
