@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +56,16 @@ def with_signals(texts: DataFrame) -> DataFrame:
 
 
 def _phrases(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - PHRASE_WORDS + 1)
-    phrases = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, PHRASE_WORDS)))
+    """A hash of each run of words, mixed from theirs. Two different runs share one in 2^60."""
+
+    def mixed(hashes: Column) -> Column:
+        def phrase(at: Column) -> Column:
+            parts = (F.shiftleft(F.get(hashes, at + n), n) for n in range(PHRASE_WORDS))
+            return reduce(lambda left, right: left.bitwiseXOR(right), parts)
+
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - PHRASE_WORDS), phrase)
+
+    phrases = let(F.transform(words, lambda word: F.xxhash64(word)), mixed)
     return F.when(F.size(words) > PHRASE_WORDS, phrases).otherwise(F.array())
 
 
@@ -76,6 +84,9 @@ def _words_in_repeats(phrases: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(phrases, lambda text, at: F.struct(text.alias("phrase"), at.alias("start")))
+    def placed(phrase: Column, at: Column) -> Column:
+        return F.struct(phrase.alias("phrase"), at.alias("start"))
+
+    starts = let(F.sort_array(F.transform(phrases, placed)), repeated_starts)
     has_repeats = F.size(F.array_distinct(phrases)) < F.size(phrases)
-    return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    return F.when(has_repeats, let(starts, covered)).otherwise(0)
