@@ -78,7 +78,10 @@ def score_quality(features: DataFrame, model: QualityModel, threshold: float = 0
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    chosen = rows.orderBy(F.xxhash64("doc_id", "features")).select("features").take(size)
+    """The rows with the least hashes. The filter keeps every task from sending its own least."""
+    lot = F.xxhash64("doc_id", "features") / 2.0**64 + 0.5
+    drawn = rows.where(lot <= (size + 5 * size**0.5) / max(rows.count(), 1))
+    chosen = drawn.orderBy(lot).select("features").take(size)
     return np.array([row.features for row in chosen]).reshape(-1, N_FEATURES)
 
 
