@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from codecs import charmap_decode
 from dataclasses import dataclass
 from functools import cache
 
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from playmart.llm.batches import distinct_chunks, offsets_of, text_slices
 from playmart.llm.corpus import doc_id, whole_text
@@ -25,21 +27,27 @@ from playmart.llm.corpus import doc_id, whole_text
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _MEMO_BYTES = 8 * 2**20
+# Letters, digits and white space all lie in the first four planes of Unicode.
+_PROBED_CODE_POINTS = (range(0x20), range(0x21, 0xD800), range(0xE000, 0x40000))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer with the strings, in its byte alphabet, proven to encode as one token."""
+    """A tokenizer with the strings, in its byte ``alphabet``, proven to encode as one token."""
 
-    tokenizer: Tokenizer
+    model: Model
+    alphabet: str
+    pre_token: re.Pattern
     whole_tokens: frozenset[str]
     special_strings: tuple[str, ...]
 
     def count(self, chunk: str) -> int:
         """The tokens of a text without special strings."""
-        merge, whole = self.tokenizer.model.tokenize, self.whole_tokens
-        pre_tokens = self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)
-        return sum([1 if piece in whole else len(merge(piece)) for piece, _ in pre_tokens])
+        total = 0
+        for pre_token in self.pre_token.findall(chunk):
+            spelled, _ = charmap_decode(pre_token.encode(), "strict", self.alphabet)
+            total += 1 if spelled in self.whole_tokens else len(self.model.tokenize(spelled))
+        return total
 
 
 @cache
@@ -51,7 +59,9 @@ def load_vocabulary(path: str) -> Vocabulary:
     strings = tokenizer.get_vocab(with_added_tokens=False)
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return Vocabulary(
-        tokenizer,
+        model,
+        _byte_alphabet(tokenizer),
+        _pre_token_pattern(tokenizer),
         frozenset(string for string in strings if len(model.tokenize(string)) == 1),
         tuple(sorted(specials, key=len, reverse=True)),
     )
@@ -107,6 +117,32 @@ def _begins_pre_token(data: np.ndarray) -> np.ndarray:
     return begins
 
 
+def _byte_alphabet(tokenizer: Tokenizer) -> str:
+    """The character for each byte: itself if it is printable, or else the next one after 255."""
+    characters = set(tokenizer.pre_tokenizer.alphabet())
+    stand_ins = iter(sorted(character for character in characters if ord(character) > 255))
+    return "".join(chr(n) if chr(n) in characters else next(stand_ins) for n in range(256))
+
+
+def _pre_token_pattern(tokenizer: Tokenizer) -> re.Pattern:
+    """The byte-level split pattern, with the character classes that the tokenizer itself shows.
+
+    Those of a Python package would follow another version of Unicode.
+    """
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    classes = {"a": "", "1": "", "\n": " "}
+    for points in _PROBED_CODE_POINTS:
+        for _, (start, end) in split("".join(map(chr, points))):
+            for member in classes:
+                if len(split(member + chr(points[start]))) == 1:
+                    classes[member] += f"\\U{points[start]:08x}-\\U{points[end - 1]:08x}"
+    letter, digit, space = classes.values()
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
 def _require_plain_byte_level(spec: dict) -> None:
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     plain = (

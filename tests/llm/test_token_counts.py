@@ -39,6 +39,15 @@ def test_odd_rows_and_random_texts_count_as_the_library_does(spark):
     assert_same_rows(counts.collect(), library_counts(rows))
 
 
+def test_every_code_point_splits_as_the_library_splits_it():
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    split, pattern = Tokenizer.from_file(PATH).pre_tokenizer, load_vocabulary(PATH).pre_token
+    for first in range(0, len(points), 4096):
+        text = "".join(map(chr, points[first : first + 4097]))
+        spans = [span for _, span in split.pre_tokenize_str(text)]
+        assert [match.span() for match in pattern.finditer(text)] == spans
+
+
 def test_a_vocabulary_string_that_the_merges_never_build_is_no_whole_token(spark, tmp_path):
     spec = json.loads(Tokenizer.from_file(PATH).to_str()) | {"added_tokens": []}
     spec["model"]["vocab"] = {s: n for n, s in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
