@@ -33,6 +33,7 @@ _FIELD_BITS = 11
 # Shuffling one probe costs about as much as verifying this many candidates.
 _PROBE_COST = 64
 _CELL_ROWS = 200_000
+_TASK_ROWS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -98,13 +99,16 @@ def spanning_links(
     def verify(cell: pa.Table) -> pa.Table:
         return _spanning_forest(cell, max_distance)
 
+    slots, expected = task_slots(points.sparkSession), _expected_postings(plan)
+    # Tasks are sized by the postings that they make, which far outweigh what they read.
+    points = points.repartition(max(slots, expected // _TASK_ROWS), "fingerprint")
     postings = points.mapInArrow(post, "key bigint, fingerprint bigint, is_probe boolean")
     grids = postings.groupBy("key").agg(
         F.ceil(F.count_if(~F.col("is_probe")) / tile_size).alias("height"),
         F.ceil(F.count_if("is_probe") / tile_size).alias("width"),
     )
     crowded = scratch.keep(grids.where("height > 1 OR width > 1"))
-    cells = max(4 * task_slots(points.sparkSession), _expected_postings(plan) // _CELL_ROWS)
+    cells = max(4 * slots, expected // _CELL_ROWS)
     return (
         _tiled(postings, crowded)
         .groupBy(F.pmod("tile", F.lit(cells)))
