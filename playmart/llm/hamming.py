@@ -34,6 +34,9 @@ _FIELD_BITS = 11
 _PROBE_COST = 64
 _CELL_ROWS = 200_000
 _TASK_ROWS = 20_000_000
+# A tile with this many candidate pairs repays a search of its own, which meets them in blocks.
+_CROWD_PAIRS = 20_000
+_BLOCK_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,7 @@ def spanning_links(
 
     A key with over ``tile_size`` entries or probes is cut into a grid of tiles, and tiles are dealt
     to cells of bounded size. A cell returns a spanning forest of the pairs that it verified, so a
-    crowd of near copies never has its pairs listed.
+    crowd of near copies never has its pairs listed, and most of them are not even compared.
     """
     plan = plan_search(points, max_distance, partitions)
 
@@ -175,6 +178,35 @@ def cheapest_allocation(costs: list[np.ndarray]) -> np.ndarray:
     return np.stack([left, *allocation], axis=1)
 
 
+def crowd_roots(entries: np.ndarray, probes: np.ndarray, max_distance: int) -> np.ndarray:
+    """For the entries and then the probes, the first of them that near pairs connect each to.
+
+    Either side meets the other in blocks, from the crowd's centre outwards. A fingerprint drops
+    out once it is connected to the most central entry: a pair is skipped only if both are, and
+    then it could connect nothing more. So only the crowd's fringe is compared with everything.
+    """
+    values = np.concatenate([entries, probes])
+    centre = (_bits(entries[:_BLOCK_ROWS]).mean(axis=0) > 0.5) @ (1 << np.arange(64))
+    outwards = np.argsort(_distances(values, centre), kind="stable")
+    sides = outwards[outwards < len(entries)], outwards[outwards >= len(entries)]
+    hub, roots = sides[0][0], np.arange(len(values))
+    for first in range(0, max(map(len, sides)), _BLOCK_ROWS):
+        for own, other in (sides, sides[::-1]):
+            apart, block = own[roots[own] != roots[hub]], other[first : first + _BLOCK_ROWS]
+            near = _distances(values[block, None], values[apart]) <= max_distance
+            # One link to the hub stands for all links to what is connected to it.
+            at_hub = roots[block] == roots[hub]
+            reached = apart[near[at_hub].any(axis=0)]
+            roots = _united(roots, reached, np.full(len(reached), hub))
+            rows, columns = np.divmod(np.flatnonzero(near[~at_hub]), max(len(apart), 1))
+            roots = _united(roots, block[~at_hub][rows], apart[columns])
+    return roots
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64))
+
+
 def _bits(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints[:, None] >> np.arange(64) & 1
 
@@ -220,19 +252,28 @@ def _tiled(postings: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _spanning_forest(cell: pa.Table, max_distance: int) -> pa.Table:
-    """All probes step through the entries of their tiles together."""
+    """Crowded tiles are searched one by one. In the others, all probes step on together."""
     tiles, is_probe = cell["tile"].to_numpy(), cell["is_probe"].to_numpy()
     values, nodes = np.unique(cell["fingerprint"].to_numpy(), return_inverse=True)
     order = np.argsort(tiles)
     entries, probes = order[~is_probe[order]], order[is_probe[order]]
     at, end = (np.searchsorted(tiles[entries], tiles[probes], side) for side in ("left", "right"))
-    entries, probes, roots = nodes[entries], nodes[probes], np.arange(len(values))
-    unsigned = values.view(np.uint64)
+    _, firsts, widths = np.unique(tiles[probes], return_index=True, return_counts=True)
+    entries, probes = nodes[entries], nodes[probes]
+
+    is_crowded, links = widths * (end - at)[firsts] >= _CROWD_PAIRS, [np.zeros((2, 0), np.int64)]
+    for first, width in zip(firsts[is_crowded], widths[is_crowded]):
+        sides = entries[at[first] : end[first]], probes[first : first + width]
+        members = np.concatenate(sides)
+        links.append([members, members[crowd_roots(*map(values.take, sides), max_distance)]])
+        at[first : first + width] = end[first]
+    roots = _united(np.arange(len(values)), *np.concatenate(links, axis=1))
+
     while (unfinished := at < end).any():
         probes, at, end = probes[unfinished], at[unfinished], end[unfinished]
         met = entries[at]
         # Both of a near pair find each other, so one direction is enough.
-        near = (met < probes) & (np.bitwise_count(unsigned[probes] ^ unsigned[met]) <= max_distance)
+        near = (met < probes) & (_distances(values[probes], values[met]) <= max_distance)
         roots = _united(roots, probes[near], met[near])
         at += 1
     linked = np.flatnonzero(roots != np.arange(len(roots)))
@@ -241,7 +282,8 @@ def _spanning_forest(cell: pa.Table, max_distance: int) -> pa.Table:
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each node's least connected node, after these further links."""
-    while not np.array_equal(left := roots[left], right := roots[right]):
+    while (apart := (left := roots[left]) != (right := roots[right])).any():
+        left, right = left[apart], right[apart]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(shorter := roots[roots], roots):
             roots = shorter

@@ -95,6 +95,31 @@ def test_a_crowd_of_near_copies_is_not_listed_in_pairs(spark):
         assert links.count() < 50 * len(values)
 
 
+def crowds(seed, size):
+    """Near copies of three fingerprints, with fringes that link late or never, and strangers."""
+    rng = random.Random(seed)
+    centres = [centre := rng.getrandbits(64), centre ^ 0x3FF, rng.getrandbits(64)]
+    near = {flipped(rng, rng.choice(centres), rng.randint(0, 7)) for _ in range(size)}
+    return rng.sample(sorted(near), len(near)) + [rng.getrandbits(64) for _ in range(20)]
+
+
+@pytest.mark.parametrize("n_entries, distance", [(1, 4), (70, 0), (400, 2), (400, 4), (800, 6)])
+def test_skipping_connected_pairs_loses_no_link_of_a_tile(n_entries, distance):
+    values = np.array(crowds(n_entries, 1200), np.uint64)
+    near = np.bitwise_count(values[:n_entries, None] ^ values[n_entries:]) <= distance
+    expected = components(range(len(values)), (np.argwhere(near) + [0, n_entries]).tolist())
+    roots = hamming.crowd_roots(*np.split(values.view(np.int64), [n_entries]), distance)
+    assert dict(enumerate(roots.tolist())) == expected
+
+
+def test_links_connect_what_all_near_pairs_do_in_crowded_tiles(spark):
+    values = crowds("tiles", 4000)
+    with Scratch(spark) as scratch:
+        links = hamming.spanning_links(points(spark, values), 4, 3, scratch, 256)
+        links = [(a % 2**64, b % 2**64) for a, b in links.collect()]
+    assert components(values, links) == components(values, all_near_pairs(values, 4))
+
+
 def test_correlated_bits_share_a_partition_whose_radius_is_then_the_least(spark):
     rng, tied = random.Random(0), [1, *range(0, 63, 3)]
     mask = sum(1 << bit for bit in tied)
