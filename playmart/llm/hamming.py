@@ -7,8 +7,8 @@ its bits are rare, narrow or none where they are common. Correlated bits share a
 a crowd fills one partition and can be avoided through the others.
 
 Three partitions cost about 45 probes per fingerprint at distance 4, and each probe meets one
-stranger per two million fingerprints. From about a billion fingerprints, two partitions are
-cheaper: some 560 probes, which meet one stranger per four billion.
+stranger per two million fingerprints. From about two billion fingerprints, the search takes two
+partitions instead: some 560 probes, which meet one stranger per four billion.
 """
 
 from __future__ import annotations
@@ -85,7 +85,11 @@ class SearchPlan:
 
 
 def spanning_links(
-    points: DataFrame, max_distance: int, partitions: int, scratch: Scratch, tile_size: int = 2048
+    points: DataFrame,
+    max_distance: int,
+    partitions: int | None,
+    scratch: Scratch,
+    tile_size: int = 2048,
 ) -> DataFrame:
     """Pairs of distinct ``fingerprint`` values that connect exactly what all near pairs connect.
 
@@ -119,9 +123,9 @@ def spanning_links(
     )
 
 
-def plan_search(points: DataFrame, max_distance: int, partitions: int) -> SearchPlan:
+def plan_search(points: DataFrame, max_distance: int, partitions: int | None) -> SearchPlan:
     """Group the bits and count the fields, in two passes over all fingerprints."""
-    if not 2 <= partitions <= 64 or max_distance < 0:
+    if partitions not in (None, *range(2, 65)) or max_distance < 0:
         raise ValueError("the search needs 2 to 64 partitions and a distance of at least 0")
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
@@ -130,6 +134,7 @@ def plan_search(points: DataFrame, max_distance: int, partitions: int) -> Search
 
     products = summed(points, moments, (65, 65))
     population = max(int(products[64, 64]), 1)
+    partitions = partitions or cheapest_partitions(population, max_distance)
     means = products[64, :64] / population
     groups = group_bits(products[:64, :64] / population - np.outer(means, means), partitions)
     shape = (partitions, -(-len(groups[0]) // _FIELD_BITS), 2**_FIELD_BITS)
@@ -147,6 +152,21 @@ def plan_search(points: DataFrame, max_distance: int, partitions: int) -> Search
     return SearchPlan(groups, nearby, population, max_distance)
 
 
+def cheapest_partitions(population: int, max_distance: int) -> int:
+    """Two or three, whichever costs evenly spread fingerprints less in probes and strangers."""
+
+    def cost(partitions: int) -> float:
+        widths, units = (map(len, np.array_split(range(n), partitions)) for n in (64, steps))
+        return sum(
+            comb(width, flips) * (_PROBE_COST + population / 2**width)
+            for width, own_units in zip(widths, units)
+            for flips in range(own_units)
+        )
+
+    steps = max_distance + 1
+    return min((2, 3), key=cost)
+
+
 def group_bits(covariance: np.ndarray, partitions: int) -> list[list[int]]:
     """Partitions of near-equal width, each grown greedily by the bit most correlated with it."""
     spread = np.sqrt(np.maximum(np.diag(covariance), 1e-12))

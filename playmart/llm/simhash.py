@@ -22,21 +22,22 @@ _HASHES_AT_ONCE = 2**16
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int = 3
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int | None = None
 ) -> DataFrame:
     """Each row's ``doc_id``, 64-bit ``fingerprint`` and ``component_id``.
 
     Fingerprints link if at most ``max_distance`` bits differ, and a component is named after the
     smallest id that its links reach, which is null only if no member has one. No link is missed;
-    ``partitions`` (see ``hamming``) changes only the cost. Texts without words have fingerprint 0
-    and link like any other. Repeated rows get the same result.
+    ``partitions`` (see ``hamming``) changes only the cost, and by default suits the corpus's size.
+    Texts without words have fingerprint 0 and link like any other. Repeated rows get the same
+    result.
     """
     components = _components(docs, shingle_words, max_distance, partitions)
     return components.select("doc.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int = 3
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int | None = None
 ) -> DataFrame:
     """Exactly one row of each component: the one that it is named after."""
     components = _components(docs, shingle_words, max_distance, partitions)
@@ -70,7 +71,9 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(identity(), whole_text()).mapInArrow(sign, schema)
 
 
-def _components(docs: DataFrame, shingle_words: int, distance: int, partitions: int) -> DataFrame:
+def _components(
+    docs: DataFrame, shingle_words: int, distance: int, partitions: int | None
+) -> DataFrame:
     """Only distinct fingerprints are searched, so any number of exact copies costs one."""
     signed = materialize(_fingerprints(docs, shingle_words))
     with Scratch(docs.sparkSession) as scratch:

@@ -72,7 +72,7 @@ def test_odd_rows_match_brute_force(cluster_spark):
     assert_same_rows([(a, value % 2**64, b) for a, value, b in found], brute_force(odd_rows()))
 
 
-@pytest.mark.parametrize("distance, partitions", [(0, 3), (3, 2), (4, 3), (4, 7), (7, 4)])
+@pytest.mark.parametrize("distance, partitions", [(0, 3), (3, 2), (4, 2), (4, 3), (4, 7), (7, 4)])
 def test_links_connect_what_all_near_pairs_do_even_in_split_crowds(spark, distance, partitions):
     rng = random.Random(partitions)
     centre = rng.getrandbits(64)
@@ -130,6 +130,11 @@ def test_correlated_bits_share_a_partition_whose_radius_is_then_the_least(spark)
     assert (radii[:, 0] == -1).all() and (radii.sum(axis=1) == 4 - 3 + 1).all()
 
 
+def test_partitions_widen_when_strangers_cost_more_than_probes():
+    populations = (1, 10**6, 10**9, 3 * 10**9, 10**11)
+    assert [hamming.cheapest_partitions(n, 4) for n in populations] == [3, 3, 3, 2, 2]
+
+
 def test_the_allocation_is_the_cheapest_of_all():
     costs = list(np.random.default_rng(0).random((3, 50, 6)))
     for row, chosen in enumerate(hamming.cheapest_allocation(costs).tolist()):
