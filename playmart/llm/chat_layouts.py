@@ -104,8 +104,10 @@ LAYOUTS = (
 )
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The ``conv_id``, ``fingerprint``, ``layout`` and ``turns`` of each JSON ``record``.
+def canonical_turns(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keys: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """The ``keys``, ``fingerprint``, ``layout`` and ``turns`` of each JSON ``record``.
 
     A turn has a ``role`` and a ``text``, both empty where the record has none. A record that is
     null, malformed or of no known layout keeps its row, with null turns. Repeated records and
@@ -127,10 +129,10 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         F,
     )
     return (
-        records.select("conv_id", F.try_parse_json("record").alias("record"))
+        records.select(*keys, F.try_parse_json("record").alias("record"))
         .withColumn("fingerprint", _fingerprint(paths))
         .withColumn("layout", F.try_element_at(by_fingerprint, F.col("fingerprint")))
-        .select("conv_id", "fingerprint", "layout", turns.alias("turns"))
+        .select(*keys, "fingerprint", "layout", turns.alias("turns"))
     )
 
 
@@ -140,6 +142,7 @@ def turns_from_rows(rows: DataFrame, turns_per_part: int | None = None) -> DataF
     Turns without a number come last, ties are ordered by role and text, and repeated rows stay
     repeated. A null role or text is empty, and rows without an id form one conversation. A part
     must fit in a row: where conversations can be endless, ``turns_per_part`` cuts them by number.
+    Pass ``part`` on as a key: the formatted parts, in order with null last, add up to the whole.
     """
     turn = F.col("turn")
     part = F.floor(turn / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,8 +71,10 @@ class Template:
         return self.turn_start, self.turn_end, *self.reserved
 
 
-def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
-    """Each row's ``conv_id``, its ``turns`` as one ``formatted`` text, and its ``loss_spans``.
+def format_chats(
+    chats: DataFrame, template: Template = Template(), keys: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """Each row's ``keys``, its ``turns`` as one ``formatted`` text, and its ``loss_spans``.
 
     A span is the ``start``, from 0, and ``length`` in UTF-8 bytes of one text of the learned role,
     without markers. Null turns give nulls, and no turns an empty text. Roles may come in any order
@@ -95,8 +98,8 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
     end_bytes = len(template.turn_end.encode())
     ends = _running_totals(F.transform("pieces", size))
     texts = F.transform("pieces", lambda p: F.concat(p.head, p.body, F.lit(template.turn_end)))
-    return chats.select("conv_id", F.transform("turns", rendered).alias("pieces")).select(
-        "conv_id",
+    return chats.select(*keys, F.transform("turns", rendered).alias("pieces")).select(
+        *keys,
         F.array_join(texts, "").alias("formatted"),
         F.array_compact(F.zip_with("pieces", ends, span)).alias("loss_spans"),
     )

@@ -123,6 +123,17 @@ def test_rows_with_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert turns_from_rows(rows.selectExpr("*", "0 AS part"), turns_per_part=1).count() == 4
 
 
+def test_the_formatted_parts_of_a_long_conversation_add_up_to_the_whole(cluster_spark):
+    said = [(1, no, ("user", "assistant")[no % 2], f"</s> {no}") for no in range(-5, 300)]
+    rows = frame(cluster_spark, [(1, None, "user", "last"), *said], ROWS)
+    parts = format_chats(turns_from_rows(rows, turns_per_part=20), keys=("conv_id", "part"))
+    parts = parts.withColumn("task", F.spark_partition_id()).collect()
+    parts.sort(key=lambda row: (row.part is None, row.part))
+    whole = format_chats(turns_from_rows(rows)).first().formatted
+    assert "".join(row.formatted for row in parts) == whole
+    assert len({row.task for row in parts}) > 4
+
+
 def test_null_turns_no_turns_and_no_rows(spark):
     turns = "if(id = 0, NULL, cast(array() AS array<struct<role: string, text: string>>)) AS turns"
     chats = spark.range(2).selectExpr("id AS conv_id", turns, "1 AS pieces", "2 AS formatted")
