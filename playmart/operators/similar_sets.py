@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import task_slots
 from playmart.operators.joins import lookup
 from playmart.sources.storage import materialize
 
@@ -15,6 +16,7 @@ _CHANCE_SIMILARITY = 0.05
 
 # Minima per aggregation row; more would not fit whole-stage code generation.
 _MINIMA_PER_ROW = 64
+_ROWS_PER_TASK = 100_000
 
 
 def similar_sets(
@@ -37,12 +39,12 @@ def similar_sets(
     )
     content = ["size", "print_1", "print_2"]
     sets = owners.groupBy(*content).agg(F.min("owner").alias("set"))
-    sizes = sets.select("set", "size")
-    elements = lookup(members.withColumnRenamed("owner", "set"), sizes, ["set"])
-    candidates = _candidates(elements, owners.count(), min_similarity, miss_rate)
+    hashes = members.selectExpr("owner AS set", "xxhash64(element) AS element")
+    elements = lookup(hashes, sets.select("set", "size"), ["set"])
+    candidates = materialize(_candidates(elements, owners.count(), min_similarity, miss_rate))
 
-    smaller = elements.selectExpr("set AS small", "element")
-    larger = elements.selectExpr("set AS large", "element")
+    smaller = members.selectExpr("owner AS small", "element")
+    larger = members.selectExpr("owner AS large", "element")
     alike = (
         lookup(lookup(smaller, candidates, ["small"]), larger, ["large", "element"], "semi")
         .groupBy("small", "large", "sizes")
@@ -66,6 +68,8 @@ def _candidates(elements: DataFrame, sets: int, threshold: float, miss_rate: flo
     """The pairs of sets that agree in a band and whose sizes allow the threshold.
 
     Bands lengthen with the number of sets, so that a set meets about one other by chance in each.
+    A set's hashed elements are brought together first: otherwise every task that holds one of them
+    would shuffle hundreds of partial minima for it.
     """
     length = max(4, math.ceil(math.log(sets + 1) / -math.log(_CHANCE_SIMILARITY)))
     agreement = min(threshold**length, 0.5)
@@ -74,13 +78,18 @@ def _candidates(elements: DataFrame, sets: int, threshold: float, miss_rate: flo
         f"xxhash64({', '.join(f'min(xxhash64(seed, {band * length + n}))' for n in range(length))})"
         for band in range(per_row)
     )
+    rows = math.ceil(bands / per_row)
+    tasks = max(task_slots(elements.sparkSession), sets * rows // _ROWS_PER_TASK)
     banded = materialize(
-        elements.selectExpr("set", "size", "xxhash64(element) AS element")
-        .selectExpr("*", f"explode(sequence(1, {math.ceil(bands / per_row)})) AS row")
+        elements.repartition(tasks, "set")
+        .selectExpr("*", f"explode(sequence(1, {rows})) AS row")
         .selectExpr("set", "size", "row", "xxhash64(element, row) AS seed")
         .groupBy("set", "size", "row")
         .agg(F.expr(f"array({band_keys})").alias("bands"))
         .select(F.explode("bands").alias("band"), "size", "set")
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("band")))
+        .where("sharers > 1")
+        .drop("sharers")
     )
     return (
         lookup(banded, banded.toDF("band", "other_size", "other"), ["band"])
