@@ -5,16 +5,18 @@ membership weighs the same. The ties are never listed: a node's weight toward a
 from how many members of that community each of its groups has.
 
 Every item starts in a community of its own. Nodes move while that raises modularity, and then each
-community becomes one node that moves in the same way. All of it is joins and aggregations.
+community becomes one node that moves in the same way. All of it is joins and aggregations, on numbers that
+stand for the items, and a pass stores only one row per node.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import task_slots
 from playmart.operators.joins import lookup
 from playmart.operators.ordered import top_per_group
 from playmart.sources.storage import Scratch, materialize
@@ -23,6 +25,9 @@ from playmart.sources.storage import Scratch, materialize
 # choice. That keeps a huge group's work linear. A gain is then never overrated, only found later.
 _PROPOSALS = 16
 
+# A group with more items than this is never gathered in one task.
+_GATHERED_SIZE = 1000
+
 
 class NotConverged(RuntimeError):
     """Modularity was still rising when the passes ran out."""
@@ -36,105 +41,187 @@ def communities(members: DataFrame, min_gain: float = 0.002, max_passes: int = 2
     ``min_gain`` of modularity.
     """
     with Scratch(members.sparkSession) as scratch:
-        sizes = members.groupBy("group").count().where("count > 1")
-        ties = lookup(members, sizes, ["group"]).selectExpr(
-            "xxhash64(group) AS group", "item AS node", "1L AS mass", "1 / (count - 1) AS tie"
+        sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+        shared = scratch.keep(
+            lookup(members, sizes, ["group"]).selectExpr("xxhash64(group) AS group", "size", "item")
         )
-        search = _Search(scratch, min_gain, max_passes)
-        items = scratch.keep(ties.withColumn("community", F.col("node")))
-        items, gain = search.settle(items)
+        # The numbers follow the items' order, so ties fall the same way however rows are split.
+        names = shared.groupBy("item").agg(F.count("*").alias("degree")).orderBy("item")
+        names = scratch.keep(names.withColumn("node", F.monotonically_increasing_id()))
+        items = lookup(shared, names, ["item"]).selectExpr("group", "size", "node", "1L AS mass")
+        items = scratch.keep(items)
+        titles = names.selectExpr("node AS community", "item AS title")
+        search = _Search(scratch, titles, items.count(), min_gain, max_passes)
+        homes, gain = search.settle(items, names.selectExpr("node", "degree", "node AS community"))
         while gain >= min_gain:
-            nodes = items.groupBy("group", "tie", "community").agg(F.sum("mass").alias("mass"))
-            nodes, gain = search.settle(scratch.keep(nodes.withColumn("node", F.col("community"))))
-            merged = nodes.selectExpr("node AS part", "community").distinct()
-            items = lookup(items.withColumnRenamed("community", "part"), merged, ["part"])
-            items = scratch.keep(items.drop("part"))
+            nodes = (
+                lookup(items, homes, ["node"])
+                .groupBy("group", "size", F.col("community").alias("node"))
+                .agg(F.sum("mass").alias("mass"))
+            )
+            alone = homes.groupBy("community").agg(F.sum("degree").alias("degree"))
+            alone = alone.withColumn("node", F.col("community"))
+            merged, gain = search.settle(scratch.keep(nodes), alone)
+            merged = merged.selectExpr("node AS part", "community")
+            homes = lookup(homes.withColumnRenamed("community", "part"), merged, ["part"])
+            homes = scratch.keep(homes.drop("part"))
             if gain >= min_gain:
-                items, _ = search.settle(items)
-        return materialize(
-            lookup(items, _presence(items), ["group", "community"])
-            .groupBy(F.col("node").alias("item"), "community")
-            .agg(F.expr("avg(tie * (present - 1)) AS affinity"))
+                homes, _ = search.settle(items, homes)
+        placed = lookup(items, homes, ["node"])
+        affinities = (
+            lookup(placed, _presence(placed), ["group", "community"])
+            .groupBy("node", "community")
+            .agg(F.expr("avg((present - 1) / (size - 1)) AS affinity"))
         )
+        named = lookup(affinities.join(names, "node"), titles, ["community"])
+        return materialize(named.selectExpr("item", "title AS community", "affinity"))
 
 
 class _Search:
-    """Moves nodes between communities. A state has a row per ``node`` and ``group``."""
+    """Moves nodes between communities.
+
+    ``ties`` have the ``mass`` of each ``node`` in each ``group``, and that group's ``size``.
+    ``homes`` have each node's ``community`` and its ``degree``, which is all its mass.
+    """
 
-    def __init__(self, scratch: Scratch, min_gain: float, max_passes: int):
+    def __init__(
+        self, scratch: Scratch, titles: DataFrame, mass: int, min_gain: float, max_passes: int
+    ):
         self._scratch, self._min_gain, self._max_passes = scratch, min_gain, max_passes
+        self._titles, self._whole = titles, max(mass, 1)
         self._passes = count(1)
 
-    def settle(self, state: DataFrame) -> tuple[DataFrame, float]:
-        """The state once moves toward larger and smaller communities both stall, and the gain.
+    def settle(self, ties: DataFrame, homes: DataFrame) -> tuple[DataFrame, float]:
+        """The homes once moves toward larger and smaller communities both stall, and the gain.
 
         Allowing one direction per pass keeps two nodes from swapping places. A pass whose moves
         together do harm is discarded.
         """
-        options, quality = self._options(state)
+        has_giants = not ties.where(F.col("size") > _GATHERED_SIZE).isEmpty()
+        options, quality = self._options(ties, homes, has_giants)
         first_quality, upward, stalls = quality, True, 0
         while stalls < 2:
-            moves, gain = self._scratch.keep(_best_moves(options, upward)), 0.0
-            if not moves.isEmpty():
-                moved = lookup(state, moves, ["node"], "left")
-                moved = moved.withColumn("community", F.coalesce("toward", "community"))
-                moved = self._scratch.keep(moved.drop("toward"))
-                later_options, later_quality = self._options(moved)
+            toward, gain = F.col("larger" if upward else "smaller"), 0.0
+            if not options.where(toward.isNotNull()).isEmpty():
+                moved = options.withColumn("community", F.coalesce(toward, "community"))
+                later_options, later_quality = self._options(ties, moved, has_giants)
                 if (gain := later_quality - quality) > 0:
-                    state, options, quality = moved, later_options, later_quality
+                    options, quality = later_options, later_quality
             if gain >= self._min_gain:
                 stalls = 0
             else:
                 upward, stalls = not upward, stalls + 1
-        return state, quality - first_quality
+        return options.select("node", "degree", "community"), quality - first_quality
 
-    def _options(self, state: DataFrame) -> tuple[DataFrame, float]:
-        """Each node's ``pull`` toward its own and the proposed communities, and the modularity.
+    def _options(
+        self, ties: DataFrame, homes: DataFrame, has_giants: bool
+    ) -> tuple[DataFrame, float]:
+        """Each node's home, its best ``larger`` and ``smaller`` community, and the modularity.
 
         That leaves out the ties inside nodes, which no move can change.
         """
         if (pass_no := next(self._passes)) > self._max_passes:
             raise NotConverged(f"communities still changed after {self._max_passes} passes")
-        present = _presence(state)
-        order = [F.desc("present"), F.xxhash64("community", F.lit(pass_no))]
-        proposed = top_per_group(present, ["group"], order, _PROPOSALS).drop("place")
-        others = lookup(state, proposed.withColumnRenamed("community", "toward"), ["group"])
-        own = lookup(state, present, ["group", "community"]).withColumns(
-            {"toward": F.col("community"), "present": F.expr("present - mass")}
+        volumes = (
+            homes.groupBy("community")
+            .agg(F.sum("degree").alias("volume"))
+            .join(self._titles, "community")
+            .select("community", "volume", F.xxhash64("title", F.lit(pass_no)).alias("draw"))
         )
-        pulls = self._scratch.keep(
-            own.unionByName(others.where("toward <> community"))
-            .groupBy("node", "community", "toward")
-            .agg(F.expr("sum(tie * mass * present) AS pull"), F.sum("mass").alias("degree"))
-        )
-        totals = (
-            pulls.where("toward = community")
-            .groupBy("toward")
-            .agg(F.sum("degree").alias("volume"), F.sum("pull").alias("inside"))
-        )
-        sums = totals.selectExpr("sum(volume)", "sum(inside)", "sum(pow(volume, 2))").first()
-        whole, inside, squares = sums if sums[0] else (1, 0, 0)
-        shares = totals.select("toward", (F.col("volume") / whole).alias("share"))
-        pulls = pulls.withColumn("degree_share", F.col("degree") / whole)
-        return lookup(pulls, shares, ["toward"]), round(inside / whole - squares / whole**2, 12)
+        homes = lookup(homes.select("node", "degree", "community"), volumes, ["community"])
+        state = lookup(ties, self._scratch.keep(homes), ["node"])
+        is_giant = F.col("size") > _GATHERED_SIZE
+        offers = _proposals_by_window(state.where(~is_giant))
+        if has_giants:
+            offers = offers.unionByName(_proposals_by_join(state.where(is_giant)))
+        options = self._scratch.keep(_best_moves(_pulls(offers, self._whole), self._whole))
+        sums = options.selectExpr("sum(inside)", "sum(double(degree) * volume)").first()
+        inside, squares = (value or 0 for value in sums)
+        return options, round(inside / self._whole - squares / self._whole**2, 12)
+
 
+def _presence(state: DataFrame, *carried: str) -> DataFrame:
+    return state.groupBy("group", "community", *carried).agg(F.sum("mass").alias("present"))
 
-def _presence(state: DataFrame) -> DataFrame:
-    return state.groupBy("group", "community").agg(F.sum("mass").alias("present"))
 
+def _offer() -> Column:
+    return F.expr("struct(community AS toward, volume AS their_volume, present AS their_mass)")
 
-def _best_moves(options: DataFrame, upward: bool) -> DataFrame:
-    """For each node that can gain, the community ``toward`` which it gains most."""
-    staying = options.where("toward = community").selectExpr(
-        "node", "degree", "pull AS own_pull", "share AS own_share", "degree_share"
+
+def _proposals_by_window(state: DataFrame) -> DataFrame:
+    """Each membership with the mass ``present`` of its community, and what its group proposes."""
+    group = Window.partitionBy("group")
+    is_proposed = F.col("place") <= _PROPOSALS
+    # A small group proposes all its communities, so its draws need not travel.
+    return (
+        state.withColumn("draw", F.when(F.col("size") > _PROPOSALS, F.col("draw")))
+        .repartition("group")
+        .withColumn("present", F.sum("mass").over(Window.partitionBy("group", "community")))
+        .withColumn("place", F.dense_rank().over(group.orderBy(F.desc("present"), "draw")))
+        .withColumn("proposed", F.collect_set(F.when(is_proposed, _offer())).over(group))
+        .drop("place")
+    )
+
+
+def _proposals_by_join(state: DataFrame) -> DataFrame:
+    """The same with more shuffles, for groups of any size."""
+    present = _presence(state, "volume", "draw")
+    proposed = (
+        top_per_group(present, ["group"], [F.desc("present"), "draw"], _PROPOSALS)
+        .groupBy("group")
+        .agg(F.collect_list(_offer()).alias("proposed"))
     )
-    gain = "round(pull - own_pull - degree * (share - own_share + degree_share), 9)"
-    there, here = F.struct("share", "toward"), F.struct("own_share", "community")
+    own = lookup(state, present.drop("volume", "draw"), ["group", "community"])
+    return lookup(own, proposed, ["group"])
+
+
+def _pulls(offers: DataFrame, whole: int) -> DataFrame:
+    """Each node's ``pull`` toward its own community and, at least, the best one in each direction.
+
+    A node's memberships meet in one task, which passes on only those three. A hub's are dealt into
+    lanes, whose sums are all passed on and added up.
+    """
+    lane_size = max(whole // (4 * task_slots(offers.sparkSession)), _GATHERED_SIZE)
+    with_own = F.when(F.array_contains("proposed", _offer()), F.col("proposed"))
+    with_own = with_own.otherwise(F.array_append("proposed", _offer()))
+    there, here = F.struct("their_volume", "toward"), F.struct("volume", "community")
+    pull = "mass * (their_mass - if(toward = community, mass, 0)) / (size - 1)"
+    move = ["node", "degree", "community", "volume", "toward", "their_volume", "upward"]
+    in_lanes = (
+        offers.withColumn("proposed", with_own)
+        .withColumn("lane", F.expr(f"pmod(group, degree div {lane_size} + 1)"))
+        .repartition("node", "lane")
+        .select("*", F.inline("proposed"))
+        .withColumn("upward", F.when(F.expr("toward <> community"), there > here))
+        .groupBy(*move, "lane")
+        .agg(F.expr(f"sum({pull}) AS pull"))
+        .withColumn("unfinished", F.when(F.col("degree") >= lane_size, F.col("toward")))
+    )
+    order = [_worth(whole).desc(), F.desc("toward")]
+    leading = top_per_group(in_lanes, ["node", "lane", "upward", "unfinished"], order, 1)
+    return leading.groupBy(*move).agg(F.sum("pull").alias("pull"))
+
+
+def _worth(whole: int) -> Column:
+    """Orders a node's moves by their gain, rounded so that the order of sums does not matter."""
+    return F.expr(f"rint((pull - degree * (their_volume / {whole})) * 1e9)")
+
+
+def _best_moves(pulls: DataFrame, whole: int) -> DataFrame:
+    """Each node's pull ``inside`` its community, and where it gains most; null if nowhere."""
+    move = F.struct(_worth(whole).alias("worth"), "toward", "pull", "their_volume")
+
+    def if_gaining(way: str) -> Column:
+        growth = f"({way}.their_volume - volume + degree) / {whole}"
+        gain = f"round({way}.pull - inside - degree * ({growth}), 9)"
+        return F.expr(f"if({gain} > 0, {way}.toward, NULL)")
+
     return (
-        lookup(options.drop("degree", "degree_share"), staying, ["node"])
-        .where(there > here if upward else there < here)
-        .withColumn("gain", F.expr(gain))
-        .where("gain > 0")
-        .groupBy("node")
-        .agg(F.max(F.struct("gain", "toward"))["toward"].alias("toward"))
+        pulls.groupBy("node", "degree", "community", "volume")
+        .agg(
+            F.expr("max(if(upward IS NULL, pull, NULL)) AS inside"),
+            F.max(F.when(F.col("upward"), move)).alias("larger"),
+            F.max(F.when(~F.col("upward"), move)).alias("smaller"),
+        )
+        .withColumns({way: if_gaining(way) for way in ("larger", "smaller")})
     )
