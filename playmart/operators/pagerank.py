@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import total
-from playmart.operators.frames import cached, fits_broadcast, task_slots, union_all
-from playmart.operators.joins import salted_lookup
+from playmart.operators.frames import cached, fits_broadcast, literal_rows, task_slots, union_all
+from playmart.operators.joins import lookup, salted_lookup
 from playmart.sources.storage import Scratch, materialize
 
 _STEPS_PER_CHECK = 6
 _MAX_CHECKS = 100
+_CHANGE = "abs(score - before) / score"
+
+# Up to this share of the nodes are iterated on their own, with one stand-in for all the others.
+_STRAGGLER_SHARE = 0.05
+_STAND_IN = -1
 
 
 def pagerank(
@@ -25,28 +30,32 @@ def pagerank(
     ``edges`` holds ``source``, ``target`` and a positive ``weight``; ``nodes`` may add nodes
     without edges. A node without outgoing edges jumps anywhere. The iteration ends when a step
     changes no score by more than ``tolerance`` of its value.
+
+    The larger a graph, the likelier it has a nearly closed loop, which takes four times the usual
+    steps. Once only a few nodes still change, those steps are taken over their links alone.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges)
         nodes = scratch.keep(_describe_nodes(nodes, edges))
         scores = nodes.selectExpr("id", "lanes", "in_weight + 1D AS score", "0D AS before")
-        with _placed(scratch.keep(_links(nodes, edges))) as links:
+        stored_links = scratch.keep(_links(nodes, edges))
+        with _placed(stored_links) as links:
             for _ in range(_MAX_CHECKS):
-                count, mass, stranded, change = scores.selectExpr(
+                count, mass, stranded, changing = scores.selectExpr(
                     "count(*)",
                     "sum(score)",
                     "sum(if(lanes = 0, score, 0))",
-                    "max(abs(score - before) / score)",
+                    f"count_if({_CHANGE} > {tolerance!r}D)",
                 ).first()
-                if count == 0 or change <= tolerance:
+                if changing == 0:
                     shares = scores.select("id", (F.col("score") / F.lit(mass)).alias("score"))
                     return materialize(nodes.join(shares, "id").drop("id", "lanes"))
                 # The size of the jump only scales the fixed point, so it can stay the same for
                 # several steps, and those need no global sum.
                 jump = ((1 - damping) * mass + damping * stranded) / count
-                for _ in range(_STEPS_PER_CHECK):
-                    scores = _step(scores, links, damping, jump)
-                scores = scratch.keep(scores)
+                if changing <= _STRAGGLER_SHARE * count:
+                    scores = _settle(scores, stored_links, damping, jump, tolerance, scratch)
+                scores = scratch.keep(_steps(scores, links, damping, jump))
     raise RuntimeError("PageRank did not converge")
 
 
@@ -80,8 +89,11 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     between = salted_lookup(between, targets, ["target"], like=edges).selectExpr(
         "id", "pmod(xxhash64(to), lanes) AS lane", "to", "weight / out_weight AS share"
     )
-    to_self = nodes.selectExpr("id", "0L AS lane", "id AS to", "0D AS share", "lanes AS own_lanes")
-    return union_all([between, to_self])
+    return union_all([between, _to_self(nodes)])
+
+
+def _to_self(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("id", "0L AS lane", "id AS to", "0D AS share", "lanes AS own_lanes")
 
 
 @contextmanager
@@ -94,6 +106,50 @@ def _placed(links: DataFrame) -> Iterator[DataFrame]:
             yield placed
 
 
+def _settle(
+    scores: DataFrame,
+    links: DataFrame,
+    damping: float,
+    jump: float,
+    tolerance: float,
+    scratch: Scratch,
+) -> DataFrame:
+    """The scores after iterating only those that still change (Kamvar et al., 2004).
+
+    What the other nodes send them is held fixed, as links from the stand-in. Nothing points to that
+    node, so its score stays at ``jump``.
+    """
+    changes = F.expr(_CHANGE) > tolerance
+    slow = scratch.keep(scores.where(changes))
+    inward = scratch.keep(lookup(links, slow.selectExpr("id AS to"), ["to"], "semi"))
+    inward = lookup(inward, scores.withColumn("is_slow", changes), ["id"])
+    fixed = (
+        inward.where("NOT is_slow")
+        .groupBy("to")
+        .agg((F.expr("sum(score * share)") / jump).alias("share"))
+        .withColumns({"id": F.lit(_STAND_IN), "lane": F.lit(0)})
+    )
+    stand_in = literal_rows(
+        scores.sparkSession,
+        [{"id": _STAND_IN, "lanes": 1, "score": jump}],
+        "id bigint, lanes bigint, score double",
+    )
+    near = union_all([inward.where("is_slow").select(links.columns), fixed, _to_self(stand_in)])
+    slow = union_all([slow, stand_in])
+    with _placed(scratch.keep(near)) as near:
+        for _ in range(_MAX_CHECKS):
+            slow = scratch.keep(_steps(slow, near, damping, jump))
+            if slow.where(changes).isEmpty():
+                break
+    return scores.where(~changes).unionByName(slow.where(F.col("id") != _STAND_IN))
+
+
+def _steps(scores: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
+    for _ in range(_STEPS_PER_CHECK):
+        scores = _step(scores, links, damping, jump)
+    return scores
+
+
 def _step(scores: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
     """Move the scores along the links once. The links stay where they are; only scores shuffle."""
     lanes = "explode(sequence(0, greatest(lanes - 1, 0))) AS lane"
