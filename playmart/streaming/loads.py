@@ -11,9 +11,11 @@ from playmart.functions.values import one_of
 from playmart.operators.frames import distinct_unchanged, union_all
 from playmart.operators.joins import unseen
 from playmart.operators.records import accepted
+from playmart.operators.repeats import screen_repeats
 from playmart.plans.etl.staging import event_feed, receive, store
 from playmart.plans.upkeep.deliveries import add_plays
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, TIMES, TRACED_EVENTS, Table, fields
+from playmart.sources.storage import Scratch
 from playmart.sources.warehouse import Warehouse, partition_values
 from playmart.streaming.runner import StreamJob
 
@@ -84,6 +86,7 @@ class DistinctEvents(StreamJob):
     """Store the first copy of each event, however long after it the others come.
 
     Copies share their ``ts``, so a batch is compared only with the stored weeks that it touches.
+    Of both, only the rows whose hash may repeat are shuffled to the exact comparison.
     """
 
     name = "distinct_events"
@@ -93,9 +96,14 @@ class DistinctEvents(StreamJob):
         weeks = partition_values(batch, week_partition("ts"))
         stored = self.warehouse.read(DISTINCT_EVENTS)
         earlier = stored.where(one_of("week_no", weeks) & (F.col("batch_no") < batch_no))
-        first_copies = unseen(distinct_unchanged(batch), earlier)
-        placed = first_copies.select("*", week_partition("ts"), F.lit(batch_no).alias("batch_no"))
-        self.warehouse.overwrite_partitions(DISTINCT_EVENTS, placed)
+        with Scratch(self.warehouse.spark) as scratch:
+            single, suspects, originals = screen_repeats(batch, earlier, scratch)
+            cleared = unseen(scratch.keep(distinct_unchanged(suspects)), originals)
+            place = week_partition("ts"), F.lit(batch_no).alias("batch_no")
+            # Unless gathered by week, these few rows would add a file per task and week.
+            gathered = cleared.select("*", *place).hint("rebalance", "week_no")
+            placed = single.select("*", *place).unionByName(gathered)
+            self.warehouse.overwrite_partitions(DISTINCT_EVENTS, placed)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(DISTINCT_EVENTS).select(*STAGING_EVENTS.columns)
