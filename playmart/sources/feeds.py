@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import estimated_bytes, literal_rows
 from playmart.sources import storage
-from playmart.sources.listing import overlooked_files
+from playmart.sources.listing import all_files, overlooked_files
 
 RECORD_SCHEMA = "file_path string, line_no bigint, delivered_at timestamp_ntz, content string"
 
@@ -57,14 +57,12 @@ def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
-    """One record per file, however many lines it has."""
+    """One record per file, however many lines it has. The executors list and read the files."""
     if archive := _ARCHIVE.fullmatch(prefix):
         return _read_archive(spark, *archive.groups()).withColumn("line_no", F.expr("1L"))
-    documents = _read_files(spark, storage.literal(prefix) + "*", "binaryFile", *_DOCUMENT_COLUMNS)
-    if not _finds_hidden(spark, prefix):
-        return documents
-    others = overlooked_files(spark, prefix, unpack=False)
-    return documents.unionByName(others.selectExpr("*", "1L AS line_no"))
+    if _finds_hidden(spark, prefix):
+        return all_files(spark, prefix).selectExpr("*", "1L AS line_no")
+    return _read_files(spark, storage.literal(prefix) + "*", "binaryFile", *_DOCUMENT_COLUMNS)
 
 
 def read_document(spark: SparkSession, path: str) -> DataFrame:

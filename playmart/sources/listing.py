@@ -1,12 +1,15 @@
-"""Find and read the files that Spark's own listing passes over without a word.
+"""Find and read files on the executors: all of them, or those that Spark's own listing passes over.
 
-Those are empty files, and files or folders whose names begin with ``_`` or ``.``. The executors
-walk the folders through Arrow's file systems, which reach local disks, HDFS and the usual stores.
+Spark skips empty files, and files or folders whose names begin with ``_`` or ``.``, and it gathers
+all other names on the submitting machine. Here the executors walk the folders through Arrow's file
+systems, which reach local disks, HDFS and the usual stores.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,22 +23,39 @@ from playmart.sources import storage
 _MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc|.*\._COPYING_", re.DOTALL)
 _HIDDEN_FILE = re.compile(r"\..*|_[^=]*", re.DOTALL)
 _HIDDEN_FOLDER = re.compile(r"\..*|_(?!metadata|common_metadata)[^=]*", re.DOTALL)
-# The characters that Spark leaves unescaped in the path of a file.
+# In the path of a file, Spark escapes ASCII, control and space characters, but for the safe ones.
+_URI_ESCAPED = re.compile(r"[\x00-\xa0\s]+")
 _URI_SAFE = "/:@!$&'()*+,;="
 
-_ENTRY = "path string, is_folder boolean, is_hidden boolean"
+_ENTRY = "path string, is_folder boolean, is_wanted boolean, micros bigint"
 _FILE = "file_path string, delivered_at timestamp_ntz, content binary"
+_BATCH_ENTRIES, _BATCH_BYTES = 10_000, 16 * 2**20
+
+
+def all_files(spark: SparkSession, prefix: str) -> DataFrame:
+    """The ``file_path``, ``delivered_at`` and whole ``content`` of each file under a prefix.
+
+    Folders are shared out for listing and then files for reading, so no folder slows one task.
+    """
+    return _files(spark, prefix, (2, 2, math.inf, 0), every=True, unpack=False)
 
 
 def overlooked_files(spark: SparkSession, prefix: str, unpack: bool) -> DataFrame:
-    """The ``file_path``, ``delivered_at`` and whole ``content`` of each one under a prefix."""
+    """The same for only the files that Spark passes over."""
+    return _files(spark, prefix, (2, math.inf), every=False, unpack=unpack)
+
+
+def _files(
+    spark: SparkSession, prefix: str, descents: tuple[float, ...], every: bool, unpack: bool
+) -> DataFrame:
+    """Go down by each number of levels in turn, sharing out the entries in between."""
     parent, start = storage.qualified(spark, prefix + "*")[:-1].rsplit("/", 1)
     uri = quote(re.sub("^s3a:", "s3:", parent), safe=":/@") + "/"
 
     # These functions are local, so they travel by value and executors need not import the package.
-    def walk(store, root: str, path: str, is_folder: bool, is_hidden: bool, levels: float):
+    def walk(store, root: str, levels: float, path: str, is_folder: bool, is_wanted: bool, micros):
         if not is_folder or not levels:
-            yield path, is_folder, is_hidden
+            yield path, is_folder, is_wanted, micros
             return
         for entry in store.get_file_info(fs.FileSelector(f"{root}{path}")):
             name, is_folder = entry.base_name, entry.type == fs.FileType.Directory
@@ -43,32 +63,47 @@ def overlooked_files(spark: SparkSession, prefix: str, unpack: bool) -> DataFram
                 continue
             # Spark does enter a hidden folder that the prefix itself matches.
             pattern = _HIDDEN_FOLDER if is_folder else _HIDDEN_FILE
-            hides = pattern.fullmatch(name) and (path or not is_folder)
-            if (hidden := is_hidden or bool(hides)) or is_folder or entry.size == 0:
-                yield from walk(store, root, f"{path}/{name}", is_folder, hidden, levels - 1)
+            wanted = is_wanted or bool(pattern.fullmatch(name) and (path or not is_folder))
+            if is_folder or entry.is_file and (wanted or entry.size == 0):
+                found = f"{path}/{name}", is_folder, wanted, (entry.mtime_ns or 0) // 10**6 * 1000
+                yield from walk(store, root, levels - 1, *found)
 
-    def entries(batches, levels: float):
-        store, root = fs.FileSystem.from_uri(uri)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            for entry in walk(store, root.rstrip("/"), *row.values(), levels):
-                yield store, root.rstrip("/"), entry
+    def entries(store, root: str, batch: pa.RecordBatch, levels: float):
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            yield from walk(store, root.rstrip("/"), levels, *row)
 
-    def branches(batches):
-        if found := [entry for *_, entry in entries(batches, 2)]:
-            yield pa.record_batch(list(map(list, zip(*found))), ["path", "is_folder", "is_hidden"])
+    def descend(levels: float):
+        def branches(batches):
+            store, root = fs.FileSystem.from_uri(uri)
+            for batch in batches:
+                found = entries(store, root, batch, levels)
+                while some := list(islice(found, _BATCH_ENTRIES)):
+                    yield pa.record_batch(list(map(list, zip(*some))), schema=batch.schema)
 
-    def files(batches):
-        for store, root, (path, *_) in entries(batches, float("inf")):
+        return branches
+
+    def read_some(store, root: str, found):
+        size = 0
+        for path, *_, micros in found:
             with store.open_input_stream(root + path, "detect" if unpack else None) as stream:
                 content = stream.read()
-            micros = pa.array([store.get_file_info(root + path).mtime_ns // 1000], "timestamp[us]")
-            columns = [[quote(parent + path, _URI_SAFE)], micros, [content]]
-            yield pa.record_batch(columns, ["file_path", "delivered_at", "content"])
+            yield _URI_ESCAPED.sub(lambda m: quote(m[0], _URI_SAFE), parent + path), micros, content
+            if (size := size + len(content)) > _BATCH_BYTES:
+                return
 
-    top = literal_rows(spark, [{"path": "", "is_folder": True, "is_hidden": False}], _ENTRY)
-    shared_out = top.mapInArrow(branches, _ENTRY).repartition(
-        spark.sparkContext.defaultParallelism, "path"
-    )
-    return shared_out.mapInArrow(files, _FILE).selectExpr(
+    def files(batches):
+        store, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            found = entries(store, root, batch, descents[-1])
+            while some := list(read_some(store, root.rstrip("/"), found)):
+                paths, micros, contents = map(list, zip(*some))
+                columns = [paths, pa.array(micros, "timestamp[us]"), contents]
+                yield pa.record_batch(columns, ["file_path", "delivered_at", "content"])
+
+    top = {"path": "", "is_folder": True, "is_wanted": every, "micros": 0}
+    reached, cores = literal_rows(spark, [top], _ENTRY), spark.sparkContext.defaultParallelism
+    for levels in descents[:-1]:
+        reached = reached.mapInArrow(descend(levels), _ENTRY).repartition(cores, "path")
+    return reached.mapInArrow(files, _FILE).selectExpr(
         "file_path", "delivered_at", "string(content) AS content"
     )
