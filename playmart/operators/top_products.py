@@ -7,16 +7,18 @@ column that it has not met could still beat its last place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import union_all
+from playmart.operators.frames import fits_broadcast, task_slots, union_all
 from playmart.operators.joins import lookup, salted_lookup
-from playmart.operators.ordered import top_per_group, with_running_total
+from playmart.operators.ordered import with_running_total
 from playmart.sources.storage import Scratch, materialize
 
+# A page has as many columns as a bigint has bits.
 _PAGE = 64
 _DEPTH_GROWTH = 4
+_OFFERS_PER_TASK = 2_000_000
 
 
 def top_products(
@@ -27,48 +29,73 @@ def top_products(
     Both sides are stored tables with a ``vector``, and ``excluded`` lists pairs to leave out. A row
     has fewer places only if fewer columns are left. Of equal scores, any may take the last place.
     """
-    score = " + ".join(f"double(liking[{n}]) * vector[{n}]" for n in range(dimensions))
     with Scratch(rows.sparkSession) as scratch:
         rankings = scratch.keep(_rankings(columns))
-        unsure, finished, pages = rows.selectExpr("row", "vector AS liking"), [], 1
+        unsure, finished, pages = rows.selectExpr("row", "vector AS liking", "-1D AS bar"), [], 1
         while True:
-            wanted = (
-                unsure.selectExpr("row", "liking", "posexplode(liking) AS (dimension, share)")
-                .where("share > 0 OR dimension = 0 AND array_max(liking) = 0")
-                .withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
-            )
-            offers = salted_lookup(wanted, rankings, ["dimension", "page"])
-            allowed = (
-                offers.selectExpr("row", "column", f"{score} AS score")
-                .unionByName(excluded.select("row", "column"), allowMissingColumns=True)
-                .groupBy("row", "column")
-                .agg(F.max("score").alias("score"), F.expr("every(score IS NOT NULL) AS allowed"))
-                .where("allowed")
-            )
-            best = top_per_group(allowed, ["row"], [F.desc("score"), "column"], places)
-            best = scratch.keep(best.drop("allowed"))
+            heads = scratch.keep(rankings.where(F.col("page") < pages).drop("weight"))
+            heads = scratch.keep(lookup(columns.select("column", "vector"), heads, ["column"]))
+            best = scratch.keep(_best_of(unsure, heads, excluded, dimensions, pages, places))
             unread = rankings.where(F.col("page") >= pages).groupBy("dimension").max("weight")
             if not (ceilings := sorted(unread.collect())):
                 return materialize(union_all([*finished, best]))
             bound = sum(F.col("liking")[n].cast("double") * weight for n, weight in ceilings)
             last = best.where(F.col("place") == places).select("row", "score")
-            unsure = unsure.join(last, "row", "left").where(F.coalesce("score", F.lit(-1)) < bound)
-            unsure = scratch.keep(unsure.drop("score"))
+            unsure = unsure.join(last, "row", "left").withColumn("bar", F.coalesce("score", "bar"))
+            unsure = scratch.keep(unsure.where(F.col("bar") < bound).drop("score"))
             finished.append(lookup(best, unsure.select("row"), ["row"], "anti"))
             if unsure.isEmpty():
                 return materialize(union_all(finished))
             pages *= _DEPTH_GROWTH
 
 
+def _best_of(
+    rows: DataFrame, heads: DataFrame, excluded: DataFrame, dimensions: int, pages: int, places: int
+) -> DataFrame:
+    """Each row's best columns on the first pages.
+
+    Scores are dropped in the task that computes them: those of excluded pairs, those below the
+    ``bar`` that the row's last place has already reached, and those beyond the task's first places.
+    """
+    page = ["dimension", "page"]
+    barred = (
+        lookup(excluded.select("row", "column"), heads.drop("vector"), ["column"])
+        .groupBy("row", *page)
+        .agg(F.expr("bit_or(shiftleft(1L, line)) AS barred"))
+    )
+    wanted = (
+        rows.selectExpr("*", "posexplode(liking) AS (dimension, share)")
+        .where("share > 0 OR dimension = 0 AND array_max(liking) = 0")
+        .withColumn("page", F.expr(f"explode(sequence(0L, {pages - 1}))"))
+        .join(barred, ["row", *page], "left")
+    )
+    if fits_broadcast(heads):
+        tasks = rows.count() * heads.count() // _OFFERS_PER_TASK
+        wanted = wanted.repartition(max(tasks, task_slots(rows.sparkSession)), "row")
+    score = " + ".join(f"double(liking[{n}]) * vector[{n}]" for n in range(dimensions))
+    # A column that several rankings offer takes the same place each time.
+    place = F.dense_rank().over(Window.partitionBy("row").orderBy(F.desc("score"), "column"))
+    return (
+        salted_lookup(wanted, heads, page)
+        .where("barred IS NULL OR getbit(barred, line) = 0")
+        .withColumn("score", F.expr(score))
+        .where("score >= bar")
+        .select("row", "column", "score", place.alias("place"))
+        .where(F.col("place") <= places)
+        .distinct()
+    )
+
+
 def _rankings(columns: DataFrame) -> DataFrame:
     """All columns for each dimension, in pages from the greatest weight to the least.
 
     Weights within two percent count as equal and are ordered by hash, which spreads the long tail
     of a ranking over many tasks.
     """
-    weighted = columns.selectExpr("column", "vector", "posexplode(vector) AS (dimension, weight)")
+    weighted = columns.selectExpr("column", "posexplode(vector) AS (dimension, weight)")
     weighted = weighted.withColumn(
         "slice", F.expr("floor(-50 * ln(weight + 1e-9)) * 256 + pmod(hash(column), 256)")
     )
     ranked = with_running_total(weighted, "rank", F.lit(1), ["dimension"], ["column"], "slice")
-    return ranked.withColumn("page", F.expr(f"(rank - 1) div {_PAGE}")).drop("rank", "slice")
+    place = f"(rank - 1) div {_PAGE} AS page", f"int((rank - 1) % {_PAGE}) AS line"
+    return ranked.selectExpr("column", "dimension", "weight", *place)
