@@ -25,7 +25,7 @@ from playmart.schema import (
     USERS,
 )
 from playmart.sources import dataset
-from playmart.sources.storage import materialize
+from playmart.sources.storage import Scratch, materialize
 from playmart.sources.warehouse import Warehouse
 
 # Reading the feeds
@@ -105,8 +105,11 @@ def stored_session_spans(spark: SparkSession, folder: str) -> DataFrame:
 def ids_after_two_inserts(spark: SparkSession, folder: str) -> DataFrame:
     """The facts, distinct ids and negative ids after the same plays were appended twice."""
     warehouse, rows = Warehouse.scratch(spark), _star(spark, folder).offered(SONGPLAYS)
-    for load in ("first", "second"):
-        job.insert(warehouse, SONGPLAYS, rows, load)
+    with Scratch(spark) as scratch:
+        # Both inserts, and their search for rejects, share one join of the log with the catalog.
+        rows = scratch.keep(rows.select(*(field.name for field in SONGPLAYS.supplied_fields)))
+        for load in ("first", "second"):
+            job.insert(warehouse, SONGPLAYS, rows, load)
     return warehouse.read(SONGPLAYS).selectExpr(
         "count(*) AS facts",
         "count(DISTINCT songplay_id) AS distinct_ids",
