@@ -5,8 +5,8 @@ membership weighs the same. The ties are never listed: a node's weight toward a
 from how many members of that community each of its groups has.
 
 Every item starts in a community of its own. Nodes move while that raises modularity, and then each
-community becomes one node that moves in the same way. All of it is joins and aggregations, on numbers that
-stand for the items, and a pass stores only one row per node.
+community becomes one node that moves in the same way. All of it is joins and aggregations, on numbers
+that stand for the items, and a pass stores only one row per node.
 """
 
 from __future__ import annotations
