@@ -60,8 +60,10 @@ def convert(records: DataFrame, table: Table, paths: Sequence[JsonPath]) -> Data
         raise ValueError(f"{table.name} needs {len(table.fields)} paths, not {len(paths)}")
     pairs = [(field, f"value_{position}") for position, field in enumerate(table.fields)]
     texts = {path for path, field in zip(paths, table.fields) if field.type == "string"}
+    # The lambda keeps Spark from fusing casts and checks into a method too long for Java's JIT.
+    is_blank = f"exists(array(content), text -> {json_text.is_blank('text')})"
     fault = f"""CASE
-        WHEN NOT is_object THEN if({json_text.is_blank("content")}, NULL, array('not_one_object'))
+        WHEN NOT is_object THEN if({is_blank}, NULL, array('not_one_object'))
         {" ".join(_fault_cases(field, value) for field, value in pairs)}
     END"""
     verdict = f"if(fault IS NOT NULL, '{REJECTED}', if(is_object, '{LOADED}', '{BLANK}'))"

@@ -23,7 +23,8 @@ from playmart.sources.listing import all_files, overlooked_files
 
 RECORD_SCHEMA = "file_path string, line_no bigint, delivered_at timestamp_ntz, content string"
 
-_MIN_TASK_BYTES = 2 * 2**20
+_MIN_TASK_BYTES, _FULL_TASK_BYTES = 2 * 2**20, 64 * 2**20
+_TASKS_PER_CORE = 3
 _ARCHIVE = re.compile(r"(.*\.parquet)(?:/?|!/(.*))", re.DOTALL)
 _FILE_COLUMNS = (
     "_metadata.file_path AS file_path",
@@ -149,10 +150,16 @@ def _read_files(spark: SparkSession, pattern: str, source: str, *columns: str) -
     path = storage.literal(matches[0]) if len(matches) == 1 else pattern
     files = spark.read.load(path, format=source, recursiveFileLookup=True)
     # Spark gives a task at most some thirty files, however small, and each task writes a file.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _MIN_TASK_BYTES)
+    tasks = _task_count(estimated_bytes(files), spark.sparkContext.defaultParallelism)
     return files.selectExpr(*_FILE_COLUMNS, *columns).coalesce(tasks)
 
 
+def _task_count(size: int, cores: int) -> int:
+    """A few tasks per core, which evens out their sizes; more only when those are full."""
+    balanced = min(size // _MIN_TASK_BYTES, _TASKS_PER_CORE * cores)
+    return max(cores, balanced, size // _FULL_TASK_BYTES)
+
+
 def _read_archive(spark: SparkSession, path: str, prefix: str | None) -> DataFrame:
     records = spark.read.schema(RECORD_SCHEMA).parquet(path)
     if prefix:
