@@ -24,13 +24,14 @@ def table_measures(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES)
     for table in tables:
         rejects = set_aside(warehouse, table, warehouse.history(table))
         parts.append(rejects.selectExpr(f"'{table.name}' AS table_name", "1 AS rejected"))
-        parts.append(_row_measures(warehouse.read(table), table))
+        rows = warehouse.read(table)
+        parts += [_row_measures(rows, table), _key_counts(rows, table)]
     return (
         union_all(parts)
         .groupBy("table_name")
         .agg(
             F.count("nulls").alias("row_count"),
-            F.count_distinct("key").alias("distinct_keys"),
+            total("keys").alias("distinct_keys"),
             total("nulls").alias("null_cells"),
             total("bytes").alias("text_bytes"),
             total("rejected").alias("rejected_rows"),
@@ -102,12 +103,25 @@ def _table_names(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     return literal_rows(warehouse.spark, names, "table_name string")
 
 
+def _key_counts(rows: DataFrame, table: Table) -> DataFrame:
+    """Rows whose ``keys`` add up to the exact number of distinct non-null keys.
+
+    Whole numbers are marked as bits, 64 to a group, so a run of generated ids shuffles few rows.
+    """
+    keys = rows.select(F.col(table.key).alias("key")).where("key IS NOT NULL")
+    if dict(keys.dtypes)["key"] in ("int", "bigint"):
+        marked = F.expr("bit_count(bit_or(shiftleft(1L, int(key & 63)))) AS keys")
+        counts = keys.groupBy(F.shiftright("key", 6)).agg(marked)
+    else:
+        counts = keys.distinct().selectExpr("1 AS keys")
+    return counts.selectExpr(f"'{table.name}' AS table_name", "keys")
+
+
 def _row_measures(rows: DataFrame, table: Table) -> DataFrame:
     nulls = " + ".join(f"int(`{name}` IS NULL)" for name in table.columns)
     widths = [f"coalesce(octet_length(`{f.name}`), 0)" for f in table.fields if f.type == "string"]
     return rows.selectExpr(
         f"'{table.name}' AS table_name",
-        f"string({table.key}) AS key",
         f"{nulls} AS nulls",
         f"{' + '.join(['0L', *widths])} AS bytes",
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import epoch_ms_of
+from playmart.functions.clock import calendar_parts, epoch_ms_of, moment_at
 from playmart.functions.values import present
 from playmart.operators import constraints, spans
 from playmart.operators.joins import lookup, unseen
@@ -91,7 +91,9 @@ def add_times(warehouse: Warehouse, facts: DataFrame, load: str) -> None:
         stored = warehouse.load_spans(TIMES, "times", moment)
         wanted = spans.spans_of(facts, moment) if stored else []
         near = warehouse.read_loads(TIMES, spans.overlapping(stored, wanted) - {load})
-        known = near.where(spans.within(moment, wanted)).select("start_time")
+        # Plain bounds reach Parquet. They are a little wider, as spans drop parts of a millisecond.
+        bounds = [(moment_at(low - 1), moment_at(high + 1)) for low, high in wanted]
+        known = near.where(spans.within(F.col("start_time"), bounds)).select("start_time")
         new = lookup(time_rows(facts), known, ["start_time"], "anti")
         # The one row that can break a rule, that of undated facts, is set aside only once.
         if not job.set_aside(warehouse, TIMES, set(warehouse.history(TIMES)) - {load}).isEmpty():
@@ -133,12 +135,18 @@ def waiting_load(load: str) -> str:
 
 
 def remove_unused(warehouse: Warehouse, table: Table, doubtful: DataFrame, used: DataFrame) -> None:
-    """Delete the ``doubtful`` rows that are not ``used``, from a dimension and its quarantine."""
+    """Delete the ``doubtful`` rows that are not ``used``, from a dimension and its quarantine.
+
+    A second decides its calendar parts, so rows of ``times`` are compared by it alone.
+    """
+    compared = [TIMES.key] if table == TIMES else list(table.columns)
     with Scratch(warehouse.spark) as scratch:
-        if (doubtful := scratch.keep(doubtful)).isEmpty():
+        if (doubtful := scratch.keep(doubtful.select(compared))).isEmpty():
             return
-        unused = scratch.keep(unseen(doubtful, used))
-        warehouse.delete(table, constraints.conforming(unused, table))
+        unused = scratch.keep(unseen(doubtful, used.select(compared)))
+        if table == TIMES:
+            unused = unused.withColumns(calendar_parts(TIMES.key))
+        warehouse.delete(table, constraints.conforming(unused, table).select(compared))
         warehouse.delete(REJECTED_ROWS, constraints.violating(unused, table))
 
 
