@@ -7,7 +7,7 @@ run is a named load; giving a stopped run's name again resumes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -41,10 +41,13 @@ from playmart.sources.warehouse import Warehouse, new_load_name
 
 @dataclass(frozen=True)
 class Sources:
-    """The path prefixes or archives of both feeds, and optionally a mapping file for the log."""
+    """The path prefixes or archives of both feeds, and optionally a mapping file for the log.
+
+    The catalog may come in parts; see ``load_catalog``.
+    """
 
     log: str
-    catalog: str
+    catalog: str | Iterable[str]
     mapping: str | None = None
 
 
@@ -109,13 +112,17 @@ def load_log(
 
 
 def load_catalog(
-    warehouse: Warehouse, catalog: str, load: str, options: Options = Options()
+    warehouse: Warehouse, catalog: str | Iterable[str], load: str, options: Options = Options()
 ) -> None:
-    """Append one-record JSON files to ``staging_songs``, matching keys to column names."""
+    """Append one-record JSON files to ``staging_songs``, matching keys to column names.
+
+    Several prefixes are read in turn and commit as one load, so a generator can fetch and release
+    one part after another. A resumed load must be given all the parts again.
+    """
 
     def write() -> None:
-        records = feeds.read_documents(warehouse.spark, catalog)
-        stage(warehouse, SONG_FEED, records, load, options.strict, options.account_files)
+        with feeds.delivered_documents(warehouse.spark, catalog) as records:
+            stage(warehouse, SONG_FEED, records, load, options.strict, options.account_files)
 
     Journal(warehouse, load).once(STAGING_SONGS, write)
 

@@ -13,6 +13,8 @@ a store that ``listing`` cannot reach.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,6 +68,23 @@ def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
     return _read_files(spark, storage.literal(prefix) + "*", "binaryFile", *_DOCUMENT_COLUMNS)
 
 
+@contextmanager
+def delivered_documents(spark: SparkSession, parts: str | Iterable[str]) -> Iterator[DataFrame]:
+    """Lend out the documents under one prefix, or those of a delivery that comes in parts.
+
+    Each part is read and stored before the next prefix is asked for, so its files need to exist
+    only until then. Millions of small files then never burden a disk at the same time.
+    """
+    if isinstance(parts, str):
+        yield read_documents(spark, parts)
+        return
+    with storage.Scratch(spark) as scratch:
+        storage.make_folder(spark, scratch.folder)
+        for prefix in parts:
+            scratch.keep(read_documents(spark, prefix))
+        yield spark.read.schema(RECORD_SCHEMA).parquet(scratch.folder, recursiveFileLookup=True)
+
+
 def read_document(spark: SparkSession, path: str) -> DataFrame:
     """The record of the file at exactly this path; none if it is missing."""
     if archive := _ARCHIVE.fullmatch(path):

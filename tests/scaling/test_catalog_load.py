@@ -1,7 +1,11 @@
 import json
+from pathlib import Path
+from tempfile import TemporaryDirectory
+
+import pytest
 
 from playmart.plans.etl import job
-from playmart.schema import STAGING_SONGS
+from playmart.schema import REJECTED_RECORDS, STAGING_SONGS
 from playmart.sources import listing
 from tests.support import rows_of, write_files
 
@@ -13,3 +17,33 @@ def test_a_catalog_of_many_batches_is_read_in_one_walk(warehouse, tmp_path, monk
     job.load_catalog(warehouse, f"{tmp_path}/", "catalog")
     assert rows_of(warehouse.read(STAGING_SONGS), "year") == [(n,) for n in range(100)]
     assert not any("binaryFile" in write.plan for write in writes)
+
+
+def test_parts_that_exist_one_at_a_time_make_one_load(warehouse, tmp_path):
+    def parts():
+        for year in (1990, 1990, 2005):
+            with TemporaryDirectory(dir=tmp_path) as folder:
+                write_files(folder, {"A/B/song.json": json.dumps({"year": year}), "A/blank": ""})
+                # A made-up file in the wrong encoding.
+                Path(folder, "latin.json").write_bytes('{"title": "Bjørn"}'.encode("latin-1"))
+                yield f"{folder}/"
+
+    job.load_catalog(warehouse, parts(), "catalog")
+    assert rows_of(warehouse.read(STAGING_SONGS), "year") == [(1990,), (1990,), (2005,)]
+    assert rows_of(warehouse.read(REJECTED_RECORDS), "reason") == [("not_one_object",)] * 3
+    assert warehouse.loads(STAGING_SONGS) == ["catalog"]
+
+
+def test_a_part_that_does_not_arrive_leaves_the_load_uncommitted(warehouse, tmp_path):
+    write_files(tmp_path, {f"{n}/song.json": json.dumps({"year": n}) for n in (1, 2)})
+
+    def parts():
+        yield f"{tmp_path}/1/"
+        raise OSError("no second part")
+
+    with pytest.raises(OSError, match="no second part"):
+        job.load_catalog(warehouse, parts(), "catalog")
+    job.load_catalog(warehouse, [], "no-parts")
+    assert warehouse.read(STAGING_SONGS).isEmpty()
+    job.load_catalog(warehouse, [f"{tmp_path}/1/", f"{tmp_path}/2/"], "catalog")
+    assert rows_of(warehouse.read(STAGING_SONGS), "year") == [(1,), (2,)]
