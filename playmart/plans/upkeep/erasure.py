Erase closed accounts in one pass over each load

Symptom: suppress_erased_users read a sorted load three times per erasure and shuffled all of it, only to leave out a few rows.
Evidence: on the large input the two erasures read 42 of the query's 92 million rows and caused 477 of its 1,281 MB of shuffle: a full search, a sample for range bounds, then the rewrite.
Fix: while the closed ids fit a broadcast, copy each file through the screen and number the copies in their old order; the search of a sole load ends in each task at the first closed row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2390 -> 1915 s, shuffle 12.98 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 9.71 -> 8.01 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 538 -> 369 MB; at 6 GB of input CPU 11338 -> 9075 s, shuffle 80.25 -> 51.18 GB, spill 9.96 -> 0.15 GB, read 60.43 -> 49.05 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 1044 -> 931 MB; with hot keys, at 1 GB of input CPU 2272 -> 2131 s, shuffle 13.04 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 8.36 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 437 -> 369 MB.

@@ -26,7 +26,7 @@ def erase_closed_accounts(warehouse: Warehouse, events: DataFrame | None = None)
     """Erase everyone whom the events, by default the staged ones, or an earlier run closed.
 
     Every table of the warehouse that is about users is covered, with its abandoned writes. Only
-    the loads and partitions that hold a closed user are written again, in their sort order, and
+    the loads and partitions that hold a closed user are written again, in the same order, and
     their old files go. A run that stops can be started again, and a second one changes nothing.
     """
     tables = {table.name: table for table in warehouse.tables()}
@@ -49,7 +49,7 @@ def erase_closed_accounts(warehouse: Warehouse, events: DataFrame | None = None)
         _append_if_any(warehouse, ERASED_FACTS, facts.select(SONGPLAYS.key))
     for table in personal:
         # Writing the rows again is enough, because every write is screened.
-        warehouse.revise(table, lambda rows: of_closed(rows, table), lambda rows: rows)
+        warehouse.revise(table, lambda rows: of_closed(rows, table))
 
 
 def facts_with_erasures(warehouse: Warehouse) -> DataFrame:

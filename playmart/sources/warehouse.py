@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playmart.functions.values import one_of, sql_literal
 from playmart.operators import spans
 from playmart.operators.constraints import generated_ids
-from playmart.operators.frames import literal_rows
+from playmart.operators.frames import fits_broadcast, literal_rows
 from playmart.operators.joins import lookup
 from playmart.schema import CLOSED_ACCOUNTS, Table
 from playmart.sources import storage
@@ -233,11 +233,16 @@ class Warehouse:
             self._replace(table, merged, [(value,) for value in touched], len(touched) > 2)
 
     def revise(
-        self, table: Table, find: Step, change: Step, loads: Collection[str] | None = None
+        self,
+        table: Table,
+        find: Step,
+        change: Step | None = None,
+        loads: Collection[str] | None = None,
     ) -> None:
         """Apply ``change`` to only those loads or partitions in which ``find`` leaves a row.
 
-        Both must pass on the columns that they are given. ``loads`` narrows the search.
+        Both must pass on the columns that they are given. ``loads`` narrows the search. Without a
+        ``change``, the rows are only screened against the closed accounts again.
         """
         self.create(table)
         if table.partition_by:
@@ -247,12 +252,15 @@ class Warehouse:
             for column, values in zip(columns, zip(*parts)):
                 rows = rows.where(one_of(column, values))
         else:
-            if not (loads := self.loads(table) if loads is None else loads):
+            loads = self.loads(table) if loads is None else loads
+            if not (loads := loads and self._search(table, find, loads)):
                 return
-            parts = find(self._with_loads(table, loads)).select(_LOAD).distinct().collect()
-            rows = parts and self._with_loads(table, [load for (load,) in parts])
+            if change is None and self._screen_keeps_order(table):
+                self._screen_files(table, loads)
+                return
+            parts, rows = [(load,) for load in loads], self._with_loads(table, loads)
         if parts:
-            self._replace(table, change(rows), parts)
+            self._replace(table, change(rows) if change else rows, parts)
 
     def delete(
         self, table: Table, unwanted: DataFrame, loads: Collection[str] | None = None
@@ -300,8 +308,7 @@ class Warehouse:
     def _admitted(self, table: Table, rows: DataFrame, *carried: str) -> DataFrame:
         """The rows as they may be stored: those of closed accounts are blanked or left out."""
         if table.owner and self.loads(CLOSED_ACCOUNTS):
-            closed = self.read_other_loads(CLOSED_ACCOUNTS).selectExpr("*", "true AS is_closed")
-            rows = lookup(with_owner(rows, table), closed, ["closed_id"], "left")
+            rows = lookup(with_owner(rows, table), self._closed(), ["closed_id"], "left")
             is_open = F.col("is_closed").isNull()
             blanks = {name: F.when(is_open, F.col(name)) for name in table.personal}
             rows = rows.withColumns(blanks) if blanks else rows.where(is_open)
@@ -309,6 +316,44 @@ class Warehouse:
             rows = rows.withColumn(table.key, generated_ids(self.next_id(table)))
         return _in_shape(rows, table, *carried)
 
+    def _closed(self) -> DataFrame:
+        return self.read_other_loads(CLOSED_ACCOUNTS).selectExpr("*", "true AS is_closed")
+
+    def _search(self, table: Table, find: Step, loads: Collection[str]) -> list[str]:
+        """The loads in which ``find`` leaves a row. In a sole load, each task stops at one."""
+        found = find(self._with_loads(table, loads))
+        if len(loads) == 1:
+            return [] if found.isEmpty() else list(loads)
+        return [load for (load,) in found.select(_LOAD).distinct().collect()]
+
+    def _screen_keeps_order(self, table: Table) -> bool:
+        """Whether screening neither shuffles the rows nor blanks a column that sorts them."""
+        return fits_broadcast(self._closed()) and set(table.sort_by).isdisjoint(table.personal)
+
+    def _screen_files(self, table: Table, loads: Collection[str]) -> None:
+        """Replace loads by a screened copy of each of their files, in one commit.
+
+        The copies are numbered in the order of their sources, so a sorted load stays sorted within
+        and across its files without being sampled, shuffled and sorted again.
+        """
+        pending = self._begin(table)
+        copies = f"{pending.files.folder}/copies"
+        copier = Warehouse(_without_write_sort(self.spark), self.database)
+        source = (_LOAD, "_file", "_start")
+        rows = copier._with_loads(table, loads).selectExpr(
+            "*", "_metadata.file_name AS _file", "_metadata.file_block_start AS _start"
+        )
+        copier._admitted(table, rows, *source).write.partitionBy(*source).parquet(copies)
+        for load in loads:
+            folder = f"{pending.files.folder}/{_LOAD}={load}"
+            storage.make_folder(self.spark, folder)
+            pattern = f"{storage.literal(copies)}/{_LOAD}={load}/*/*/part-*"
+            files = sorted(storage.matches(self.spark, pattern), key=_source_position)
+            for number, file in enumerate(files):
+                name = f"part-{number:05}-{uuid.uuid4().hex}.parquet"
+                storage.move(self.spark, file, f"{folder}/{name}")
+        self.publish(pending)
+
     def _begin(self, table: Table) -> Pending:
         """A hidden folder in the table's draft, with which an abandoned write is dropped."""
         self.create(table)
@@ -447,6 +492,22 @@ def _load_of_row() -> Column:
     return F.when(folder(1) == _SUCCESSOR, folder(2)).otherwise(folder(1))
 
 
+def _without_write_sort(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose tasks keep a file open per folder instead of sorting by folder.
+
+    It suits a folder per input file: Spark gives a task only some thirty of those, however small.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2**31 - 1)
+    return session
+
+
+def _source_position(copy: str) -> tuple:
+    """Where a copied file's rows stood in their load. A longer name means a later part."""
+    file, start, name = (level.rpartition("=")[2] for level in copy.split("/")[-3:])
+    return len(file), file, int(start), name
+
+
 def _partition_spec(part: str) -> str:
     pairs = (level.split("=", 1) for level in part.split("/"))
     values = (
