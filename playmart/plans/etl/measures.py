@@ -15,34 +15,38 @@ from playmart.schema import CORE_TABLES, Table
 from playmart.sources.warehouse import Warehouse
 
 
-def table_measures(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
+def table_measures(
+    warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES, with_rejects: bool = True
+) -> DataFrame:
     """Per table: its rows, distinct keys, null cells, bytes of text and rows set aside.
 
     The quarantine outlives a reset, so only what the table's present loads set aside is counted.
+    Without ``with_rejects`` that column is left out, and the quarantine is not read.
     """
     parts = [_table_names(warehouse, tables).withColumn("rejected", F.lit(0))]
     for table in tables:
-        rejects = set_aside(warehouse, table, warehouse.history(table))
-        parts.append(rejects.selectExpr(f"'{table.name}' AS table_name", "1 AS rejected"))
-        rows = warehouse.read(table)
-        parts += [_row_measures(rows, table), _key_counts(rows, table)]
-    return (
+        if with_rejects:
+            rejects = set_aside(warehouse, table, warehouse.history(table))
+            parts.append(rejects.selectExpr(f"'{table.name}' AS table_name", "1 AS rejected"))
+        parts.append(_key_counts(warehouse.read(table), table))
+    measured = (
         union_all(parts)
         .groupBy("table_name")
         .agg(
-            F.count("nulls").alias("row_count"),
+            total("rows").alias("row_count"),
             total("keys").alias("distinct_keys"),
             total("nulls").alias("null_cells"),
             total("bytes").alias("text_bytes"),
             total("rejected").alias("rejected_rows"),
         )
     )
+    return measured if with_rejects else measured.drop("rejected_rows")
 
 
 def snapshot(warehouse: Warehouse, tables: Sequence[Table], moment: str) -> DataFrame:
     """The tables' measures as they are now, under the name of a ``moment``."""
     counts = ("row_count", "distinct_keys", "null_cells", "text_bytes")
-    measured = table_measures(warehouse, tables).collect()
+    measured = table_measures(warehouse, tables, with_rejects=False).collect()
     rows = (row.asDict() | {"moment": moment} for row in measured)
     columns = ["table_name string", "moment string", *(f"{name} bigint" for name in counts)]
     return literal_rows(warehouse.spark, rows, ", ".join(columns))
@@ -104,24 +108,41 @@ def _table_names(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
 
 
 def _key_counts(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows whose ``keys`` add up to the exact number of distinct non-null keys.
+    """Parts that add up to the distinct non-null ``keys``, ``rows``, ``nulls`` and ``bytes``.
 
-    Whole numbers are marked as bits, 64 to a group, so a run of generated ids shuffles few rows.
+    Whole numbers and seconds are marked as bits, 64 to a group, so a run of them shuffles few rows.
+    The groups carry the other sums, which saves a second scan. Other keys are scanned apart, as
+    they would need those sums once per key.
     """
-    keys = rows.select(F.col(table.key).alias("key")).where("key IS NOT NULL")
-    if dict(keys.dtypes)["key"] in ("int", "bigint"):
+    measured = _row_measures(rows, table, f"`{table.key}` AS key", "1 AS rows")
+    summed, key_type = ("rows", "nulls", "bytes"), dict(measured.dtypes)["key"]
+
+    def in_groups(numbered: DataFrame, *apart: str) -> DataFrame:
         marked = F.expr("bit_count(bit_or(shiftleft(1L, int(key & 63)))) AS keys")
-        counts = keys.groupBy(F.shiftright("key", 6)).agg(marked)
+        sums = (F.sum(name).alias(name) for name in summed)
+        return numbered.groupBy(F.shiftright("key", 6), *apart).agg(marked, *sums)
+
+    if key_type in ("int", "bigint"):
+        counts = in_groups(measured)
+    elif key_type == "timestamp_ntz":
+        # Unlike ``timestampdiff``, a subtraction does not pass through the session's time zone.
+        age = "key - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS age"
+        seconds = measured.selectExpr(*summed, age).selectExpr(
+            *summed, "bigint(age) AS key", "age - INTERVAL 1 SECOND * bigint(age) AS fraction"
+        )
+        counts = in_groups(seconds, "fraction")
     else:
-        counts = keys.distinct().selectExpr("1 AS keys")
-    return counts.selectExpr(f"'{table.name}' AS table_name", "keys")
+        keys = measured.select("key").where("key IS NOT NULL").distinct()
+        counts = union_all([measured.select(*summed), keys.selectExpr("1 AS keys")])
+    return counts.selectExpr(f"'{table.name}' AS table_name", "keys", *summed)
 
 
-def _row_measures(rows: DataFrame, table: Table) -> DataFrame:
+def _row_measures(rows: DataFrame, table: Table, *more: str) -> DataFrame:
     nulls = " + ".join(f"int(`{name}` IS NULL)" for name in table.columns)
     widths = [f"coalesce(octet_length(`{f.name}`), 0)" for f in table.fields if f.type == "string"]
     return rows.selectExpr(
         f"'{table.name}' AS table_name",
         f"{nulls} AS nulls",
         f"{' + '.join(['0L', *widths])} AS bytes",
+        *more,
     )
