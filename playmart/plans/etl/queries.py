@@ -24,7 +24,7 @@ from playmart.schema import (
 )
 from playmart.sources import dataset, feeds
 from playmart.sources.journal import Journal
-from playmart.sources.storage import materialize
+from playmart.sources.storage import Scratch, materialize
 from playmart.sources.warehouse import Warehouse
 
 
@@ -140,9 +140,13 @@ def hide_uncommitted_loads(spark: SparkSession, folder: str) -> DataFrame:
         moments.append(measures.snapshot(reader, [table], moment))
 
     records = dataset.log_records(spark, folder)
-    with staging.receive(warehouse, staging.EVENT_FEED, records, "again") as converted:
+    with (
+        staging.receive(warehouse, staging.EVENT_FEED, records, "again") as converted,
+        Scratch(spark) as scratch,
+    ):
         delivered = accepted(converted)
-        facts = DerivedStar(delivered, catalog).read(SONGPLAYS)
+        # Both tries write the same facts, so the delivery meets the catalog only once.
+        facts = scratch.keep(DerivedStar(delivered, catalog).read(SONGPLAYS))
         for table, rows in ((STAGING_EVENTS, delivered), (SONGPLAYS, facts)):
             measure(table, "before")
             warehouse.prepare(table, rows, "abandoned")
