@@ -96,9 +96,12 @@ def add_times(warehouse: Warehouse, facts: DataFrame, load: str) -> None:
         known = near.where(spans.within(F.col("start_time"), bounds)).select("start_time")
         new = lookup(time_rows(facts), known, ["start_time"], "anti")
         # The one row that can break a rule, that of undated facts, is set aside only once.
+        # Any such fact gives it, so the search for it need not read them all again.
+        undated = facts.select("start_time").where("start_time IS NULL").limit(1)
         if not job.set_aside(warehouse, TIMES, set(warehouse.history(TIMES)) - {load}).isEmpty():
-            new = new.where(present("start_time"))
-        job.insert(warehouse, TIMES, new, load)
+            new, undated = new.where(present("start_time")), undated.limit(0)
+        suspects = undated.withColumns(calendar_parts("start_time"))
+        job.insert(warehouse, TIMES, new, load, suspects=lambda: suspects)
 
     Journal(warehouse, load).once(TIMES, write)
 
